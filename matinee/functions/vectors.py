@@ -1,4 +1,4 @@
-"""Dense vectors, held in ``array<double>`` columns."""
+"""Dense vectors in ``array<double>`` columns, and the array helpers that tasks use."""
 
 from collections.abc import Callable
 
@@ -11,12 +11,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix; a null list gives zeros."""
-    width = pc.max(pc.list_value_length(vectors)).as_py() or 0
-    matrix = np.zeros((len(vectors), width))
-    if width:
-        matrix[np.asarray(vectors.is_valid())] = np.asarray(pc.list_flatten(vectors)).reshape(-1, width)
-    return matrix
+    """Lists of equal length as the rows of a matrix; a null element gives NaN."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -24,6 +21,17 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
 
 
+def positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    """Where each value is in ``among``; -1 if nowhere."""
+    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start onwards, ``sizes`` of each, one run after the other."""
+    offsets = (starts - sizes.cumsum() + sizes).repeat(sizes)
+    return offsets + np.arange(len(offsets))
+
+
 def map_vectors(vector: Column | str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply ``function``, which maps the rows of one matrix to those of another, batch by batch."""
 
@@ -39,6 +47,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def vector_sum(vector: str, width: int, scale: Column | float = 1.0) -> Column:
-    """Aggregate: the sum of ``vector`` times ``scale``, combined before the shuffle."""
-    return F.array(*[F.sum(F.col(vector)[at] * scale) for at in range(width)])
+def vector_sum(vector: str, width: int, scale: str) -> Column:
+    """Aggregate: the sum of ``vector`` times the column ``scale``, combined before the shuffle."""
+    sums = ", ".join(f"sum({vector}[{at}] * {scale})" for at in range(width))
+    return F.expr(f"array({sums})")

@@ -5,40 +5,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
-from matinee.operators.sparse import MATCH, as_matches, as_queries, dot_products
+from matinee.operators import content_lists
+from matinee.operators.small_catalogue import with_similarity
+from matinee.operators.sparse import as_matches
 from matinee.scratch import materialize
 
 # A user with more train cells than this is summed up by term instead of compared movie by movie.
-MAX_PAIRED_HISTORY = 32
+MAX_PAIRED_HISTORY = 256
 
 
 def content_predictions(test: DataFrame, train: DataFrame, vectors: DataFrame) -> DataFrame:
     """``user_id, movie_id, content``: the user's mean rating, weighted by similarity in content."""
-    heavy = materialize(train.groupBy("user_id").count().where(F.col("count") > MAX_PAIRED_HISTORY))
-    test = test.select(*PAIR)
+    heavy_users = materialize(train.groupBy("user_id").count().where(F.col("count") > MAX_PAIRED_HISTORY))
+    # A long document is compared as a whole, so that it is not spelled out once per user.
+    short_documents = materialize(vectors.groupBy("movie_id").count().where(F.col("count") <= content_lists.LONG_DOCUMENT))
 
-    history = train.select("user_id", F.col("movie_id").alias("match_id"), "rating")
-    pairs = test.join(heavy, "user_id", "anti").withColumn("query_id", F.col("movie_id")).join(history, "user_id")
-    similarities = dot_products(
-        materialize(pairs.select(*MATCH).distinct()),
-        as_queries(vectors, "movie_id", "term"),
-        as_matches(vectors, "movie_id", "term"),
-    )
-    by_movie = pairs.join(materialize(similarities), MATCH).select(*PAIR, F.col("score") * F.col("rating"), "score")
+    def sort_out(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        summed = cells.join(heavy_users, "user_id", "semi").join(short_documents, "movie_id", "semi")
+        return summed, cells.join(summed, PAIR, "anti")
+
+    def pair_up(asked: DataFrame, rated: DataFrame) -> DataFrame:
+        history = rated.select(*PAIR, "rating").toDF("user_id", "match_id", "rating")
+        return asked.select(*PAIR).toDF("user_id", "query_id").join(history, "user_id")
 
+    (summed_test, paired_test), (summed_train, paired_train) = sort_out(test), sort_out(train)
+    pairs = pair_up(paired_test, train).union(pair_up(summed_test, paired_train))
+    by_movie = with_similarity(pairs, as_matches(vectors, "movie_id", "term")).select(
+        "user_id", "query_id", F.col("similarity") * F.col("rating"), "similarity"
+    )
     profiles = (
-        train.join(heavy, "user_id", "semi")
-        .join(vectors, "movie_id")
+        summed_train.join(vectors, "movie_id")
         .groupBy("user_id", "term")
         .agg(F.sum(F.col("weight") * F.col("rating")).alias("total"), F.sum("weight").alias("mass"))
     )
     by_term = (
-        test.join(heavy, "user_id", "semi")
-        .join(vectors, "movie_id")
+        summed_test.join(vectors, "movie_id")
         .join(profiles, ["user_id", "term"])
         .select(*PAIR, F.col("weight") * F.col("total"), F.col("weight") * F.col("mass"))
     )
@@ -57,11 +63,12 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Data
         F.array(*[F.avg(name) for name in names]),
         F.array(*[F.array(*[F.covar_pop(a, b) for b in names]) for a in names]),
     ).first()
-    fitted = []
+    weights, rmse = np.empty(0), 0.0
     if moments[0]:
         means, covariance = np.array(moments[1]), np.array(moments[2])
         slopes = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-12)[0]
-        intercept = means[-1] - slopes @ means[:-1]
+        weights = np.append(means[-1] - slopes @ means[:-1], slopes)
         rmse = np.sqrt(max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0))
-        fitted = [(name, float(value), float(rmse)) for name, value in zip(["intercept", *features], [intercept, *slopes])]
-    return rows.sparkSession.createDataFrame(fitted, "feature string, coefficient double, rmse double")
+    labels = pa.array(["intercept", *features])[: len(weights)]
+    fitted = pa.table({"feature": labels, "coefficient": weights, "rmse": np.full(len(weights), rmse)})
+    return rows.sparkSession.createDataFrame(fitted)

@@ -33,9 +33,8 @@ class Clustering:
 
 def cluster(index: ContentIndex, n_clusters: int) -> Clustering:
     """Lloyd's algorithm, started from the most common documents. Movies without terms stay out."""
-    sizes = index.members.where(F.col("place") == 1).select("group_id", "group_size")
-    vectors = materialize(index.vectors.join(sizes, "group_id"))
-    groups = materialize(sizes.join(vectors, "group_id", "semi"))
+    vectors = index.vectors
+    groups = materialize(index.groups.join(vectors.select("group_id").distinct(), "group_id"))
     seeds = groups.orderBy(F.desc("group_size"), F.xxhash64("group_id")).take(n_clusters)
     seed = F.array_position(F.lit([row.group_id for row in seeds]).cast("array<bigint>"), F.col("group_id"))
     assigned = groups.withColumn("cluster_id", F.when(seed > 0, seed - 1).cast("int"))
@@ -59,7 +58,7 @@ def cluster(index: ContentIndex, n_clusters: int) -> Clustering:
 def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("cluster_id").agg(F.sum("group_size").alias("n_movies"))
     return materialize(
-        vectors.join(assigned.drop("group_size"), "group_id")
+        vectors.join(assigned, "group_id")
         .groupBy("cluster_id", "term")
         .agg(F.sum(F.col("weight") * F.col("group_size")).alias("total"))
         .join(F.broadcast(sizes), "cluster_id")  # One row per cluster.

@@ -12,27 +12,28 @@ weights. Optional columns:
 ``mass``     on either side; its sum divides the score, which makes that a weighted mean.
 ``exclude``  on queries; a ``match_id`` that the query must not get. ``feature`` may then be null.
 ``shared``   on matches; 0 for an entry that introduces a pair without counting as a shared feature.
-``held_*``   on both sides, if part of the vectors is held back from the join: ``held_norm`` is the
-             length of that part, ``held_mask`` has one hashed bit set for each of its features,
-             and ``held_extra`` counts the features that found their bit already set.
+``vector``   on both sides, equal on all rows of an id; a short dense part, null where a feature is
+             absent. It adds ``dense`` to the score and ``dense_shared`` to the shared features.
+``held_norm``, ``held_count``
+             likewise; the length and size of a part that is held back from the join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.block_scan import Block, Rule, scan_sparse
+from matinee.operators.block_scan import Rule, scan_block
+from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH
-from matinee.scratch import materialize
+from matinee.scratch import materialize_counted
 
-# The longest posting list that callers may send; they deal with longer ones by other means.
+# A posting list is long beyond this. Callers may send long lists only if all of them together fit
+# one block.
 MAX_POSTING = 8192
 # The vector entries that one task holds.
 BLOCK_ENTRIES = 8_000_000
@@ -40,121 +41,120 @@ BLOCK_ENTRIES = 8_000_000
 MIN_BLOCK_PRODUCTS = 100_000
 MAX_BLOCK_PRODUCTS = 500_000_000
 
+DENSE = ["dense", "dense_shared"]
+
 
 @dataclass(frozen=True)
 class JoinSize:
-    """What a join will cost, known before it runs."""
+    """What a join will cost, known before it runs. Long lists do not count in ``products``."""
 
     query_entries: int
     match_entries: int
     products: float
-    longest_query: int
     longest_posting: int
+    long_entries: int
     longest_list: int
     lowest_weight: float
 
+    def n_blocks(self, cores: int) -> int:
+        # A block holds its queries and their posting lists, but never more than all the lists.
+        listed = self.products if self.match_entries > BLOCK_ENTRIES else 0
+        for_memory = (self.query_entries + listed) / BLOCK_ENTRIES
+        for_speed = min(cores, self.products / MIN_BLOCK_PRODUCTS)
+        return math.ceil(max(for_memory, for_speed, self.products / MAX_BLOCK_PRODUCTS, 1))
+
 
 def measure(queries: DataFrame, matches: DataFrame) -> JoinSize:
-    """Count both sides per feature and the queries per id, in one job."""
-    counters = ("asks", "posts", "length")
-
-    def tally(rows: DataFrame, key: str, counter: str) -> DataFrame:
-        return rows.where(F.col(key).isNotNull()).select(
-            F.xxhash64(F.lit(key), key).alias("key"),
-            *[F.lit(int(name == counter)).alias(name) for name in counters],
-            *[name if name in rows.columns else F.lit(0).alias(name) for name in ("k", "weight")],
-        )
-
-    totals = (
-        tally(queries, "feature", "asks")
-        .union(tally(matches, "feature", "posts"))
-        .union(tally(queries, "query_id", "length"))
-        .groupBy("key")
-        .agg(
-            *[F.sum(name).alias(name) for name in counters],
-            F.max("k").alias("k"),
-            F.min("weight").alias("weight"),
-        )
-        .agg(
-            F.sum("length"),
-            F.sum("posts"),
-            F.sum(F.col("asks").cast("double") * F.col("posts")),
-            F.max("length"),
-            F.max("posts"),
-            F.max("k"),
-            F.min("weight"),
-        )
-        .first()
+    """Count both sides per feature, in one job."""
+    per_feature = (
+        queries.select("feature", "weight", "k", F.lit(1).alias("asks"), F.lit(0).alias("posts"))
+        .union(matches.select("feature", "weight", F.lit(0), F.lit(0), F.lit(1)))
+        .groupBy("feature")
+        .agg(F.sum("asks"), F.sum("posts"), F.max("k"), F.min("weight"))
+        .toDF("feature", "asks", "posts", "k", "weight")
     )
-    return JoinSize(*[total or 0 for total in totals])
+    posts = F.col("posts")
+    totals = per_feature.agg(
+        F.sum("asks"),
+        F.sum(posts),
+        F.sum(F.when(posts <= MAX_POSTING, posts.cast("double") * F.col("asks"))),
+        F.max(posts),
+        F.sum(F.when(posts > MAX_POSTING, posts)),
+        F.max("k"),
+        F.min("weight"),
+    )
+    return JoinSize(*[total or 0 for total in totals.first()])
 
 
 def contenders(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
-    """A superset of every query's best ``k`` pairs, with their sums ``weight, shared[, mass]``."""
-    sums = ["weight", "shared"] + ["mass"] * ("mass" in queries.columns + matches.columns)
-    scan = partial(scan_sparse, sums=sums, rule=rule)
-    slice_length = max(BLOCK_ENTRIES // max(size.longest_posting, 1), 1)
-    if size.longest_query <= slice_length:
-        pairs = scan_blocks(queries, matches, size, scan, sums)
-    else:
-        parts = scan_blocks(_count_slices(queries, slice_length), matches, size, scan, sums)
-        totals = parts.groupBy(*MATCH, "k").agg(*[F.sum(name).alias(name) for name in sums])
-        pairs = without_excluded(totals, queries)
-    return pairs.withColumn("shared", F.col("shared").cast("bigint"))
+    """A superset of every query's best ``k`` pairs, with their sums. ``ranked`` finishes them."""
+    if max(size.query_entries, size.match_entries) > BLOCK_ENTRIES:
+        # A query whose lists might not fit one block is spread over several.
+        slices = F.ceil(F.count("*") * min(size.longest_posting + 1, MAX_POSTING) / BLOCK_ENTRIES).alias("slices")
+        spread, n_spread = materialize_counted(queries.groupBy("query_id").agg(slices).where("slices > 1"))
+        if n_spread:
+            sliced = queries.join(spread, "query_id", "left").fillna({"slices": 1})
+            parts = _scan(sliced, matches, size, rule).drop("rank")
+            totals = [(F.max if name in DENSE else F.sum)(name).alias(name) for name in parts.columns[3:]]
+            return without_excluded(parts.groupBy(*MATCH, "k").agg(*totals), queries.join(spread, "query_id"))
+    return _scan(queries.withColumn("slices", F.lit(1)), matches, size, rule)
+
+
+def ranked(pairs: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
+    """Turn complete sums into lists: ``query_id, match_id, k, score, shared, rank``."""
+    scored = with_dense_added(pairs).withColumn("score", score_of(pairs))
+    # Pairs that come straight from blocks of whole queries were ranked there.
+    if "rank" not in pairs.columns:
+        qualified = scored.where((F.col("score") > rule.min_score) & (F.col("shared") >= rule.min_shared))
+        scored = top_k(qualified, ["query_id"], "score", "match_id", size.longest_list).where("rank <= k")
+    return scored.select(*MATCH, "k", "score", F.col("shared").cast("bigint"), "rank")
+
+
+def score_of(sums: DataFrame) -> Column:
+    return F.col("weight") / F.col("mass") if "mass" in sums.columns else F.col("weight")
+
+
+def with_dense_added(pairs: DataFrame) -> DataFrame:
+    if "dense" not in pairs.columns:
+        return pairs
+    totals = {name: F.col(name) + F.col(more) for name, more in zip(("weight", "shared"), DENSE)}
+    return pairs.withColumns(totals).drop(*DENSE)
+
+
+def without_excluded(pairs: DataFrame, queries: DataFrame) -> DataFrame:
+    if "exclude" not in queries.columns:
+        return pairs
+    return pairs.join(queries.select("query_id", "exclude").toDF(*MATCH).distinct(), MATCH, "anti")
 
 
-def scan_blocks(
-    queries: DataFrame, matches: DataFrame, size: JoinSize, scan: Callable[[Block], None], values: list[str]
-) -> DataFrame:
-    """Deal out the blocks and return what ``scan`` keeps: ``query_id, match_id, k`` and ``values``."""
-    n_blocks = _block_count(size, queries.sparkSession.sparkContext.defaultParallelism)
-    if "slices" not in queries.columns:
-        queries = queries.withColumn("slices", F.lit(1))
-    dealt = queries.withColumn("block", _block(n_blocks, queries.columns))
+def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
+    n_blocks = size.n_blocks(queries.sparkSession.sparkContext.defaultParallelism)
+    row = F.xxhash64(*[name for name in ("feature", "exclude") if name in queries.columns])
+    block = (F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) + F.pmod(row, "slices")) % n_blocks
+    dealt = queries.withColumn("block", block.cast("int"))
 
     postings = matches.groupBy(F.col("feature").alias("listed")).agg(
         F.collect_list(F.struct(*matches.drop("feature").columns)).alias("entries")
     )
-    needed = dealt.select("block", "feature").toDF("to_block", "listed").distinct()
-    lists = needed.join(postings.hint("merge"), "listed")
-
-    def run(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        block = Block(asked, listed)
-        scan(block)
-        return block.kept(values)
+    if size.match_entries <= min(BLOCK_ENTRIES, size.products / n_blocks):
+        # All the lists fit one task, and a block would ask for most of them anyway.
+        lists = postings.withColumn("to_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    else:
+        needed = dealt.select("feature", "block").toDF("listed", "to_block").distinct()
+        lists = needed.join(postings.hint("merge"), "listed")
 
     types = dict(queries.dtypes + matches.dtypes)
-    schema = [f"{name} {types[name]}" for name in (*MATCH, "k")] + [f"{name} double" for name in values]
+    sums = ["weight", "shared"]
+    sums += ["mass"] if "mass" in types else []
+    sums += DENSE if "vector" in types else []
+    schema = [*[f"{name} {types[name]}" for name in (*MATCH, "k")], "rank int", *[f"{name} double" for name in sums]]
+
+    def scan(asked: pa.Table, listed: pa.Table) -> pa.Table:
+        return scan_block(asked, listed, sums, rule)
+
     return (
         dealt.repartitionById(n_blocks, "block")
         .groupBy("block")
         .cogroup(lists.repartitionById(n_blocks, "to_block").groupBy("to_block"))
-        .applyInArrow(run, ", ".join(schema))
+        .applyInArrow(scan, ", ".join(schema))
     )
-
-
-def without_excluded(pairs: DataFrame, queries: DataFrame) -> DataFrame:
-    if "exclude" not in queries.columns:
-        return pairs
-    return pairs.join(queries.select("query_id", "exclude").toDF(*MATCH).distinct(), MATCH, "anti")
-
-
-def _block_count(size: JoinSize, cores: int) -> int:
-    # A block holds its queries and their posting lists, but never more than all the lists.
-    listed = size.products if size.match_entries > BLOCK_ENTRIES else 0
-    for_memory = (size.query_entries + listed) / BLOCK_ENTRIES
-    for_speed = min(cores, size.products / MIN_BLOCK_PRODUCTS)
-    return math.ceil(max(for_memory, for_speed, size.products / MAX_BLOCK_PRODUCTS, 1))
-
-
-def _count_slices(queries: DataFrame, slice_length: int) -> DataFrame:
-    """Add ``slices``, the number of blocks over which a query is spread."""
-    slices = queries.groupBy("query_id").agg(F.ceil(F.count("*") / slice_length).alias("slices"))
-    long_queries = materialize(slices.where(F.col("slices") > 1))
-    return queries.join(long_queries, "query_id", "left").fillna({"slices": 1})
-
-
-def _block(n_blocks: int, columns: list[str]) -> Column:
-    entry = F.xxhash64(*[name for name in ("feature", "exclude") if name in columns])
-    home = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    return ((home + F.pmod(entry, "slices")) % n_blocks).cast("int")

@@ -1,4 +1,7 @@
-"""What one task of a block join does: score each query's pairs and keep the contenders."""
+"""What one task of a block join does: score each query's pairs and keep the contenders.
+
+This is Gustavson's row-by-row sparse product, on as many queries at a time as fit the CPU cache.
+"""
 
 from __future__ import annotations
 
@@ -10,151 +13,210 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.functions.scores import SCALE
-from matinee.functions.vectors import as_matrix
+from matinee.functions.vectors import as_matrix, positions, ranges
 
+PRODUCTS_AT_ONCE = 48_000
 Columns = dict[str, np.ndarray]
-KEYS = {"query_id", "match_id", "feature", "exclude"}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Which pairs qualify. With ``optimistic``, a pair is ranked by the best it could score."""
+    """Which pairs qualify, and whether weights can be negative."""
 
     min_score: float = 0.0
     min_shared: int = 1
     signed: bool = False
-    optimistic: bool = False
-
-
-class Block:
-    """The query rows of one block, and the entries of the posting lists that they name."""
-
-    def __init__(self, queries: pa.Table, lists: pa.Table):
-        entries = pa.table(pa.RecordBatch.from_struct_array(lists["entries"].combine_chunks().flatten()))
-        self._queries = queries = queries.sort_by("query_id")
-        # Matches are numbered in id order, so their numbers can break ties.
-        self._match_ids = pc.unique(entries["match_id"]).sort()
-        self.match_of = _positions(entries["match_id"], self._match_ids)
-        self.n_matches = len(self._match_ids)
-        self.asked, self.listed = _numbers(queries), _numbers(entries)
-
-        # Position -1, for what the block does not hold, is a spare slot at the end.
-        lengths = np.append(pc.list_value_length(lists["entries"]).to_numpy(), 0).astype(np.int64)
-        list_of = _positions(queries["feature"], lists["listed"].combine_chunks())
-        self._ends, self._lengths = lengths.cumsum()[list_of], lengths[list_of]
-        self._barred_for = np.full(self.n_matches + 1, -1)
-        self._excluded = np.full(len(queries), -1)
-        if "exclude" in queries.column_names:
-            self._excluded = _positions(queries["exclude"], self._match_ids)
-        self._found: list[tuple] = []
-
-    def __iter__(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Per query: its rows, the length of each row's list, and the positions of their entries."""
-        sizes = pc.value_counts(self._queries["query_id"]).field("counts").to_numpy()
-        for stop, size in zip(sizes.cumsum().tolist(), sizes.tolist()):
-            rows = slice(stop - size, stop)
-            lengths = self._lengths[rows]
-            offsets = (self._ends[rows] - lengths.cumsum()).repeat(lengths)
-            if len(offsets):
-                yield rows, lengths, offsets + np.arange(len(offsets))
-
-    def allows(self, rows: slice, matches: np.ndarray) -> np.ndarray:
-        self._barred_for[self._excluded[rows]] = rows.start
-        return self._barred_for[matches] != rows.start
-
-    def keep(self, rows: slice, matches: np.ndarray, *values: np.ndarray) -> None:
-        self._found.append((rows.start, matches, *values))
-
-    def kept(self, names: list[str]) -> pa.Table:
-        nothing = (0, np.empty(0, dtype=np.int64), *[np.empty(0)] * len(names))
-        first_rows, matches, *values = zip(nothing, *self._found)
-        rows = np.repeat(first_rows, [len(found) for found in matches])
-        return pa.table(
-            {
-                "query_id": self._queries["query_id"].take(rows),
-                "match_id": self._match_ids.take(np.concatenate(matches)),
-                "k": self._queries["k"].take(rows),
-                **{name: np.concatenate(parts) for name, parts in zip(names, values)},
-            }
-        )
-
-
-def scan_sparse(block: Block, sums: list[str], rule: Rule) -> None:
-    """Gustavson's row-by-row sparse product, with each row cut down to its contenders."""
-    slot_of = np.zeros(block.n_matches, dtype=np.int64)
-    for rows, lengths, at in block:
-        # All the products of one match get the same slot, so they add up without a sort.
-        matches, steps = block.match_of[at], np.arange(len(at))
-        slot_of[matches] = steps
-        slots = slot_of[matches]
-        (used,) = ((slots == steps) & block.allows(rows, matches)).nonzero()
-        totals = {}
-        for name in sums:
-            terms = block.listed[name][at] if name in block.listed else None
-            if name in block.asked:
-                own = block.asked[name][rows].repeat(lengths)
-                terms = own if terms is None else own * terms
-            totals[name] = np.bincount(slots, terms)[used]
-
-        matches, kept = matches[used], slice(None)
-        # A query that is spread over several blocks has only partial sums here.
-        if block.asked["slices"][rows.start] == 1:
-            worst, best = _score_range(block, totals, rows.start, at[used], rule)
-            kept = _contending(worst, best, matches, block.asked["k"][rows.start])
-        block.keep(rows, matches[kept], *[totals[name][kept] for name in sums])
-
-
-def scan_dense(block: Block) -> None:
-    """The highest dot products of each query's ``vector`` with those on its lists."""
-    for rows, _, at in block:
-        at = at[block.allows(rows, block.match_of[at])]
-        vector = block.asked["vector"][rows].sum(axis=0)
-        scores = block.listed["vector"].take(at, axis=0) @ vector
-        levels, matches = np.rint(scores * SCALE), block.match_of[at]
-        kept = _contending(levels, levels, matches, block.asked["k"][rows.start])
-        block.keep(rows, matches[kept], scores[kept])
-
-
-def _score_range(block: Block, totals: Columns, row: int, at: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+
+
+class Side:
+    """The rows of one side. Its ids are numbered in ascending order, so numbers can break ties."""
+
+    def __init__(self, table: pa.Table, key: str):
+        self.ids = pc.unique(table[key]).sort()
+        self.number = positions(table[key], self.ids)
+        names = set(table.column_names)
+        self.per_row = {name: table[name].to_numpy() for name in names & {"weight", "mass", "shared"}}
+        first = table.take(np.unique(self.number, return_index=True)[1])
+        constants = names & {"k", "slices", "held_norm", "held_count"}
+        self.per_id = {name: first[name].to_numpy() for name in constants}
+        if "vector" in names:
+            vectors = as_matrix(first["vector"])
+            self.per_id["vector"] = np.nan_to_num(vectors)
+            self.per_id["present"] = np.packbits(~np.isnan(vectors), axis=1)
+
+    def strength(self) -> np.ndarray:
+        """Each row's factor in the score of a pair that meets through it alone."""
+        return self.per_row["weight"] / self.per_row.get("mass", 1)
+
+
+class Postings:
+    """Which entries each query row has to be multiplied with.
+
+    That is normally its whole list. But where one list dwarfs all the others of a query, a match
+    that is on no other scores by its entry in that list alone. So only the strongest entries are
+    needed, and those of the matches that the query meets anyway.
+    """
+
+    def __init__(self, queries: Side, matches: Side, list_of: np.ndarray, lengths: np.ndarray, may_cut: bool):
+        self.queries, self.matches = queries, matches
+        # Position -1, for a feature without a list, is an empty list added at the end.
+        lengths = np.append(lengths, 0).astype(np.int64)
+        starts = lengths.cumsum() - lengths
+        self.starts, self.sizes = starts[list_of], lengths[list_of]
+
+        others = np.bincount(queries.number, self.sizes + 1)[queries.number] - self.sizes
+        head = queries.per_id["k"][queries.number] + others
+        # Under a tiny weight, entries of different strength would round to the same score.
+        cut = may_cut & (self.sizes > 2 * head) & (queries.strength() >= 1e-3)
+        self.sizes[cut] = head[cut]
+        self.cut_row = np.full(len(queries.ids), -1)
+        self.cut_row[queries.number[cut]] = cut.nonzero()[0]
+
+        long = np.unique(list_of[cut])
+        at, start = ranges(starts[long], lengths[long]), starts[long].repeat(lengths[long])
+        self.entry_at = np.arange(len(matches.number))
+        self.entry_at[at] = at[np.lexsort((matches.number[at], -np.rint(matches.strength()[at] * 1e12), start))]
+        self.keys, found = np.unique(start << 32 | matches.number[self.entry_at[at]], return_index=True)
+        self.key_at = at[found]
+
+    def products(self, rows: np.ndarray, local: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every product of these rows: its row, its ``local`` query and its entry."""
+        sizes, cut_row = self.sizes[rows], self.cut_row[self.queries.number[rows]]
+        row, query, at = rows.repeat(sizes), local.repeat(sizes), ranges(self.starts[rows], sizes)
+        (beside,) = ((cut_row >= 0) & (cut_row != rows)).repeat(sizes).nonzero()
+        if len(beside):
+            cut_row = self.cut_row[self.queries.number[row[beside]]]
+            wanted = self.starts[cut_row] << 32 | self.matches.number[self.entry_at[at[beside]]]
+            near = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
+            in_tail = (self.keys[near] == wanted) & (self.key_at[near] >= self.starts[cut_row] + self.sizes[cut_row])
+            more = cut_row[in_tail], query[beside[in_tail]], self.key_at[near[in_tail]]
+            once = np.unique(more[0] << 32 | more[2], return_index=True)[1]
+            row, query, at = (np.append(old, new[once]) for old, new in zip((row, query, at), more))
+        return row, query, self.entry_at[at]
+
+
+def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule) -> pa.Table:
+    """``query_id, match_id, k, rank`` and the ``columns`` of the block's contending pairs."""
+    entries = pa.RecordBatch.from_struct_array(lists["entries"].combine_chunks().flatten())
+    queries, matches = Side(asked, "query_id"), Side(pa.table(entries), "match_id")
+
+    list_of = positions(asked["feature"], lists["listed"].combine_chunks())
+    may_cut = rule.min_shared == 1 and not rule.signed and "vector" not in queries.per_id
+    postings = Postings(queries, matches, list_of, pc.list_value_length(lists["entries"]).to_numpy(), may_cut)
+    barred = np.full(len(asked), -1)
+    if "exclude" in asked.column_names:
+        barred = positions(asked["exclude"], matches.ids)
+
+    found = [dict.fromkeys(["query", "match", "rank", *columns], np.empty(0, dtype=np.int32))]
+    for rows, local, numbers in _batches(queries.number, postings.sizes):
+        pairs = _add_up(postings, rows, local, barred[rows])
+        pairs["query"] = numbers[pairs["local"]]
+        worst, best = _score_range(pairs, queries, matches, rule)
+        # A query that is spread over several blocks has only partial sums here, and keeps them all.
+        is_partial = queries.per_id["slices"][numbers] > 1
+        if is_partial.any():
+            best = np.where(is_partial[pairs["local"]], np.inf, best)
+        kept, rank = _contending(pairs["local"], worst, best, queries.per_id["k"][numbers])
+        found.append({"rank": rank, **{name: pairs[name][kept] for name in ("query", "match", *columns)}})
+
+    result = {name: np.concatenate([batch[name] for batch in found]) for name in found[0]}
+    return pa.table(
+        {
+            "query_id": queries.ids.take(result["query"]),
+            "match_id": matches.ids.take(result["match"]),
+            "k": queries.per_id["k"][result["query"]],
+            "rank": result["rank"].astype(np.int32),
+            **{name: result[name].astype(np.float64) for name in columns},
+        }
+    )
+
+
+def _batches(query: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of queries of similar size: their rows, each row's query in the run, and their numbers."""
+    work = np.bincount(query, sizes)
+    by_work = np.argsort(work, kind="stable")[np.count_nonzero(work == 0) :]
+    counts, by_query = np.bincount(query), np.argsort(query, kind="stable")
+    firsts = counts.cumsum() - counts
+    batch = work[by_work].cumsum() // PRODUCTS_AT_ONCE
+    for numbers in np.split(by_work, np.flatnonzero(np.diff(batch, prepend=-1)))[1:]:
+        rows = by_query[ranges(firsts[numbers], counts[numbers])]
+        yield rows, np.arange(len(numbers)).repeat(counts[numbers]), numbers
+
+
+def _add_up(postings: Postings, rows: np.ndarray, local: np.ndarray, barred: np.ndarray) -> Columns:
+    """The pairs of some query rows with their sums, ordered by query and match."""
+    queries, matches = postings.queries, postings.matches
+    row, query, at = postings.products(rows, local)
+    match_bits, step_bits = len(matches.ids).bit_length(), len(at).bit_length()
+    # Query, match and position share one integer, which sorts several times faster than argsort.
+    packed = query << match_bits | matches.number[at]
+    packed = np.sort(packed << step_bits | np.arange(len(at)))
+    keys, order = packed >> step_bits, packed & ((1 << step_bits) - 1)
+    opens = np.concatenate([[True], keys[1:] != keys[:-1]])
+    keys, pair = keys[opens.nonzero()[0]], np.empty_like(order)
+    pair[order] = opens.cumsum() - 1
+
+    allowed = np.ones(len(keys), dtype=bool)
+    banned = (local << match_bits | barred)[barred >= 0]
+    near = np.searchsorted(keys, banned).clip(max=len(keys) - 1)
+    allowed[near[keys[near] == banned]] = False
+    pairs = {"local": keys >> match_bits, "match": keys & ((1 << match_bits) - 1), "allowed": allowed}
+    for name in {"weight", "shared", *queries.per_row, *matches.per_row}:
+        terms = matches.per_row[name][at] if name in matches.per_row else None
+        if name in queries.per_row:
+            own = queries.per_row[name][row]
+            terms = own if terms is None else own * terms
+        pairs[name] = np.bincount(pair, terms)
+    return pairs
+
+
+def _score_range(pairs: Columns, queries: Side, matches: Side, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
     """The worst and the best comparable score of each pair; minus infinity if it fails the rule."""
-    asked, listed, shared = block.asked, block.listed, totals["shared"]
-    score = totals["weight"] / totals["mass"] if "mass" in totals else totals["weight"]
+
+    def both(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return queries.per_id[name].take(pairs["query"], 0), matches.per_id[name].take(pairs["match"], 0)
 
     def level(value: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
-        qualifies = (value > rule.min_score) & (n_shared >= rule.min_shared)
+        qualifies = pairs["allowed"] & (value > rule.min_score) & (n_shared >= rule.min_shared)
         return np.where(qualifies, np.rint(value * SCALE), -np.inf)
 
-    if "held_norm" not in asked or not asked["held_mask"][row]:
+    score = pairs["weight"] / pairs["mass"] if "mass" in pairs else pairs["weight"]
+    shared = pairs["shared"]
+    if "vector" in queries.per_id:
+        pairs["dense"] = np.einsum("ij,ij->i", *both("vector"))
+        pairs["dense_shared"] = sum(np.bitwise_count(np.bitwise_and(*both("present"))).T)
+        score, shared = score + pairs["dense"], shared + pairs["dense_shared"]
+    if "held_norm" not in queries.per_id:
         return (level(score, shared),) * 2
-    bits = np.bitwise_count((asked["held_mask"][row] & listed["held_mask"][at]).view(np.uint64))
-    extra = np.minimum(asked["held_extra"][row], listed["held_extra"][at])
-    unknown = asked["held_norm"][row] * listed["held_norm"][at] * (bits > 0)
-    best = level(score + unknown, shared + bits + extra)
-    if rule.optimistic:
-        return best, best
+    unknown = np.multiply(*both("held_norm"))
+    best = level(score + unknown, shared + np.minimum(*both("held_count")))
     return level(score - unknown if rule.signed else score, shared), best
 
 
-def _contending(worst: np.ndarray, best: np.ndarray, matches: np.ndarray, k: int) -> np.ndarray:
-    """The pairs whose best case is not beaten by ``k`` worst cases; lower matches win ties."""
-    bar = np.partition(worst, -k)[-k] if len(worst) > k else -np.inf
-    if bar == -np.inf:
-        return (best > bar).nonzero()[0]
-    (kept,) = (best >= bar).nonzero()
-    if len(kept) == k:
-        return kept
-    worst, best, matches = worst[kept], best[kept], matches[kept]
-    last = np.sort(matches[worst == bar])[k - np.count_nonzero(worst > bar) - 1]
-    return kept[(best > bar) | (matches <= last)]
-
-
-def _positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
-
-
-def _numbers(table: pa.Table) -> Columns:
-    return {
-        name: as_matrix(column) if name == "vector" else column.to_numpy()
-        for name, column in zip(table.column_names, table.columns)
-        if name not in KEYS
-    }
+def _contending(query: np.ndarray, worst: np.ndarray, best: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose best case is not beaten by ``k`` worst cases, and their ranks.
+
+    Pairs come ordered by query and match, so among equals the earlier one wins.
+    """
+    firsts = np.searchsorted(query, np.arange(len(k) + 1))
+    counts = np.diff(firsts)
+    width = counts.max() + 1
+    table = np.full((len(k), width), -np.inf)
+    table.ravel()[ranges(np.arange(len(k)) * width, counts)] = worst
+    table.sort()
+    bars = table[np.arange(len(k)), width - np.minimum(k, width)]
+
+    (kept,) = (best >= np.maximum(bars, np.finfo(float).min).repeat(counts)).nonzero()
+    query, worst, best = query[kept], worst[kept], best[kept]
+    bar = bars[query]
+    room = k - np.bincount(query, worst > bar, len(k))
+    tied_before = _sum_before(worst == bar, query)
+    (stays,) = ((best > bar) | (tied_before < room[query])).nonzero()
+    stays = stays[np.lexsort((-best[stays], query[stays]))]
+    return kept[stays], _sum_before(np.ones_like(stays), query[stays]) + 1
+
+
+def _sum_before(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The sum of the earlier values in each one's group; groups come in ascending order."""
+    totals = np.bincount(group, values)
+    return values.cumsum() - values - (totals.cumsum() - totals)[group]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from matinee.functions.scores import comparable
 from matinee.operators.nearest import best_matches
 from matinee.operators.ranking import first_places, number_rows
-from matinee.operators.sparse import MATCH, as_matches, as_queries, dot_products, fingerprint
-from matinee.scratch import materialize
+from matinee.operators.sparse import as_matches, as_queries, fingerprint
+from matinee.scratch import materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -24,11 +24,13 @@ class ContentIndex:
     """One vector per group, and the movies in id order within their group and overall.
 
     ``vectors``: ``group_id, term, weight``. Movies without terms are a group without rows here.
+    ``groups``: ``group_id, group_size``.
     ``members``: ``movie_id, group_id, place, group_size``.
     ``catalogue``: ``movie_id, place``.
     """
 
     vectors: DataFrame
+    groups: DataFrame
     members: DataFrame
     catalogue: DataFrame
 
@@ -39,12 +41,16 @@ class ContentIndex:
         printed = materialize(
             movies.join(prints, "movie_id", "left").select("movie_id", "print.*").fillna(0)
         )
-        leaders = materialize(printed.groupBy("high", "low").agg(F.min("movie_id").alias("group_id")))
+        leaders = materialize(printed.groupBy("high", "low").agg(F.min("movie_id").alias("group_id"), F.count("*").alias("group_size")))
         grouped = printed.join(leaders, ["high", "low"]).select("movie_id", "group_id", F.lit(False).alias("overall"))
         overall = printed.select("movie_id", F.lit(0), F.lit(True))
-        numbered = materialize(number_rows(grouped.union(overall), ["overall", "group_id"], ["movie_id"]))
+        numbered, shared = side_by_side(
+            lambda: materialize(number_rows(grouped.union(overall), ["overall", "group_id"], ["movie_id"])),
+            lambda: materialize(vectors.withColumnRenamed("movie_id", "group_id").join(leaders, "group_id", "semi")),
+        )
         return cls(
-            vectors.withColumnRenamed("movie_id", "group_id").join(leaders, "group_id", "semi"),
+            shared,
+            leaders.select("group_id", "group_size"),
             numbered.where(~F.col("overall")).drop("overall"),
             numbered.where("overall").select("movie_id", "place"),
         )
@@ -59,15 +65,9 @@ class ContentIndex:
         """For each group ``query_id`` in ``wanted``, its ``k`` closest groups, itself included."""
         return best_matches(self.as_queries().join(wanted, "query_id"), self.as_matches())
 
-    def similarities(self, pairs: DataFrame) -> DataFrame:
-        """The positive ``similarity`` of each distinct pair of groups ``query_id, match_id``."""
-        distinct = materialize(pairs.select(*MATCH).distinct())
-        scored = dot_products(distinct, self.as_queries(), self.as_matches())
-        return materialize(scored.select(*MATCH, F.col("score").alias("similarity")))
-
     def first_members(self, scored: DataFrame) -> DataFrame:
         """Turn ``query_id, match_id, score, take`` into the group's first ``take`` movies."""
-        sizes = self.members.where(F.col("place") == 1).select(F.col("group_id").alias("match_id"), "group_size")
+        sizes = self.groups.withColumnRenamed("group_id", "match_id")
         wanted = first_places(scored.join(sizes, "match_id"), F.least("take", "group_size"))
         members = self.members.withColumnRenamed("group_id", "match_id")
         return wanted.join(members, ["match_id", "place"]).select("query_id", "movie_id", "score")

@@ -1,8 +1,9 @@
 """Content-based lists: unseen movies, by their summed similarity to the movies that a user liked.
 
-Nearly every movie shares a genre with something that a user liked, so scoring all that do would
-be scoring users times movies. The lists are found with the threshold algorithm instead (Fagin,
-Lotem and Naor 2001), and are exact:
+Nearly every movie shares a genre with something that a user liked, so a join on terms would pair
+users with the whole catalogue. A catalogue of bounded size is searched inside each task instead
+(see ``small_catalogue``). A larger one is searched by the threshold algorithm (Fagin, Lotem and
+Naor 2001), which is just as exact:
 
 1. Each liked group gets a list of its closest groups, once for all users. Whatever is not on that
    list is at most as similar as its last entry.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import MAX_RATING, MIN_LIKE, PAIR, has_ids, is_like
 from matinee.functions.scores import comparable
+from matinee.operators import small_catalogue
 from matinee.operators.content_index import ContentIndex
 from matinee.operators.nearest import best_matches
 from matinee.operators.ranking import top_k
@@ -27,8 +29,10 @@ from matinee.scratch import materialize, materialize_counted, materialize_with,
 
 # Both affect speed only: the length of a liked group's list, and how many groups beyond the length
 # of a user's list are scored in full.
-LIST_DEPTH = 320
-SPARE_GROUPS = 6
+LIST_DEPTH = 1000
+SPARE_GROUPS = 10
+# A document with more terms than this is never copied into the profiles of those who like it.
+LONG_DOCUMENT = 1000
 
 
 def viewing_history(ratings: DataFrame, min_rating: float | Column = MIN_LIKE) -> DataFrame:
@@ -51,18 +55,15 @@ def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> D
     ``top_n`` may be a column of ``history`` that gives each user a length of their own.
     """
     tastes = materialize(_tastes(history.withColumn("k", F.lit(top_n).cast("bigint")), index))
-    users, longest = materialize_with(_users(tastes), k=F.max("k"))
-    likes = tastes.where(F.col("weight") > 0).select("query_id", F.col("group_id").alias("feature"), "weight")
-
-    shortlist, ceilings = _shortlist(tastes, likes, index)
-    scored, ceilings = side_by_side(
-        lambda: materialize(_needed_groups(_full_scores(shortlist, likes, index), tastes, users, index)),
-        lambda: materialize(ceilings),
+    (users, longest), is_small = side_by_side(
+        lambda: materialize_with(_users(tastes), k=F.max("k")),
+        lambda: small_catalogue.fits(index.vectors),
     )
-    doubtful, n_doubtful = materialize_counted(_in_doubt(scored, ceilings, users))
-    if n_doubtful:
-        searched = _needed_groups(_search_profiles(doubtful, likes, index), tastes, users, index)
-        scored = scored.join(doubtful, "query_id", "anti").unionByName(searched)
+    if is_small:
+        queries = _as_queries(tastes.drop("k").join(users, "query_id"), F.col("n_groups"))
+        scored = _needed_groups(small_catalogue.best_sums(queries, index.as_matches()), tastes, users, index)
+    else:
+        scored = _search_by_threshold(tastes, users, index)
 
     seen = history.select(F.col("user_id").alias("query_id"), "movie_id")
     related = materialize(index.first_members(scored).join(seen, seen.columns, "anti"))
@@ -82,9 +83,38 @@ def _tastes(history: DataFrame, index: ContentIndex) -> DataFrame:
 
 
 def _users(tastes: DataFrame) -> DataFrame:
-    """The users to serve. Among any ``take`` movies, ``k`` are new to the user."""
-    totals = tastes.groupBy("query_id", "k").agg(F.sum("n_seen").alias("n_seen"), F.sum("n_likes").alias("n_likes"))
-    return totals.where(F.col("n_likes") > 0).select("query_id", "k", (F.col("k") + F.col("n_seen")).alias("take"))
+    """The users to serve.
+
+    Among any ``take`` movies, ``k`` are new to the user. Their list lies within the best
+    ``n_groups`` of the groups that they have not seen in full.
+    """
+    totals = tastes.groupBy("query_id", "k").agg(
+        (F.col("k") + F.sum("n_seen")).alias("take"),
+        (F.col("k") + F.count_if(F.col("n_seen") < F.col("group_size"))).alias("n_groups"),
+        F.sum("n_likes").alias("n_likes"),
+    )
+    return totals.where(F.col("n_likes") > 0).drop("n_likes")
+
+
+def _as_queries(tastes: DataFrame, k: Column) -> DataFrame:
+    return tastes.select(
+        "query_id",
+        F.when(F.col("weight") > 0, F.col("group_id")).alias("feature"),
+        "weight",
+        k.alias("k"),
+        F.when(F.col("n_seen") == F.col("group_size"), F.col("group_id")).alias("exclude"),
+    )
+
+
+def _search_by_threshold(tastes: DataFrame, users: DataFrame, index: ContentIndex) -> DataFrame:
+    likes = tastes.where(F.col("weight") > 0).select("query_id", F.col("group_id").alias("feature"), "weight")
+    shortlist, ceilings = _shortlist(tastes, likes, index)
+    scored = materialize(_needed_groups(_full_scores(shortlist, likes, index), tastes, users, index))
+    doubtful, n_doubtful = materialize_counted(_in_doubt(scored, ceilings, users))
+    if not n_doubtful:
+        return scored
+    searched = _needed_groups(_search_profiles(doubtful, likes, index), tastes, users, index)
+    return scored.join(doubtful, "query_id", "anti").unionByName(searched)
 
 
 def _shortlist(tastes: DataFrame, likes: DataFrame, index: ContentIndex) -> tuple[DataFrame, DataFrame]:
@@ -95,13 +125,7 @@ def _shortlist(tastes: DataFrame, likes: DataFrame, index: ContentIndex) -> tupl
     surplus = F.col("score") - F.coalesce("floor", F.lit(0.0))
     above_floor = lists.join(floors, "feature", "left").select("match_id", "feature", surplus.alias("weight"))
 
-    queries = tastes.select(
-        "query_id",
-        F.when(F.col("weight") > 0, F.col("group_id")).alias("feature"),
-        "weight",
-        (F.col("k") + SPARE_GROUPS).alias("k"),
-        F.when(F.col("n_seen") == F.col("group_size"), F.col("group_id")).alias("exclude"),
-    )
+    queries = _as_queries(tastes, F.col("k") + SPARE_GROUPS)
     shortlist = materialize(best_matches(queries, above_floor.where(F.col("weight") > 0)))
     ceilings = (
         likes.join(floors, "feature")
@@ -114,18 +138,18 @@ def _shortlist(tastes: DataFrame, likes: DataFrame, index: ContentIndex) -> tupl
 
 
 def _full_scores(shortlist: DataFrame, likes: DataFrame, index: ContentIndex) -> DataFrame:
-    parts = shortlist.join(likes, "query_id")
-    similarities = index.similarities(parts.select("feature", "match_id").toDF(*MATCH))
+    parts = shortlist.join(likes, "query_id").toDF("user_id", "match_id", "query_id", "weight")
     return (
-        parts.join(similarities.withColumnRenamed("query_id", "feature"), ["feature", "match_id"])
-        .groupBy(*MATCH)
-        .agg(F.sum(F.col("weight") * F.col("similarity")).alias("score"))
+        small_catalogue.with_similarity(parts, index.as_matches())
+        .groupBy("user_id", "match_id")
+        .agg(F.sum(F.col("weight") * F.col("similarity")))
+        .toDF(*MATCH, "score")
     )
 
 
 def _needed_groups(scored: DataFrame, tastes: DataFrame, users: DataFrame, index: ContentIndex) -> DataFrame:
     """A user's best groups down to those that complete the list, which have ``completes`` set."""
-    sizes = index.members.where(F.col("place") == 1).select(F.col("group_id").alias("match_id"), "group_size")
+    sizes = index.groups.withColumnRenamed("group_id", "match_id")
     seen = tastes.select("query_id", F.col("group_id").alias("match_id"), "n_seen")
     unseen = F.col("group_size") - F.col("n_seen")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("level"))
@@ -155,12 +179,22 @@ def _in_doubt(scored: DataFrame, ceilings: DataFrame, users: DataFrame) -> DataF
 
 
 def _search_profiles(users: DataFrame, likes: DataFrame, index: ContentIndex) -> DataFrame:
-    """A sum of similarities is one dot product with the sum of the liked vectors."""
+    """A sum of similarities is one dot product with the sum of the liked vectors.
+
+    A long document enters that sum as a feature of its own, which each group holds with its
+    similarity to the document.
+    """
+    lengths = index.as_queries().groupBy("query_id").count()
+    long_documents = materialize(lengths.where(F.col("count") > LONG_DOCUMENT).select("query_id", F.lit(index.groups.count()).alias("k")))
+    # No term contains this sign.
+    own_feature = F.concat(F.lit("#"), F.col("query_id").cast("string"))
+    related = index.closest(long_documents).select("match_id", own_feature, "score")
+    ingredients = index.as_queries().join(long_documents, "query_id", "anti").union(long_documents.select("query_id", own_feature, F.lit(1.0)))
     profiles = (
         likes.toDF("query_id", "group_id", "liking")
         .join(users, "query_id")
-        .join(index.vectors, "group_id")
-        .groupBy("query_id", F.col("term").alias("feature"), F.col("take").alias("k"))
+        .join(materialize(ingredients).withColumnRenamed("query_id", "group_id"), "group_id")
+        .groupBy("query_id", "feature", F.col("take").alias("k"))
         .agg(F.sum(F.col("liking") * F.col("weight")).alias("weight"))
     )
-    return best_matches(materialize(profiles), index.as_matches())
+    return best_matches(materialize(profiles), materialize(index.as_matches().union(related)))

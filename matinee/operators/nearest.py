@@ -5,7 +5,8 @@ work per entry. Common features, such as a hit movie among users or a genre amon
 held back from that join:
 
 1. Pairs meet through their other features, or because the match is one of the few heaviest
-   holders of a common feature. Those that could make a list get their held-back part added.
+   holders of a common feature. Each vector brings along a summary of its held-back part, and the
+   pairs that could make a list by those summaries get that part added.
 2. That gives every query a score to beat. Any pair still missing shares common features only, so
    by the Cauchy-Schwarz inequality it can win only if both vectors still have enough length left
    at the rarest of them (Bayardo et al. 2007; Anastasiu and Karypis 2014). Only such pairs are
@@ -21,16 +22,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import SCALE, norm
+from matinee.functions.scores import SCALE
 from matinee.operators import block_join
-from matinee.operators.block_join import JoinSize, contenders, measure, without_excluded
+from matinee.operators.block_join import JoinSize, contenders, measure, ranked, with_dense_added, without_excluded
 from matinee.operators.block_scan import Rule
 from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH, dot_products, fingerprint
 from matinee.scratch import materialize, materialize_counted, side_by_side
 
-# How many pairs per list entry an approximate search scores in full.
-OVERSHOOT = 2
+# A summary has the exact weights of so many of the commonest features, and the length of the rest.
+CARRIED = 8
 
 
 def best_matches(
@@ -44,10 +45,13 @@ def best_matches(
     size = measure(queries, matches)
     rule = Rule(min_score, min_shared, signed=size.lowest_weight < 0)
     if size.longest_posting <= block_join.MAX_POSTING:
-        return _ranked(contenders(queries, matches, size, rule), size, rule)
+        return ranked(contenders(queries, matches, size, rule), size, rule)
 
     held = _hold_back(queries, matches, block_join.MAX_POSTING)
-    found = materialize(_ranked(_first_pass(queries, matches, held, size, rule), size, rule))
+    found = ranked(_first_pass(queries, matches, held, size, rule), size, rule)
+    if held.n_features < min_shared:
+        return found
+    found = materialize(found)
     rivals = _rivals(found, held, _twins_needed(queries, size, rule), rule)
     rivals, n_rivals = materialize_counted(without_excluded(rivals, queries))
     if not n_rivals:
@@ -55,7 +59,7 @@ def best_matches(
     lengths = materialize(rivals.select("query_id", "k").distinct())
     scored = dot_products(rivals.select(*MATCH), queries, matches).join(lengths, "query_id")
     pairs = found.drop("rank").unionByName(scored).withColumnRenamed("score", "weight")
-    return _ranked(pairs, size, rule)
+    return ranked(pairs, size, rule)
 
 
 def approximate_matches(queries: DataFrame, matches: DataFrame, max_posting: int) -> DataFrame:
@@ -63,13 +67,12 @@ def approximate_matches(queries: DataFrame, matches: DataFrame, max_posting: int
 
     Scores are true. A pair can be missed if it shares only such features.
     """
-    size, rule = measure(queries, matches), Rule(optimistic=True)
+    size, rule = measure(queries, matches), Rule()
     max_posting = min(max_posting, block_join.MAX_POSTING)
     if size.longest_posting <= max_posting:
-        return _ranked(contenders(queries, matches, size, rule), size, rule)
-    wider = queries.withColumn("k", F.col("k") * OVERSHOOT)
-    pairs = _first_pass(wider, matches, _hold_back(queries, matches, max_posting), size, rule)
-    return _ranked(pairs.withColumn("k", (F.col("k") / OVERSHOOT).cast("int")), size, rule)
+        return ranked(contenders(queries, matches, size, rule), size, rule)
+    held = _hold_back(queries, matches, max_posting)
+    return ranked(_first_pass(queries, matches, held, size, rule), size, rule)
 
 
 @dataclass(frozen=True)
@@ -77,21 +80,14 @@ class _HeldBack:
     """The common features, and both sides' entries for them."""
 
     limit: int
+    n_features: int
     features: DataFrame
     queries: DataFrame
     matches: DataFrame
 
 
-def _ranked(pairs: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
-    qualified = pairs.withColumnRenamed("weight", "score").where(
-        (F.col("score") > rule.min_score) & (F.col("shared") >= rule.min_shared)
-    )
-    ranked = top_k(qualified, ["query_id"], "score", "match_id", size.longest_list)
-    return ranked.where(F.col("rank") <= F.col("k"))
-
-
 def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
-    features = materialize(matches.groupBy("feature").count().where(F.col("count") > limit))
+    features, n_features = materialize_counted(matches.groupBy("feature").count().where(F.col("count") > limit))
 
     def entries(vectors: DataFrame, key: str) -> DataFrame:
         """``reach`` and ``depth`` cover an entry and those of its vector for commoner features."""
@@ -103,7 +99,7 @@ def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
         )
 
     sides = side_by_side(lambda: entries(queries, "query_id"), lambda: entries(matches, "match_id"))
-    return _HeldBack(limit, features, *sides)
+    return _HeldBack(limit, n_features, features, *sides)
 
 
 def _first_pass(
@@ -116,12 +112,20 @@ def _first_pass(
         .select("match_id", "feature", "weight", F.lit(1).alias("shared"))
         .union(heaviest.select("match_id", "feature", F.lit(0.0), F.lit(0)))
     )
+    carried = [row.feature for row in held.features.orderBy(F.desc("count"), "feature").take(CARRIED)]
+    has_rest = held.n_features > CARRIED
+    summary = _summary(carried, has_rest)
     queries, postings = side_by_side(
-        lambda: _with_summary(queries, held.queries, "query_id"),
-        lambda: _with_summary(postings, held.matches, "match_id"),
+        lambda: _with_summary(queries, held.queries, "query_id", summary),
+        lambda: _with_summary(postings, held.matches, "match_id", summary),
     )
-    pairs = materialize(contenders(queries, postings, measure(queries, postings), rule))
-    rest = dot_products(pairs.select(*MATCH), held.queries, held.matches).toDF(*MATCH, "rest", "more")
+    pairs = contenders(queries, postings, measure(queries, postings), rule)
+    if not has_rest:
+        return pairs
+
+    pairs = materialize(with_dense_added(pairs))
+    sides = [side.where(~F.col("feature").isin(carried)) for side in (held.queries, held.matches)]
+    rest = dot_products(pairs.select(*MATCH), *sides).toDF(*MATCH, "rest", "more")
     return pairs.join(rest, MATCH, "left").select(
         *MATCH,
         "k",
@@ -130,15 +134,21 @@ def _first_pass(
     )
 
 
-def _with_summary(vectors: DataFrame, held: DataFrame, key: str) -> DataFrame:
-    mask = F.bit_or(F.expr("shiftleft(1L, pmod(hash(feature), 64))"))
-    summary = held.groupBy(key).agg(
-        norm("weight").alias("held_norm"),
-        mask.alias("held_mask"),
-        (F.count("*") - F.bit_count(mask)).alias("held_extra"),
-    )
-    described = vectors.join(materialize(summary), key, "left")
-    return materialize(described.fillna(0, ["held_norm", "held_mask", "held_extra"]))
+def _summary(carried: list, has_rest: bool) -> dict[str, tuple[Column, Column]]:
+    """The columns of a summary: how each is aggregated, and its value without common features."""
+    weights = [F.max(F.when(F.col("feature") == feature, F.col("weight"))) for feature in carried]
+    summary = {"vector": (F.array(*weights), F.array_repeat(F.lit(None).cast("double"), len(carried)))}
+    if has_rest:
+        rest = F.when(~F.col("feature").isin(carried), F.col("weight"))
+        summary["held_norm"] = F.sqrt(F.sum(rest * rest)), F.lit(0.0)
+        summary["held_count"] = F.count(rest), F.lit(0)
+    return summary
+
+
+def _with_summary(vectors: DataFrame, held: DataFrame, key: str, summary: dict[str, tuple[Column, Column]]) -> DataFrame:
+    totals = held.groupBy(key).agg(*[total.alias(name) for name, (total, _) in summary.items()])
+    defaults = {name: F.coalesce(name, default) for name, (_, default) in summary.items()}
+    return vectors.join(materialize(totals), key, "left").withColumns(defaults)
 
 
 def _rivals(found: DataFrame, held: _HeldBack, twins: int | None, rule: Rule) -> DataFrame:

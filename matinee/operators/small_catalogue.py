@@ -1,0 +1,160 @@
+"""Content scoring for a catalogue whose vectors fit one task.
+
+Ratings outgrow a catalogue by far. While the vectors are within ``MAX_ENTRIES``, which is some
+200,000 movies, it is cheapest to partition the users and give every partition its own copy: no
+similarity is shuffled or stored at all. Callers check with ``fits`` and use joins beyond that.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.scores import SCALE
+from matinee.functions.vectors import positions, ranges
+from matinee.operators.sparse import MATCH, dot_products
+from matinee.scratch import materialize, materialize_counted
+
+MAX_ENTRIES = 2_000_000
+ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 10_000
+# The similarities that a task keeps, for the vectors that are costliest to compare again and again.
+KEPT_SIMILARITIES = 12_000_000
+LOOKUPS_AT_ONCE = 100_000
+
+
+def fits(vectors: DataFrame) -> bool:
+    return vectors.count() <= MAX_ENTRIES
+
+
+def best_sums(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``query_id, match_id, score``: the ``k`` vectors most similar to a weighted sum of vectors.
+
+    ``queries`` are as in ``block_join``, with the ids of ``vectors`` as their features.
+    """
+    return _with_copy(queries, queries.count(), ["query_id"], vectors, _best_sums, "query_id bigint, match_id bigint, score double")
+
+
+def with_similarity(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The rows whose vectors ``query_id`` and ``match_id`` are related, with their ``similarity``."""
+    if fits(vectors):
+        rows, n_rows = materialize_counted(rows)
+        return _with_copy(rows, n_rows, rows.columns, vectors, _similarities, f"{rows.schema.toDDL()}, similarity double")
+    pairs = materialize(rows.select(*MATCH).distinct())
+    scored = dot_products(pairs, vectors.withColumnRenamed("match_id", "query_id"), vectors)
+    return rows.join(materialize(scored.select(*MATCH, F.col("score").alias("similarity"))), MATCH)
+
+
+class _InvertedIndex:
+    """A task's copy of the vectors, by vector and by feature."""
+
+    def __init__(self, vectors: pa.Table):
+        vectors = vectors.sort_by("id")
+        entries = vectors["entries"].combine_chunks().flatten()
+        self.ids = vectors["id"].combine_chunks()
+        self.sizes = pc.list_value_length(vectors["entries"]).to_numpy().astype(np.int64)
+        self.starts = self.sizes.cumsum() - self.sizes
+        self.weights = entries.field("weight").to_numpy()
+        features = entries.field("feature").dictionary_encode().indices.to_numpy()
+        owners, by_feature = np.arange(len(self.ids)).repeat(self.sizes), features.argsort(kind="stable")
+        self.holders, self.held = owners[by_feature], self.weights[by_feature]
+        counts = np.bincount(features)
+        self.first_holder, self.n_holders = (counts.cumsum() - counts)[features], counts[features]
+        self.costs = np.bincount(owners, self.n_holders)
+        self.features, self.owners = features, owners
+
+    def scores(self, vectors: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """The dot product of every vector with a weighted sum of some."""
+        own = ranges(self.starts[vectors], self.sizes[vectors])
+        counts = self.n_holders[own]
+        at = ranges(self.first_holder[own], counts)
+        weights = self.weights[own] * scales.repeat(self.sizes[vectors])
+        return np.bincount(self.holders[at], self.held[at] * weights.repeat(counts), len(self.ids))
+
+    def dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The dot product of each pair, by looking the shorter vector up in the longer one."""
+        keys, entry = np.unique(self.owners << 32 | self.features, return_index=True)
+        swap = self.sizes[left] < self.sizes[right]
+        pairs, pair_of = np.unique(np.where(swap, right << 32 | left, left << 32 | right), return_inverse=True)
+        longer, shorter = np.divmod(pairs, 1 << 32)
+        dots, sizes = np.zeros(len(pairs)), self.sizes[shorter]
+        for rows in _rows_by(sizes.cumsum() // LOOKUPS_AT_ONCE):
+            own = ranges(self.starts[shorter[rows]], sizes[rows])
+            wanted = longer[rows].repeat(sizes[rows]) << 32 | self.features[own]
+            near = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+            products = self.weights[own] * self.weights[entry[near]] * (keys[near] == wanted)
+            dots[rows] = np.add.reduceat(products, sizes[rows].cumsum() - sizes[rows])
+        return dots[pair_of]
+
+
+def _with_copy(
+    rows: DataFrame, n_rows: int, by: list[str], vectors: DataFrame, work: Callable[[pa.Table, _InvertedIndex], pa.Table], schema: str
+) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(max(n_rows / ROWS_PER_TASK, min(cores, n_rows / MIN_ROWS_PER_TASK), 1))
+    copies = (
+        vectors.groupBy(F.col("match_id").alias("id"))
+        .agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
+        .withColumn("to_task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    )
+
+    def run(share: pa.Table, copy: pa.Table) -> pa.Table:
+        return work(share.drop_columns("task"), _InvertedIndex(copy))
+
+    return (
+        rows.withColumn("task", F.pmod(F.xxhash64(*by), F.lit(n_tasks)).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .cogroup(copies.repartitionById(n_tasks, "to_task").groupBy("to_task"))
+        .applyInArrow(run, schema)
+    )
+
+
+def _best_sums(queries: pa.Table, index: _InvertedIndex) -> pa.Table:
+    parts, excluded = (positions(queries[name], index.ids) for name in ("feature", "exclude"))
+    weights, lengths = queries["weight"].to_numpy(), queries["k"].to_numpy().clip(max=len(index.ids))
+
+    savings = (np.bincount(parts[parts >= 0], minlength=len(index.ids)) - 1) * index.costs
+    favourites = np.argsort(-savings)[: min((savings > 0).sum(), KEPT_SIMILARITIES // max(len(index.ids), 1))]
+    kept = np.empty((len(favourites), len(index.ids)))
+    slots = np.full(len(index.ids) + 1, -1)
+    for slot, vector in enumerate(favourites):
+        kept[slot], slots[vector] = index.scores(np.array([vector]), np.ones(1)), slot
+    slots = slots[parts]
+    is_kept, is_fresh = slots >= 0, (slots < 0) & (parts >= 0)
+
+    found = [(np.empty(0, dtype=np.int64),) * 2 + (np.empty(0),)]
+    for rows in _rows_by(queries["query_id"].to_numpy()):
+        known, fresh, barred = rows[is_kept[rows]], rows[is_fresh[rows]], excluded[rows]
+        if not len(known) + len(fresh):
+            continue
+        scores = index.scores(parts[fresh], weights[fresh]) if len(fresh) else 0.0
+        for row in known:
+            scores += weights[row] * kept[slots[row]]
+        scores[barred[barred >= 0]] = 0
+        k = lengths[rows[0]]
+        # The k-th best of every sixteenth score is a cheap bar that all of the best k reach.
+        sample = scores[::16] if 16 * k <= len(scores) else scores
+        (near,) = (scores > max(np.partition(sample, -k)[-k] - 2 / SCALE, 0)).nonzero()
+        best = near[np.argsort(-np.rint(scores[near] * SCALE), kind="stable")[:k]]
+        found.append((np.full(len(best), rows[0]), best, scores[best]))
+    rows, best, scores = map(np.concatenate, zip(*found))
+    return pa.table({"query_id": queries["query_id"].take(rows), "match_id": index.ids.take(best), "score": scores})
+
+
+def _similarities(pairs: pa.Table, index: _InvertedIndex) -> pa.Table:
+    left, right = (positions(pairs[name], index.ids) for name in MATCH)
+    known, values = (left >= 0) & (right >= 0), np.zeros(len(pairs))
+    values[known] = index.dots(left[known], right[known])
+    return pairs.append_column("similarity", pa.array(values)).filter(pa.array(values > 0))
+
+
+def _rows_by(keys: np.ndarray) -> Iterator[np.ndarray]:
+    order = keys.argsort(kind="stable")
+    yield from np.split(order, np.unique(keys[order], return_index=True)[1])[1:]

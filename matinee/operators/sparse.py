@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import norm
-from matinee.scratch import materialize
+from matinee.scratch import materialize, side_by_side
 
 MATCH = ["query_id", "match_id"]
 
@@ -47,9 +47,8 @@ def shared_features(pairs: DataFrame, queries: DataFrame, matches: DataFrame) ->
     def lengths(vectors: DataFrame, key: str) -> DataFrame:
         return materialize(vectors.groupBy(key).agg(F.count("*").alias(f"{key}_length")))
 
-    sized = pairs.join(lengths(queries, "query_id"), "query_id").join(
-        lengths(matches, "match_id"), "match_id"
-    )
+    of_queries, of_matches = side_by_side(lambda: lengths(queries, "query_id"), lambda: lengths(matches, "match_id"))
+    sized = pairs.join(of_queries, "query_id").join(of_matches, "match_id")
     left = queries.select("query_id", "feature", F.col("weight").alias("left"))
     right = matches.select("match_id", "feature", F.col("weight").alias("right"))
     query_is_shorter = F.col("query_id_length") <= F.col("match_id_length")

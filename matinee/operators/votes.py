@@ -5,39 +5,36 @@ list. A hub is a feature with a very long list, such as a hit that is the neighb
 catalogue. Spelling that list out for all the hub's holders would pair most users with most movies,
 so a query's largest hub is consulted only where it can matter: for the matches that got another
 vote, and for enough of the head of its list to fill the query's own.
+
+The block join does that by itself while the hubs' lists fit a task. Beyond that size it is done
+with joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import comparable
 from matinee.operators import block_join
-from matinee.operators.block_join import contenders, measure, without_excluded
+from matinee.operators.block_join import contenders, measure, ranked, score_of, without_excluded
 from matinee.operators.block_scan import Rule
-from matinee.operators.ranking import first_places, number_rows, top_k
+from matinee.operators.ranking import first_places, number_rows
 from matinee.operators.sparse import MATCH
 from matinee.scratch import materialize
 
 
 def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each query's ``k`` best matches: ``query_id, match_id, score, shared, rank``.
+    """Each query's ``k`` best matches: ``query_id, match_id, k, score, shared, rank``.
 
     The inputs are those of ``block_join``, with positive weights and an ``exclude`` column.
     """
     size = measure(queries, matches)
-    if size.longest_posting <= block_join.MAX_POSTING:
+    if size.long_entries <= block_join.BLOCK_ENTRIES:
         sums = contenders(queries, matches, size, Rule())
     else:
         sums = _sums_around_hubs(queries, matches)
-    scored = sums.withColumn("score", _score(sums))
-    ranked = top_k(scored, ["query_id"], "score", "match_id", size.longest_list)
-    return ranked.where(F.col("rank") <= F.col("k")).select(*MATCH, "score", "shared", "rank")
-
-
-def _score(rows: DataFrame) -> Column:
-    return F.col("weight") / F.col("mass") if "mass" in rows.columns else F.col("weight")
+    return ranked(sums, size, Rule())
 
 
 def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -56,7 +53,7 @@ def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
         near_hubs.join(largest, ["query_id", "feature"], "anti").join(matches, "feature").select(*ballot)
     )
     hub_lists = matches.join(hubs, "feature", "semi")
-    hub_lists = materialize(number_rows(hub_lists, ["feature"], [comparable(_score(matches)).desc(), "match_id"]))
+    hub_lists = materialize(number_rows(hub_lists, ["feature"], [comparable(score_of(matches)).desc(), "match_id"]))
     known = other_votes.select(*MATCH).union(near_hubs.select("query_id", "exclude")).distinct()
     hub_votes = materialize(known.join(largest, "query_id").join(hub_lists, ["feature", "match_id"]).select(*ballot))
     taken = materialize(hub_votes.groupBy("query_id").agg(F.count("*").alias("taken")))
@@ -73,4 +70,4 @@ def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
     if "mass" in votes.columns:
         totals.append(F.sum("mass").alias("mass"))
     sums = without_excluded(votes.groupBy(*MATCH, "k").agg(*totals), queries)
-    return sums.unionByName(contenders(*plain, measure(*plain), Rule()))
+    return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank"))

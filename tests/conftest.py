@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from matinee.models import blend, factors
-from matinee.operators import block_join, content_lists, documents, item_cf, ranking, stop_words
+from matinee.operators import block_join, content_lists, documents, item_cf, nearest, ranking, small_catalogue, stop_words
 from matinee.session import build_session
 from matinee.sources.schemas import TABLES
 from tests.odd_site import odd_site
@@ -60,10 +60,13 @@ def tight_limits(monkeypatch):
     """Shrink the size limits, so that small data takes the paths meant for hot keys."""
     monkeypatch.setattr(block_join, "MAX_POSTING", 6)
     monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 150)
-    monkeypatch.setattr(block_join, "_block_count", lambda size, cores: 3)
+    monkeypatch.setattr(block_join.JoinSize, "n_blocks", lambda size, cores: 3)
     monkeypatch.setattr(content_lists, "LIST_DEPTH", 8)
+    monkeypatch.setattr(content_lists, "LONG_DOCUMENT", 9)
+    monkeypatch.setattr(small_catalogue, "MAX_ENTRIES", 10)
     monkeypatch.setattr(documents, "PIECE_BITS", 3)
     monkeypatch.setattr(item_cf, "BASKET", 4)
+    monkeypatch.setattr(nearest, "CARRIED", 2)
     monkeypatch.setattr(ranking, "GROUP_LIMIT", 12)
     monkeypatch.setattr(stop_words, "MAX_INLINE_WORDS", 2)
     monkeypatch.setattr(blend, "MAX_PAIRED_HISTORY", 6)

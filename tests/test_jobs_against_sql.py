@@ -48,6 +48,7 @@ WITH_HOT_KEY_PATHS = [
     "content_similar_movies",
     "content_similarity_pairs",
     "content_recommend",
+    "content_explanations",
     "user_content_profiles",
     "corpus_clean",
 ]
