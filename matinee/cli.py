@@ -11,7 +11,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from matinee.plans import collaborative, content, corpus, evaluation, ingest, learning, lists, maintenance, ratings
+from matinee.plans import (
+    collaborative,
+    content,
+    corpus,
+    evaluation,
+    ingest,
+    learning,
+    lists,
+    maintenance,
+    ratings,
+)
 from matinee.scratch import scratch_scope
 from matinee.session import build_session
 from matinee.sources.schemas import InputError
@@ -44,7 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for setting, default in (job.__kwdefaults__ or {}).items():
             kind = str if isinstance(default, str) else _literal
-            command.add_argument(f"--{setting.replace('_', '-')}", type=kind, default=default, help=f"default: {json.dumps(default)}")
+            command.add_argument(
+                f"--{setting.replace('_', '-')}",
+                type=kind,
+                default=default,
+                help=f"default: {json.dumps(default)}",
+            )
     return parser
 
 

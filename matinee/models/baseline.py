@@ -27,7 +27,11 @@ class Biases:
         """The cells with what the biases leave unexplained as their ``rating``."""
         rows = cells.withColumn("rating", F.col("rating") - self.mean)
         for key, side in (("user_id", self.users), ("movie_id", self.movies)):
-            rows = rows.join(side, key).withColumn("rating", F.col("rating") - F.col("bias")).select(*cells.columns)
+            rows = (
+                rows.join(side, key)
+                .withColumn("rating", F.col("rating") - F.col("bias"))
+                .select(*cells.columns)
+            )
         return rows
 
 
@@ -39,7 +43,9 @@ def fit_biases(cells: DataFrame, damping: float, iterations: int) -> Biases:
 
     def refit(key: str, with_other_bias: DataFrame) -> DataFrame:
         bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)
-        return materialize(with_other_bias.groupBy(key).agg(F.count("*").alias("n_cells"), bias.alias("bias")))
+        return materialize(
+            with_other_bias.groupBy(key).agg(F.count("*").alias("n_cells"), bias.alias("bias"))
+        )
 
     with_user_bias = cells.withColumn("bias", F.lit(0.0))
     for _ in range(iterations):

@@ -21,12 +21,18 @@ MAX_PAIRED_HISTORY = 256
 
 def content_predictions(test: DataFrame, train: DataFrame, vectors: DataFrame) -> DataFrame:
     """``user_id, movie_id, content``: the user's mean rating, weighted by similarity in content."""
-    heavy_users = materialize(train.groupBy("user_id").count().where(F.col("count") > MAX_PAIRED_HISTORY))
+    heavy_users = materialize(
+        train.groupBy("user_id").count().where(F.col("count") > MAX_PAIRED_HISTORY)
+    )
     # A long document is compared as a whole, so that it is not spelled out once per user.
-    short_documents = materialize(vectors.groupBy("movie_id").count().where(F.col("count") <= content_lists.LONG_DOCUMENT))
+    short_documents = materialize(
+        vectors.groupBy("movie_id").count().where(F.col("count") <= content_lists.LONG_DOCUMENT)
+    )
 
     def sort_out(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-        summed = cells.join(heavy_users, "user_id", "semi").join(short_documents, "movie_id", "semi")
+        summed = cells.join(heavy_users, "user_id", "semi").join(
+            short_documents, "movie_id", "semi"
+        )
         return summed, cells.join(summed, PAIR, "anti")
 
     def pair_up(asked: DataFrame, rated: DataFrame) -> DataFrame:
@@ -70,5 +76,7 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Data
         weights = np.append(means[-1] - slopes @ means[:-1], slopes)
         rmse = np.sqrt(max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0))
     labels = pa.array(["intercept", *features])[: len(weights)]
-    fitted = pa.table({"feature": labels, "coefficient": weights, "rmse": np.full(len(weights), rmse)})
+    fitted = pa.table(
+        {"feature": labels, "coefficient": weights, "rmse": np.full(len(weights), rmse)}
+    )
     return rows.sparkSession.createDataFrame(fitted)

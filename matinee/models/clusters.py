@@ -22,7 +22,7 @@ MAX_ITERATIONS = 100
 
 @dataclass(frozen=True)
 class Clustering:
-    """The ``centres``, and every movie's ``cluster_id`` and squared ``distance`` from its centre."""
+    """The ``centres``, and each movie's ``cluster_id`` and squared ``distance`` from its own."""
 
     centres: DataFrame
     movies: DataFrame
@@ -36,7 +36,9 @@ def cluster(index: ContentIndex, n_clusters: int) -> Clustering:
     vectors = index.vectors
     groups = materialize(index.groups.join(vectors.select("group_id").distinct(), "group_id"))
     seeds = groups.orderBy(F.desc("group_size"), F.xxhash64("group_id")).take(n_clusters)
-    seed = F.array_position(F.lit([row.group_id for row in seeds]).cast("array<bigint>"), F.col("group_id"))
+    seed = F.array_position(
+        F.lit([row.group_id for row in seeds]).cast("array<bigint>"), F.col("group_id")
+    )
     assigned = groups.withColumn("cluster_id", F.when(seed > 0, seed - 1).cast("int"))
 
     for _ in range(MAX_ITERATIONS):
@@ -48,11 +50,15 @@ def cluster(index: ContentIndex, n_clusters: int) -> Clustering:
             unassigned=F.count_if(F.col("cluster_id").isNull()),
             misplaced=F.sum(F.when(is_misplaced, F.col("group_size"))),
         )
-        if not movies["unassigned"] and (movies["misplaced"] or 0) <= SETTLED * (movies["total"] or 0):
+        if not movies["unassigned"] and (movies["misplaced"] or 0) <= SETTLED * (
+            movies["total"] or 0
+        ):
             break
         assigned = measured.select("group_id", "group_size", "closest.cluster_id")
     members = index.members.join(measured, "group_id", "left")
-    return Clustering(centres, members.select("movie_id", "cluster_id", F.abs("distance").alias("distance")))
+    return Clustering(
+        centres, members.select("movie_id", "cluster_id", F.abs("distance").alias("distance"))
+    )
 
 
 def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -68,7 +74,10 @@ def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def _distances(vectors: DataFrame, assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Add each group's ``distance`` from its own centre, and the ``closest`` centre."""
-    squares = dict(centres.groupBy("cluster_id").agg(F.sum(F.col("weight") * F.col("weight"))).collect()) or {0: 0.0}
+    squares = (
+        dict(centres.groupBy("cluster_id").agg(F.sum(F.col("weight") * F.col("weight"))).collect())
+        or {0: 0.0}
+    )
     product = F.col("weight") * F.col("centre")
     dots = (
         vectors.join(centres.toDF("of", "term", "centre"), "term")
@@ -79,11 +88,20 @@ def _distances(vectors: DataFrame, assigned: DataFrame, centres: DataFrame) -> D
     )
     distances = F.transform_values(
         F.map_from_arrays(F.lit(list(squares)), F.lit(list(squares.values()))),
-        lambda cluster_id, square: 1 + square - 2 * F.coalesce(F.try_element_at("dots", cluster_id), F.lit(0.0)),
+        lambda cluster_id, square: 1
+        + square
+        - 2 * F.coalesce(F.try_element_at("dots", cluster_id), F.lit(0.0)),
+    )
+    options = F.transform(
+        F.map_entries("distances"),
+        lambda entry: F.struct(entry.value.alias("distance"), entry.key.alias("cluster_id")),
     )
-    options = F.transform(F.map_entries("distances"), lambda entry: F.struct(entry.value.alias("distance"), entry.key.alias("cluster_id")))
     return (
         assigned.join(dots, "group_id", "left")
         .withColumn("distances", distances)
-        .select(*assigned.columns, F.try_element_at("distances", "cluster_id").alias("distance"), F.array_min(options).alias("closest"))
+        .select(
+            *assigned.columns,
+            F.try_element_at("distances", "cluster_id").alias("distance"),
+            F.array_min(options).alias("closest"),
+        )
     )

@@ -34,10 +34,16 @@ def predict_genres(movies: DataFrame, tags: DataFrame, smoothing: float) -> Data
     words = materialize(tags.select("movie_id", F.explode(tokens).alias("word")).distinct())
     labels = tagged.select("movie_id", F.explode("genres").alias("genre"))
     genre_counts = materialize(labels.groupBy("genre").agg(F.count("*").alias("n_genre")))
-    word_counts = materialize(words.join(labels, "movie_id").groupBy("word", "genre").agg(F.count("*").alias("n_both")))
+    word_counts = materialize(
+        words.join(labels, "movie_id").groupBy("word", "genre").agg(F.count("*").alias("n_both"))
+    )
 
-    common = [row.genre for row in genre_counts.orderBy(F.desc("n_genre"), "genre").take(COMMON_GENRES)]
-    offers = tagged.select("movie_id", F.explode(F.lit(common).cast("array<string>")).alias("genre"))
+    common = [
+        row.genre for row in genre_counts.orderBy(F.desc("n_genre"), "genre").take(COMMON_GENRES)
+    ]
+    offers = tagged.select(
+        "movie_id", F.explode(F.lit(common).cast("array<string>")).alias("genre")
+    )
     own = F.array_contains("genres", F.col("genre")).cast("int")
     prior = (F.col("n_genre") - own) / (counts["labelled"] - F.col("labelled").cast("int"))
     evidence = F.log1p((F.col("n_both") - own) / (smoothing * F.col("prior")))
@@ -54,4 +60,6 @@ def predict_genres(movies: DataFrame, tags: DataFrame, smoothing: float) -> Data
         .agg(F.min(F.struct(-comparable("score"), "genre"))["genre"].alias("predicted_genre"))
     )
     is_right = F.when(F.col("labelled"), F.array_contains("genres", F.col("predicted_genre")))
-    return tagged.join(best, "movie_id", "left").select("movie_id", "labelled", "predicted_genre", is_right.alias("is_right"))
+    return tagged.join(best, "movie_id", "left").select(
+        "movie_id", "labelled", "predicted_genre", is_right.alias("is_right")
+    )

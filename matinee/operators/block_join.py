@@ -90,13 +90,23 @@ def contenders(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rul
     """A superset of every query's best ``k`` pairs, with their sums. ``ranked`` finishes them."""
     if max(size.query_entries, size.match_entries) > BLOCK_ENTRIES:
         # A query whose lists might not fit one block is spread over several.
-        slices = F.ceil(F.count("*") * min(size.longest_posting + 1, MAX_POSTING) / BLOCK_ENTRIES).alias("slices")
-        spread, n_spread = materialize_counted(queries.groupBy("query_id").agg(slices).where("slices > 1"))
+        slices = (
+            F.ceil(F.count("*") * min(size.longest_posting + 1, MAX_POSTING) / BLOCK_ENTRIES).alias(
+                "slices"
+            )
+        )
+        spread, n_spread = materialize_counted(
+            queries.groupBy("query_id").agg(slices).where("slices > 1")
+        )
         if n_spread:
             sliced = queries.join(spread, "query_id", "left").fillna({"slices": 1})
             parts = _scan(sliced, matches, size, rule).drop("rank")
-            totals = [(F.max if name in DENSE else F.sum)(name).alias(name) for name in parts.columns[3:]]
-            return without_excluded(parts.groupBy(*MATCH, "k").agg(*totals), queries.join(spread, "query_id"))
+            totals = [
+                (F.max if name in DENSE else F.sum)(name).alias(name) for name in parts.columns[3:]
+            ]
+            return without_excluded(
+                parts.groupBy(*MATCH, "k").agg(*totals), queries.join(spread, "query_id")
+            )
     return _scan(queries.withColumn("slices", F.lit(1)), matches, size, rule)
 
 
@@ -105,8 +115,12 @@ def ranked(pairs: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
     scored = with_dense_added(pairs).withColumn("score", score_of(pairs))
     # Pairs that come straight from blocks of whole queries were ranked there.
     if "rank" not in pairs.columns:
-        qualified = scored.where((F.col("score") > rule.min_score) & (F.col("shared") >= rule.min_shared))
-        scored = top_k(qualified, ["query_id"], "score", "match_id", size.longest_list).where("rank <= k")
+        qualified = scored.where(
+            (F.col("score") > rule.min_score) & (F.col("shared") >= rule.min_shared)
+        )
+        scored = top_k(qualified, ["query_id"], "score", "match_id", size.longest_list).where(
+            "rank <= k"
+        )
     return scored.select(*MATCH, "k", "score", F.col("shared").cast("bigint"), "rank")
 
 
@@ -138,7 +152,9 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
     )
     if size.match_entries <= min(BLOCK_ENTRIES, size.products / n_blocks):
         # All the lists fit one task, and a block would ask for most of them anyway.
-        lists = postings.withColumn("to_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        lists = postings.withColumn(
+            "to_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        )
     else:
         needed = dealt.select("feature", "block").toDF("listed", "to_block").distinct()
         lists = needed.join(postings.hint("merge"), "listed")
@@ -147,7 +163,11 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
     sums = ["weight", "shared"]
     sums += ["mass"] if "mass" in types else []
     sums += DENSE if "vector" in types else []
-    schema = [*[f"{name} {types[name]}" for name in (*MATCH, "k")], "rank int", *[f"{name} double" for name in sums]]
+    schema = [
+        *[f"{name} {types[name]}" for name in (*MATCH, "k")],
+        "rank int",
+        *[f"{name} double" for name in sums],
+    ]
 
     def scan(asked: pa.Table, listed: pa.Table) -> pa.Table:
         return scan_block(asked, listed, sums, rule)

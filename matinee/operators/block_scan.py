@@ -35,7 +35,9 @@ class Side:
         self.ids = pc.unique(table[key]).sort()
         self.number = positions(table[key], self.ids)
         names = set(table.column_names)
-        self.per_row = {name: table[name].to_numpy() for name in names & {"weight", "mass", "shared"}}
+        self.per_row = {
+            name: table[name].to_numpy() for name in names & {"weight", "mass", "shared"}
+        }
         first = table.take(np.unique(self.number, return_index=True)[1])
         constants = names & {"k", "slices", "held_norm", "held_count"}
         self.per_id = {name: first[name].to_numpy() for name in constants}
@@ -57,7 +59,9 @@ class Postings:
     needed, and those of the matches that the query meets anyway.
     """
 
-    def __init__(self, queries: Side, matches: Side, list_of: np.ndarray, lengths: np.ndarray, may_cut: bool):
+    def __init__(
+        self, queries: Side, matches: Side, list_of: np.ndarray, lengths: np.ndarray, may_cut: bool
+    ):
         self.queries, self.matches = queries, matches
         # Position -1, for a feature without a list, is an empty list added at the end.
         lengths = np.append(lengths, 0).astype(np.int64)
@@ -75,11 +79,17 @@ class Postings:
         long = np.unique(list_of[cut])
         at, start = ranges(starts[long], lengths[long]), starts[long].repeat(lengths[long])
         self.entry_at = np.arange(len(matches.number))
-        self.entry_at[at] = at[np.lexsort((matches.number[at], -np.rint(matches.strength()[at] * 1e12), start))]
-        self.keys, found = np.unique(start << 32 | matches.number[self.entry_at[at]], return_index=True)
+        self.entry_at[at] = at[
+            np.lexsort((matches.number[at], -np.rint(matches.strength()[at] * 1e12), start))
+        ]
+        self.keys, found = np.unique(
+            start << 32 | matches.number[self.entry_at[at]], return_index=True
+        )
         self.key_at = at[found]
 
-    def products(self, rows: np.ndarray, local: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def products(
+        self, rows: np.ndarray, local: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every product of these rows: its row, its ``local`` query and its entry."""
         sizes, cut_row = self.sizes[rows], self.cut_row[self.queries.number[rows]]
         row, query, at = rows.repeat(sizes), local.repeat(sizes), ranges(self.starts[rows], sizes)
@@ -88,7 +98,9 @@ class Postings:
             cut_row = self.cut_row[self.queries.number[row[beside]]]
             wanted = self.starts[cut_row] << 32 | self.matches.number[self.entry_at[at[beside]]]
             near = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
-            in_tail = (self.keys[near] == wanted) & (self.key_at[near] >= self.starts[cut_row] + self.sizes[cut_row])
+            in_tail = (self.keys[near] == wanted) & (
+                self.key_at[near] >= self.starts[cut_row] + self.sizes[cut_row]
+            )
             more = cut_row[in_tail], query[beside[in_tail]], self.key_at[near[in_tail]]
             once = np.unique(more[0] << 32 | more[2], return_index=True)[1]
             row, query, at = (np.append(old, new[once]) for old, new in zip((row, query, at), more))
@@ -102,7 +114,9 @@ def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule)
 
     list_of = positions(asked["feature"], lists["listed"].combine_chunks())
     may_cut = rule.min_shared == 1 and not rule.signed and "vector" not in queries.per_id
-    postings = Postings(queries, matches, list_of, pc.list_value_length(lists["entries"]).to_numpy(), may_cut)
+    postings = Postings(
+        queries, matches, list_of, pc.list_value_length(lists["entries"]).to_numpy(), may_cut
+    )
     barred = np.full(len(asked), -1)
     if "exclude" in asked.column_names:
         barred = positions(asked["exclude"], matches.ids)
@@ -117,7 +131,9 @@ def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule)
         if is_partial.any():
             best = np.where(is_partial[pairs["local"]], np.inf, best)
         kept, rank = _contending(pairs["local"], worst, best, queries.per_id["k"][numbers])
-        found.append({"rank": rank, **{name: pairs[name][kept] for name in ("query", "match", *columns)}})
+        found.append(
+            {"rank": rank, **{name: pairs[name][kept] for name in ("query", "match", *columns)}}
+        )
 
     result = {name: np.concatenate([batch[name] for batch in found]) for name in found[0]}
     return pa.table(
@@ -132,7 +148,7 @@ def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule)
 
 
 def _batches(query: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of queries of similar size: their rows, each row's query in the run, and their numbers."""
+    """Runs of like-sized queries: their rows, each row's query in the run, and their numbers."""
     work = np.bincount(query, sizes)
     by_work = np.argsort(work, kind="stable")[np.count_nonzero(work == 0) :]
     counts, by_query = np.bincount(query), np.argsort(query, kind="stable")
@@ -160,7 +176,11 @@ def _add_up(postings: Postings, rows: np.ndarray, local: np.ndarray, barred: np.
     banned = (local << match_bits | barred)[barred >= 0]
     near = np.searchsorted(keys, banned).clip(max=len(keys) - 1)
     allowed[near[keys[near] == banned]] = False
-    pairs = {"local": keys >> match_bits, "match": keys & ((1 << match_bits) - 1), "allowed": allowed}
+    pairs = {
+        "local": keys >> match_bits,
+        "match": keys & ((1 << match_bits) - 1),
+        "allowed": allowed,
+    }
     for name in {"weight", "shared", *queries.per_row, *matches.per_row}:
         terms = matches.per_row[name][at] if name in matches.per_row else None
         if name in queries.per_row:
@@ -170,11 +190,16 @@ def _add_up(postings: Postings, rows: np.ndarray, local: np.ndarray, barred: np.
     return pairs
 
 
-def _score_range(pairs: Columns, queries: Side, matches: Side, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+def _score_range(
+    pairs: Columns, queries: Side, matches: Side, rule: Rule
+) -> tuple[np.ndarray, np.ndarray]:
     """The worst and the best comparable score of each pair; minus infinity if it fails the rule."""
 
     def both(name: str) -> tuple[np.ndarray, np.ndarray]:
-        return queries.per_id[name].take(pairs["query"], 0), matches.per_id[name].take(pairs["match"], 0)
+        return (
+            queries.per_id[name].take(pairs["query"], 0),
+            matches.per_id[name].take(pairs["match"], 0),
+        )
 
     def level(value: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
         qualifies = pairs["allowed"] & (value > rule.min_score) & (n_shared >= rule.min_shared)
@@ -193,7 +218,9 @@ def _score_range(pairs: Columns, queries: Side, matches: Side, rule: Rule) -> tu
     return level(score - unknown if rule.signed else score, shared), best
 
 
-def _contending(query: np.ndarray, worst: np.ndarray, best: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _contending(
+    query: np.ndarray, worst: np.ndarray, best: np.ndarray, k: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose best case is not beaten by ``k`` worst cases, and their ranks.
 
     Pairs come ordered by query and match, so among equals the earlier one wins.

@@ -26,7 +26,9 @@ def describe(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 def with_genre_set(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``genres`` as a set, which is empty for an unlisted movie."""
-    return rows.join(movies.select("movie_id", "genres"), "movie_id", "left").withColumn("genres", genre_set())
+    return rows.join(movies.select("movie_id", "genres"), "movie_id", "left").withColumn(
+        "genres", genre_set()
+    )
 
 
 def by_genre(movies: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def unedited(movies: DataFrame) -> DataFrame:
 
 
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new row of each movie that ``changes`` name: the latest change wins, then the last to arrive.
+    """The new row of each movie in ``changes``: the latest change wins, then the last to arrive.
 
     A deleted movie keeps a row, so that an older edit that arrives later cannot bring it back.
     """
@@ -59,7 +61,12 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     # Structs compare field by field, and null sorts first.
     version = F.struct("changed_at", "change_id", "deleted", "title", "genres")
     versions = catalog.join(edits, "movie_id", "semi").unionByName(edits)
-    return versions.groupBy("movie_id").agg(F.max(version).alias("last")).select("movie_id", "last.*").select(*catalog.columns)
+    return (
+        versions.groupBy("movie_id")
+        .agg(F.max(version).alias("last"))
+        .select("movie_id", "last.*")
+        .select(*catalog.columns)
+    )
 
 
 def current_movies(catalog: DataFrame) -> DataFrame:
@@ -74,8 +81,14 @@ def search_titles(searches: DataFrame, movies: DataFrame) -> DataFrame:
     """
     pattern = F.concat(F.lit(UNIX_LINES), "title_regex")
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    checked = searches.select("search_id", pattern.alias("pattern"), (pattern.isNotNull() & compiled.isNotNull()).alias("valid"))
-    patterns = (row.pattern for row in checked.where("valid").select("pattern").distinct().toLocalIterator())
+    checked = searches.select(
+        "search_id",
+        pattern.alias("pattern"),
+        (pattern.isNotNull() & compiled.isNotNull()).alias("valid"),
+    )
+    patterns = (
+        row.pattern for row in checked.where("valid").select("pattern").distinct().toLocalIterator()
+    )
     scans = [materialize(_matches(movies, batch)) for batch in batched(patterns, SEARCHES_PER_SCAN)]
     found = reduce(DataFrame.union, scans) if scans else _matches(movies.limit(0), [""])
     results = checked.join(found, "pattern", "left").fillna({"n_matches": 0})
@@ -85,7 +98,9 @@ def search_titles(searches: DataFrame, movies: DataFrame) -> DataFrame:
 def _matches(movies: DataFrame, patterns: Sequence[str]) -> DataFrame:
     tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in patterns]
     return (
-        movies.select("movie_id", "title", F.explode(F.array_compact(F.array(*tests))).alias("pattern"))
+        movies.select(
+            "movie_id", "title", F.explode(F.array_compact(F.array(*tests))).alias("pattern")
+        )
         .groupBy("pattern")
         .agg(F.count("*").alias("n_matches"), F.min(F.struct("movie_id", "title")).alias("first"))
     )

@@ -41,12 +41,22 @@ class ContentIndex:
         printed = materialize(
             movies.join(prints, "movie_id", "left").select("movie_id", "print.*").fillna(0)
         )
-        leaders = materialize(printed.groupBy("high", "low").agg(F.min("movie_id").alias("group_id"), F.count("*").alias("group_size")))
-        grouped = printed.join(leaders, ["high", "low"]).select("movie_id", "group_id", F.lit(False).alias("overall"))
+        leaders = materialize(
+            printed.groupBy("high", "low").agg(
+                F.min("movie_id").alias("group_id"), F.count("*").alias("group_size")
+            )
+        )
+        grouped = printed.join(leaders, ["high", "low"]).select(
+            "movie_id", "group_id", F.lit(False).alias("overall")
+        )
         overall = printed.select("movie_id", F.lit(0), F.lit(True))
         numbered, shared = side_by_side(
-            lambda: materialize(number_rows(grouped.union(overall), ["overall", "group_id"], ["movie_id"])),
-            lambda: materialize(vectors.withColumnRenamed("movie_id", "group_id").join(leaders, "group_id", "semi")),
+            lambda: materialize(
+                number_rows(grouped.union(overall), ["overall", "group_id"], ["movie_id"])
+            ),
+            lambda: materialize(
+                vectors.withColumnRenamed("movie_id", "group_id").join(leaders, "group_id", "semi")
+            ),
         )
         return cls(
             shared,
@@ -79,9 +89,13 @@ class ContentIndex:
         offered the first ``take`` movies of the catalogue.
         """
         related = candidates.where(comparable("score") > 0).groupBy("query_id").count()
-        short = askers.join(related, "query_id", "left").where(F.coalesce("count", F.lit(0)) < F.col("k"))
+        short = askers.join(related, "query_id", "left").where(
+            F.coalesce("count", F.lit(0)) < F.col("k")
+        )
         n_movies = self.catalogue.agg(F.count("*")).scalar()
         short = short.select("query_id", F.least("take", n_movies).alias("take"))
         filler = first_places(short, F.col("take")).join(self.catalogue, "place")
         unrelated = filler.join(candidates, ["query_id", "movie_id"], "anti")
-        return candidates.unionByName(unrelated.select("query_id", "movie_id", F.lit(0.0).alias("score")))
+        return candidates.unionByName(
+            unrelated.select("query_id", "movie_id", F.lit(0.0).alias("score"))
+        )

@@ -39,14 +39,22 @@ def viewing_history(ratings: DataFrame, min_rating: float | Column = MIN_LIKE) -
     """Every movie that a user has any row for, with its ``n_likes`` and their summed ``weight``."""
     liked = is_like(min_rating)
     weight = F.sum(F.when(liked, F.col("rating") / MAX_RATING).otherwise(0.0))
-    return ratings.where(has_ids()).groupBy(*PAIR).agg(F.count_if(liked).alias("n_likes"), weight.alias("weight"))
+    return (
+        ratings.where(has_ids())
+        .groupBy(*PAIR)
+        .agg(F.count_if(liked).alias("n_likes"), weight.alias("weight"))
+    )
 
 
 def strongest_terms(history: DataFrame, vectors: DataFrame, top_n: int) -> DataFrame:
     """``user_id, rank, term, weight``: the largest entries of each user's sum of liked vectors."""
-    likes = as_queries(history.where(F.col("weight") > 0), "user_id", "movie_id", F.lit(top_n).alias("k"))
+    likes = as_queries(
+        history.where(F.col("weight") > 0), "user_id", "movie_id", F.lit(top_n).alias("k")
+    )
     found = best_matches(likes, as_matches(vectors, "term", "movie_id"))
-    return found.select("query_id", "rank", "match_id", "score").toDF("user_id", "rank", "term", "weight")
+    return found.select("query_id", "rank", "match_id", "score").toDF(
+        "user_id", "rank", "term", "weight"
+    )
 
 
 def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> DataFrame:
@@ -61,7 +69,9 @@ def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> D
     )
     if is_small:
         queries = _as_queries(tastes.drop("k").join(users, "query_id"), F.col("n_groups"))
-        scored = _needed_groups(small_catalogue.best_sums(queries, index.as_matches()), tastes, users, index)
+        scored = _needed_groups(
+            small_catalogue.best_sums(queries, index.as_matches()), tastes, users, index
+        )
     else:
         scored = _search_by_threshold(tastes, users, index)
 
@@ -70,7 +80,9 @@ def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> D
     candidates = index.padded(related, users).join(seen, seen.columns, "anti")
     ranked = top_k(candidates, ["query_id"], "score", "movie_id", longest["k"] or 0)
     lists = ranked.join(users, "query_id").where(F.col("rank") <= F.col("k"))
-    return lists.select("query_id", "rank", "movie_id", "score").toDF("user_id", "rank", "movie_id", "content_score")
+    return lists.select("query_id", "rank", "movie_id", "score").toDF(
+        "user_id", "rank", "movie_id", "content_score"
+    )
 
 
 def _tastes(history: DataFrame, index: ContentIndex) -> DataFrame:
@@ -78,7 +90,11 @@ def _tastes(history: DataFrame, index: ContentIndex) -> DataFrame:
     return (
         history.join(index.members, "movie_id")
         .groupBy(F.col("user_id").alias("query_id"), "k", "group_id", "group_size")
-        .agg(F.sum("weight").alias("weight"), F.sum("n_likes").alias("n_likes"), F.count("*").alias("n_seen"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum("n_likes").alias("n_likes"),
+            F.count("*").alias("n_seen"),
+        )
     )
 
 
@@ -107,9 +123,13 @@ def _as_queries(tastes: DataFrame, k: Column) -> DataFrame:
 
 
 def _search_by_threshold(tastes: DataFrame, users: DataFrame, index: ContentIndex) -> DataFrame:
-    likes = tastes.where(F.col("weight") > 0).select("query_id", F.col("group_id").alias("feature"), "weight")
+    likes = tastes.where(F.col("weight") > 0).select(
+        "query_id", F.col("group_id").alias("feature"), "weight"
+    )
     shortlist, ceilings = _shortlist(tastes, likes, index)
-    scored = materialize(_needed_groups(_full_scores(shortlist, likes, index), tastes, users, index))
+    scored = materialize(
+        _needed_groups(_full_scores(shortlist, likes, index), tastes, users, index)
+    )
     doubtful, n_doubtful = materialize_counted(_in_doubt(scored, ceilings, users))
     if not n_doubtful:
         return scored
@@ -117,13 +137,25 @@ def _search_by_threshold(tastes: DataFrame, users: DataFrame, index: ContentInde
     return scored.join(doubtful, "query_id", "anti").unionByName(searched)
 
 
-def _shortlist(tastes: DataFrame, likes: DataFrame, index: ContentIndex) -> tuple[DataFrame, DataFrame]:
+def _shortlist(
+    tastes: DataFrame, likes: DataFrame, index: ContentIndex
+) -> tuple[DataFrame, DataFrame]:
     """Each user's most promising groups, and the ``ceiling`` on the score of any other."""
-    liked_groups = materialize(likes.select(F.col("feature").alias("query_id"), F.lit(LIST_DEPTH).alias("k")).distinct())
-    lists = materialize(index.closest(liked_groups).select(F.col("query_id").alias("feature"), "match_id", "score", "rank"))
-    floors = materialize(lists.where(F.col("rank") == LIST_DEPTH).select("feature", F.col("score").alias("floor")))
+    liked_groups = materialize(
+        likes.select(F.col("feature").alias("query_id"), F.lit(LIST_DEPTH).alias("k")).distinct()
+    )
+    lists = materialize(
+        index.closest(liked_groups).select(
+            F.col("query_id").alias("feature"), "match_id", "score", "rank"
+        )
+    )
+    floors = materialize(
+        lists.where(F.col("rank") == LIST_DEPTH).select("feature", F.col("score").alias("floor"))
+    )
     surplus = F.col("score") - F.coalesce("floor", F.lit(0.0))
-    above_floor = lists.join(floors, "feature", "left").select("match_id", "feature", surplus.alias("weight"))
+    above_floor = lists.join(floors, "feature", "left").select(
+        "match_id", "feature", surplus.alias("weight")
+    )
 
     queries = _as_queries(tastes, F.col("k") + SPARE_GROUPS)
     shortlist = materialize(best_matches(queries, above_floor.where(F.col("weight") > 0)))
@@ -147,7 +179,9 @@ def _full_scores(shortlist: DataFrame, likes: DataFrame, index: ContentIndex) ->
     )
 
 
-def _needed_groups(scored: DataFrame, tastes: DataFrame, users: DataFrame, index: ContentIndex) -> DataFrame:
+def _needed_groups(
+    scored: DataFrame, tastes: DataFrame, users: DataFrame, index: ContentIndex
+) -> DataFrame:
     """A user's best groups down to those that complete the list, which have ``completes`` set."""
     sizes = index.groups.withColumnRenamed("group_id", "match_id")
     seen = tastes.select("query_id", F.col("group_id").alias("match_id"), "n_seen")
@@ -166,7 +200,12 @@ def _needed_groups(scored: DataFrame, tastes: DataFrame, users: DataFrame, index
             }
         )
         .where((unseen > 0) & (F.coalesce("ahead", F.lit(0)) < F.col("k")))
-        .select(*MATCH, "score", "completes", (F.col("k") - F.coalesce("ahead", F.lit(0)) + F.col("n_seen")).alias("take"))
+        .select(
+            *MATCH,
+            "score",
+            "completes",
+            (F.col("k") - F.coalesce("ahead", F.lit(0)) + F.col("n_seen")).alias("take"),
+        )
     )
 
 
@@ -185,11 +224,19 @@ def _search_profiles(users: DataFrame, likes: DataFrame, index: ContentIndex) ->
     similarity to the document.
     """
     lengths = index.as_queries().groupBy("query_id").count()
-    long_documents = materialize(lengths.where(F.col("count") > LONG_DOCUMENT).select("query_id", F.lit(index.groups.count()).alias("k")))
+    long_documents = materialize(
+        lengths.where(F.col("count") > LONG_DOCUMENT).select(
+            "query_id", F.lit(index.groups.count()).alias("k")
+        )
+    )
     # No term contains this sign.
     own_feature = F.concat(F.lit("#"), F.col("query_id").cast("string"))
     related = index.closest(long_documents).select("match_id", own_feature, "score")
-    ingredients = index.as_queries().join(long_documents, "query_id", "anti").union(long_documents.select("query_id", own_feature, F.lit(1.0)))
+    ingredients = (
+        index.as_queries()
+        .join(long_documents, "query_id", "anti")
+        .union(long_documents.select("query_id", own_feature, F.lit(1.0)))
+    )
     profiles = (
         likes.toDF("query_id", "group_id", "liking")
         .join(users, "query_id")

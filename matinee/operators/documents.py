@@ -6,7 +6,7 @@ bounded stretch of the tag file, and is put together only where the whole text i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import spaced_genres
@@ -23,10 +23,16 @@ PIECE = ["movie_id", "piece"]
 def tag_text(tags: DataFrame) -> DataFrame:
     """``movie_id, tags, n_tags``: each movie's tags as one lower-case text."""
     whole = F.coalesce(joined_in_order(F.col("text"), "piece"), F.lit(""))
-    return _tag_pieces(tags).groupBy("movie_id").agg(whole.alias("tags"), F.sum("n_tags").alias("n_tags"))
+    return (
+        _join_tags(_in_pieces(tags).groupBy(*PIECE))
+        .groupBy("movie_id")
+        .agg(whole.alias("tags"), F.sum("n_tags").alias("n_tags"))
+    )
 
 
-def documents(movies: DataFrame, tags: DataFrame, stop_words: StopWords, separator: str = "") -> DataFrame:
+def documents(
+    movies: DataFrame, tags: DataFrame, stop_words: StopWords, separator: str = ""
+) -> DataFrame:
     """``movie_id, content, n_tags``: every listed movie's cleaned document.
 
     ``separator`` goes between genres and tags. Without one, the last genre fuses with the first
@@ -37,36 +43,43 @@ def documents(movies: DataFrame, tags: DataFrame, stop_words: StopWords, separat
     return cleaned.groupBy("movie_id").agg(whole.alias("content"), F.sum("n_tags").alias("n_tags"))
 
 
-def term_counts(movies: DataFrame, tags: DataFrame, stop_words: StopWords, separator: str = "") -> DataFrame:
+def term_counts(
+    movies: DataFrame, tags: DataFrame, stop_words: StopWords, separator: str = ""
+) -> DataFrame:
     """``movie_id, term, tf`` of the documents."""
-    tokenized = materialize(tfidf.tokenize(_pieces(movies, tags, separator), PIECE, "text", stop_words))
+    tokenized = materialize(
+        tfidf.tokenize(_pieces(movies, tags, separator), PIECE, "text", stop_words)
+    )
     ends = tokenized.where(F.size("tokens") > 0).select(
         *PIECE, F.element_at("tokens", 1).alias("first"), F.element_at("tokens", -1).alias("last")
     )
     previous = F.lag("last").over(Window.partitionBy("movie_id").orderBy("piece"))
-    across_pieces = ends.select("movie_id", F.concat(previous, F.lit(" "), "first").alias("term")).dropna()
+    across_pieces = (
+        ends.select("movie_id", F.concat(previous, F.lit(" "), "first").alias("term")).dropna()
+    )
     return tfidf.count_terms(tfidf.terms(tokenized, "movie_id").union(across_pieces), "movie_id")
 
 
-def _tag_pieces(tags: DataFrame) -> DataFrame:
-    return (
-        tags.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id", F.shiftright("line_no", PIECE_BITS).alias("piece"))
-        .agg(joined_in_order(F.lower("tag"), "line_no").alias("text"), F.count("tag").alias("n_tags"))
-    )
+def _in_pieces(tags: DataFrame) -> DataFrame:
+    with_movie = tags.where(F.col("movie_id").isNotNull())
+    return with_movie.withColumn("piece", F.shiftright("line_no", PIECE_BITS))
+
+
+def _join_tags(pieces: GroupedData) -> DataFrame:
+    text = joined_in_order(F.lower("tag"), "line_no")
+    return pieces.agg(text.alias("text"), F.count("tag").alias("n_tags"))
 
 
 def _pieces(movies: DataFrame, tags: DataFrame, separator: str) -> DataFrame:
     """The raw pieces of every listed movie, the first of which starts with the genres."""
-    tags = tags.where(F.col("tag").isNotNull()).join(movies, "movie_id", "semi")
-    first = tags.groupBy("movie_id").agg(F.shiftright(F.min("line_no"), PIECE_BITS).alias("piece"))
-    openings = movies.join(first, "movie_id", "left").select(
-        "movie_id",
-        F.coalesce("piece", F.lit(0)).alias("piece"),
-        F.concat_ws("", spaced_genres(), F.lit(separator)).alias("opening"),
-    )
-    return openings.join(_tag_pieces(tags), PIECE, "full").select(
-        *PIECE,
-        F.concat_ws("", "opening", "text").alias("text"),
-        F.coalesce("n_tags", F.lit(0)).alias("n_tags"),
+    tags = _in_pieces(tags).where(F.col("tag").isNotNull())
+    is_first = F.col("piece") == F.min("piece").over(Window.partitionBy("movie_id"))
+    opening = F.when(is_first, F.concat_ws("", spaced_genres(), F.lit(separator)))
+    # Only the numbers of a movie's pieces meet in one task; the tags are joined piece by piece.
+    outline = (
+        movies.join(tags.select(*PIECE).distinct(), "movie_id", "left")
+        .fillna({"piece": 0})
+        .select(*PIECE, opening.alias("opening"))
     )
+    pieces = _join_tags(outline.join(tags, PIECE, "left").groupBy(*PIECE, "opening"))
+    return pieces.select(*PIECE, F.concat_ws("", "opening", "text").alias("text"), "n_tags")

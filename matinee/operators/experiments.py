@@ -21,15 +21,30 @@ def conversions(assignments: DataFrame, ratings: DataFrame, days: int) -> DataFr
     entrants = (
         assignments.dropna()
         .groupBy("experiment", "user_id")
-        .agg(F.min("arm").alias("arm"), F.max("arm").alias("last_arm"), F.min("assigned_at").alias("entered"))
+        .agg(
+            F.min("arm").alias("arm"),
+            F.max("arm").alias("last_arm"),
+            F.min("assigned_at").alias("entered"),
+        )
         .where(F.col("arm") == F.col("last_arm"))
-        .select("experiment", "arm", "user_id", F.ceil(to_epoch(F.col("entered"))).cast("bigint").alias("start"))
+        .select(
+            "experiment",
+            "arm",
+            "user_id",
+            F.ceil(to_epoch(F.col("entered"))).cast("bigint").alias("start"),
+        )
     )
     entrants = materialize(entrants)
-    in_time = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("start") + days * DAY)
+    # A stretch of ``days`` that holds a like also holds the first or last like of some period of
+    # that length, so those two stand for all of a user's likes in the period.
+    span = days * DAY
+    in_time = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("start") + span)
     converted = (
         ratings.where(is_like())
+        .groupBy("user_id", F.floor(F.col("ts") / span))
+        .agg(F.array(F.min("ts"), F.max("ts")).alias("ends"))
         .join(entrants, "user_id")
+        .withColumn("ts", F.explode("ends"))
         .where(in_time)
         .groupBy(*ARM)
         .agg(F.count_distinct("user_id").alias("n_converted"))
@@ -39,11 +54,17 @@ def conversions(assignments: DataFrame, ratings: DataFrame, days: int) -> DataFr
 
 
 def compare_with_control(arms: DataFrame) -> DataFrame:
-    """Add each arm's ``rate``, its ``lift`` over the control arm and a pooled two-sample ``z_score``."""
-    control = arms.where(F.col("arm") == CONTROL).drop("arm").toDF("experiment", "control_users", "control_converted")
+    """Add each arm's ``rate``, its ``lift`` over the control arm and a pooled ``z_score``."""
+    control = (
+        arms.where(F.col("arm") == CONTROL)
+        .drop("arm")
+        .toDF("experiment", "control_users", "control_converted")
+    )
     users, control_users = F.col("n_users"), F.col("control_users")
     rate = F.col("n_converted") / users
     lift = F.when(F.col("arm") != CONTROL, rate - F.col("control_converted") / control_users)
     pooled = (F.col("n_converted") + F.col("control_converted")) / (users + control_users)
     z_score = F.try_divide(lift, F.sqrt(pooled * (1 - pooled) * (1 / users + 1 / control_users)))
-    return arms.join(control, "experiment", "left").select(*arms.columns, rate.alias("rate"), lift.alias("lift"), z_score.alias("z_score"))
+    return arms.join(control, "experiment", "left").select(
+        *arms.columns, rate.alias("rate"), lift.alias("lift"), z_score.alias("z_score")
+    )

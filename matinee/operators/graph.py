@@ -28,20 +28,27 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         # Large star: every node hands its higher neighbours to its lowest one.
         lowest = _lowest(stars).toDF("root", "lowest")
-        stars = stars.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        stars = stars.join(lowest, "root", "left").select(
+            "node", F.coalesce("lowest", "root").alias("root")
+        )
         stars = materialize(stars)
         # Small star: every node ties itself and its lower neighbours to the lowest of them.
         tied = stars.join(_lowest(stars), "node")
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        stars, new_state = _with_checksum(tied.select(moved.alias("node"), F.col("lowest").alias("root")))
+        stars, new_state = _with_checksum(
+            tied.select(moved.alias("node"), F.col("lowest").alias("root"))
+        )
         if new_state == state:
             return stars
         state = new_state
 
 
 def families(links: DataFrame, closest: int) -> DataFrame:
-    """``movie_id, family_id, family_size``, joining movies that are among each other's ``closest``."""
-    ends = F.least("movie_id", "neighbor_id").alias("low"), F.greatest("movie_id", "neighbor_id").alias("high")
+    """``movie_id, family_id, family_size``, linking movies among each other's ``closest``."""
+    ends = (
+        F.least("movie_id", "neighbor_id").alias("low"),
+        F.greatest("movie_id", "neighbor_id").alias("high"),
+    )
     votes = links.where(F.col("rank").between(2, closest + 1)).groupBy(*ends).count()
     roots = components(votes.where(F.col("count") == 2).drop("count")).toDF("movie_id", "root")
     members = (
@@ -57,13 +64,17 @@ def centrality(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     """``movie_id, score, n_incoming``: PageRank with the links weighted by similarity."""
     is_outgoing = F.col("movie_id") != F.col("neighbor_id")
     nodes, totals = materialize_with(
-        links.groupBy("movie_id").agg(F.sum(F.when(is_outgoing, F.col("similarity"))).alias("outgoing")),
+        links.groupBy("movie_id").agg(
+            F.sum(F.when(is_outgoing, F.col("similarity"))).alias("outgoing")
+        ),
         n=F.count("*"),
         isolated=F.count_if(F.col("outgoing").isNull()),
     )
     # A self link passes nothing on, but keeps a movie that nobody lists in the table of scores.
     share = F.when(is_outgoing, F.col("similarity") / F.col("outgoing")).otherwise(0.0)
-    edges = materialize(links.join(nodes, "movie_id").select("movie_id", "neighbor_id", share.alias("share")))
+    edges = materialize(
+        links.join(nodes, "movie_id").select("movie_id", "neighbor_id", share.alias("share"))
+    )
 
     n = max(totals["n"], 1)
     base = 1 / n
@@ -79,7 +90,9 @@ def centrality(links: DataFrame, damping: float, iterations: int) -> DataFrame:
         )
         if step % STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    incoming = edges.groupBy(F.col("neighbor_id").alias("movie_id")).agg((F.count("*") - 1).alias("n_incoming"))
+    incoming = edges.groupBy(F.col("neighbor_id").alias("movie_id")).agg(
+        (F.count("*") - 1).alias("n_incoming")
+    )
     return scores.join(incoming, "movie_id")
 
 
@@ -87,7 +100,9 @@ def dense_core(cells: DataFrame, min_cells: int) -> DataFrame:
     """The largest set of cells in which every user and every movie has at least ``min_cells``."""
     columns = cells.columns
     for passes in count(1):
-        sparse = side_by_side(*[lambda side=side: _with_fewer(cells, side, min_cells) for side in PAIR])
+        sparse = side_by_side(
+            *[lambda side=side: _with_fewer(cells, side, min_cells) for side in PAIR]
+        )
         if not any(n_found for _, n_found in sparse):
             return cells
         if passes % PASSES_BEFORE_SHORTCUT == 0:
@@ -108,14 +123,20 @@ def _without_chains(cells: DataFrame, min_cells: int) -> DataFrame:
     tight = materialize(
         cells.join(users.withColumnRenamed("count", "other_count"), "user_id")
         .join(movies, "movie_id")
-        .select(nodes["user_id"].alias("node"), nodes["movie_id"].alias("other"), (F.least("count", "other_count") < min_cells).alias("short"))
+        .select(
+            nodes["user_id"].alias("node"),
+            nodes["movie_id"].alias("other"),
+            (F.least("count", "other_count") < min_cells).alias("short"),
+        )
     )
     # Movie nodes sort before user nodes, so every user in a component has a row here.
     roots = components(tight.drop("short"))
     falling = materialize(tight.where("short").join(roots, "node").select("root").distinct())
     fallen = roots.join(falling, "root", "semi").select("node.*")
     for side in PAIR:
-        cells = cells.join(fallen.where(F.col("side") == side).select(F.col("id").alias(side)), side, "anti")
+        cells = cells.join(
+            fallen.where(F.col("side") == side).select(F.col("id").alias(side)), side, "anti"
+        )
     return cells
 
 
@@ -128,4 +149,6 @@ def _lowest(stars: DataFrame) -> DataFrame:
 
 
 def _with_checksum(stars: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    return materialize_with(stars.distinct(), n=F.count("*"), checksum=F.bit_xor(F.xxhash64("node", "root")))
+    return materialize_with(
+        stars.distinct(), n=F.count("*"), checksum=F.bit_xor(F.xxhash64("node", "root"))
+    )

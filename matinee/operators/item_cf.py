@@ -28,7 +28,7 @@ def movie_vectors(cells: DataFrame) -> DataFrame:
 
 
 def neighbors(cells: DataFrame, k: int = NEIGHBORS, only: DataFrame | None = None) -> DataFrame:
-    """Every movie's list, or those of the movies in ``only``: itself, then its ``k - 1`` closest."""
+    """The list of every movie, or of those in ``only``: itself, then its ``k - 1`` closest."""
     if k < 2:
         raise ValueError("A neighbour list starts with the movie itself, so k must be at least 2.")
     vectors = movie_vectors(cells)
@@ -47,17 +47,25 @@ def approximate_neighbors(cells: DataFrame, k: int, max_history: int) -> DataFra
     """Up to ``k`` other movies each, without pairing up histories longer than ``max_history``."""
     vectors = movie_vectors(cells)
     found = approximate_matches(*_search(vectors, vectors, k), max_history)
-    return found.select("query_id", "match_id", "rank", F.least("score", F.lit(1.0))).toDF(*LINK, "rank", "similarity")
+    return found.select("query_id", "match_id", "rank", F.least("score", F.lit(1.0))).toDF(
+        *LINK, "rank", "similarity"
+    )
 
 
 def centered_neighbors(cells: DataFrame, k: int, min_common: int) -> DataFrame:
     """Neighbours by adjusted cosine, which compares ratings less their user's mean."""
     means = materialize(cells.groupBy("user_id").agg(F.avg("rating").alias("mean")))
-    deviations = cells.join(means, "user_id").withColumn("deviation", F.col("rating") - F.col("mean"))
-    vectors = materialize(unit_length(deviations, "movie_id", "deviation", min_norm=1e-9).select(*PAIR, "weight"))
+    deviations = cells.join(means, "user_id").withColumn(
+        "deviation", F.col("rating") - F.col("mean")
+    )
+    vectors = materialize(
+        unit_length(deviations, "movie_id", "deviation", min_norm=1e-9).select(*PAIR, "weight")
+    )
     found = best_matches(*_search(vectors, vectors, k), min_score=1e-6, min_shared=min_common)
-    return found.select("query_id", "rank", "match_id", "shared", F.least("score", F.lit(1.0))).toDF(
-        "movie_id", "rank", "neighbor_id", "n_common", "similarity"
+    return (
+        found.select("query_id", "rank", "match_id", "shared", F.least("score", F.lit(1.0))).toDF(
+            "movie_id", "rank", "neighbor_id", "n_common", "similarity"
+        )
     )
 
 
@@ -67,7 +75,9 @@ def similarity_matrix(cells: DataFrame) -> DataFrame:
     Every two movies of one user are a cell of this matrix. A long history is cut into baskets, and
     each pair of baskets is a row of its own, so that it is spread over many tasks.
     """
-    sizes = materialize(cells.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET).alias("n_baskets")))
+    sizes = materialize(
+        cells.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET).alias("n_baskets"))
+    )
     baskets = (
         movie_vectors(cells)
         .join(sizes, "user_id")
@@ -76,7 +86,8 @@ def similarity_matrix(cells: DataFrame) -> DataFrame:
         .select("user_id", "own", F.explode(F.sequence(F.lit(0), F.col("n_baskets") - 1)), "basket")
     )
     tiles = baskets.toDF("user_id", "row", "column", "left").join(
-        baskets.toDF("user_id", "column", "row", "right").hint("merge"), ["user_id", "row", "column"]
+        baskets.toDF("user_id", "column", "row", "right").hint("merge"),
+        ["user_id", "row", "column"],
     )
     return (
         tiles.select(F.inline("left"), "right")
@@ -90,14 +101,18 @@ def similarity_matrix(cells: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_neighbors(links: DataFrame, cells: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+def refreshed_neighbors(
+    links: DataFrame, cells: DataFrame, changed: DataFrame, k: int
+) -> DataFrame:
     """The model for ``cells``, given its ``links`` from before the ``changed`` cells came in.
 
     A changed cell alters its movie's length and so all of that movie's similarities. Only the lists
     of movies that share a rater with it can differ; the others are carried over.
     """
     changed_movies = materialize(changed.select("movie_id").distinct())
-    raters = materialize(cells.join(changed_movies, "movie_id", "semi").select("user_id").distinct())
+    raters = materialize(
+        cells.join(changed_movies, "movie_id", "semi").select("user_id").distinct()
+    )
     stale = materialize(cells.join(raters, "user_id", "semi").select("movie_id").distinct())
     return links.join(stale, "movie_id", "anti").unionByName(neighbors(cells, k, only=stale))
 
@@ -119,7 +134,9 @@ def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def evidence(pairs: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
     """For each user and movie, the user's ``rating`` of each ``neighbor_id`` of that movie."""
     rated = cells.select("user_id", F.col("movie_id").alias("neighbor_id"), "rating")
-    return pairs.join(links.withColumnRenamed("rank", "neighbor_rank"), "movie_id").join(rated, ["user_id", "neighbor_id"])
+    return pairs.join(links.withColumnRenamed("rank", "neighbor_rank"), "movie_id").join(
+        rated, ["user_id", "neighbor_id"]
+    )
 
 
 def predict(pairs: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
@@ -132,20 +149,26 @@ def predict(pairs: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("support"),
         )
     )
-    answered = pairs.join(materialize(predictions), PAIR, "left").fillna(0, ["predicted_rating", "support"])
+    answered = pairs.join(materialize(predictions), PAIR, "left").fillna(
+        0, ["predicted_rating", "support"]
+    )
     return answered.select(*pairs.columns, "predicted_rating", "support")
 
 
 def recommend(cells: DataFrame, links: DataFrame, top_n: int | Column) -> DataFrame:
-    """The best unrated movies of every user in ``cells``: ``user_id, rank, movie_id, predicted_rating``.
+    """``user_id, rank, movie_id, predicted_rating``: the best unrated movies of every user.
 
     ``top_n`` may be a column of ``cells`` that gives each user a length of their own.
     """
-    lists = most_voted(_voters(cells, top_n), _endorsements(links, F.col("similarity").alias("mass")))
+    lists = most_voted(
+        _voters(cells, top_n), _endorsements(links, F.col("similarity").alias("mass"))
+    )
     return _as_lists(lists, "predicted_rating")
 
 
-def recommend_boosted(cells: DataFrame, links: DataFrame, factors: DataFrame, top_n: int) -> DataFrame:
+def recommend_boosted(
+    cells: DataFrame, links: DataFrame, factors: DataFrame, top_n: int
+) -> DataFrame:
     """Lists by ``score``, the prediction times the movie's ``factor``; a factor of 0 removes it."""
 
     def with_factor(rows: DataFrame) -> DataFrame:
@@ -166,7 +189,9 @@ def recommend_recent(cells: DataFrame, links: DataFrame, half_life: float, top_n
     """
     latest = materialize(cells.groupBy("user_id").agg(F.max("ts").alias("latest")))
     decay = F.pow(0.5, (F.col("latest") - F.col("ts")) / half_life)
-    faded = materialize(cells.join(latest, "user_id").select(*PAIR, (F.col("rating") * decay).alias("rating")))
+    faded = materialize(
+        cells.join(latest, "user_id").select(*PAIR, (F.col("rating") * decay).alias("rating"))
+    )
     return _as_lists(most_voted(_voters(faded, top_n), _endorsements(links)), "score")
 
 
@@ -191,8 +216,12 @@ def _voters(cells: DataFrame, top_n: int | Column) -> DataFrame:
 def _endorsements(links: DataFrame, *more: Column | str) -> DataFrame:
     """The links turned around: a rated movie speaks for the movies that list it."""
     others = links.where(F.col("movie_id") != F.col("neighbor_id"))
-    return as_matches(others.withColumn("weight", F.col("similarity")), "movie_id", "neighbor_id", *more)
+    return as_matches(
+        others.withColumn("weight", F.col("similarity")), "movie_id", "neighbor_id", *more
+    )
 
 
 def _as_lists(found: DataFrame, score: str) -> DataFrame:
-    return found.select("query_id", "rank", "match_id", "score").toDF("user_id", "rank", "movie_id", score)
+    return found.select("query_id", "rank", "match_id", "score").toDF(
+        "user_id", "rank", "movie_id", score
+    )

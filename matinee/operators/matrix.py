@@ -1,6 +1,6 @@
 """The user-item matrix in long form, and other views of the raw ratings.
 
-A *cell* is a user's highest rating above 0 for a movie. Cells are what the rating models learn from.
+A *cell* is a user's highest rating above 0 for a movie. The rating models learn from cells.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from matinee.functions.scores import norm
 def collapse(ratings: DataFrame, *more: Column) -> DataFrame:
     """The matrix: each pair's highest rating, 0 included, and the number of rows behind it."""
     highest = F.max("rating").alias("rating")
-    return ratings.where(is_on_scale()).groupBy(*PAIR).agg(highest, F.count("*").alias("n_rows"), *more)
+    return (
+        ratings.where(is_on_scale())
+        .groupBy(*PAIR)
+        .agg(highest, F.count("*").alias("n_rows"), *more)
+    )
 
 
 def rated_cells(ratings: DataFrame, *more: Column) -> DataFrame:
@@ -31,7 +35,7 @@ def raised_cells(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every value of ``new`` with its ``old_rating`` and whether it was inserted, raised or kept."""
+    """Every value of ``new`` with its ``old_rating``, as inserted, raised or kept."""
     outcome = (
         F.when(F.col("old_rating").isNull(), "inserted")
         .when(F.col("rating") > F.col("old_rating"), "raised")
@@ -65,11 +69,15 @@ def wide_rows(matrix: DataFrame, width: int) -> DataFrame:
         value = F.when(F.col("movie_id") == F.get(movie_ids, at), F.col("rating"))
         return F.coalesce(F.max(value), F.lit(0.0)).alias(f"top_{at + 1}")
 
-    return matrix.groupBy("user_id").agg(*map(column, range(width))).withColumn("movie_ids", movie_ids)
+    return (
+        matrix.groupBy("user_id").agg(*map(column, range(width))).withColumn("movie_ids", movie_ids)
+    )
 
 
 def best_rated(ratings: DataFrame, top_n: int) -> DataFrame:
     """Each user's highest rating rows as they are, so a repeated rating takes several places."""
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("rating"), "movie_id"))
-    ranked = ratings.where(is_on_scale()).select("user_id", rank.alias("rank"), "movie_id", "rating")
+    ranked = ratings.where(is_on_scale()).select(
+        "user_id", rank.alias("rank"), "movie_id", "rating"
+    )
     return ranked.where(F.col("rank") <= top_n)

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions.scores import SCALE
 from matinee.operators import block_join
-from matinee.operators.block_join import JoinSize, contenders, measure, ranked, with_dense_added, without_excluded
+from matinee.operators.block_join import (
+    JoinSize,
+    contenders,
+    measure,
+    ranked,
+    with_dense_added,
+    without_excluded,
+)
 from matinee.operators.block_scan import Rule
 from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH, dot_products, fingerprint
@@ -32,6 +39,8 @@ from matinee.scratch import materialize, materialize_counted, side_by_side
 
 # A summary has the exact weights of so many of the commonest features, and the length of the rest.
 CARRIED = 8
+# The most holders of a common feature that the first step tries; the second finds any others.
+MAX_SEEDS = 1000
 
 
 def best_matches(
@@ -87,7 +96,9 @@ class _HeldBack:
 
 
 def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
-    features, n_features = materialize_counted(matches.groupBy("feature").count().where(F.col("count") > limit))
+    features, n_features = materialize_counted(
+        matches.groupBy("feature").count().where(F.col("count") > limit)
+    )
 
     def entries(vectors: DataFrame, key: str) -> DataFrame:
         """``reach`` and ``depth`` cover an entry and those of its vector for commoner features."""
@@ -106,13 +117,16 @@ def _first_pass(
     queries: DataFrame, matches: DataFrame, held: _HeldBack, size: JoinSize, rule: Rule
 ) -> DataFrame:
     """The contenders among the pairs that meet cheaply, with their complete sums."""
-    heaviest = top_k(held.matches, ["feature"], "weight", "match_id", min(size.longest_list + 1, held.limit))
+    n_heaviest = min(size.longest_list + 1, held.limit, MAX_SEEDS)
+    heaviest = top_k(held.matches, ["feature"], "weight", "match_id", n_heaviest)
     postings = (
         matches.join(held.features, "feature", "anti")
         .select("match_id", "feature", "weight", F.lit(1).alias("shared"))
         .union(heaviest.select("match_id", "feature", F.lit(0.0), F.lit(0)))
     )
-    carried = [row.feature for row in held.features.orderBy(F.desc("count"), "feature").take(CARRIED)]
+    carried = [
+        row.feature for row in held.features.orderBy(F.desc("count"), "feature").take(CARRIED)
+    ]
     has_rest = held.n_features > CARRIED
     summary = _summary(carried, has_rest)
     queries, postings = side_by_side(
@@ -137,7 +151,9 @@ def _first_pass(
 def _summary(carried: list, has_rest: bool) -> dict[str, tuple[Column, Column]]:
     """The columns of a summary: how each is aggregated, and its value without common features."""
     weights = [F.max(F.when(F.col("feature") == feature, F.col("weight"))) for feature in carried]
-    summary = {"vector": (F.array(*weights), F.array_repeat(F.lit(None).cast("double"), len(carried)))}
+    summary = {
+        "vector": (F.array(*weights), F.array_repeat(F.lit(None).cast("double"), len(carried)))
+    }
     if has_rest:
         rest = F.when(~F.col("feature").isin(carried), F.col("weight"))
         summary["held_norm"] = F.sqrt(F.sum(rest * rest)), F.lit(0.0)
@@ -145,7 +161,9 @@ def _summary(carried: list, has_rest: bool) -> dict[str, tuple[Column, Column]]:
     return summary
 
 
-def _with_summary(vectors: DataFrame, held: DataFrame, key: str, summary: dict[str, tuple[Column, Column]]) -> DataFrame:
+def _with_summary(
+    vectors: DataFrame, held: DataFrame, key: str, summary: dict[str, tuple[Column, Column]]
+) -> DataFrame:
     totals = held.groupBy(key).agg(*[total.alias(name) for name, (total, _) in summary.items()])
     defaults = {name: F.coalesce(name, default) for name, (_, default) in summary.items()}
     return vectors.join(materialize(totals), key, "left").withColumns(defaults)
@@ -169,7 +187,10 @@ def _rivals(found: DataFrame, held: _HeldBack, twins: int | None, rule: Rule) ->
     def beyond(reach: str, weight: str) -> Column:
         return F.sqrt(F.greatest(F.col(reach) ** 2 - F.col(weight) ** 2, F.lit(0.0)))
 
-    bound = F.col("query_weight") * F.col("weight") + beyond("query_reach", "query_weight") * beyond("reach", "weight")
+    bound = (
+        F.col("query_weight") * F.col("weight")
+        + beyond("query_reach", "query_weight") * beyond("reach", "weight")
+    )
     return (
         asking.join(tiers, "feature")
         .where(F.col("query_reach") * F.col("longest") >= F.col("bar"))

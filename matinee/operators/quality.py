@@ -25,10 +25,18 @@ def failing_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     row = F.struct("load_day", "ts", "rating")
     distinct = materialize(ratings.groupBy(*ratings.columns).agg(F.count("*").alias("copies")))
     repeated_pairs = materialize(
-        distinct.where(has_ids()).groupBy(*PAIR).agg(F.sum("copies").alias("n")).where(F.col("n") > 1).drop("n")
+        distinct.where(has_ids())
+        .groupBy(*PAIR)
+        .agg(F.sum("copies").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    originals = materialize(
+        distinct.join(repeated_pairs, PAIR).groupBy(*PAIR).agg(F.min(row).alias("original"))
+    )
+    repeats = F.when(F.col("original").isNull(), 0).otherwise(
+        F.col("copies") - row.eqNullSafe(F.col("original")).cast("int")
     )
-    originals = materialize(distinct.join(repeated_pairs, PAIR).groupBy(*PAIR).agg(F.min(row).alias("original")))
-    repeats = F.when(F.col("original").isNull(), 0).otherwise(F.col("copies") - row.eqNullSafe(F.col("original")).cast("int"))
     shares = F.create_map(F.lit(True), repeats, F.lit(False), F.col("copies") - repeats)
     rows = (
         distinct.join(originals, PAIR, "left")
@@ -46,7 +54,11 @@ def failing_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def failing_tags(tags: DataFrame, movies: DataFrame) -> DataFrame:
-    checks = {"null_id": ~has_ids(), "unlisted_movie": _is_missing(), "blank_tag": fails(F.col("tag").rlike(WORD))}
+    checks = {
+        "null_id": ~has_ids(),
+        "unlisted_movie": _is_missing(),
+        "blank_tag": fails(F.col("tag").rlike(WORD)),
+    }
     return _failing(_look_up(tags, movies), checks, tags.columns)
 
 
@@ -63,12 +75,16 @@ def summary(name: str, table: DataFrame, failing: DataFrame) -> DataFrame:
     """``table_name, check_name, n_rows, n_failed`` for each check of the table ``name``."""
     copies = F.col("copies") if "copies" in failing.columns else F.lit(1)
     totals = [
-        F.coalesce(F.sum(F.when(F.array_contains("failed_checks", check), copies)), F.lit(0)).alias(check)
+        F.coalesce(F.sum(F.when(F.array_contains("failed_checks", check), copies)), F.lit(0)).alias(
+            check
+        )
         for check in CHECKS[name]
     ]
     n_rows = table.agg(F.count("*")).scalar()
     counts = failing.agg(*totals).unpivot([], CHECKS[name], "check_name", "n_failed")
-    return counts.select(F.lit(name).alias("table_name"), "check_name", n_rows.alias("n_rows"), "n_failed")
+    return counts.select(
+        F.lit(name).alias("table_name"), "check_name", n_rows.alias("n_rows"), "n_failed"
+    )
 
 
 def _look_up(rows: DataFrame, other: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ LANES = 64
 
 
 def top_k(rows: DataFrame, by: Sequence[str], score: Column | str, tie: str, k: int) -> DataFrame:
-    """The ``k`` rows of each group with the highest score, then the lowest ``tie``, with ``rank``."""
+    """Each group's ``k`` best rows with their ``rank``; among equals the lowest ``tie`` wins."""
     order = [comparable(score).desc(), tie]
 
     def cut(frame: DataFrame, *keys: Column | str) -> DataFrame:

@@ -38,14 +38,28 @@ def best_sums(queries: DataFrame, vectors: DataFrame) -> DataFrame:
 
     ``queries`` are as in ``block_join``, with the ids of ``vectors`` as their features.
     """
-    return _with_copy(queries, queries.count(), ["query_id"], vectors, _best_sums, "query_id bigint, match_id bigint, score double")
+    return _with_copy(
+        queries,
+        queries.count(),
+        ["query_id"],
+        vectors,
+        _best_sums,
+        "query_id bigint, match_id bigint, score double",
+    )
 
 
 def with_similarity(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The rows whose vectors ``query_id`` and ``match_id`` are related, with their ``similarity``."""
+    """The rows whose vectors ``query_id`` and ``match_id`` have a positive ``similarity``."""
     if fits(vectors):
         rows, n_rows = materialize_counted(rows)
-        return _with_copy(rows, n_rows, rows.columns, vectors, _similarities, f"{rows.schema.toDDL()}, similarity double")
+        return _with_copy(
+            rows,
+            n_rows,
+            rows.columns,
+            vectors,
+            _similarities,
+            f"{rows.schema.toDDL()}, similarity double",
+        )
     pairs = materialize(rows.select(*MATCH).distinct())
     scored = dot_products(pairs, vectors.withColumnRenamed("match_id", "query_id"), vectors)
     return rows.join(materialize(scored.select(*MATCH, F.col("score").alias("similarity"))), MATCH)
@@ -62,7 +76,10 @@ class _InvertedIndex:
         self.starts = self.sizes.cumsum() - self.sizes
         self.weights = entries.field("weight").to_numpy()
         features = entries.field("feature").dictionary_encode().indices.to_numpy()
-        owners, by_feature = np.arange(len(self.ids)).repeat(self.sizes), features.argsort(kind="stable")
+        owners, by_feature = (
+            np.arange(len(self.ids)).repeat(self.sizes),
+            features.argsort(kind="stable"),
+        )
         self.holders, self.held = owners[by_feature], self.weights[by_feature]
         counts = np.bincount(features)
         self.first_holder, self.n_holders = (counts.cumsum() - counts)[features], counts[features]
@@ -81,7 +98,9 @@ class _InvertedIndex:
         """The dot product of each pair, by looking the shorter vector up in the longer one."""
         keys, entry = np.unique(self.owners << 32 | self.features, return_index=True)
         swap = self.sizes[left] < self.sizes[right]
-        pairs, pair_of = np.unique(np.where(swap, right << 32 | left, left << 32 | right), return_inverse=True)
+        pairs, pair_of = np.unique(
+            np.where(swap, right << 32 | left, left << 32 | right), return_inverse=True
+        )
         longer, shorter = np.divmod(pairs, 1 << 32)
         dots, sizes = np.zeros(len(pairs)), self.sizes[shorter]
         for rows in _rows_by(sizes.cumsum() // LOOKUPS_AT_ONCE):
@@ -94,7 +113,12 @@ class _InvertedIndex:
 
 
 def _with_copy(
-    rows: DataFrame, n_rows: int, by: list[str], vectors: DataFrame, work: Callable[[pa.Table, _InvertedIndex], pa.Table], schema: str
+    rows: DataFrame,
+    n_rows: int,
+    by: list[str],
+    vectors: DataFrame,
+    work: Callable[[pa.Table, _InvertedIndex], pa.Table],
+    schema: str,
 ) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = math.ceil(max(n_rows / ROWS_PER_TASK, min(cores, n_rows / MIN_ROWS_PER_TASK), 1))
@@ -118,10 +142,15 @@ def _with_copy(
 
 def _best_sums(queries: pa.Table, index: _InvertedIndex) -> pa.Table:
     parts, excluded = (positions(queries[name], index.ids) for name in ("feature", "exclude"))
-    weights, lengths = queries["weight"].to_numpy(), queries["k"].to_numpy().clip(max=len(index.ids))
+    weights, lengths = (
+        queries["weight"].to_numpy(),
+        queries["k"].to_numpy().clip(max=len(index.ids)),
+    )
 
     savings = (np.bincount(parts[parts >= 0], minlength=len(index.ids)) - 1) * index.costs
-    favourites = np.argsort(-savings)[: min((savings > 0).sum(), KEPT_SIMILARITIES // max(len(index.ids), 1))]
+    favourites = np.argsort(-savings)[
+        : min((savings > 0).sum(), KEPT_SIMILARITIES // max(len(index.ids), 1))
+    ]
     kept = np.empty((len(favourites), len(index.ids)))
     slots = np.full(len(index.ids) + 1, -1)
     for slot, vector in enumerate(favourites):
@@ -145,7 +174,13 @@ def _best_sums(queries: pa.Table, index: _InvertedIndex) -> pa.Table:
         best = near[np.argsort(-np.rint(scores[near] * SCALE), kind="stable")[:k]]
         found.append((np.full(len(best), rows[0]), best, scores[best]))
     rows, best, scores = map(np.concatenate, zip(*found))
-    return pa.table({"query_id": queries["query_id"].take(rows), "match_id": index.ids.take(best), "score": scores})
+    return pa.table(
+        {
+            "query_id": queries["query_id"].take(rows),
+            "match_id": index.ids.take(best),
+            "score": scores,
+        }
+    )
 
 
 def _similarities(pairs: pa.Table, index: _InvertedIndex) -> pa.Table:

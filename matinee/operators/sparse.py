@@ -13,12 +13,16 @@ MATCH = ["query_id", "match_id"]
 
 def as_queries(rows: DataFrame, key: str, feature: str, *more: Column | str) -> DataFrame:
     """Name the columns of the vectors that are searched for."""
-    return rows.select(F.col(key).alias("query_id"), F.col(feature).alias("feature"), "weight", *more)
+    return rows.select(
+        F.col(key).alias("query_id"), F.col(feature).alias("feature"), "weight", *more
+    )
 
 
 def as_matches(rows: DataFrame, key: str, feature: str, *more: Column | str) -> DataFrame:
     """Name the columns of the vectors that are searched among."""
-    return rows.select(F.col(key).alias("match_id"), F.col(feature).alias("feature"), "weight", *more)
+    return rows.select(
+        F.col(key).alias("match_id"), F.col(feature).alias("feature"), "weight", *more
+    )
 
 
 def fingerprint(*columns: str) -> Column:
@@ -47,13 +51,19 @@ def shared_features(pairs: DataFrame, queries: DataFrame, matches: DataFrame) ->
     def lengths(vectors: DataFrame, key: str) -> DataFrame:
         return materialize(vectors.groupBy(key).agg(F.count("*").alias(f"{key}_length")))
 
-    of_queries, of_matches = side_by_side(lambda: lengths(queries, "query_id"), lambda: lengths(matches, "match_id"))
+    of_queries, of_matches = side_by_side(
+        lambda: lengths(queries, "query_id"), lambda: lengths(matches, "match_id")
+    )
     sized = pairs.join(of_queries, "query_id").join(of_matches, "match_id")
     left = queries.select("query_id", "feature", F.col("weight").alias("left"))
     right = matches.select("match_id", "feature", F.col("weight").alias("right"))
     query_is_shorter = F.col("query_id_length") <= F.col("match_id_length")
-    by_query = sized.where(query_is_shorter).join(left, "query_id").join(right, ["match_id", "feature"])
-    by_match = sized.where(~query_is_shorter).join(right, "match_id").join(left, ["query_id", "feature"])
+    by_query = (
+        sized.where(query_is_shorter).join(left, "query_id").join(right, ["match_id", "feature"])
+    )
+    by_match = (
+        sized.where(~query_is_shorter).join(right, "match_id").join(left, ["query_id", "feature"])
+    )
     product = (F.col("left") * F.col("right")).alias("product")
     return by_query.unionByName(by_match).select(*MATCH, "feature", product)
 

@@ -42,4 +42,6 @@ class StopWords:
             .agg(F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("_kept"))
         )
         remaining = F.coalesce("_kept", F.slice(column, 1, 0))
-        return rows.join(kept, list(key), "left").withColumn(column, remaining).select(*rows.columns)
+        return (
+            rows.join(kept, list(key), "left").withColumn(column, remaining).select(*rows.columns)
+        )

@@ -19,7 +19,9 @@ from matinee.scratch import materialize
 def clean(rows: DataFrame, key: Sequence[str], column: str, stop_words: StopWords) -> DataFrame:
     """Rewrite ``column`` in lower case, without accents and stop words, with single spaces."""
     words = rows.withColumn(column, text.plain_words(F.col(column)))
-    return stop_words.remove(words, key, column, CLEAN).withColumn(column, F.array_join(column, " "))
+    return stop_words.remove(words, key, column, CLEAN).withColumn(
+        column, F.array_join(column, " ")
+    )
 
 
 def tokenize(rows: DataFrame, key: Sequence[str], column: str, stop_words: StopWords) -> DataFrame:
@@ -50,7 +52,9 @@ def vocabulary(counts: DataFrame, n_documents: int) -> DataFrame:
     return frequencies.withColumn("idf", smoothed_idf("df", n_documents))
 
 
-def revised_vocabulary(old: DataFrame, removed: DataFrame, added: DataFrame, n_documents: int) -> DataFrame:
+def revised_vocabulary(
+    old: DataFrame, removed: DataFrame, added: DataFrame, n_documents: int
+) -> DataFrame:
     """``term, old_df, new_df, idf`` after some documents' term counts were exchanged."""
     none = F.lit(0)
     totals = (
@@ -60,10 +64,14 @@ def revised_vocabulary(old: DataFrame, removed: DataFrame, added: DataFrame, n_d
         .groupBy("term")
         .agg(F.sum("old_df").alias("old_df"), F.sum("new_df").alias("new_df"))
     )
-    return totals.withColumn("idf", F.when(F.col("new_df") > 0, smoothed_idf("new_df", n_documents)))
+    return totals.withColumn(
+        "idf", F.when(F.col("new_df") > 0, smoothed_idf("new_df", n_documents))
+    )
 
 
 def vectors(counts: DataFrame, fitted: DataFrame, key: str) -> DataFrame:
     """``key, term, tf, weight`` under the vocabulary ``fitted``."""
-    raw = counts.join(fitted, "term").select(key, "term", "tf", (F.col("tf") * F.col("idf")).alias("raw"))
+    raw = counts.join(fitted, "term").select(
+        key, "term", "tf", (F.col("tf") * F.col("idf")).alias("raw")
+    )
     return unit_length(materialize(raw), key, "raw").drop("raw")

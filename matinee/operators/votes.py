@@ -50,16 +50,24 @@ def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
 
     ballot = ["query_id", "feature", "match_id"]
     other_votes = materialize(
-        near_hubs.join(largest, ["query_id", "feature"], "anti").join(matches, "feature").select(*ballot)
+        near_hubs.join(largest, ["query_id", "feature"], "anti")
+        .join(matches, "feature")
+        .select(*ballot)
     )
     hub_lists = matches.join(hubs, "feature", "semi")
-    hub_lists = materialize(number_rows(hub_lists, ["feature"], [comparable(score_of(matches)).desc(), "match_id"]))
+    hub_lists = materialize(
+        number_rows(hub_lists, ["feature"], [comparable(score_of(matches)).desc(), "match_id"])
+    )
     known = other_votes.select(*MATCH).union(near_hubs.select("query_id", "exclude")).distinct()
-    hub_votes = materialize(known.join(largest, "query_id").join(hub_lists, ["feature", "match_id"]).select(*ballot))
+    hub_votes = materialize(
+        known.join(largest, "query_id").join(hub_lists, ["feature", "match_id"]).select(*ballot)
+    )
     taken = materialize(hub_votes.groupBy("query_id").agg(F.count("*").alias("taken")))
     depth = F.least(F.col("k") + F.coalesce("taken", F.lit(0)), F.col("count"))
     heads = first_places(largest.join(hubs, "feature").join(taken, "query_id", "left"), depth)
-    hub_votes = hub_votes.union(heads.join(hub_lists, ["feature", "place"]).select(*ballot)).distinct()
+    hub_votes = (
+        hub_votes.union(heads.join(hub_lists, ["feature", "place"]).select(*ballot)).distinct()
+    )
 
     votes = (
         other_votes.union(hub_votes)

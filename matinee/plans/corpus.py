@@ -11,15 +11,21 @@ from matinee.plans.workspace import Workspace
 from matinee.scratch import materialize
 
 
-def corpus_fold_accents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def corpus_fold_accents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Remove the accents from every text."""
-    return _texts(Workspace(spark, data_dir, out_dir)).select("doc_id", fold_accents(F.col("text")).alias("folded"))
+    return _texts(Workspace(spark, data_dir, out_dir)).select(
+        "doc_id", fold_accents(F.col("text")).alias("folded")
+    )
 
 
 def corpus_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean every text: lower case, no accents, no stop words, single spaces."""
     work = Workspace(spark, data_dir, out_dir)
-    return tfidf.clean(_texts(work), ["doc_id"], "text", work.stop_words).withColumnRenamed("text", "cleaned")
+    return tfidf.clean(_texts(work), ["doc_id"], "text", work.stop_words).withColumnRenamed(
+        "text", "cleaned"
+    )
 
 
 def corpus_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +33,9 @@ def corpus_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     work = Workspace(spark, data_dir, out_dir)
     tokenized = tfidf.tokenize(_texts(work), ["doc_id"], "text", work.stop_words)
     counts = materialize(tfidf.count_terms(tfidf.terms(tokenized, "doc_id"), "doc_id"))
-    vocabulary = work.publish("corpus_vocabulary", tfidf.vocabulary(counts, work.read("documents").count()))
+    vocabulary = work.publish(
+        "corpus_vocabulary", tfidf.vocabulary(counts, work.read("documents").count())
+    )
     return tfidf.vectors(counts, vocabulary, "doc_id").select("doc_id", "term", "tf", "weight")
 
 

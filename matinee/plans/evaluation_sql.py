@@ -1,6 +1,12 @@
 """What the jobs in ``evaluation`` return, as brute-force DuckDB SQL for the tests."""
 
-from matinee.plans.collaborative_sql import CF_RECOMMEND, RANKED_NEIGHBORS, evidence, predictions, rank_by
+from matinee.plans.collaborative_sql import (
+    CF_RECOMMEND,
+    RANKED_NEIGHBORS,
+    evidence,
+    predictions,
+    rank_by,
+)
 from matinee.plans.content_sql import CONTENT_RECOMMEND
 from matinee.plans.lists_sql import BOTH_LISTS, GENRE_OVERLAP
 from matinee.plans.ratings_sql import CELLS, GENRE_SET, IS_RATED

@@ -36,10 +36,15 @@ def load_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     # All three files are checked before the first table is replaced.
     loaded = side_by_side(*[partial(read, name) for name in CSV_KINDS])
     stored = side_by_side(*[partial(store, *table) for table in zip(CSV_KINDS.values(), loaded)])
-    counts = [rows.agg(F.lit(kind).alias("source"), F.count("*").alias("n_rows")) for kind, rows in zip(CSV_KINDS.values(), stored)]
+    counts = [
+        rows.agg(F.lit(kind).alias("source"), F.count("*").alias("n_rows"))
+        for kind, rows in zip(CSV_KINDS.values(), stored)
+    ]
     work.report("prepared_row_counts", reduce(DataFrame.union, counts))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
-    return together.select("source", "user_id", "movie_id", "title", "genres", "rating", "tag", "event_time")
+    return together.select(
+        "source", "user_id", "movie_id", "title", "genres", "rating", "tag", "event_time"
+    )
 
 
 def ingest_ratings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,15 +73,21 @@ def data_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
 
     def audit(name: str) -> DataFrame:
-        return quality.summary(name, work.read(name), work.publish(f"failing_{name}", finders[name]()))
+        return quality.summary(
+            name, work.read(name), work.publish(f"failing_{name}", finders[name]())
+        )
 
     return reduce(DataFrame.union, side_by_side(*[partial(audit, name) for name in finders]))
 
 
 def _ingest(work: Workspace, kind: str) -> DataFrame:
-    checked = materialize(deliveries.check_lines(work.read("csv_lines").where(F.col("file_kind") == kind)))
+    checked = materialize(
+        deliveries.check_lines(work.read("csv_lines").where(F.col("file_kind") == kind))
+    )
     side_by_side(
         lambda: work.publish(f"delivered_{kind}", deliveries.accepted_rows(checked, kind)),
         lambda: work.publish(f"quarantined_{kind}", deliveries.refused_lines(checked)),
     )
-    return checked.select("line_id", F.col("reason").isNull().alias("accepted"), *deliveries.VALUES[kind], "reason")
+    return checked.select(
+        "line_id", F.col("reason").isNull().alias("accepted"), *deliveries.VALUES[kind], "reason"
+    )

@@ -8,7 +8,9 @@ _TEXT = '([^",]*|"(?:[^"]|"")*")'
 
 def _fields(kind: str, *patterns: str) -> str:
     line = ",".join(patterns)
-    groups = ", ".join(f"regexp_extract(raw_line, '^{line}$', {at + 1})" for at in range(len(patterns)))
+    groups = ", ".join(
+        f"regexp_extract(raw_line, '^{line}$', {at + 1})" for at in range(len(patterns))
+    )
     return f"""
     SELECT line_id, regexp_full_match(raw_line, '{line}') AS well_formed,
            list_transform([{groups}], lambda x: nullif(

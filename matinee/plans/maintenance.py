@@ -18,17 +18,24 @@ from matinee.scratch import materialize, materialize_counted, side_by_side
 from matinee.sources import deliveries
 
 
-def matrix_merge_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def matrix_merge_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge delivered ratings into the stored user-item matrix, the highest rating winning."""
     work = Workspace(spark, data_dir, out_dir)
 
     def delivered() -> DataFrame:
-        checked = materialize(deliveries.check_lines(work.read("csv_lines").where(F.col("file_kind") == "ratings")))
+        checked = materialize(
+            deliveries.check_lines(work.read("csv_lines").where(F.col("file_kind") == "ratings"))
+        )
         work.publish("quarantined_ratings", deliveries.refused_lines(checked))
         return matrix.collapse(deliveries.accepted_rows(checked, "ratings")).drop("n_rows")
 
     table = work.table("matrix")
-    old, arriving = side_by_side(lambda: table.read_or_start(lambda: matrix.collapse(work.read("ratings")).drop("n_rows")), delivered)
+    old, arriving = side_by_side(
+        lambda: table.read_or_start(lambda: matrix.collapse(work.read("ratings")).drop("n_rows")),
+        delivered,
+    )
     table.upsert(matrix.raised_cells(old, arriving), PAIR)
     return matrix.compare(old, table.read())
 
@@ -38,15 +45,19 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return catalog.current_movies(_edited_catalog(Workspace(spark, data_dir, out_dir)))
 
 
-def cf_neighbors_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF) -> DataFrame:
-    """Take the ratings that arrived from a day on into the stored neighbour model; report the changes."""
+def cf_neighbors_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF
+) -> DataFrame:
+    """Take newly arrived ratings into the stored neighbour model, and report what changed."""
     work = Workspace(spark, data_dir, out_dir)
     ratings, is_new = work.read("ratings"), F.col("load_day") >= F.lit(cutoff).cast("date")
     state, model = work.table("refreshed_cells"), work.table("refreshed_neighbors")
     known = state.read_or_start(lambda: matrix.rated_cells(ratings.where(~is_new)))
     old = model.read_or_start(lambda: item_cf.neighbors(known))
 
-    changed, n_changed = materialize_counted(matrix.raised_cells(known, matrix.rated_cells(ratings.where(is_new))))
+    changed, n_changed = materialize_counted(
+        matrix.raised_cells(known, matrix.rated_cells(ratings.where(is_new)))
+    )
     if n_changed:
         cells = materialize(known.join(changed, PAIR, "anti").unionByName(changed))
         # The model goes first: if the job stops in between, the next run finds the same changes.
@@ -55,12 +66,16 @@ def cf_neighbors_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     return item_cf.link_changes(old, model.read())
 
 
-def content_vocabulary_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def content_vocabulary_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Update the stored term counts and vocabulary for the movies that the catalogue feed edits."""
     work = Workspace(spark, data_dir, out_dir)
     movies, tags = work.read("movies"), work.read("movie_tags")
     counts, vocabulary = work.table("refreshed_term_counts"), work.table("refreshed_vocabulary")
-    touched = materialize(work.read("movie_changes").where(catalog.is_known_change()).select("movie_id").distinct())
+    touched = materialize(
+        work.read("movie_changes").where(catalog.is_known_change()).select("movie_id").distinct()
+    )
 
     def before() -> tuple[DataFrame, DataFrame]:
         stored = counts.read_or_start(lambda: documents.term_counts(movies, tags, work.stop_words))
@@ -79,13 +94,23 @@ def content_vocabulary_refresh(spark: SparkSession, data_dir: str, out_dir: str
     removed = old_counts.join(touched, "movie_id", "semi")
     revised = materialize(tfidf.revised_vocabulary(old_vocabulary, removed, added, n_movies))
     counts.upsert(added, ["movie_id"], touched=touched)
-    remaining = revised.where(F.col("new_df") > 0).select("term", F.col("new_df").alias("df"), "idf")
+    remaining = revised.where(F.col("new_df") > 0).select(
+        "term", F.col("new_df").alias("df"), "idf"
+    )
     vocabulary.replace(remaining, counts.version())
     return revised
 
 
-def recommendation_cache_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF, min_requests: int = 3, top_n: int = TOP_N) -> DataFrame:
-    """Keep ready-made lists for users who ask often, and replace those that new ratings made stale."""
+def recommendation_cache_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = CUTOFF,
+    min_requests: int = 3,
+    top_n: int = TOP_N,
+) -> DataFrame:
+    """Keep ready-made lists for users who ask often, and replace those that have gone stale."""
     work = Workspace(spark, data_dir, out_dir)
     users = materialize(requests.frequent_users(work.read("list_requests"), min_requests))
     cache = work.table("list_cache")
@@ -98,7 +123,12 @@ def recommendation_cache_refresh(spark: SparkSession, data_dir: str, out_dir: st
         lambda: materialize(entries(stages.cells(work), stages.neighbors(work))),
     )
     compared = users.join(fresh, "user_id").join(old.toDF("user_id", "earlier"), "user_id", "left")
-    result = compared.select("user_id", "n_requests", "movie_ids", (~F.col("movie_ids").eqNullSafe(F.col("earlier"))).alias("changed"))
+    result = compared.select(
+        "user_id",
+        "n_requests",
+        "movie_ids",
+        (~F.col("movie_ids").eqNullSafe(F.col("earlier"))).alias("changed"),
+    )
     cache.upsert(result.where("changed").select("user_id", "movie_ids"), ["user_id"])
     return result
 

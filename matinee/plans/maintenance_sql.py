@@ -1,4 +1,4 @@
-"""What the jobs in ``maintenance`` return on a first run, as DuckDB SQL that rebuilds from scratch."""
+"""What the jobs in ``maintenance`` return on a first run, as DuckDB SQL for the tests."""
 
 from matinee.plans.collaborative_sql import CF_NEIGHBORS, CF_RECOMMEND
 from matinee.plans.content_sql import CONTENT_VOCABULARY

@@ -17,23 +17,35 @@ def ratings_profile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stages.profile(Workspace(spark, data_dir, out_dir))
 
 
-def approx_ratings_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_ratings_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate the matrix's users, movies and cells per month and overall, from stored sketches."""
     work = Workspace(spark, data_dir, out_dir)
-    sketches = work.stage("monthly_sketches", lambda: profiling.monthly_sketches(work.read("ratings")), stages.RATINGS)
+    sketches = work.stage(
+        "monthly_sketches", lambda: profiling.monthly_sketches(work.read("ratings")), stages.RATINGS
+    )
     return profiling.sketch_estimates(sketches)
 
 
 def approx_activity_quantiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, percents: Sequence[int] = (25, 50, 75, 90, 99)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    percents: Sequence[int] = (25, 50, 75, 90, 99),
 ) -> DataFrame:
     """Estimate the median and the tail of the number of ratings per user and per movie."""
-    return profiling.activity_quantiles(Workspace(spark, data_dir, out_dir).read("ratings"), percents)
+    return profiling.activity_quantiles(
+        Workspace(spark, data_dir, out_dir).read("ratings"), percents
+    )
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every user's ratings and distinct movies."""
-    return profiling.user_activity(profiling.pair_totals(Workspace(spark, data_dir, out_dir).read("ratings")))
+    return profiling.user_activity(
+        profiling.pair_totals(Workspace(spark, data_dir, out_dir).read("ratings"))
+    )
 
 
 def user_item_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,34 +53,50 @@ def user_item_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return matrix.collapse(Workspace(spark, data_dir, out_dir).read("ratings"))
 
 
-def user_rating_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_rating_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give the whole matrix as one sparse row per user."""
     return matrix.sparse_rows(user_item_matrix(spark, data_dir, out_dir))
 
 
-def user_item_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, width: int = 10) -> DataFrame:
+def user_item_pivot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, width: int = 10
+) -> DataFrame:
     """Show the matrix in wide form, zero-filled, for the most rated movies."""
     return matrix.wide_rows(user_item_matrix(spark, data_dir, out_dir), width)
 
 
-def user_top_rated(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = 5) -> DataFrame:
+def user_top_rated(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = 5
+) -> DataFrame:
     """List every user's best-rated movies with title and genres."""
     return stages.top_rated(Workspace(spark, data_dir, out_dir), top_n)
 
 
-def liked_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_rating: float = MIN_LIKE) -> DataFrame:
+def liked_movies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_rating: float = MIN_LIKE
+) -> DataFrame:
     """List every user's liked catalogue movies with the weight that each has in content scoring."""
     work = Workspace(spark, data_dir, out_dir)
-    likes = work.read("ratings").where(is_like(min_rating)).join(work.read("movies"), "movie_id", "semi")
+    likes = (
+        work.read("ratings")
+        .where(is_like(min_rating))
+        .join(work.read("movies"), "movie_id", "semi")
+    )
     return content_lists.viewing_history(likes, min_rating)
 
 
-def user_genre_affinity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_genre_affinity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Summarize every user's ratings by genre."""
     work = Workspace(spark, data_dir, out_dir)
     return profiling.genre_affinity(stages.cells(work), work.read("movies"))
 
 
-def dense_core_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_cells: int = 5) -> DataFrame:
+def dense_core_filter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_cells: int = 5
+) -> DataFrame:
     """Reduce the matrix to the core in which every user and every movie has enough ratings."""
     return graph.dense_core(stages.cells(Workspace(spark, data_dir, out_dir)), min_cells)

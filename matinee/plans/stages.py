@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import MIN_LIKE
-from matinee.operators import catalog, content_lists, documents, evaluation, item_cf, matrix, profiling, tfidf
+from matinee.operators import (
+    catalog,
+    content_lists,
+    documents,
+    evaluation,
+    item_cf,
+    matrix,
+    profiling,
+    tfidf,
+)
 from matinee.operators.content_index import ContentIndex
 from matinee.plans.workspace import Workspace
 from matinee.scratch import side_by_side
@@ -35,7 +44,10 @@ def early_model(work: Workspace, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The cells and the neighbour lists of the ratings that arrived before ``cutoff``."""
     early = work.read("ratings").where(F.col("load_day") < F.lit(cutoff).cast("date"))
     known = work.stage("early_cells", lambda: matrix.rated_cells(early), RATINGS, cutoff=cutoff)
-    return known, work.stage("early_neighbors", lambda: item_cf.neighbors(known), RATINGS, cutoff=cutoff)
+    return (
+        known,
+        work.stage("early_neighbors", lambda: item_cf.neighbors(known), RATINGS, cutoff=cutoff),
+    )
 
 
 def top_rated(work: Workspace, top_n: int = 5) -> DataFrame:
@@ -53,7 +65,9 @@ def cf_lists(work: Workspace, top_n: int = TOP_N, k: int = item_cf.NEIGHBORS) ->
 
 def term_counts(work: Workspace, separator: str = "") -> DataFrame:
     def build() -> DataFrame:
-        return documents.term_counts(work.read("movies"), work.read("movie_tags"), work.stop_words, separator)
+        return documents.term_counts(
+            work.read("movies"), work.read("movie_tags"), work.stop_words, separator
+        )
 
     return work.stage("term_counts", build, CONTENT, separator=separator)
 
@@ -67,7 +81,11 @@ def vocabulary(work: Workspace, separator: str = "") -> DataFrame:
 
 def vectors(work: Workspace, separator: str = "") -> DataFrame:
     def build() -> DataFrame:
-        return tfidf.vectors(term_counts(work, separator), vocabulary(work, separator), "movie_id").drop("tf")
+        return (
+            tfidf.vectors(
+                term_counts(work, separator), vocabulary(work, separator), "movie_id"
+            ).drop("tf")
+        )
 
     return work.stage("content_vectors", build, CONTENT, separator=separator)
 
@@ -83,9 +101,13 @@ def history(work: Workspace, min_rating: float = MIN_LIKE) -> DataFrame:
     return work.stage("viewing_history", build, RATINGS, min_rating=min_rating)
 
 
-def content_recommendations(work: Workspace, top_n: int = TOP_N, min_rating: float = MIN_LIKE, separator: str = "") -> DataFrame:
+def content_recommendations(
+    work: Workspace, top_n: int = TOP_N, min_rating: float = MIN_LIKE, separator: str = ""
+) -> DataFrame:
     def build() -> DataFrame:
-        seen, index = side_by_side(lambda: history(work, min_rating), lambda: content_index(work, separator))
+        seen, index = side_by_side(
+            lambda: history(work, min_rating), lambda: content_index(work, separator)
+        )
         lists = catalog.describe(content_lists.recommend(seen, index, top_n), work.read("movies"))
         return lists.select("user_id", "rank", "movie_id", "title", "content_score", "genres")
 

@@ -50,7 +50,9 @@ class Workspace:
         if name not in self._inputs:
             source = self.source(name)
             if source.path.endswith(".csv"):
-                self._inputs[name] = self.stage(f"loaded_{name}", lambda: read_csv(source, name), [name])
+                self._inputs[name] = self.stage(
+                    f"loaded_{name}", lambda: read_csv(source, name), [name]
+                )
             else:
                 self._inputs[name] = read_table(source, name)
         return self._inputs[name]
@@ -77,8 +79,10 @@ class Workspace:
         for row in self.publish(name, figures).take(20):
             log.info("%s: %s", name, row.asDict())
 
-    def stage(self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str], **settings: Any) -> DataFrame:
-        """The table ``name``, built only if the stored one is from other ``inputs`` or ``settings``.
+    def stage(
+        self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str], **settings: Any
+    ) -> DataFrame:
+        """The table ``name``, built unless it is stored from these ``inputs`` and ``settings``.
 
         This is how jobs share models, and how a stopped job resumes after its last finished stage.
         """

@@ -17,7 +17,14 @@ from matinee.streaming.runner import Flow, run, set_aside
 FILE = ["file_name", "file_kind"]
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Load delivered CSV lines of all three kinds as they land, with a ledger per file."""
     work = Workspace(spark, data_dir, out_dir)
     ledger = work.table("live_ledger")
@@ -25,7 +32,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     def apply(lines: DataFrame, batch: int) -> None:
         checked = materialize(deliveries.check_lines(lines))
         accepted = F.col("reason").isNull().cast("bigint")
-        verdicts = checked.select(*FILE, accepted.alias("n_accepted"), (1 - accepted).alias("n_rejected"))
+        verdicts = checked.select(
+            *FILE, accepted.alias("n_accepted"), (1 - accepted).alias("n_rejected")
+        )
         files = lines.select(*FILE).distinct()
         totals = (
             verdicts.union(files.select(*FILE, F.lit(0), F.lit(0)))
@@ -35,14 +44,23 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         rows = {kind: deliveries.accepted_rows(checked, kind) for kind in deliveries.VALUES}
         rows["quarantine"] = deliveries.refused_lines(checked)
-        side_by_side(*[partial(work.table(f"live_{name}").append, rows[name], batch) for name in rows])
+        side_by_side(
+            *[partial(work.table(f"live_{name}").append, rows[name], batch) for name in rows]
+        )
         ledger.upsert(totals, FILE, batch)
 
     run(work, Flow("live_ledger", work.stream("csv_lines", files_per_batch), apply), every=every)
     return ledger.read()
 
 
-def stream_user_item_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+def stream_user_item_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Keep the stored user-item matrix current. No rating is too late, so there is no watermark."""
     work = Workspace(spark, data_dir, out_dir)
     ratings, table = work.stream("ratings", files_per_batch), work.table("live_matrix")
@@ -56,17 +74,34 @@ def stream_user_item_matrix(spark: SparkSession, data_dir: str, out_dir: str | N
     return table.read()
 
 
-def stream_content_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+def stream_content_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Keep every movie's cleaned document current as tags arrive, in whatever order."""
     work = Workspace(spark, data_dir, out_dir)
-    movies, tag_log, table = work.read("movies"), work.table("live_document_tags"), work.table("live_documents")
+    movies, tag_log, table = (
+        work.read("movies"),
+        work.table("live_document_tags"),
+        work.table("live_documents"),
+    )
     tags = work.stream("movie_tags", files_per_batch).select("movie_id", "line_no", "tag").dropna()
 
     def apply(arrived: DataFrame, batch: int) -> None:
         tag_log.append(arrived, batch)
         # The first batch also writes the documents of the movies that have no tags yet.
-        touched = movies.join(arrived.select("movie_id").distinct(), "movie_id") if table.exists() else movies
-        table.upsert(documents.documents(touched, tag_log.read(), work.stop_words), ["movie_id"], batch)
+        touched = (
+            movies.join(arrived.select("movie_id").distinct(), "movie_id")
+            if table.exists()
+            else movies
+        )
+        table.upsert(
+            documents.documents(touched, tag_log.read(), work.stop_words), ["movie_id"], batch
+        )
 
     run(work, Flow("live_documents", tags, apply), every=every)
     return table.read()

@@ -14,7 +14,16 @@ from matinee.scratch import materialize, side_by_side
 from matinee.streaming.runner import Flow, run, set_aside
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = TOP_N, max_delay_days: int = 7, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+def stream_trending_movies(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    top_n: int = TOP_N,
+    max_delay_days: int = 7,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Chart each week's most liked movies.
 
     A row is late by its own day of arrival, not by a watermark, so the chart does not depend on how
@@ -33,16 +42,41 @@ def stream_trending_movies(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def apply(changed: DataFrame, batch: int) -> None:
         # Counts only grow, so a movie can enter a chart only in a batch that changes its count.
-        charted = chart.read_or_empty(changed).join(changed.select("week_start").distinct(), "week_start")
-        contenders = changed.union(charted.select(*changed.columns)).groupBy("week_start", "movie_id")
-        ranked = top_k(contenders.agg(F.max("n_likers").alias("n_likers")), ["week_start"], "n_likers", "movie_id", top_n)
-        chart.upsert(ranked.select("week_start", "rank", "movie_id", "n_likers"), ["week_start"], batch)
-
-    run(work, Flow("weekly_chart", likers, apply), set_aside(work, "late_ratings", ratings.where(fails(on_time))), every=every)
+        charted = chart.read_or_empty(changed).join(
+            changed.select("week_start").distinct(), "week_start"
+        )
+        contenders = changed.union(charted.select(*changed.columns)).groupBy(
+            "week_start", "movie_id"
+        )
+        ranked = top_k(
+            contenders.agg(F.max("n_likers").alias("n_likers")),
+            ["week_start"],
+            "n_likers",
+            "movie_id",
+            top_n,
+        )
+        chart.upsert(
+            ranked.select("week_start", "rank", "movie_id", "n_likers"), ["week_start"], batch
+        )
+
+    run(
+        work,
+        Flow("weekly_chart", likers, apply),
+        set_aside(work, "late_ratings", ratings.where(fails(on_time))),
+        every=every,
+    )
     return chart.read()
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_gap: int = 1800, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+def stream_rating_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_gap: int = 1800,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Group each user's ratings into sittings with pauses of at most ``max_gap`` seconds.
 
     Spark's session windows close at a watermark. Here a rating may come at any time and join two
@@ -54,28 +88,59 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
     def apply(ratings: DataFrame, batch: int) -> None:
         spans = materialize(activity.bursts(ratings, max_gap))
         earlier = table.read_or_empty(spans).join(spans.select("user_id").distinct(), "user_id")
-        table.upsert(activity.merge_sittings(spans.unionByName(earlier), max_gap), ["user_id"], batch)
-
-    run(work, Flow("sittings", work.stream("ratings", files_per_batch).drop("load_day"), apply), every=every)
+        table.upsert(
+            activity.merge_sittings(spans.unionByName(earlier), max_gap), ["user_id"], batch
+        )
+
+    run(
+        work,
+        Flow("sittings", work.stream("ratings", files_per_batch).drop("load_day"), apply),
+        every=every,
+    )
     return activity.describe_sittings(table.read())
 
 
-def stream_prediction_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days: int = 7, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+def stream_prediction_feedback(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    days: int = 7,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Match prediction requests with the ratings that follow them, whichever arrives first."""
     work = Workspace(spark, data_dir, out_dir)
     request_log, rating_log = work.table("feedback_requests"), work.table("feedback_ratings")
     outcomes = work.table("prediction_outcomes")
     requests = work.stream("prediction_requests", files_per_batch)
-    ratings = work.stream("ratings", files_per_batch).where(is_rated() & F.col("ts").isNotNull()).drop("load_day")
+    ratings = (
+        work.stream("ratings", files_per_batch)
+        .where(is_rated() & F.col("ts").isNotNull())
+        .drop("load_day")
+    )
 
     def apply(events: DataFrame, batch: int) -> None:
         is_request = F.col("request_id").isNotNull()
-        asked, rated = events.where(is_request).select(*requests.columns), events.where(~is_request).select(*ratings.columns)
-        side_by_side(lambda: request_log.append(asked, batch), lambda: rating_log.append(rated, batch))
-        reopened = request_log.read().join(rated.select(*PAIR).distinct(), PAIR)
+        asked, rated = (
+            events.where(is_request).select(*requests.columns),
+            events.where(~is_request).select(*ratings.columns),
+        )
+        side_by_side(
+            lambda: request_log.append(asked, batch), lambda: rating_log.append(rated, batch)
+        )
+        reopened = request_log.read().join(materialize(rated.select(*PAIR).distinct()), PAIR)
         open_requests = materialize(asked.unionByName(reopened).distinct())
         answers = rating_log.read().join(materialize(open_requests.select(*PAIR).distinct()), PAIR)
-        outcomes.upsert(activity.first_answers(open_requests, answers, days).drop("requested_at"), ["request_id"], batch)
-
-    run(work, Flow("prediction_outcomes", requests.unionByName(ratings, allowMissingColumns=True), apply), every=every)
+        outcomes.upsert(
+            activity.first_answers(open_requests, answers, days).drop("requested_at"),
+            ["request_id"],
+            batch,
+        )
+
+    run(
+        work,
+        Flow("prediction_outcomes", requests.unionByName(ratings, allowMissingColumns=True), apply),
+        every=every,
+    )
     return outcomes.read()

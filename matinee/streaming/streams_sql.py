@@ -1,6 +1,11 @@
 """What the streams' tables hold once all input is in, as batch DuckDB SQL for the tests."""
 
-from matinee.plans.collaborative_sql import CF_NEIGHBORS, CF_PREDICT_RATINGS, rank_by, ranked_candidates
+from matinee.plans.collaborative_sql import (
+    CF_NEIGHBORS,
+    CF_PREDICT_RATINGS,
+    rank_by,
+    ranked_candidates,
+)
 from matinee.plans.content_sql import CONTENT_DOCUMENTS, MOVIE_TAG_TEXT
 from matinee.plans.ingest_sql import DELIVERED_MOVIES, DELIVERED_RATINGS, DELIVERED_TAGS
 from matinee.plans.maintenance_sql import before_cutoff

@@ -8,7 +8,16 @@ from pathlib import Path
 import pytest
 
 from matinee.models import blend, factors
-from matinee.operators import block_join, content_lists, documents, item_cf, nearest, ranking, small_catalogue, stop_words
+from matinee.operators import (
+    block_join,
+    content_lists,
+    documents,
+    item_cf,
+    nearest,
+    ranking,
+    small_catalogue,
+    stop_words,
+)
 from matinee.session import build_session
 from matinee.sources.schemas import TABLES
 from tests.odd_site import odd_site

@@ -41,7 +41,17 @@ TAGS = [
     "映画 🎬",
 ]
 TITLES = ["Robot Tale (1995)", "Night, The (1950)", 'Say "x" (2001)', " Café\nOrbit ", "", None]
-SEARCHES = ["Robot", "robot", "^Night.*\\(19[0-9][0-9]\\)", "é.Orbit", "Tale|Say", "(", "[19", "", None]
+SEARCHES = [
+    "Robot",
+    "robot",
+    "^Night.*\\(19[0-9][0-9]\\)",
+    "é.Orbit",
+    "Tale|Say",
+    "(",
+    "[19",
+    "",
+    None,
+]
 LINES = {
     "ratings": [
         "1,2,4.5,1730000000",
@@ -58,8 +68,21 @@ LINES = {
         "1;2;4;1",
         "",
     ],
-    "tags": ['1,2,"say ""x"", ok",5', '1,2,"",', "1,2,back\\slash ,5", '1,2,"cut', '1,2,a"b,5', "١,2,x,5"],
-    "movies": ['5,"Night, The (1950)",Drama|War', "6,,", '7,"a"b,Drama', "x,Title,Drama", "8,Title"],
+    "tags": [
+        '1,2,"say ""x"", ok",5',
+        '1,2,"",',
+        "1,2,back\\slash ,5",
+        '1,2,"cut',
+        '1,2,a"b,5',
+        "١,2,x,5",
+    ],
+    "movies": [
+        '5,"Night, The (1950)",Drama|War',
+        "6,,",
+        '7,"a"b,Drama',
+        "x,Title,Drama",
+        "8,Title",
+    ],
     "links": ["1,2,3"],
 }
 
@@ -79,10 +102,14 @@ def odd_site(seed: int = 0) -> dict[str, list[tuple]]:
 
     def moment() -> datetime | None:
         second = START + rng.randrange(60) * DAY
-        return pick([EPOCH + timedelta(seconds=second, microseconds=pick([0, 0, 1, -1]))] * 9 + [None])
+        return pick(
+            [EPOCH + timedelta(seconds=second, microseconds=pick([0, 0, 1, -1]))] * 9 + [None]
+        )
 
     def rating(user_id: int | None, movie_id: int | None) -> tuple:
-        value = pick([1.0, 2.5, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0] * 4 + [0.0, None, -1.0, 45.0, float("nan")])
+        value = pick(
+            [1.0, 2.5, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0] * 4 + [0.0, None, -1.0, 45.0, float("nan")]
+        )
         ts = START + rng.randrange(0, 60, 7) * DAY + pick([0, 0, 900, 1800, 3600, 3601, 5402])
         arrival = date(1970, 1, 1) + timedelta(ts // DAY + pick([0, 0, 0, 1, 7, 8, -1]))
         return user_id, movie_id, value, pick([ts] * 20 + [None, 0, 5, ts * 1000]), arrival
@@ -94,38 +121,84 @@ def odd_site(seed: int = 0) -> dict[str, list[tuple]]:
     ratings = [rating(user(), movie()) for _ in range(450)]
     ratings += [rating(fan, listed[0]) for fan in [*users, *range(100, 125)]]
     ratings += [rating(users[0], seen) for seen in [*listed[:-3], *range(1000, 1025)]]
-    ratings += [(777, 888, 3.0, START, date(2024, 12, 1)), (778, None, 4.0, START, date(2024, 12, 1))]
-    lines = [(f"{kind}.csv", kind, at, line) for kind in LINES for at, line in enumerate(["header", *LINES[kind]], 1)]
+    ratings += [
+        (777, 888, 3.0, START, date(2024, 12, 1)),
+        (778, None, 4.0, START, date(2024, 12, 1)),
+    ]
+    lines = [
+        (f"{kind}.csv", kind, at, line)
+        for kind in LINES
+        for at, line in enumerate(["header", *LINES[kind]], 1)
+    ]
     return {
         "movies": [(movie_id, pick(TITLES), pick(GENRES)) for movie_id in listed],
         "ratings": with_repeats(ratings),
         "movie_tags": [
-            (line, user(), pick([movie(), movie(), *listed[:2], listed[-1]]), pick(TAGS), pick([START, None]))
+            (
+                line,
+                user(),
+                pick([movie(), movie(), *listed[:2], listed[-1]]),
+                pick(TAGS),
+                pick([START, None]),
+            )
             for line in rng.sample(range(200), 70)
         ],
         "stop_words": [("the", "clean"), ("no", "clean"), ("the", "vector"), ("dark", "vector")],
-        "csv_lines": [(at, *line) for at, line in enumerate([*lines, ("bare.csv", "tags", 1, "header")])],
+        "csv_lines": [
+            (at, *line) for at, line in enumerate([*lines, ("bare.csv", "tags", 1, "header")])
+        ],
         "movie_changes": with_repeats(
             [
-                (at, pick([*listed[:9], 500, 501]), pick(["upsert", "upsert", "delete", "UPSERT"]), pick(TITLES), pick(GENRES), pick([moment(), EPOCH]))
+                (
+                    at,
+                    pick([*listed[:9], 500, 501]),
+                    pick(["upsert", "upsert", "delete", "UPSERT"]),
+                    pick(TITLES),
+                    pick(GENRES),
+                    pick([moment(), EPOCH]),
+                )
                 for at in range(30)
             ]
         ),
-        "prediction_requests": with_repeats([(at, *pick([(user(), movie()), pick(ratings)[:2]]), moment()) for at in range(200)]),
+        "prediction_requests": with_repeats(
+            [(at, *pick([(user(), movie()), pick(ratings)[:2]]), moment()) for at in range(200)]
+        ),
         "list_requests": with_repeats(
             [
-                (at, pick(["cf", "content", "similar"] * 4 + ["CF", None]), pick([user(), *users[:2], 5000]), movie(), pick([None, 0, 1, 3, 25, 2**31 - 1]), pick([None, 0.0, 3.0, 5.0, 6.0, float("nan")]), moment())
+                (
+                    at,
+                    pick(["cf", "content", "similar"] * 4 + ["CF", None]),
+                    pick([user(), *users[:2], 5000]),
+                    movie(),
+                    pick([None, 0, 1, 3, 25, 2**31 - 1]),
+                    pick([None, 0.0, 3.0, 5.0, 6.0, float("nan")]),
+                    moment(),
+                )
                 for at in range(120)
             ]
         ),
         "title_searches": list(enumerate(SEARCHES * 2)),
         "movie_rules": [
-            (at, pick(listed[:20]), pick(["boost"] * 3 + ["block", "Block"]), pick([0.5, 2.0, 10.0, 0.0, 11.0, None]), moment(), pick([None, None, moment(), datetime(2025, 1, 1)]))
+            (
+                at,
+                pick(listed[:20]),
+                pick(["boost"] * 3 + ["block", "Block"]),
+                pick([0.5, 2.0, 10.0, 0.0, 11.0, None]),
+                moment(),
+                pick([None, None, moment(), datetime(2025, 1, 1)]),
+            )
             for at in range(50)
         ],
         "experiment_users": with_repeats(
-            [(user(), pick("ab"), pick(["control", "control", "new", None]), moment()) for _ in range(90)]
+            [
+                (user(), pick("ab"), pick(["control", "control", "new", None]), moment())
+                for _ in range(90)
+            ]
             + [(user(), "no control", "new", moment()) for _ in range(5)]
         ),
-        "documents": [(0, None), (1, ""), *[(at, " ".join(filter(None, rng.sample(TAGS, at)))) for at in range(2, 12)]],
+        "documents": [
+            (0, None),
+            (1, ""),
+            *[(at, " ".join(filter(None, rng.sample(TAGS, at)))) for at in range(2, 12)],
+        ],
     }

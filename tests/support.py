@@ -45,7 +45,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, with floats equal within ``tolerance``."""
     actual = rows_of(actual.toArrow()) if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
@@ -73,7 +75,9 @@ def _close(left, right, tolerance: float) -> bool:
     if left == right:
         return True
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return (
+            len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        )
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)

@@ -13,10 +13,15 @@ def shared_session(spark, monkeypatch):
 
 
 def test_a_job_takes_its_settings_and_publishes_its_result(spark, tmp_path, capsys):
-    folder = deliver(tmp_path, movies=[(2, "Robot Tale", "Comedy|War")], ratings=[(1, 2, 5.0), (1, 3, 4.0)])
+    folder = deliver(
+        tmp_path, movies=[(2, "Robot Tale", "Comedy|War")], ratings=[(1, 2, 5.0), (1, 3, 4.0)]
+    )
     cli.main(["user_top_rated", "--data", folder, "--out", f"{folder}/out", "--top-n", "1"])
     assert "Robot Tale" in capsys.readouterr().out
-    assert_rows(Table(spark, f"{folder}/out/results/user_top_rated").read(), [(1, 1, 2, "Robot Tale", 5.0, "Comedy War")])
+    assert_rows(
+        Table(spark, f"{folder}/out/results/user_top_rated").read(),
+        [(1, 1, 2, "Robot Tale", 5.0, "Comedy War")],
+    )
 
 
 def test_a_missing_input_is_reported_in_one_line(tmp_path):

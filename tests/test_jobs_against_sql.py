@@ -3,7 +3,26 @@
 import pytest
 
 from matinee import cli
-from matinee.plans import collaborative, collaborative_sql, content, content_sql, corpus, corpus_sql, evaluation, evaluation_sql, ingest, ingest_sql, learning, learning_sql, lists, lists_sql, maintenance, maintenance_sql, ratings, ratings_sql
+from matinee.plans import (
+    collaborative,
+    collaborative_sql,
+    content,
+    content_sql,
+    corpus,
+    corpus_sql,
+    evaluation,
+    evaluation_sql,
+    ingest,
+    ingest_sql,
+    learning,
+    learning_sql,
+    lists,
+    lists_sql,
+    maintenance,
+    maintenance_sql,
+    ratings,
+    ratings_sql,
+)
 from matinee.streaming import loading, scoring, signals, streams_sql
 from tests.support import assert_matches_sql
 

@@ -22,7 +22,11 @@ def data_dir(request):
 
 @pytest.fixture
 def run(spark, shared_out):
-    return lambda job, data_dir, **settings: job(spark, data_dir, shared_out(data_dir), **settings).toArrow().to_pandas()
+    return (
+        lambda job, data_dir, **settings: job(spark, data_dir, shared_out(data_dir), **settings)
+        .toArrow()
+        .to_pandas()
+    )
 
 
 def query(data_dir, sql) -> pd.DataFrame:
@@ -46,7 +50,7 @@ def rmse(errors) -> float:
 
 
 def neighbor_recall(found: pd.DataFrame, vectors: pd.DataFrame, k: int) -> float:
-    """Check that the lists are well formed and true, and return the share of the best that they hold."""
+    """Check that the lists are well formed and true; return their share of the exact lists."""
     key, truth = found.columns[0], cosines(vectors)
     rows, columns = (vectors.index.get_indexer(found[name]) for name in (key, "neighbor_id"))
     assert np.allclose(found.similarity, truth[rows, columns]) and (found.similarity > 0).all()
@@ -60,18 +64,25 @@ def neighbor_recall(found: pd.DataFrame, vectors: pd.DataFrame, k: int) -> float
 @pytest.mark.parametrize("settings", [{}, {"max_history": 40}])
 def test_approximate_movie_neighbors(run, data_dir, settings):
     found = run(collaborative.approx_cf_neighbors, data_dir, **settings)
-    assert neighbor_recall(found, dense(data_dir, CELLS, "movie_id", "user_id", "rating"), 19) >= 0.85
+    assert (
+        neighbor_recall(found, dense(data_dir, CELLS, "movie_id", "user_id", "rating"), 19) >= 0.85
+    )
 
 
 @pytest.mark.parametrize("settings", [{}, {"max_df": 12}])
 def test_approximate_content_neighbors(run, data_dir, settings):
     found = run(content.approx_content_neighbors, data_dir, **settings)
-    assert neighbor_recall(found, dense(data_dir, CONTENT_VECTORS, "movie_id", "term", "weight"), 10) >= 0.9
+    assert (
+        neighbor_recall(found, dense(data_dir, CONTENT_VECTORS, "movie_id", "term", "weight"), 10)
+        >= 0.9
+    )
 
 
 def test_approximate_user_neighbors(run, data_dir):
     found = run(collaborative.approx_user_neighbors, data_dir)
-    assert neighbor_recall(found, dense(data_dir, CELLS, "user_id", "movie_id", "rating"), 20) >= 0.9
+    assert (
+        neighbor_recall(found, dense(data_dir, CELLS, "user_id", "movie_id", "rating"), 20) >= 0.9
+    )
 
 
 def test_sketches_estimate_the_matrix(run, data_dir):
@@ -107,27 +118,42 @@ def test_dense_core_is_what_peeling_leaves(run, data_dir):
         for side in ("user_id", "movie_id"):
             cells = cells[cells.groupby(side).rating.transform("size") >= 5]
     assert len(cells)
-    assert_rows(run(ratings.dense_core_filter, data_dir).itertuples(index=False), cells.itertuples(index=False))
+    assert_rows(
+        run(ratings.dense_core_filter, data_dir).itertuples(index=False),
+        cells.itertuples(index=False),
+    )
 
 
 def check_decomposition(found: pd.DataFrame, matrix: pd.DataFrame):
     gram = (matrix.T @ matrix).to_numpy()
     expected = np.sqrt(np.linalg.eigvalsh(gram)[::-1][: min(10, np.linalg.matrix_rank(gram))])
     values = found.groupby("component").singular_value.first().to_numpy()
-    vectors = found.pivot(index="movie_id", columns="component", values="loading").loc[matrix.columns].to_numpy()
+    vectors = (
+        found.pivot(index="movie_id", columns="component", values="loading")
+        .loc[matrix.columns]
+        .to_numpy()
+    )
     assert values == pytest.approx(expected, rel=1e-3)
     assert np.allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-4)
     assert (np.linalg.norm(gram @ vectors - vectors * values**2, axis=0) <= 0.01 * values**2).all()
 
 
 def test_singular_directions(run, data_dir):
-    check_decomposition(run(learning.svd_movie_factors, data_dir), dense(data_dir, CELLS, "user_id", "movie_id", "rating"))
+    check_decomposition(
+        run(learning.svd_movie_factors, data_dir),
+        dense(data_dir, CELLS, "user_id", "movie_id", "rating"),
+    )
 
 
 def test_singular_directions_stop_at_the_rank(run, tmp_path):
-    three_equal_blocks = [(user, user % 3 * 100 + at, 4.0) for user in range(12) for at in range(15)]
+    three_equal_blocks = [
+        (user, user % 3 * 100 + at, 4.0) for user in range(12) for at in range(15)
+    ]
     folder = deliver(tmp_path, ratings=three_equal_blocks)
-    check_decomposition(run(learning.svd_movie_factors, folder), dense(folder, CELLS, "user_id", "movie_id", "rating"))
+    check_decomposition(
+        run(learning.svd_movie_factors, folder),
+        dense(folder, CELLS, "user_id", "movie_id", "rating"),
+    )
 
 
 def test_latent_neighbors(run, data_dir):
@@ -145,7 +171,10 @@ def test_latent_neighbors(run, data_dir):
 def test_rating_factors_beat_the_mean(run, medium_dir):
     found = run(learning.factor_model_predictions, medium_dir)
     split = query(medium_dir, TEMPORAL_SPLIT)
-    assert_rows(found.iloc[:, :3].itertuples(index=False), split[split.split == "test"].iloc[:, :3].itertuples(index=False))
+    assert_rows(
+        found.iloc[:, :3].itertuples(index=False),
+        split[split.split == "test"].iloc[:, :3].itertuples(index=False),
+    )
     assert found.predicted_rating.between(0, 5).all()
     mean = split[split.split == "train"].rating.mean()
     assert rmse(found.predicted_rating - found.rating) <= 0.85 * rmse(mean - found.rating)
@@ -187,7 +216,9 @@ def test_nonnegative_factors(run, data_dir):
 
 
 def test_cloning_hit_movies_keeps_the_fit(spark, small_dir, tight_limits):
-    check_nonnegative_fit(learning.nonnegative_factors(spark, small_dir).toPandas(), query(small_dir, CELLS))
+    check_nonnegative_fit(
+        learning.nonnegative_factors(spark, small_dir).toPandas(), query(small_dir, CELLS)
+    )
 
 
 def test_clusters_are_settled_and_tighter_than_one(run, data_dir):
@@ -217,7 +248,9 @@ def test_blend_is_the_least_squares_fit(run, data_dir):
 
 
 def test_blend_is_the_same_on_the_hot_key_paths(spark, odd_dir, tight_limits):
-    check_blend(learning.learned_hybrid_blend(spark, odd_dir).toPandas(), query(odd_dir, BLEND_FEATURES))
+    check_blend(
+        learning.learned_hybrid_blend(spark, odd_dir).toPandas(), query(odd_dir, BLEND_FEATURES)
+    )
 
 
 def test_genres_from_tags_beat_the_commonest_genre(run, medium_dir):
@@ -230,17 +263,35 @@ def test_genres_from_tags_beat_the_commonest_genre(run, medium_dir):
 
 
 def test_a_movie_never_learns_from_its_own_genres(spark, tmp_path):
-    movies = [(1, "a", "War"), (2, "b", "Comedy"), (3, "c", "Comedy"), (4, "d", None), (5, "e", "War")]
-    tags = [(1, 1, 1, "trench mud front"), (2, 1, 2, "pie"), (3, 1, 3, ""), (4, 1, 4, "TRÉNCH mud front"), (5, 1, 5, None)]
-    found = learning.infer_missing_genres(spark, deliver(tmp_path, movies=movies, movie_tags=tags), smoothing=1)
-    assert_rows(found, [(1, True, "Comedy"), (2, True, "Comedy"), (3, True, "Comedy"), (4, False, "War")])
+    movies = [
+        (1, "a", "War"),
+        (2, "b", "Comedy"),
+        (3, "c", "Comedy"),
+        (4, "d", None),
+        (5, "e", "War"),
+    ]
+    tags = [
+        (1, 1, 1, "trench mud front"),
+        (2, 1, 2, "pie"),
+        (3, 1, 3, ""),
+        (4, 1, 4, "TRÉNCH mud front"),
+        (5, 1, 5, None),
+    ]
+    found = learning.infer_missing_genres(
+        spark, deliver(tmp_path, movies=movies, movie_tags=tags), smoothing=1
+    )
+    assert_rows(
+        found, [(1, True, "Comedy"), (2, True, "Comedy"), (3, True, "Comedy"), (4, False, "War")]
+    )
 
 
 def test_neural_embeddings_cover_everyone(run, data_dir):
     found = run(learning.neural_embeddings, data_dir)
     cells = query(data_dir, CELLS)
     assert set(found[found.kind == "user"].entity_id) == set(cells.user_id)
-    assert set(found[found.kind == "movie"].entity_id) >= set(query(data_dir, "FROM movies").movie_id)
+    assert (
+        set(found[found.kind == "movie"].entity_id) >= set(query(data_dir, "FROM movies").movie_id)
+    )
     assert np.isfinite(np.stack(found.embedding)).all()
 
 

@@ -27,14 +27,19 @@ def test_a_group_that_spans_partitions_is_numbered_through(spark, uncoalesced):
 
 
 def test_scores_that_differ_by_summation_noise_are_tied(spark):
-    rows = spark.sql("VALUES (0, 2, 0.1d + 0.2d), (0, 1, 0.3d), (0, 3, 0.300000001d) AS t(key, id, score)")
+    rows = spark.sql(
+        "VALUES (0, 2, 0.1d + 0.2d), (0, 1, 0.3d), (0, 3, 0.300000001d) AS t(key, id, score)"
+    )
     assert_rows(top_k(rows, ["key"], "score", "id", 2).select("rank", "id"), [(1, 3), (2, 1)])
 
 
 def test_components_follow_a_long_path(spark):
     path = random.Random(0).sample(range(10, 610), 600)
     edges = pa.table({"a": [*path[:-1], 2, 3], "b": [*path[1:], 1, 3]})
-    assert_rows(graph.components(spark.createDataFrame(edges)), [(2, 1), *[(node, 10) for node in range(11, 610)]])
+    assert_rows(
+        graph.components(spark.createDataFrame(edges)),
+        [(2, 1), *[(node, 10) for node in range(11, 610)]],
+    )
 
 
 def test_the_core_drops_a_long_chain_and_keeps_a_ring(spark, monkeypatch):
@@ -49,7 +54,9 @@ def test_the_core_drops_a_long_chain_and_keeps_a_ring(spark, monkeypatch):
 def test_equal_dense_vectors_still_get_full_lists(spark):
     vectors = spark.range(3000).selectExpr("id", "if(id < 2990, array(1d, 0d), array(0d, 1d))")
     itself = spark.range(3000).selectExpr("id AS query_id", "id AS match_id")
-    found = nearest_vectors(vectors.toDF("query_id", "vector"), vectors.toDF("match_id", "vector"), itself, 10)
+    found = nearest_vectors(
+        vectors.toDF("query_id", "vector"), vectors.toDF("match_id", "vector"), itself, 10
+    )
     assert_rows(found.groupBy("score").count(), [(1.0, 29_990), (0.0, 10)])
 
 
@@ -57,4 +64,7 @@ def test_searches_beyond_one_scan_are_all_answered(spark, monkeypatch):
     monkeypatch.setattr(catalog, "SEARCHES_PER_SCAN", 2)
     searches = spark.range(5).selectExpr("id AS search_id", "concat(id, '$') AS title_regex")
     movies = spark.range(30).selectExpr("id AS movie_id", "concat('Part ', id) AS title")
-    assert_rows(catalog.search_titles(searches, movies), [(at, True, 3, at, f"Part {at}") for at in range(5)])
+    assert_rows(
+        catalog.search_titles(searches, movies),
+        [(at, True, 3, at, f"Part {at}") for at in range(5)],
+    )

@@ -29,7 +29,10 @@ def plans_of(spark, small_dir, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["user_report", "similar_by_title", "cold_start_fill", "genre_top_movies", "ab_test_readout"])
+@pytest.mark.parametrize(
+    "name",
+    ["user_report", "similar_by_title", "cold_start_fill", "genre_top_movies", "ab_test_readout"],
+)
 def test_no_cross_joins_and_no_row_by_row_python(plans_of, name):
     plans = plans_of(name)
     assert [step for step in FORBIDDEN if step in plans] == []

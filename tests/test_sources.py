@@ -15,7 +15,26 @@ from matinee.sources.schemas import CSV_KINDS, InputError
 from tests.odd_site import odd_site
 from tests.support import assert_matches_sql, assert_rows, deliver
 
-TEXTS = [None, "", "null", "NA", " ", '"', '""', 'a,"b"', "\\", '\\"', "end\\", "#x", "\n", "a\r\nb", "\r", "﻿é\t", "\x00", "x" * 70_000]
+TEXTS = [
+    None,
+    "",
+    "null",
+    "NA",
+    " ",
+    '"',
+    '""',
+    'a,"b"',
+    "\\",
+    '\\"',
+    "end\\",
+    "#x",
+    "\n",
+    "a\r\nb",
+    "\r",
+    "﻿é\t",
+    "\x00",
+    "x" * 70_000,
+]
 
 
 def write_files(folder, **texts):
@@ -51,12 +70,17 @@ def test_loading_finds_fields_by_name_and_a_rerun_adds_nothing(spark, tmp_path):
     assert_rows(ingest.load_dataset(spark, folder, out), expected)
     work = Workspace(spark, folder, out)
     assert_rows(work.table("prepared_tags").read().select("line_no", "tag"), [(1, "b"), (2, "a")])
-    assert_rows(work.table("prepared_row_counts").read(), [("movies", 1), ("ratings", 2), ("tags", 2)])
+    assert_rows(
+        work.table("prepared_row_counts").read(), [("movies", 1), ("ratings", 2), ("tags", 2)]
+    )
 
 
 @pytest.mark.parametrize(
     ("files", "message"),
-    [({"tags": None}, "tags.csv does not exist"), ({"movies": "movieId,title\n1,x\n"}, "lacks the columns genres")],
+    [
+        ({"tags": None}, "tags.csv does not exist"),
+        ({"movies": "movieId,title\n1,x\n"}, "lacks the columns genres"),
+    ],
 )
 def test_a_missing_file_or_column_stops_the_load_before_any_write(spark, tmp_path, files, message):
     with pytest.raises(InputError, match=message):
@@ -65,7 +89,10 @@ def test_a_missing_file_or_column_stops_the_load_before_any_write(spark, tmp_pat
 
 
 def test_narrow_types_are_widened_and_wrong_ones_refused(spark, tmp_path):
-    pq.write_table(pa.table({"doc_id": pa.array([1], pa.int32()), "text": ["a"], "extra": [0]}), tmp_path / "documents.parquet")
+    pq.write_table(
+        pa.table({"doc_id": pa.array([1], pa.int32()), "text": ["a"], "extra": [0]}),
+        tmp_path / "documents.parquet",
+    )
     pq.write_table(pa.table({"movie_id": ["1"], "title": ["a"]}), tmp_path / "movies.parquet")
     work = Workspace(spark, str(tmp_path))
     assert_rows(work.read("documents"), [(1, "a")])
@@ -83,11 +110,24 @@ def test_the_report_is_the_same_from_csv_files(spark, odd_dir, tmp_path):
 
 def test_refused_lines_are_quarantined_with_their_place_and_reason(spark, tmp_path):
     lines = ["header", "1,2,ok,5", '1,2,"cut', "", "1,2,3", "1,x,a,5", "1,2,a,-1"]
-    folder = deliver(tmp_path, csv_lines=[(at, "t.csv", "tags", at, line) for at, line in enumerate(lines, 1)])
+    folder = deliver(
+        tmp_path, csv_lines=[(at, "t.csv", "tags", at, line) for at, line in enumerate(lines, 1)]
+    )
     work = Workspace(spark, folder, tmp_path / "out")
     for _ in range(2):
         ingest.ingest_tags_csv(spark, folder, work.out_dir)
-    reasons = ["broken quoting", "blank line", "wrong number of fields", "unreadable movie id", "bad timestamp"]
-    expected = [(at, "t.csv", at, "tags", lines[at - 1], reason) for at, reason in enumerate(reasons, 3)]
+    reasons = [
+        "broken quoting",
+        "blank line",
+        "wrong number of fields",
+        "unreadable movie id",
+        "bad timestamp",
+    ]
+    expected = [
+        (at, "t.csv", at, "tags", lines[at - 1], reason) for at, reason in enumerate(reasons, 3)
+    ]
     assert_rows(work.table("quarantined_tags").read(), expected)
-    assert_rows(work.table("delivered_tags").read().select("file_name", "file_line", "tag"), [("t.csv", 2, "ok")])
+    assert_rows(
+        work.table("delivered_tags").read().select("file_name", "file_line", "tag"),
+        [("t.csv", 2, "ok")],
+    )

@@ -14,7 +14,9 @@ from matinee.operators.sparse import dot_products
 from matinee.operators.votes import most_voted
 from tests.support import assert_rows
 
-QUERIES = pa.schema({"query_id": "int64", "feature": "int64", "weight": "double", "k": "int32", "exclude": "int64"})
+QUERIES = pa.schema(
+    {"query_id": "int64", "feature": "int64", "weight": "double", "k": "int32", "exclude": "int64"}
+)
 RESULT = ["query_id", "match_id", "rank", "shared", "score"]
 
 
@@ -24,13 +26,17 @@ def random_sides(seed, weights, n_matches=60, with_mass=False):
     shares = [0.9, 0.5, 0.3, 0.2] + [0.04] * 20
 
     def entries():
-        return [(at, rng.choice(weights)) for at, share in enumerate(shares) if rng.random() < share]
+        return [
+            (at, rng.choice(weights)) for at, share in enumerate(shares) if rng.random() < share
+        ]
 
     queries, matches = [], []
     for query in range(-5, 25):
         k = rng.choice([1, 2, 5, 1000])
         rows = [*entries(), (None, None)]
-        queries += [dict(zip(QUERIES.names, (query, *row, k, rng.randrange(n_matches)))) for row in rows]
+        queries += [
+            dict(zip(QUERIES.names, (query, *row, k, rng.randrange(n_matches)))) for row in rows
+        ]
     for match in rng.sample(range(n_matches), n_matches):
         for feature, weight in entries():
             mass = {"mass": weight * rng.choice([1, 1, 2])} if with_mass else {}
@@ -46,14 +52,21 @@ def brute_force(queries, matches, min_score=0.0, min_shared=1):
         for entry in entries:
             if entry["feature"] == row["feature"]:
                 totals = sums[row["query_id"], row["k"]][entry["match_id"]]
-                for at, term in enumerate([row["weight"] * entry["weight"], 1, entry.get("mass", 0)]):
+                for at, term in enumerate(
+                    [row["weight"] * entry["weight"], 1, entry.get("mass", 0)]
+                ):
                     totals[at] += term
     for (query, k), pairs in sums.items():
-        scored = [(match, shared, weight / (mass or 1)) for match, (weight, shared, mass) in pairs.items()]
+        scored = [
+            (match, shared, weight / (mass or 1)) for match, (weight, shared, mass) in pairs.items()
+        ]
         scored = [row for row in scored if (query, row[0]) not in excluded]
         scored = [row for row in scored if row[1] >= min_shared and row[2] > min_score]
         scored.sort(key=lambda row: (-round(row[2], 9), row[0]))
-        yield from ((query, match, rank, shared, score) for rank, (match, shared, score) in enumerate(scored[:k], 1))
+        yield from (
+            (query, match, rank, shared, score)
+            for rank, (match, shared, score) in enumerate(scored[:k], 1)
+        )
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -67,7 +80,16 @@ def test_one_block_ranks_like_brute_force(seed, n_matches, with_mass, min_shared
     sums = ["weight", "shared", "mass"][: 2 + with_mass]
     whole = queries.append_column("slices", pa.repeat(1, len(queries)))
     found = scan_block(whole, postings, sums, Rule(min_shared=min_shared)).to_pylist()
-    rows = [(row["query_id"], row["match_id"], row["rank"], int(row["shared"]), row["weight"] / row.get("mass", 1)) for row in found]
+    rows = [
+        (
+            row["query_id"],
+            row["match_id"],
+            row["rank"],
+            int(row["shared"]),
+            row["weight"] / row.get("mass", 1),
+        )
+        for row in found
+    ]
     assert_rows(rows, brute_force(queries, matches, min_shared=min_shared))
 
 
@@ -104,7 +126,11 @@ def test_a_crowd_of_equal_vectors_is_not_paired_up(spark, monkeypatch):
 
     monkeypatch.setattr(nearest, "dot_products", counting)
     crowd = spark.range(20_000)
-    queries = crowd.selectExpr("id AS query_id", "0 AS feature", "1d AS weight", "3 AS k", "id AS exclude")
-    found = nearest.best_matches(queries, crowd.selectExpr("id AS match_id", "0 AS feature", "1d AS weight"))
+    queries = crowd.selectExpr(
+        "id AS query_id", "0 AS feature", "1d AS weight", "3 AS k", "id AS exclude"
+    )
+    found = nearest.best_matches(
+        queries, crowd.selectExpr("id AS match_id", "0 AS feature", "1d AS weight")
+    )
     assert_rows(found.groupBy("match_id").count(), [(0, 19_999), (1, 19_999), (2, 19_999), (3, 3)])
     assert sum(scored) <= 20_000

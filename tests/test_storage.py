@@ -31,7 +31,9 @@ def test_readers_keep_the_version_they_opened(table, rows):
 
 def test_a_failed_write_leaves_the_old_version(spark, table, rows):
     table.replace(rows("(1, 1)"))
-    failing = spark.range(100).selectExpr("id AS key", "if(id < 99, id, raise_error('stop')) AS value")
+    failing = spark.range(100).selectExpr(
+        "id AS key", "if(id < 99, id, raise_error('stop')) AS value"
+    )
     with pytest.raises(PySparkException, match="stop"):
         table.replace(failing)
     assert_rows(table.read(), [(1, 1)])
@@ -57,7 +59,9 @@ def test_a_scope_removes_only_its_own_scratch(spark):
     earlier = scratch.materialize(spark.range(3))
     before = set(folder.iterdir())
     with scratch.scratch_scope(spark):
-        scratch.side_by_side(lambda: scratch.materialize(earlier), lambda: scratch.materialize(earlier))
+        scratch.side_by_side(
+            lambda: scratch.materialize(earlier), lambda: scratch.materialize(earlier)
+        )
         assert len(set(folder.iterdir()) - before) == 2
     assert set(folder.iterdir()) == before
     assert earlier.count() == 3

@@ -25,7 +25,13 @@ MOVIES = [
     (6, "Twin Tale (2003)", "Animation|Comedy"),
     (7, "Blank (2020)", None),
 ]
-TAGS = [(1, 1, 1, "Robots"), (2, 2, 1, "the Café"), (3, 3, 1, "robots"), (4, 2, 4, "Space"), (5, 3, 4, "café")]
+TAGS = [
+    (1, 1, 1, "Robots"),
+    (2, 2, 1, "the Café"),
+    (3, 3, 1, "robots"),
+    (4, 2, 4, "Space"),
+    (5, 3, 4, "café"),
+]
 STOP_WORDS = [(word, name) for word in ("the", "no") for name in ("clean", "vector")]
 
 
@@ -34,7 +40,14 @@ def site(spark, tmp_path_factory):
     """Runs a job on the example site."""
     folder = tmp_path_factory.mktemp("example")
     searches = [(1, "Robot Tale"), (2, "robot tale")]
-    deliver(folder, ratings=FIVE_USERS, movies=MOVIES, movie_tags=TAGS, stop_words=STOP_WORDS, title_searches=searches)
+    deliver(
+        folder,
+        ratings=FIVE_USERS,
+        movies=MOVIES,
+        movie_tags=TAGS,
+        stop_words=STOP_WORDS,
+        title_searches=searches,
+    )
     return lambda job, **settings: job(spark, str(folder), str(folder / "out"), **settings)
 
 
@@ -43,7 +56,9 @@ def assert_about(actual, expected):
 
 
 def test_cosines_and_predictions_of_three_users(spark, tmp_path):
-    cells = matrix.rated_cells(spark.read.parquet(f"{deliver(tmp_path, ratings=THREE_USERS)}/ratings.parquet"))
+    cells = matrix.rated_cells(
+        spark.read.parquet(f"{deliver(tmp_path, ratings=THREE_USERS)}/ratings.parquet")
+    )
     assert_about(item_cf.similarity_matrix(cells), [(1, 3, 1, 0.780869), (1, 4, 1, 0.624695)])
 
     links = item_cf.neighbors(cells)
@@ -83,7 +98,10 @@ def test_the_last_genre_fuses_with_the_first_tag(site):
 
 def test_similar_movies_include_twins_and_unrelated_movies(site):
     found = site(content.content_similar_movies, top_n=4).where("anchor_id = 2")
-    assert_about(found.select("rank", "movie_id", "similarity"), [(1, 6, 1.0), (2, 4, 0.159403), (3, 1, 0.155349), (4, 3, 0.0)])
+    assert_about(
+        found.select("rank", "movie_id", "similarity"),
+        [(1, 6, 1.0), (2, 4, 0.159403), (3, 1, 0.155349), (4, 3, 0.0)],
+    )
 
 
 def test_title_searches_are_case_sensitive(site):
@@ -94,15 +112,41 @@ def test_title_searches_are_case_sensitive(site):
 @pytest.mark.parametrize(
     ("separator", "n_terms", "expected"),
     [
-        ("", 23, [(1, 6, 0.955349), (1, 4, 0.241697), (2, 6, 1.124279), (4, 2, 0.143462), (4, 6, 0.143462), (4, 3, 0.098869)]),
-        (" ", 22, [(1, 6, 1.190844), (1, 4, 0.229302), (2, 6, 1.312675), (4, 3, 0.282749), (4, 2, 0.108587), (4, 6, 0.108587)]),
+        (
+            "",
+            23,
+            [
+                (1, 6, 0.955349),
+                (1, 4, 0.241697),
+                (2, 6, 1.124279),
+                (4, 2, 0.143462),
+                (4, 6, 0.143462),
+                (4, 3, 0.098869),
+            ],
+        ),
+        (
+            " ",
+            22,
+            [
+                (1, 6, 1.190844),
+                (1, 4, 0.229302),
+                (2, 6, 1.312675),
+                (4, 3, 0.282749),
+                (4, 2, 0.108587),
+                (4, 6, 0.108587),
+            ],
+        ),
     ],
 )
 def test_content_lists(site, separator, n_terms, expected):
     assert site(content.content_vocabulary, separator=separator).count() == n_terms
-    lists = site(content.content_recommend, separator=separator).select("user_id", "movie_id", "content_score")
+    lists = site(content.content_recommend, separator=separator).select(
+        "user_id", "movie_id", "content_score"
+    )
     unrelated = {1: [5, 7], 2: [3, 5, 7], 4: [5, 7], 5: [1, 2, 3, 4, 6, 7]}
-    assert_about(lists, expected + [(user, movie, 0.0) for user in unrelated for movie in unrelated[user]])
+    assert_about(
+        lists, expected + [(user, movie, 0.0) for user in unrelated for movie in unrelated[user]]
+    )
 
 
 def test_only_marks_of_a_canonical_decomposition_are_dropped(spark, tmp_path):
@@ -113,7 +157,11 @@ def test_only_marks_of_a_canonical_decomposition_are_dropped(spark, tmp_path):
 
 
 def test_cleaning_keeps_punctuation_and_splits_at_any_space(spark, tmp_path):
-    cleaned = {"The  Café, the, END": "cafe, the, end", "x y\tz\x1f w​v": "x y z w​v", "İZ ΟΔΟΣ": "iz οδος"}
+    cleaned = {
+        "The  Café, the, END": "cafe, the, end",
+        "x y\tz\x1f w​v": "x y z w​v",
+        "İZ ΟΔΟΣ": "iz οδος",
+    }
     folder = deliver(tmp_path, documents=enumerate(cleaned), stop_words=STOP_WORDS)
     assert_rows(corpus.corpus_clean(spark, folder), enumerate(cleaned.values()))
 
@@ -122,4 +170,7 @@ def test_word_pairs_bridge_the_default_stop_words(spark, tmp_path):
     texts = ["lord of the rings", "sci-fi's", "3d", "x_y", "a"]
     found = corpus.corpus_tfidf(spark, deliver(tmp_path, documents=enumerate(texts)))
     terms = found.groupBy("doc_id").agg(F.sort_array(F.collect_list("term")))
-    assert_rows(terms, enumerate([["lord", "lord rings", "rings"], ["fi", "sci", "sci fi"], ["3d"], ["x_y"]]))
+    assert_rows(
+        terms,
+        enumerate([["lord", "lord rings", "rings"], ["fi", "sci", "sci fi"], ["3d"], ["x_y"]]),
+    )
