@@ -47,7 +47,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def vector_sum(vector: str, width: int, scale: str) -> Column:
+def vector_sum(vector: str, width: int, scale: str = "1") -> Column:
     """Aggregate: the sum of ``vector`` times the column ``scale``, combined before the shuffle."""
     sums = ", ".join(f"sum({vector}[{at}] * {scale})" for at in range(width))
     return F.expr(f"array({sums})")

@@ -145,7 +145,7 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
     n_blocks = size.n_blocks(queries.sparkSession.sparkContext.defaultParallelism)
     row = F.xxhash64(*[name for name in ("feature", "exclude") if name in queries.columns])
     block = (F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) + F.pmod(row, "slices")) % n_blocks
-    dealt = queries.withColumn("block", block.cast("int"))
+    dealt = queries.where(F.col("k") > 0).withColumn("block", block.cast("int"))
 
     postings = matches.groupBy(F.col("feature").alias("listed")).agg(
         F.collect_list(F.struct(*matches.drop("feature").columns)).alias("entries")

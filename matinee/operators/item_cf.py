@@ -29,8 +29,8 @@ def movie_vectors(cells: DataFrame) -> DataFrame:
 
 def neighbors(cells: DataFrame, k: int = NEIGHBORS, only: DataFrame | None = None) -> DataFrame:
     """The list of every movie, or of those in ``only``: itself, then its ``k - 1`` closest."""
-    if k < 2:
-        raise ValueError("A neighbour list starts with the movie itself, so k must be at least 2.")
+    if k < 1:
+        raise ValueError("A neighbour list starts with the movie itself, so k must be at least 1.")
     vectors = movie_vectors(cells)
     wanted = vectors if only is None else vectors.join(only, "movie_id", "semi")
     others = best_matches(*_search(wanted, vectors, k - 1)).select(

@@ -9,7 +9,8 @@ from matinee.plans.collaborative_sql import (
 )
 from matinee.plans.content_sql import CONTENT_RECOMMEND
 from matinee.plans.lists_sql import BOTH_LISTS, GENRE_OVERLAP
-from matinee.plans.ratings_sql import CELLS, GENRE_SET, IS_RATED
+from matinee.plans.maintenance_sql import before_cutoff
+from matinee.plans.ratings_sql import CELLS, GENRE_SET, IS_RATED, MOVIE_GENRES
 
 TEMPORAL_SPLIT = f"""
 SELECT user_id, movie_id, max(rating) AS rating,
@@ -57,6 +58,31 @@ EVAL_NEIGHBOR_SWEEP = f"""
 SELECT k, {_ERRORS} FROM lengths LEFT JOIN errors USING (k) GROUP BY k
 """
 
+_MEASURES = """
+count(*) AS n_test, count(predicted_rating) AS n_predicted,
+sqrt(avg((predicted_rating - rating) ^ 2)) AS rmse, avg(abs(predicted_rating - rating)) AS mae
+"""
+_BAND = "coalesce(2 ^ floor(log2(nullif(n, 0))), 0)::BIGINT"
+
+EVAL_COLD_START = f"""
+{HELD_OUT}, sized AS (
+    SELECT *, 'user' AS side, (SELECT count(*) FROM ratings WHERE user_id = t.user_id) AS n
+    FROM test t
+    UNION ALL
+    SELECT *, 'movie', (SELECT count(*) FROM ratings WHERE movie_id = t.movie_id) FROM test t
+)
+SELECT side, {_BAND} AS min_cells, {_MEASURES}
+FROM sized LEFT JOIN ({predictions()}) USING (user_id, movie_id) GROUP BY ALL
+"""
+
+EVAL_MODEL_AGEING = f"""
+SELECT (age // 7 + 1)::INT AS week, {_MEASURES}
+FROM (
+    SELECT user_id, movie_id, max(rating) AS rating, min(load_day) - DATE '2024-12-01' AS age
+    FROM ratings WHERE {IS_RATED} GROUP BY ALL
+) LEFT JOIN ({before_cutoff(predictions())}) USING (user_id, movie_id) WHERE age >= 0 GROUP BY ALL
+"""
+
 _LISTS = f"""
 SELECT 'cf' AS model, user_id, rank, movie_id FROM ({CF_RECOMMEND})
 UNION ALL
@@ -99,6 +125,30 @@ SELECT model, count(DISTINCT user_id) AS n_users,
 FROM (SELECT unnest(['cf', 'content']) AS model) m LEFT JOIN entries USING (model) GROUP BY model
 """
 
+EVAL_POPULARITY_BIAS = f"""
+WITH bands AS (
+    SELECT movie_id, {_BAND} AS min_raters, count(*) OVER (PARTITION BY {_BAND}) AS n_movies
+    FROM (SELECT movie_id, count(user_id) AS n
+          FROM movies LEFT JOIN ({CELLS}) USING (movie_id) GROUP BY ALL)
+)
+SELECT model, min_raters, n_movies, count(DISTINCT movie_id) AS n_recommended,
+       count(*) AS n_entries, count(*) / sum(count(*)) OVER (PARTITION BY model) AS share
+FROM ({_LISTS}) JOIN bands USING (movie_id) GROUP BY model, min_raters, n_movies
+"""
+
+EVAL_SERENDIPITY = f"""
+WITH tastes AS (
+    SELECT user_id, list(genre) AS liked
+    FROM ({CELLS}) JOIN ({MOVIE_GENRES}) USING (movie_id) WHERE rating >= 4 GROUP BY ALL
+), entries AS (
+    SELECT model, user_id, {GENRE_SET} AS offered FROM ({_LISTS}) JOIN movies USING (movie_id)
+)
+SELECT model, count(*) AS n_entries,
+       avg((NOT list_has_all(liked, offered))::INT) AS some_new_genre,
+       avg((NOT list_has_any(liked, offered))::INT) AS only_new_genres
+FROM entries JOIN tastes USING (user_id) WHERE len(offered) > 0 GROUP BY model
+"""
+
 CF_CONTENT_AGREEMENT = f"""
 SELECT user_id, count(predicted_rating)::INT AS n_cf, count(content_score)::INT AS n_content,
        coalesce(list(movie_id ORDER BY movie_id)

@@ -7,8 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.genres import spaced_genres
-from matinee.functions.times import from_epoch
 from matinee.operators import quality
 from matinee.plans.workspace import Workspace
 from matinee.scratch import materialize, side_by_side
@@ -19,27 +17,19 @@ from matinee.sources.schemas import CSV_KINDS
 def load_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load movies.csv, ratings.csv and tags.csv, normalize genres and times, and store the tables.
 
-    Returns all stored rows, with the table that each is in as ``source``.
+    Returns all stored rows, with the table that each is in as ``source``. Other jobs that are given
+    the same folders read these tables instead of the files.
     """
     work = Workspace(spark, data_dir, out_dir)
-
-    def read(name: str) -> DataFrame:
-        return csv_files.read_csv(work.data / f"{CSV_KINDS[name]}.csv", name)
-
-    def store(kind: str, rows: DataFrame) -> DataFrame:
-        if kind == "movies":
-            rows = rows.withColumn("genres", spaced_genres())
-        else:
-            rows = rows.withColumn("event_time", from_epoch(F.col("ts")))
-        return work.publish(f"prepared_{kind}", rows).withColumn("source", F.lit(kind))
-
     # All three files are checked before the first table is replaced.
-    loaded = side_by_side(*[partial(read, name) for name in CSV_KINDS])
-    stored = side_by_side(*[partial(store, *table) for table in zip(CSV_KINDS.values(), loaded)])
-    counts = [
-        rows.agg(F.lit(kind).alias("source"), F.count("*").alias("n_rows"))
-        for kind, rows in zip(CSV_KINDS.values(), stored)
-    ]
+    opened = side_by_side(
+        *[partial(csv_files.read_csv, work.csv(name), name) for name in CSV_KINDS]
+    )
+    tables = side_by_side(*[partial(work.prepared, *table) for table in zip(CSV_KINDS, opened)])
+    stored, counts = [], []
+    for kind, rows in zip(CSV_KINDS.values(), tables):
+        stored.append(rows.withColumn("source", F.lit(kind)))
+        counts.append(rows.agg(F.lit(kind).alias("source"), F.count("*").alias("n_rows")))
     work.report("prepared_row_counts", reduce(DataFrame.union, counts))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
     return together.select(
@@ -81,12 +71,16 @@ def data_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _ingest(work: Workspace, kind: str) -> DataFrame:
-    checked = materialize(
-        deliveries.check_lines(work.read("csv_lines").where(F.col("file_kind") == kind))
-    )
+    """Store the lines of one kind. A line that is delivered again replaces its earlier self."""
+    lines = work.read("csv_lines").where(F.col("file_kind") == kind)
+    checked = materialize(deliveries.check_lines(lines))
+
+    def store(name: str, rows: DataFrame) -> None:
+        work.table(f"{name}_{kind}").upsert(rows, deliveries.ORIGIN, touched=checked)
+
     side_by_side(
-        lambda: work.publish(f"delivered_{kind}", deliveries.accepted_rows(checked, kind)),
-        lambda: work.publish(f"quarantined_{kind}", deliveries.refused_lines(checked)),
+        lambda: store("delivered", deliveries.accepted_rows(checked, kind)),
+        lambda: store("quarantined", deliveries.refused_lines(checked)),
     )
     return checked.select(
         "line_id", F.col("reason").isNull().alias("accepted"), *deliveries.VALUES[kind], "reason"

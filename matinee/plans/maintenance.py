@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
 from matinee.operators import catalog, documents, item_cf, matrix, requests, tfidf
-from matinee.plans import stages
+from matinee.plans import ingest, stages
 from matinee.plans.stages import CUTOFF, TOP_N
 from matinee.plans.workspace import Workspace
 from matinee.scratch import materialize, materialize_counted, side_by_side
-from matinee.sources import deliveries
 
 
 def matrix_merge_deliveries(
@@ -23,19 +22,12 @@ def matrix_merge_deliveries(
 ) -> DataFrame:
     """Merge delivered ratings into the stored user-item matrix, the highest rating winning."""
     work = Workspace(spark, data_dir, out_dir)
-
-    def delivered() -> DataFrame:
-        checked = materialize(
-            deliveries.check_lines(work.read("csv_lines").where(F.col("file_kind") == "ratings"))
-        )
-        work.publish("quarantined_ratings", deliveries.refused_lines(checked))
-        return matrix.collapse(deliveries.accepted_rows(checked, "ratings")).drop("n_rows")
-
     table = work.table("matrix")
-    old, arriving = side_by_side(
+    old, lines = side_by_side(
         lambda: table.read_or_start(lambda: matrix.collapse(work.read("ratings")).drop("n_rows")),
-        delivered,
+        lambda: ingest.ingest_ratings_csv(spark, data_dir, work.out_dir),
     )
+    arriving = matrix.collapse(lines.where("accepted")).drop("n_rows")
     table.upsert(matrix.raised_cells(old, arriving), PAIR)
     return matrix.compare(old, table.read())
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee import __version__
 from matinee.operators.stop_words import StopWords
 from matinee.scratch import fresh_path
-from matinee.sources.csv_files import read_csv
+from matinee.sources import csv_files
 from matinee.sources.files import Location
 from matinee.sources.parquet import read_table, stream_table
 from matinee.sources.schemas import CSV_KINDS
@@ -36,27 +36,40 @@ class Workspace:
         self.data = Location(spark, data_dir)
         self.out_dir = str(out_dir).rstrip("/") if out_dir else fresh_path(spark, "output")
         self._inputs: dict[str, DataFrame] = {}
+        self._signatures: dict[str, str] = {}
         self._building: dict[str, Lock] = {}
 
+    def csv(self, name: str) -> Location:
+        return self.data / f"{CSV_KINDS[name]}.csv"
+
     def source(self, name: str) -> Location:
         table = self.data / f"{name}.parquet"
-        if name in CSV_KINDS and not table.exists():
-            if (files := self.data / f"{CSV_KINDS[name]}.csv").exists():
-                return files
-        return table
+        only_as_csv = name in CSV_KINDS and not table.exists() and self.csv(name).exists()
+        return self.csv(name) if only_as_csv else table
 
     def read(self, name: str) -> DataFrame:
         """An input with its declared columns. CSV files are parsed once and kept as a table."""
         if name not in self._inputs:
             source = self.source(name)
+            # Noted before the files are listed, so that one arriving meanwhile counts as new.
+            self._signature(source)
             if source.path.endswith(".csv"):
-                self._inputs[name] = self.stage(
-                    f"loaded_{name}", lambda: read_csv(source, name), [name]
-                )
+                self._inputs[name] = csv_files.unprepared(self.prepared(name), name)
             else:
                 self._inputs[name] = read_table(source, name)
         return self._inputs[name]
 
+    def prepared(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """The stored, prepared form of a CSV input, whose ``rows`` the caller may have opened."""
+
+        def build() -> DataFrame:
+            opened = csv_files.read_csv(self.csv(name), name) if rows is None else rows
+            return csv_files.prepare(opened, name)
+
+        return self.stage(
+            f"prepared_{CSV_KINDS[name]}", build, [], files=self._signature(self.csv(name))
+        )
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.data / f"{name}.parquet", name, files_per_batch)
 
@@ -86,7 +99,7 @@ class Workspace:
 
         This is how jobs share models, and how a stopped job resumes after its last finished stage.
         """
-        sources = [source.signature() for source in map(self.source, inputs) if source.exists()]
+        sources = [self._signature(source) for source in map(self.source, inputs)]
         label = json.dumps([__version__, sources, settings], sort_keys=True, default=str)
         table = self.table(name)
         with self._building.setdefault(name, Lock()):
@@ -94,3 +107,8 @@ class Workspace:
                 return table.read()
             log.info("Building %s", table.path)
             return table.replace(build(), label)
+
+    def _signature(self, source: Location) -> str:
+        if source.path not in self._signatures:
+            self._signatures[source.path] = source.signature()
+        return self._signatures[source.path]

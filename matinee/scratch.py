@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the Spark jobs of one fill the gaps of the others."""
+    # The threads keep the caller's job group and tags, so that cancelling reaches their jobs too.
+    inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, step) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.genres import spaced_genres
+from matinee.functions.times import from_epoch
 from matinee.operators.ranking import number_rows
 from matinee.scratch import materialize
 from matinee.sources.files import Location
@@ -56,6 +58,20 @@ def read_csv(source: Location, name: str) -> DataFrame:
     return records.select(*columns)
 
 
+def prepare(rows: DataFrame, name: str) -> DataFrame:
+    """Put spaces between genres and add the ``event_time``, keeping the values as delivered too."""
+    if name == "movies":
+        return rows.withColumns({"delivered_genres": F.col("genres"), "genres": spaced_genres()})
+    return rows.withColumn("event_time", from_epoch(F.col("ts")))
+
+
+def unprepared(prepared: DataFrame, name: str) -> DataFrame:
+    """A prepared table with the declared columns and the values as delivered."""
+    if name == "movies":
+        prepared = prepared.withColumn("genres", F.col("delivered_genres"))
+    return prepared.select(*TABLES[name])
+
+
 def write_csv(rows: DataFrame, target: Location, name: str) -> None:
     """Write the table ``name`` as a new folder of CSV files that ``read_csv`` reads back."""
     if name == "movie_tags":

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -32,10 +33,15 @@ class Location:
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
     def signature(self) -> str:
-        """Path, file count, size and modification time: what tells one delivery from the next."""
-        content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+        """A text that changes with the name, size or modification time of any file here."""
+        if not self.exists():
+            return f"{self.path}:missing"
+        if not self.is_folder():
+            status = self._system.getFileStatus(self._path)
+            return f"{self.path}:{status.getLen()}:{status.getModificationTime()}"
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return f"{self.path}:{files.agg(checksum).first()[0]}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
