@@ -26,6 +26,13 @@ def positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the ascending ``keys``, and where those are."""
+    near = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    (which,) = (keys[near] == wanted).nonzero()
+    return which, near[which]
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start onwards, ``sizes`` of each, one run after the other."""
     offsets = (starts - sizes.cumsum() + sizes).repeat(sizes)

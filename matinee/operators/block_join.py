@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH
-from matinee.scratch import materialize_counted
+from matinee.scratch import materialize, materialize_counted
 
 # A posting list is long beyond this. Callers may send long lists only if all of them together fit
 # one block.
 MAX_POSTING = 8192
 # The vector entries that one task holds.
 BLOCK_ENTRIES = 8_000_000
+# No query takes up more than one in so many parts of a block.
+SLICES_PER_BLOCK = 8
 # The products that are worth a task of their own, and the most that a task should work through.
 MIN_BLOCK_PRODUCTS = 100_000
 MAX_BLOCK_PRODUCTS = 500_000_000
@@ -89,24 +91,9 @@ def measure(queries: DataFrame, matches: DataFrame) -> JoinSize:
 def contenders(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
     """A superset of every query's best ``k`` pairs, with their sums. ``ranked`` finishes them."""
     if max(size.query_entries, size.match_entries) > BLOCK_ENTRIES:
-        # A query whose lists might not fit one block is spread over several.
-        slices = (
-            F.ceil(F.count("*") * min(size.longest_posting + 1, MAX_POSTING) / BLOCK_ENTRIES).alias(
-                "slices"
-            )
-        )
-        spread, n_spread = materialize_counted(
-            queries.groupBy("query_id").agg(slices).where("slices > 1")
-        )
-        if n_spread:
-            sliced = queries.join(spread, "query_id", "left").fillna({"slices": 1})
-            parts = _scan(sliced, matches, size, rule).drop("rank")
-            totals = [
-                (F.max if name in DENSE else F.sum)(name).alias(name) for name in parts.columns[3:]
-            ]
-            return without_excluded(
-                parts.groupBy(*MATCH, "k").agg(*totals), queries.join(spread, "query_id")
-            )
+        large, n_large = materialize_counted(_large_queries(queries, matches))
+        if n_large:
+            return _scan_in_slices(queries, matches, large, size, rule)
     return _scan(queries.withColumn("slices", F.lit(1)), matches, size, rule)
 
 
@@ -141,6 +128,30 @@ def without_excluded(pairs: DataFrame, queries: DataFrame) -> DataFrame:
     return pairs.join(queries.select("query_id", "exclude").toDF(*MATCH).distinct(), MATCH, "anti")
 
 
+def _large_queries(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The queries whose lists would crowd a block, with the number of ``slices`` to cut them in."""
+    lengths = materialize(matches.groupBy("feature").count().where(F.col("count") <= MAX_POSTING))
+    entries = F.count("*") + F.coalesce(F.sum("count"), F.lit(0))
+    slices = F.ceil(entries * SLICES_PER_BLOCK / BLOCK_ENTRIES).alias("slices")
+    return (
+        queries.join(lengths, "feature", "left").groupBy("query_id").agg(slices).where("slices > 1")
+    )
+
+
+def _scan_in_slices(
+    queries: DataFrame, matches: DataFrame, large: DataFrame, size: JoinSize, rule: Rule
+) -> DataFrame:
+    """Spread the ``large`` queries over several blocks, and add up their partial sums."""
+    sliced = queries.join(large, "query_id", "left").fillna({"slices": 1})
+    parts = _scan(sliced, matches, size, rule).drop("rank")
+    # Every slice carries the whole dense part, which must count once.
+    totals = [
+        (F.max if name in DENSE else F.sum)(name).alias(name)
+        for name in parts.drop(*MATCH, "k").columns
+    ]
+    return without_excluded(parts.groupBy(*MATCH, "k").agg(*totals), sliced.where("slices > 1"))
+
+
 def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
     n_blocks = size.n_blocks(queries.sparkSession.sparkContext.defaultParallelism)
     row = F.xxhash64(*[name for name in ("feature", "exclude") if name in queries.columns])

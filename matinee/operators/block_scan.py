@@ -7,15 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.functions.scores import SCALE
-from matinee.functions.vectors import as_matrix, positions, ranges
+from matinee.functions.vectors import as_matrix, find_sorted, positions, ranges
 
 PRODUCTS_AT_ONCE = 48_000
+# Under a lower weight, entries of different strength could round to the same score.
+MIN_STRENGTH = 1e-3
+
 Columns = dict[str, np.ndarray]
 
 
@@ -51,79 +55,89 @@ class Side:
         return self.per_row["weight"] / self.per_row.get("mass", 1)
 
 
+class Products(NamedTuple):
+    """Multiplications to do: a query ``row``, its ``query`` within the batch, a list ``entry``."""
+
+    row: np.ndarray
+    query: np.ndarray
+    entry: np.ndarray
+
+
 class Postings:
-    """Which entries each query row has to be multiplied with.
+    """Which list entries each query row has to be multiplied with.
 
     That is normally its whole list. But where one list dwarfs all the others of a query, a match
-    that is on no other scores by its entry in that list alone. So only the strongest entries are
-    needed, and those of the matches that the query meets anyway.
+    that is on no other scores by its entry in that list alone. So the list is cut to its strongest
+    entries, and the rest is only looked up for the matches that the query meets anyway.
     """
 
-    def __init__(
-        self, queries: Side, matches: Side, list_of: np.ndarray, lengths: np.ndarray, may_cut: bool
-    ):
+    def __init__(self, queries: Side, matches: Side, list_of: np.ndarray, lengths: np.ndarray):
         self.queries, self.matches = queries, matches
         # Position -1, for a feature without a list, is an empty list added at the end.
         lengths = np.append(lengths, 0).astype(np.int64)
-        starts = lengths.cumsum() - lengths
-        self.starts, self.sizes = starts[list_of], lengths[list_of]
-
-        others = np.bincount(queries.number, self.sizes + 1)[queries.number] - self.sizes
-        head = queries.per_id["k"][queries.number] + others
-        # Under a tiny weight, entries of different strength would round to the same score.
-        cut = may_cut & (self.sizes > 2 * head) & (queries.strength() >= 1e-3)
-        self.sizes[cut] = head[cut]
-        self.cut_row = np.full(len(queries.ids), -1)
-        self.cut_row[queries.number[cut]] = cut.nonzero()[0]
-
-        long = np.unique(list_of[cut])
-        at, start = ranges(starts[long], lengths[long]), starts[long].repeat(lengths[long])
+        self.starts, self.sizes = (lengths.cumsum() - lengths)[list_of], lengths[list_of]
         self.entry_at = np.arange(len(matches.number))
-        self.entry_at[at] = at[
-            np.lexsort((matches.number[at], -np.rint(matches.strength()[at] * 1e12), start))
-        ]
-        self.keys, found = np.unique(
-            start << 32 | matches.number[self.entry_at[at]], return_index=True
-        )
+        self.cut_row = np.full(len(queries.ids), -1)
+        self.keys = self.key_at = np.empty(0, dtype=np.int64)
+
+    def cut_dominant_lists(self) -> None:
+        query, settings = self.queries.number, self.queries.per_id
+        # Every other product and every exclusion can take one entry out of the running.
+        head = settings["k"][query] + np.bincount(query, self.sizes + 1)[query] - self.sizes
+        is_whole = settings["slices"][query] == 1
+        is_heavy = self.queries.strength() >= MIN_STRENGTH
+        (rows,) = ((self.sizes > 2 * head) & is_whole & is_heavy).nonzero()
+        starts, one_each = np.unique(self.starts[rows], return_index=True)
+        self._sort_lists(starts, self.sizes[rows[one_each]])
+        self.sizes[rows], self.cut_row[query[rows]] = head[rows], rows
+
+    def products(self, rows: np.ndarray, local: np.ndarray) -> Products:
+        sizes = self.sizes[rows]
+        entries = self.entry_at[ranges(self.starts[rows], sizes)]
+        listed = Products(rows.repeat(sizes), local.repeat(sizes), entries)
+        cut_row = self.cut_row[self.queries.number[rows]]
+        (beside_a_cut,) = ((cut_row >= 0) & (cut_row != rows)).repeat(sizes).nonzero()
+        if not len(beside_a_cut):
+            return listed
+        more = self._look_up(Products(*[column[beside_a_cut] for column in listed]))
+        return Products(*map(np.append, listed, more))
+
+    def _sort_lists(self, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Order these lists by falling strength, and index their places by list and match."""
+        at, start = ranges(starts, lengths), starts.repeat(lengths)
+        match, strength = self.matches.number[at], self.matches.strength()[at].round(12)
+        order = np.lexsort((match, -strength, start))
+        self.entry_at[at] = at[order]
+        self.keys, found = np.unique(start << 32 | match[order], return_index=True)
         self.key_at = at[found]
 
-    def products(
-        self, rows: np.ndarray, local: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every product of these rows: its row, its ``local`` query and its entry."""
-        sizes, cut_row = self.sizes[rows], self.cut_row[self.queries.number[rows]]
-        row, query, at = rows.repeat(sizes), local.repeat(sizes), ranges(self.starts[rows], sizes)
-        (beside,) = ((cut_row >= 0) & (cut_row != rows)).repeat(sizes).nonzero()
-        if len(beside):
-            cut_row = self.cut_row[self.queries.number[row[beside]]]
-            wanted = self.starts[cut_row] << 32 | self.matches.number[self.entry_at[at[beside]]]
-            near = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
-            in_tail = (self.keys[near] == wanted) & (
-                self.key_at[near] >= self.starts[cut_row] + self.sizes[cut_row]
-            )
-            more = cut_row[in_tail], query[beside[in_tail]], self.key_at[near[in_tail]]
-            once = np.unique(more[0] << 32 | more[2], return_index=True)[1]
-            row, query, at = (np.append(old, new[once]) for old, new in zip((row, query, at), more))
-        return row, query, self.entry_at[at]
+    def _look_up(self, met: Products) -> Products:
+        """The products that the cuts left out for the pairs that have ``met`` elsewhere."""
+        row = self.cut_row[self.queries.number[met.row]]
+        which, key = find_sorted(self.keys, self.starts[row] << 32 | self.matches.number[met.entry])
+        row, query, at = row[which], met.query[which], self.key_at[key]
+        once = np.unique(row << 32 | at, return_index=True)[1]
+        left_out = once[(at >= self.starts[row] + self.sizes[row])[once]]
+        return Products(row[left_out], query[left_out], self.entry_at[at[left_out]])
 
 
 def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule) -> pa.Table:
     """``query_id, match_id, k, rank`` and the ``columns`` of the block's contending pairs."""
     entries = pa.RecordBatch.from_struct_array(lists["entries"].combine_chunks().flatten())
     queries, matches = Side(asked, "query_id"), Side(pa.table(entries), "match_id")
-
     list_of = positions(asked["feature"], lists["listed"].combine_chunks())
-    may_cut = rule.min_shared == 1 and not rule.signed and "vector" not in queries.per_id
-    postings = Postings(
-        queries, matches, list_of, pc.list_value_length(lists["entries"]).to_numpy(), may_cut
-    )
-    barred = np.full(len(asked), -1)
+    lengths = pc.list_value_length(lists["entries"]).to_numpy()
+    postings = Postings(queries, matches, list_of, lengths)
+    if rule.min_shared == 1 and not rule.signed and "vector" not in queries.per_id:
+        postings.cut_dominant_lists()
+    excluded = np.full(len(asked), -1)
     if "exclude" in asked.column_names:
-        barred = positions(asked["exclude"], matches.ids)
+        excluded = positions(asked["exclude"], matches.ids)
 
-    found = [dict.fromkeys(["query", "match", "rank", *columns], np.empty(0, dtype=np.int32))]
+    names = ["query", "match", *columns]
+    found = [dict.fromkeys([*names, "rank"], np.empty(0, dtype=np.int32))]
     for rows, local, numbers in _batches(queries.number, postings.sizes):
-        pairs = _add_up(postings, rows, local, barred[rows])
+        pairs = _add_up(postings, rows, local, excluded[rows])
         pairs["query"] = numbers[pairs["local"]]
         worst, best = _score_range(pairs, queries, matches, rule)
         # A query that is spread over several blocks has only partial sums here, and keeps them all.
@@ -131,9 +145,7 @@ def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule)
         if is_partial.any():
             best = np.where(is_partial[pairs["local"]], np.inf, best)
         kept, rank = _contending(pairs["local"], worst, best, queries.per_id["k"][numbers])
-        found.append(
-            {"rank": rank, **{name: pairs[name][kept] for name in ("query", "match", *columns)}}
-        )
+        found.append({name: pairs[name][kept] for name in names} | {"rank": rank})
 
     result = {name: np.concatenate([batch[name] for batch in found]) for name in found[0]}
     return pa.table(
@@ -159,30 +171,20 @@ def _batches(query: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield rows, np.arange(len(numbers)).repeat(counts[numbers]), numbers
 
 
-def _add_up(postings: Postings, rows: np.ndarray, local: np.ndarray, barred: np.ndarray) -> Columns:
-    """The pairs of some query rows with their sums, ordered by query and match."""
+def _add_up(
+    postings: Postings, rows: np.ndarray, local: np.ndarray, excluded: np.ndarray
+) -> Columns:
+    """The pairs of a batch with their sums, ordered by ``local`` query and ``match``."""
     queries, matches = postings.queries, postings.matches
-    row, query, at = postings.products(rows, local)
-    match_bits, step_bits = len(matches.ids).bit_length(), len(at).bit_length()
-    # Query, match and position share one integer, which sorts several times faster than argsort.
-    packed = query << match_bits | matches.number[at]
-    packed = np.sort(packed << step_bits | np.arange(len(at)))
-    keys, order = packed >> step_bits, packed & ((1 << step_bits) - 1)
-    opens = np.concatenate([[True], keys[1:] != keys[:-1]])
-    keys, pair = keys[opens.nonzero()[0]], np.empty_like(order)
-    pair[order] = opens.cumsum() - 1
-
+    row, query, entry = postings.products(rows, local)
+    bits = len(matches.ids).bit_length()
+    keys, pair = _distinct(query << bits | matches.number[entry])
     allowed = np.ones(len(keys), dtype=bool)
-    banned = (local << match_bits | barred)[barred >= 0]
-    near = np.searchsorted(keys, banned).clip(max=len(keys) - 1)
-    allowed[near[keys[near] == banned]] = False
-    pairs = {
-        "local": keys >> match_bits,
-        "match": keys & ((1 << match_bits) - 1),
-        "allowed": allowed,
-    }
-    for name in {"weight", "shared", *queries.per_row, *matches.per_row}:
-        terms = matches.per_row[name][at] if name in matches.per_row else None
+    allowed[find_sorted(keys, (local << bits | excluded)[excluded >= 0])[1]] = False
+
+    pairs = {"local": keys >> bits, "match": keys & ((1 << bits) - 1), "allowed": allowed}
+    for name in {"shared", *queries.per_row, *matches.per_row}:
+        terms = matches.per_row[name][entry] if name in matches.per_row else None
         if name in queries.per_row:
             own = queries.per_row[name][row]
             terms = own if terms is None else own * terms
@@ -190,6 +192,17 @@ def _add_up(postings: Postings, rows: np.ndarray, local: np.ndarray, barred: np.
     return pairs
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse, made faster by sorting key and position as one integer."""
+    bits = len(keys).bit_length()
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    keys, order = packed >> bits, packed & ((1 << bits) - 1)
+    is_new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    inverse = np.empty_like(order)
+    inverse[order] = is_new.cumsum() - 1
+    return keys[is_new.nonzero()[0]], inverse
+
+
 def _score_range(
     pairs: Columns, queries: Side, matches: Side, rule: Rule
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -225,8 +238,8 @@ def _contending(
 
     Pairs come ordered by query and match, so among equals the earlier one wins.
     """
-    firsts = np.searchsorted(query, np.arange(len(k) + 1))
-    counts = np.diff(firsts)
+    # A query's bar is its k-th best worst case, read from a table with one sorted row per query.
+    counts = np.diff(np.searchsorted(query, np.arange(len(k) + 1)))
     width = counts.max() + 1
     table = np.full((len(k), width), -np.inf)
     table.ravel()[ranges(np.arange(len(k)) * width, counts)] = worst
@@ -235,6 +248,7 @@ def _contending(
 
     (kept,) = (best >= np.maximum(bars, np.finfo(float).min).repeat(counts)).nonzero()
     query, worst, best = query[kept], worst[kept], best[kept]
+    # Pairs that only tie with the bar stay for as long as the list has room.
     bar = bars[query]
     room = k - np.bincount(query, worst > bar, len(k))
     tied_before = _sum_before(worst == bar, query)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import SCALE
-from matinee.functions.vectors import positions, ranges
+from matinee.functions.vectors import find_sorted, positions, ranges
 from matinee.operators.sparse import MATCH, dot_products
 from matinee.scratch import materialize, materialize_counted
 
@@ -106,9 +106,9 @@ class _InvertedIndex:
         for rows in _rows_by(sizes.cumsum() // LOOKUPS_AT_ONCE):
             own = ranges(self.starts[shorter[rows]], sizes[rows])
             wanted = longer[rows].repeat(sizes[rows]) << 32 | self.features[own]
-            near = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-            products = self.weights[own] * self.weights[entry[near]] * (keys[near] == wanted)
-            dots[rows] = np.add.reduceat(products, sizes[rows].cumsum() - sizes[rows])
+            which, key = find_sorted(keys, wanted)
+            products = self.weights[own[which]] * self.weights[entry[key]]
+            np.add.at(dots, rows.repeat(sizes[rows])[which], products)
         return dots[pair_of]
 
 

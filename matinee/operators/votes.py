@@ -23,6 +23,8 @@ from matinee.operators.ranking import first_places, number_rows
 from matinee.operators.sparse import MATCH
 from matinee.scratch import materialize
 
+VOTE = ["query_id", "feature", "match_id"]
+
 
 def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each query's ``k`` best matches: ``query_id, match_id, k, score, shared, rank``.
@@ -48,29 +50,16 @@ def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
     plain = queries.join(largest, "query_id", "anti"), matches.join(hubs, "feature", "anti")
     near_hubs = queries.join(largest, "query_id", "semi")
 
-    ballot = ["query_id", "feature", "match_id"]
     other_votes = materialize(
         near_hubs.join(largest, ["query_id", "feature"], "anti")
         .join(matches, "feature")
-        .select(*ballot)
-    )
-    hub_lists = matches.join(hubs, "feature", "semi")
-    hub_lists = materialize(
-        number_rows(hub_lists, ["feature"], [comparable(score_of(matches)).desc(), "match_id"])
+        .select(*VOTE)
     )
     known = other_votes.select(*MATCH).union(near_hubs.select("query_id", "exclude")).distinct()
-    hub_votes = materialize(
-        known.join(largest, "query_id").join(hub_lists, ["feature", "match_id"]).select(*ballot)
-    )
-    taken = materialize(hub_votes.groupBy("query_id").agg(F.count("*").alias("taken")))
-    depth = F.least(F.col("k") + F.coalesce("taken", F.lit(0)), F.col("count"))
-    heads = first_places(largest.join(hubs, "feature").join(taken, "query_id", "left"), depth)
-    hub_votes = (
-        hub_votes.union(heads.join(hub_lists, ["feature", "place"]).select(*ballot)).distinct()
-    )
-
     votes = (
-        other_votes.union(hub_votes)
+        other_votes.union(
+            _hub_votes(largest.join(hubs, "feature"), matches.join(hubs, "feature", "semi"), known)
+        )
         .join(queries.withColumnRenamed("weight", "voice"), ["query_id", "feature"])
         .join(matches, ["feature", "match_id"])
     )
@@ -79,3 +68,16 @@ def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
         totals.append(F.sum("mass").alias("mass"))
     sums = without_excluded(votes.groupBy(*MATCH, "k").agg(*totals), queries)
     return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank"))
+
+
+def _hub_votes(largest: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The votes of each query's ``largest`` hub for its ``known`` matches and for ``k`` others."""
+    strongest_first = [comparable(score_of(entries)).desc(), "match_id"]
+    lists = materialize(number_rows(entries, ["feature"], strongest_first))
+    looked_up = materialize(
+        known.join(largest, "query_id").join(lists, ["feature", "match_id"]).select(*VOTE)
+    )
+    taken = looked_up.groupBy("query_id").agg(F.count("*").alias("taken"))
+    depth = F.least(F.col("k") + F.coalesce("taken", F.lit(0)), F.col("count"))
+    heads = first_places(largest.join(taken, "query_id", "left"), depth)
+    return looked_up.union(heads.join(lists, ["feature", "place"]).select(*VOTE)).distinct()

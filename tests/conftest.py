@@ -68,7 +68,7 @@ def shared_out(tmp_path_factory):
 def tight_limits(monkeypatch):
     """Shrink the size limits, so that small data takes the paths meant for hot keys."""
     monkeypatch.setattr(block_join, "MAX_POSTING", 6)
-    monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 150)
+    monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 60)
     monkeypatch.setattr(block_join.JoinSize, "n_blocks", lambda size, cores: 3)
     monkeypatch.setattr(content_lists, "LIST_DEPTH", 8)
     monkeypatch.setattr(content_lists, "LONG_DOCUMENT", 9)

@@ -117,6 +117,15 @@ def test_votes_around_hubs_too_large_for_a_task(spark, tight_limits, with_mass):
     assert_rows(most_voted(queries, matches).select(*RESULT), brute_force(*sides))
 
 
+def test_votes_of_queries_that_are_spread_over_blocks(spark, tight_limits, monkeypatch):
+    sides = random_sides(3, [0.25, 0.5, 1.0], 120)
+    queries, matches = map(spark.createDataFrame, sides)
+    size = block_join.measure(queries, matches)
+    assert size.long_entries < size.match_entries
+    monkeypatch.setattr(block_join, "BLOCK_ENTRIES", size.long_entries)
+    assert_rows(most_voted(queries, matches).select(*RESULT), brute_force(*sides))
+
+
 def test_a_crowd_of_equal_vectors_is_not_paired_up(spark, monkeypatch):
     scored = []
 
