@@ -11,6 +11,7 @@ weights. Optional columns:
 
 ``mass``     on either side; its sum divides the score, which makes that a weighted mean.
 ``exclude``  on queries; a ``match_id`` that the query must not get. ``feature`` may then be null.
+``bar``      on queries; the lowest score that is of interest to the query.
 ``shared``   on matches; 0 for an entry that introduces a pair without counting as a shared feature.
 ``vector``   on both sides, equal on all rows of an id; a short dense part, null where a feature is
              absent. It adds ``dense`` to the score and ``dense_shared`` to the shared features.

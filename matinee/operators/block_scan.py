@@ -43,7 +43,7 @@ class Side:
             name: table[name].to_numpy() for name in names & {"weight", "mass", "shared"}
         }
         first = table.take(np.unique(self.number, return_index=True)[1])
-        constants = names & {"k", "slices", "held_norm", "held_count"}
+        constants = names & {"k", "slices", "bar", "held_norm", "held_count"}
         self.per_id = {name: first[name].to_numpy() for name in constants}
         if "vector" in names:
             vectors = as_matrix(first["vector"])
@@ -216,6 +216,8 @@ def _score_range(
 
     def level(value: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
         qualifies = pairs["allowed"] & (value > rule.min_score) & (n_shared >= rule.min_shared)
+        if "bar" in queries.per_id:
+            qualifies &= value >= queries.per_id["bar"][pairs["query"]]
         return np.where(qualifies, np.rint(value * SCALE), -np.inf)
 
     score = pairs["weight"] / pairs["mass"] if "mass" in pairs else pairs["weight"]

@@ -9,8 +9,8 @@ held back from that join:
    pairs that could make a list by those summaries get that part added.
 2. That gives every query a score to beat. Any pair still missing shares common features only, so
    by the Cauchy-Schwarz inequality it can win only if both vectors still have enough length left
-   at the rarest of them (Bayardo et al. 2007; Anastasiu and Karypis 2014). Only such pairs are
-   formed and scored.
+   at the rarest of them (Bayardo et al. 2007; Anastasiu and Karypis 2014). A second join
+   compares just those.
 
 The result is exact. ``approximate_matches`` stops after the first step.
 """
@@ -41,6 +41,7 @@ from matinee.scratch import materialize, materialize_counted, side_by_side
 CARRIED = 8
 # The most holders of a common feature that the first step tries; the second finds any others.
 MAX_SEEDS = 1000
+ALL_PLACES = 2**40
 
 
 def best_matches(
@@ -61,7 +62,7 @@ def best_matches(
     if held.n_features < min_shared:
         return found
     found = materialize(found)
-    rivals = _rivals(found, held, _twins_needed(queries, size, rule), rule)
+    rivals = _rivals(found, held, _spare_places(queries, rule), size, rule)
     rivals, n_rivals = materialize_counted(without_excluded(rivals, queries))
     if not n_rivals:
         return found
@@ -84,33 +85,66 @@ def approximate_matches(queries: DataFrame, matches: DataFrame, max_posting: int
     return ranked(_first_pass(queries, matches, held, size, rule), size, rule)
 
 
+@dataclass(frozen=True)
+class _HeldPart:
+    """One side's ``entries`` for the common features, and their ``summaries`` per vector."""
+
+    key: str
+    entries: DataFrame
+    summaries: DataFrame
+    when_empty: dict[str, Column]
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        filled = {name: F.coalesce(name, empty) for name, empty in self.when_empty.items()}
+        return rows.join(self.summaries, self.key, "left").withColumns(filled)
+
+
 @dataclass(frozen=True)
 class _HeldBack:
-    """The common features, and both sides' entries for them."""
+    """The features with over ``limit`` holders, the commonest of which are ``carried``."""
 
     limit: int
     n_features: int
     features: DataFrame
-    queries: DataFrame
-    matches: DataFrame
+    carried: list
+    queries: _HeldPart
+    matches: _HeldPart
+
+    def contenders(self, queries: DataFrame, matches: DataFrame, rule: Rule) -> DataFrame:
+        size = measure(queries, matches)
+        return contenders(
+            self.queries.describe(queries), self.matches.describe(matches), size, rule
+        )
 
 
 def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
-    features, n_features = materialize_counted(
-        matches.groupBy("feature").count().where(F.col("count") > limit)
-    )
+    holders = matches.groupBy("feature").count()
+    features, n_features = materialize_counted(holders.where(F.col("count") > limit))
+    carried = [row.feature for row in features.orderBy(F.desc("count"), "feature").take(CARRIED)]
 
-    def entries(vectors: DataFrame, key: str) -> DataFrame:
+    weights = [F.max(F.when(F.col("feature") == feature, F.col("weight"))) for feature in carried]
+    summary = [F.array(*weights).alias("vector")]
+    when_empty = {"vector": F.array_repeat(F.lit(None).cast("double"), len(carried))}
+    if n_features > CARRIED:
+        rest = F.when(~F.col("feature").isin(carried), F.col("weight"))
+        summary += [
+            F.sqrt(F.sum(rest * rest)).alias("held_norm"),
+            F.count(rest).alias("held_count"),
+        ]
+        when_empty |= {"held_norm": F.lit(0.0), "held_count": F.lit(0)}
+
+    def part(vectors: DataFrame, key: str) -> _HeldPart:
         """``reach`` and ``depth`` cover an entry and those of its vector for commoner features."""
         commoner = Window.partitionBy(key).orderBy(F.desc("count"), "feature")
         reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner))
-        rows = vectors.join(features, "feature")
-        return materialize(
-            rows.withColumns({"reach": reach, "depth": F.row_number().over(commoner)}).drop("count")
+        depth = F.row_number().over(commoner)
+        entries = materialize(
+            vectors.join(features, "feature").withColumns({"reach": reach, "depth": depth})
         )
+        return _HeldPart(key, entries, materialize(entries.groupBy(key).agg(*summary)), when_empty)
 
-    sides = side_by_side(lambda: entries(queries, "query_id"), lambda: entries(matches, "match_id"))
-    return _HeldBack(limit, n_features, features, *sides)
+    parts = side_by_side(lambda: part(queries, "query_id"), lambda: part(matches, "match_id"))
+    return _HeldBack(limit, n_features, features, carried, *parts)
 
 
 def _first_pass(
@@ -118,27 +152,19 @@ def _first_pass(
 ) -> DataFrame:
     """The contenders among the pairs that meet cheaply, with their complete sums."""
     n_heaviest = min(size.longest_list + 1, held.limit, MAX_SEEDS)
-    heaviest = top_k(held.matches, ["feature"], "weight", "match_id", n_heaviest)
+    heaviest = top_k(held.matches.entries, ["feature"], "weight", "match_id", n_heaviest)
     postings = (
         matches.join(held.features, "feature", "anti")
         .select("match_id", "feature", "weight", F.lit(1).alias("shared"))
-        .union(heaviest.select("match_id", "feature", F.lit(0.0), F.lit(0)))
-    )
-    carried = [
-        row.feature for row in held.features.orderBy(F.desc("count"), "feature").take(CARRIED)
-    ]
-    has_rest = held.n_features > CARRIED
-    summary = _summary(carried, has_rest)
-    queries, postings = side_by_side(
-        lambda: _with_summary(queries, held.queries, "query_id", summary),
-        lambda: _with_summary(postings, held.matches, "match_id", summary),
+        .union(materialize(_introductions(heaviest)))
     )
-    pairs = contenders(queries, postings, measure(queries, postings), rule)
-    if not has_rest:
+    pairs = held.contenders(queries, postings, rule)
+    if held.n_features <= CARRIED:
         return pairs
 
     pairs = materialize(with_dense_added(pairs))
-    sides = [side.where(~F.col("feature").isin(carried)) for side in (held.queries, held.matches)]
+    is_rest = ~F.col("feature").isin(held.carried)
+    sides = held.queries.entries.where(is_rest), held.matches.entries.where(is_rest)
     rest = dot_products(pairs.select(*MATCH), *sides).toDF(*MATCH, "rest", "more")
     return pairs.join(rest, MATCH, "left").select(
         *MATCH,
@@ -148,57 +174,45 @@ def _first_pass(
     )
 
 
-def _summary(carried: list, has_rest: bool) -> dict[str, tuple[Column, Column]]:
-    """The columns of a summary: how each is aggregated, and its value without common features."""
-    weights = [F.max(F.when(F.col("feature") == feature, F.col("weight"))) for feature in carried]
-    summary = {
-        "vector": (F.array(*weights), F.array_repeat(F.lit(None).cast("double"), len(carried)))
-    }
-    if has_rest:
-        rest = F.when(~F.col("feature").isin(carried), F.col("weight"))
-        summary["held_norm"] = F.sqrt(F.sum(rest * rest)), F.lit(0.0)
-        summary["held_count"] = F.count(rest), F.lit(0)
-    return summary
-
-
-def _with_summary(
-    vectors: DataFrame, held: DataFrame, key: str, summary: dict[str, tuple[Column, Column]]
-) -> DataFrame:
-    totals = held.groupBy(key).agg(*[total.alias(name) for name, (total, _) in summary.items()])
-    defaults = {name: F.coalesce(name, default) for name, (_, default) in summary.items()}
-    return vectors.join(materialize(totals), key, "left").withColumns(defaults)
-
-
-def _rivals(found: DataFrame, held: _HeldBack, twins: int | None, rule: Rule) -> DataFrame:
+def _rivals(found: DataFrame, held: _HeldBack, spare: int, size: JoinSize, rule: Rule) -> DataFrame:
     """The new pairs whose common features alone might beat the end of their query's list."""
     deep_enough = F.col("depth") >= rule.min_shared
-    bars = found.where(F.col("rank") == F.col("k")).select("query_id", F.col("score").alias("bar"))
-    asking = held.queries.where(deep_enough).join(bars, "query_id", "left").select(
-        "query_id",
-        "k",
-        "feature",
-        F.col("weight").alias("query_weight"),
-        F.col("reach").alias("query_reach"),
-        (F.coalesce("bar", F.lit(rule.min_score)) - 1 / SCALE).alias("bar"),
+    offered = held.matches.entries
+    if spare != ALL_PLACES:
+        offered = _first_twins(offered, size.longest_list + spare)
+    offered = _in_tiers(offered.where(deep_enough))
+    n_lists = F.ceil(F.count("*") / held.limit).alias("n_lists")
+    tiers = materialize(
+        offered.groupBy("feature", "tier").agg(F.max("reach").alias("longest"), n_lists)
+    )
+    tier_list = {"feature": F.xxhash64("feature", "tier", "list")}
+    postings = (
+        offered.join(tiers, ["feature", "tier"])
+        .withColumn("list", F.pmod(F.xxhash64("match_id"), "n_lists"))
+        .withColumns(tier_list)
     )
-    offered = _in_tiers(_first_twins(held.matches, twins).where(deep_enough))
-    tiers = materialize(offered.groupBy("feature", "tier").agg(F.max("reach").alias("longest")))
-
-    def beyond(reach: str, weight: str) -> Column:
-        return F.sqrt(F.greatest(F.col(reach) ** 2 - F.col(weight) ** 2, F.lit(0.0)))
 
-    bound = (
-        F.col("query_weight") * F.col("weight")
-        + beyond("query_reach", "query_weight") * beyond("reach", "weight")
+    ends = found.where(F.col("rank") == F.col("k")).select("query_id", "score")
+    queries = materialize(
+        held.queries.entries.where(deep_enough)
+        .join(ends, "query_id", "left")
+        .withColumn("bar", F.coalesce("score", F.lit(rule.min_score)) - 1 / SCALE)
+        .join(tiers, "feature")
+        .where(F.col("reach") * F.col("longest") >= F.col("bar"))
+        .withColumn("list", F.explode(F.sequence(F.lit(0), F.col("n_lists") - 1)))
+        .withColumns(tier_list)
+        .select(
+            "query_id", "feature", "weight", "bar", (F.col("k").cast("bigint") + spare).alias("k")
+        )
     )
-    return (
-        asking.join(tiers, "feature")
-        .where(F.col("query_reach") * F.col("longest") >= F.col("bar"))
-        .join(offered, ["feature", "tier"])
-        .where(bound >= F.col("bar"))
-        .select(*MATCH, "k")
-        .distinct()
-        .join(found, MATCH, "anti")
+    pairs = held.contenders(queries, _introductions(postings), rule)
+    return pairs.select(*MATCH, (F.col("k") - spare).alias("k")).join(found, MATCH, "anti")
+
+
+def _introductions(entries: DataFrame) -> DataFrame:
+    """List entries that make pairs meet but add nothing to their sums."""
+    return entries.select(
+        "match_id", "feature", F.lit(0.0).alias("weight"), F.lit(0).alias("shared")
     )
 
 
@@ -218,20 +232,21 @@ def _in_tiers(entries: DataFrame) -> DataFrame:
     return materialize(graded.join(materialize(tiers), ["feature", "grade"]).drop("grade"))
 
 
-def _twins_needed(queries: DataFrame, size: JoinSize, rule: Rule) -> int | None:
-    """How many matches with equal common features can matter to one list; None if all can."""
+def _spare_places(queries: DataFrame, rule: Rule) -> int:
+    """How far beyond a list's length a match can rank by common features alone and still make it.
+
+    Those ahead of it can only gain from their other features, unless weights can be negative.
+    """
     if rule.signed:
-        return None
+        return ALL_PLACES
     if "exclude" not in queries.columns:
-        return size.longest_list
+        return 0
     excluded = queries.groupBy("query_id").agg(F.count_distinct("exclude").alias("n"))
-    return size.longest_list + (excluded.agg(F.max("n")).first()[0] or 0)
+    return excluded.agg(F.max("n")).first()[0] or 0
 
 
-def _first_twins(entries: DataFrame, count: int | None) -> DataFrame:
+def _first_twins(entries: DataFrame, count: int) -> DataFrame:
     """Of the matches with equal entries keep the lowest ids, which win all their ties."""
-    if count is None:
-        return entries
     vectors = entries.groupBy("match_id").agg(fingerprint("feature", "weight").alias("twins"))
     first = top_k(vectors, ["twins"], F.lit(0), "match_id", count)
     return materialize(entries.join(first, "match_id", "semi"))

@@ -69,17 +69,21 @@ def brute_force(queries, matches, min_score=0.0, min_shared=1):
         )
 
 
-@settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(), st.sampled_from([30, 300]), st.booleans(), st.integers(1, 2))
-def test_one_block_ranks_like_brute_force(seed, n_matches, with_mass, min_shared):
-    queries, matches = random_sides(seed, [0.25, 0.5, 1.0], n_matches, with_mass)
+def scan(queries, matches, sums, rule, slices=1):
     lists = defaultdict(list)
     for entry in matches.to_pylist():
         lists[entry.pop("feature")].append(entry)
     postings = pa.table({"listed": list(lists), "entries": list(lists.values())})
+    sliced = queries.append_column("slices", pa.repeat(slices, len(queries)))
+    return scan_block(sliced, postings, sums, rule).to_pylist()
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.integers(), st.sampled_from([30, 300]), st.booleans(), st.integers(1, 2))
+def test_one_block_ranks_like_brute_force(seed, n_matches, with_mass, min_shared):
+    queries, matches = random_sides(seed, [0.25, 0.5, 1.0], n_matches, with_mass)
     sums = ["weight", "shared", "mass"][: 2 + with_mass]
-    whole = queries.append_column("slices", pa.repeat(1, len(queries)))
-    found = scan_block(whole, postings, sums, Rule(min_shared=min_shared)).to_pylist()
+    found = scan(queries, matches, sums, Rule(min_shared=min_shared))
     rows = [
         (
             row["query_id"],
@@ -93,6 +97,13 @@ def test_one_block_ranks_like_brute_force(seed, n_matches, with_mass, min_shared
     assert_rows(rows, brute_force(queries, matches, min_shared=min_shared))
 
 
+def test_a_slice_of_a_query_passes_on_all_its_partial_sums():
+    query = pa.table({"query_id": [0], "feature": [0], "weight": [1.0], "k": [1]})
+    matches = pa.table({"match_id": range(50), "feature": [0] * 50, "weight": [0.5] * 50})
+    assert len(scan(query, matches, ["weight"], Rule())) == 1
+    assert len(scan(query, matches, ["weight"], Rule(), slices=2)) == 50
+
+
 @pytest.mark.parametrize(
     ("weights", "rule"),
     [
