@@ -23,14 +23,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH
+from matinee.operators.tasks import for_every_task, run_tasks
 from matinee.scratch import materialize, materialize_counted
 
 # A posting list is long beyond this. Callers may send long lists only if all of them together fit
@@ -157,18 +158,16 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
     n_blocks = size.n_blocks(queries.sparkSession.sparkContext.defaultParallelism)
     row = F.xxhash64(*[name for name in ("feature", "exclude") if name in queries.columns])
     block = (F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) + F.pmod(row, "slices")) % n_blocks
-    dealt = queries.where(F.col("k") > 0).withColumn("block", block.cast("int"))
+    dealt = queries.where(F.col("k") > 0).withColumn("task", block.cast("int"))
 
     postings = matches.groupBy(F.col("feature").alias("listed")).agg(
         F.collect_list(F.struct(*matches.drop("feature").columns)).alias("entries")
     )
     if size.match_entries <= min(BLOCK_ENTRIES, size.products / n_blocks):
         # All the lists fit one task, and a block would ask for most of them anyway.
-        lists = postings.withColumn(
-            "to_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        )
+        lists = for_every_task(postings, n_blocks)
     else:
-        needed = dealt.select("feature", "block").toDF("listed", "to_block").distinct()
+        needed = dealt.select(F.col("feature").alias("listed"), "task").distinct()
         lists = needed.join(postings.hint("merge"), "listed")
 
     types = dict(queries.dtypes + matches.dtypes)
@@ -180,13 +179,6 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
         "rank int",
         *[f"{name} double" for name in sums],
     ]
-
-    def scan(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        return scan_block(asked, listed, sums, rule)
-
-    return (
-        dealt.repartitionById(n_blocks, "block")
-        .groupBy("block")
-        .cogroup(lists.repartitionById(n_blocks, "to_block").groupBy("to_block"))
-        .applyInArrow(scan, ", ".join(schema))
+    return run_tasks(
+        dealt, lists, n_blocks, partial(scan_block, columns=sums, rule=rule), ", ".join(schema)
     )

@@ -37,7 +37,7 @@ class ContentIndex:
     @classmethod
     def build(cls, movies: DataFrame, vectors: DataFrame) -> ContentIndex:
         """Index the ``movies``, given ``movie_id, term, weight`` for these or more."""
-        prints = vectors.groupBy("movie_id").agg(fingerprint("term", "weight").alias("print"))
+        prints = vectors.groupBy("movie_id").agg(fingerprint("term").alias("print"))
         printed = materialize(
             movies.join(prints, "movie_id", "left").select("movie_id", "print.*").fillna(0)
         )

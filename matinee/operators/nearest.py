@@ -247,6 +247,6 @@ def _spare_places(queries: DataFrame, rule: Rule) -> int:
 
 def _first_twins(entries: DataFrame, count: int) -> DataFrame:
     """Of the matches with equal entries keep the lowest ids, which win all their ties."""
-    vectors = entries.groupBy("match_id").agg(fingerprint("feature", "weight").alias("twins"))
+    vectors = entries.groupBy("match_id").agg(fingerprint("feature").alias("twins"))
     first = top_k(vectors, ["twins"], F.lit(0), "match_id", count)
     return materialize(entries.join(first, "match_id", "semi"))

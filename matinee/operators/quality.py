@@ -21,7 +21,10 @@ CHECKS = {
 
 
 def failing_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows that fail a check, with ``failed_checks``. A pair's earliest row is no repeat."""
+    """The rows that fail a check, with ``failed_checks`` and the number of equal ``copies``.
+
+    Of a repeated pair, every row is a repeat except one copy of the earliest.
+    """
     row = F.struct("load_day", "ts", "rating")
     distinct = materialize(ratings.groupBy(*ratings.columns).agg(F.count("*").alias("copies")))
     repeated_pairs = materialize(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from matinee.functions.scores import SCALE
 from matinee.functions.vectors import find_sorted, positions, ranges
 from matinee.operators.sparse import MATCH, dot_products
+from matinee.operators.tasks import for_every_task, run_tasks
 from matinee.scratch import materialize, materialize_counted
 
 MAX_ENTRIES = 2_000_000
@@ -122,21 +123,14 @@ def _with_copy(
 ) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = math.ceil(max(n_rows / ROWS_PER_TASK, min(cores, n_rows / MIN_ROWS_PER_TASK), 1))
-    copies = (
-        vectors.groupBy(F.col("match_id").alias("id"))
-        .agg(F.collect_list(F.struct("feature", "weight")).alias("entries"))
-        .withColumn("to_task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    )
-
-    def run(share: pa.Table, copy: pa.Table) -> pa.Table:
-        return work(share.drop_columns("task"), _InvertedIndex(copy))
-
-    return (
-        rows.withColumn("task", F.pmod(F.xxhash64(*by), F.lit(n_tasks)).cast("int"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .cogroup(copies.repartitionById(n_tasks, "to_task").groupBy("to_task"))
-        .applyInArrow(run, schema)
+    entries = F.collect_list(F.struct("feature", "weight")).alias("entries")
+    catalogue = vectors.groupBy(F.col("match_id").alias("id")).agg(entries)
+    return run_tasks(
+        rows.withColumn("task", F.pmod(F.xxhash64(*by), F.lit(n_tasks)).cast("int")),
+        for_every_task(catalogue, n_tasks),
+        n_tasks,
+        lambda share, copy: work(share, _InvertedIndex(copy)),
+        schema,
     )
 
 

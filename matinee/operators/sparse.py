@@ -25,10 +25,15 @@ def as_matches(rows: DataFrame, key: str, feature: str, *more: Column | str) ->
     )
 
 
-def fingerprint(*columns: str) -> Column:
-    """Aggregate: a 128-bit hash of a group's distinct rows, whatever their order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")]
-    return F.struct(*halves)
+def fingerprint(feature: str) -> Column:
+    """Aggregate: a 128-bit hash of a vector, blind to row order and to rounding noise."""
+    weight = F.rint(F.col("weight") * 1e10).cast("bigint")
+    return F.struct(
+        *[
+            F.bit_xor(F.xxhash64(F.lit(half), feature, weight)).alias(half)
+            for half in ("high", "low")
+        ]
+    )
 
 
 def unit_length(rows: DataFrame, key: str, value: str, min_norm: float = 0.0) -> DataFrame:

@@ -59,7 +59,11 @@ def assert_rows(
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert actual.columns == expected.column_names
-    assert_rows(actual, rows_of(expected))
+    try:
+        assert_rows(actual, rows_of(expected))
+    except AssertionError as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def rows_of(table: pa.Table) -> list[tuple]:

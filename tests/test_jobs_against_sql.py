@@ -1,5 +1,7 @@
 """Every job with an exact result, compared with SQL that computes it by brute force."""
 
+from functools import partial
+
 import pytest
 
 from matinee import cli
@@ -23,6 +25,7 @@ from matinee.plans import (
     ratings,
     ratings_sql,
 )
+from matinee.scratch import side_by_side
 from matinee.streaming import loading, scoring, signals, streams_sql
 from tests.support import assert_matches_sql
 
@@ -78,10 +81,9 @@ def check(spark, name, data_dir, out_dir):
 
 
 @pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, shared_out, data, name):
-    data_dir = request.getfixturevalue(data)
-    check(spark, name, data_dir, shared_out(data_dir))
+def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, shared_out, name):
+    data_sets = small_dir, odd_dir, empty_dir
+    side_by_side(*[partial(check, spark, name, data, shared_out(data)) for data in data_sets])
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)

@@ -1,4 +1,4 @@
-"""The fitted and the approximate jobs, judged against dense NumPy versions and held-out data."""
+"""The fitted and the approximate jobs, compared with dense NumPy versions and held-out data."""
 
 from collections import Counter
 
@@ -227,6 +227,7 @@ def test_clusters_are_settled_and_tighter_than_one(run, data_dir):
     assert len(found) == len(query(data_dir, "FROM movies"))
     found = found.dropna(how="all")
     assert found.index.equals(vectors.index) and found.cluster_id.between(0, 19).all()
+    assert found.groupby(vectors.round(8).apply(tuple, axis=1)).cluster_id.nunique().max() == 1
     centres = vectors.groupby(found.cluster_id).mean()
     distances = (1 + np.square(centres).sum(axis=1) - 2 * vectors @ centres.T).to_numpy()
     own = distances[np.arange(len(found)), centres.index.get_indexer(found.cluster_id)]

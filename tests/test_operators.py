@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import catalog, graph
+from matinee.operators import catalog, graph, tasks
+from matinee.operators.content_index import ContentIndex
 from matinee.operators.dense_search import nearest_vectors
 from matinee.operators.ranking import number_rows, top_k
 from tests.support import assert_rows
@@ -33,6 +34,16 @@ def test_scores_that_differ_by_summation_noise_are_tied(spark):
     assert_rows(top_k(rows, ["key"], "score", "id", 2).select("rank", "id"), [(1, 3), (2, 1)])
 
 
+def test_relayed_copies_reach_every_task_once(spark):
+    copies = tasks.for_every_task(spark.range(2), 1000)
+    assert_rows(copies, [(row, task) for row in range(2) for task in range(1000)])
+
+
+def test_vectors_that_differ_by_summation_noise_are_one_group(spark):
+    vectors = spark.sql("VALUES (1L, 'a', 0.1d + 0.2d), (2, 'a', 0.3d) t(movie_id, term, weight)")
+    assert_rows(ContentIndex.build(vectors.select("movie_id"), vectors).groups, [(1, 2)])
+
+
 def test_components_follow_a_long_path(spark):
     path = random.Random(0).sample(range(10, 610), 600)
     edges = pa.table({"a": [*path[:-1], 2, 3], "b": [*path[1:], 1, 3]})
