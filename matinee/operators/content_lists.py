@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.columns import select_as
 from matinee.functions.ratings import MAX_RATING, MIN_LIKE, PAIR, has_ids, is_like
 from matinee.functions.scores import comparable
 from matinee.operators import small_catalogue
@@ -52,9 +53,7 @@ def strongest_terms(history: DataFrame, vectors: DataFrame, top_n: int) -> DataF
         history.where(F.col("weight") > 0), "user_id", "movie_id", F.lit(top_n).alias("k")
     )
     found = best_matches(likes, as_matches(vectors, "term", "movie_id"))
-    return found.select("query_id", "rank", "match_id", "score").toDF(
-        "user_id", "rank", "term", "weight"
-    )
+    return select_as(found, user_id="query_id", rank="rank", term="match_id", weight="score")
 
 
 def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> DataFrame:
@@ -80,8 +79,8 @@ def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> D
     candidates = index.padded(related, users).join(seen, seen.columns, "anti")
     ranked = top_k(candidates, ["query_id"], "score", "movie_id", longest["k"] or 0)
     lists = ranked.join(users, "query_id").where(F.col("rank") <= F.col("k"))
-    return lists.select("query_id", "rank", "movie_id", "score").toDF(
-        "user_id", "rank", "movie_id", "content_score"
+    return select_as(
+        lists, user_id="query_id", rank="rank", movie_id="movie_id", content_score="score"
     )
 
 

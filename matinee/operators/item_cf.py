@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.columns import select_as
 from matinee.functions.ratings import PAIR
 from matinee.functions.scores import weighted_mean
 from matinee.operators.nearest import approximate_matches, best_matches
@@ -47,8 +48,12 @@ def approximate_neighbors(cells: DataFrame, k: int, max_history: int) -> DataFra
     """Up to ``k`` other movies each, without pairing up histories longer than ``max_history``."""
     vectors = movie_vectors(cells)
     found = approximate_matches(*_search(vectors, vectors, k), max_history)
-    return found.select("query_id", "match_id", "rank", F.least("score", F.lit(1.0))).toDF(
-        *LINK, "rank", "similarity"
+    return select_as(
+        found,
+        movie_id="query_id",
+        neighbor_id="match_id",
+        rank="rank",
+        similarity=F.least("score", F.lit(1.0)),
     )
 
 
@@ -62,10 +67,13 @@ def centered_neighbors(cells: DataFrame, k: int, min_common: int) -> DataFrame:
         unit_length(deviations, "movie_id", "deviation", min_norm=1e-9).select(*PAIR, "weight")
     )
     found = best_matches(*_search(vectors, vectors, k), min_score=1e-6, min_shared=min_common)
-    return (
-        found.select("query_id", "rank", "match_id", "shared", F.least("score", F.lit(1.0))).toDF(
-            "movie_id", "rank", "neighbor_id", "n_common", "similarity"
-        )
+    return select_as(
+        found,
+        movie_id="query_id",
+        rank="rank",
+        neighbor_id="match_id",
+        n_common="shared",
+        similarity=F.least("score", F.lit(1.0)),
     )
 
 
@@ -222,6 +230,6 @@ def _endorsements(links: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def _as_lists(found: DataFrame, score: str) -> DataFrame:
-    return found.select("query_id", "rank", "match_id", "score").toDF(
-        "user_id", "rank", "movie_id", score
+    return select_as(
+        found, user_id="query_id", rank="rank", movie_id="match_id", **{score: "score"}
     )

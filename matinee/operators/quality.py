@@ -77,12 +77,12 @@ def failing_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def summary(name: str, table: DataFrame, failing: DataFrame) -> DataFrame:
     """``table_name, check_name, n_rows, n_failed`` for each check of the table ``name``."""
     copies = F.col("copies") if "copies" in failing.columns else F.lit(1)
-    totals = [
-        F.coalesce(F.sum(F.when(F.array_contains("failed_checks", check), copies)), F.lit(0)).alias(
-            check
-        )
-        for check in CHECKS[name]
-    ]
+
+    def n_failed(check: str) -> Column:
+        failed = F.when(F.array_contains("failed_checks", check), copies)
+        return F.coalesce(F.sum(failed), F.lit(0)).alias(check)
+
+    totals = map(n_failed, CHECKS[name])
     n_rows = table.agg(F.count("*")).scalar()
     counts = failing.agg(*totals).unpivot([], CHECKS[name], "check_name", "n_failed")
     return counts.select(
