@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
-from matinee.scratch import materialize, materialize_counted, materialize_with, side_by_side
+from matinee.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_with,
+    release,
+    side_by_side,
+)
 
 # The iterations that are planned as one query.
 STEPS_PER_PLAN = 5
@@ -19,28 +25,37 @@ PASSES_BEFORE_SHORTCUT = 10
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the undirected ``edges`` (two columns) but the roots.
 
-    A component's root is its lowest node. Alternating large-star and small-star steps (Kiveris et
-    al. 2014) need a number of passes that is about logarithmic in the length of the longest path.
+    A component's root is its lowest node. In each pass every node takes its lowest neighbour as
+    its parent and then skips to its grandparent, while the other edges move to the parents of
+    their ends (Liu and Tarjan 2019). Paths halve in length, and the edges never grow in number.
     """
-    ends = edges.columns
-    stars = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    stars, state = _with_checksum(stars.where(F.col("node") != F.col("root")))
+
+    def downhill(*ends: Column | str) -> list[Column]:
+        return [F.greatest(*ends).alias("node"), F.least(*ends).alias("root")]
+
+    is_edge = F.col("node") != F.col("root")
+    edges = materialize(edges.select(*downhill(*edges.columns)).where(is_edge))
     while True:
-        # Large star: every node hands its higher neighbours to its lowest one.
-        lowest = _lowest(stars).toDF("root", "lowest")
-        stars = stars.join(lowest, "root", "left").select(
-            "node", F.coalesce("lowest", "root").alias("root")
+        parents = materialize(
+            edges.where(is_edge).groupBy("node").agg(F.min("root").alias("parent"))
         )
-        stars = materialize(stars)
-        # Small star: every node ties itself and its lower neighbours to the lowest of them.
-        tied = stars.join(_lowest(stars), "node")
-        moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        stars, new_state = _with_checksum(
-            tied.select(moved.alias("node"), F.col("lowest").alias("root"))
+        to_parent = F.col("root") == F.col("parent")
+        near_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
+        moved, counts = materialize_with(
+            edges.where(is_edge)
+            .join(parents, "node")
+            .join(parents.toDF("root", "above"), "root", "left")
+            .select(
+                *downhill(near_end, F.coalesce("above", "root")),
+                (~to_parent | F.col("above").isNotNull()).alias("moved"),
+            ),
+            moved=F.count_if("moved"),
         )
-        if new_state == state:
-            return stars
-        state = new_state
+        if not counts["moved"]:
+            release(edges, moved)
+            return parents.toDF("node", "root")
+        release(edges, parents)
+        edges = moved
 
 
 def families(links: DataFrame, closest: int) -> DataFrame:
@@ -142,13 +157,3 @@ def _without_chains(cells: DataFrame, min_cells: int) -> DataFrame:
 
 def _with_fewer(cells: DataFrame, side: str, limit: int) -> tuple[DataFrame, int]:
     return materialize_counted(cells.groupBy(side).count().where(F.col("count") < limit))
-
-
-def _lowest(stars: DataFrame) -> DataFrame:
-    return materialize(stars.groupBy("node").agg(F.min("root").alias("lowest")))
-
-
-def _with_checksum(stars: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    return materialize_with(
-        stars.distinct(), n=F.count("*"), checksum=F.bit_xor(F.xxhash64("node", "root"))
-    )

@@ -15,14 +15,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.session import writing
 from matinee.sources.files import Location
 
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +46,23 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, in the session ``reader`` if given."""
-    spark = reader or rows.sparkSession
+def scratch_path(spark: SparkSession) -> str:
+    """A fresh path for an intermediate result, which an enclosing ``scratch_scope`` removes."""
     path = fresh_path(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
     if (written := _written.get()) is not None:
         written.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, in the session ``reader`` if given."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark)
+    with writing(rows.sparkSession):
+        rows.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -66,6 +78,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["n"]
 
 
+def release(*superseded: DataFrame) -> None:
+    """Remove the files of results that ``materialize`` returned. Other frames are left alone."""
+    for rows in superseded:
+        if path := _folders.pop(rows, None):
+            Location(rows.sparkSession, path).remove()
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove all that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the folders that ``materialize`` created inside the block, and no others."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,17 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# In force while the library writes a table, whoever made the session: the partitions of hot join
+# keys are split, and shuffle files go as soon as the rows are stored.
+WRITE_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,3 +38,27 @@ def build_session(
     """Start a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("matinee").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def writing(spark: SparkSession) -> Iterator[None]:
+    """Apply ``WRITE_SETTINGS``. The last writer to leave puts the session's own values back."""
+    with _lock:
+        if not _writers[spark]:
+            _own_settings[spark] = _exchange(spark, WRITE_SETTINGS)
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _exchange(spark, _own_settings.pop(spark))
+
+
+def _exchange(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before

@@ -32,6 +32,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
         """A text that changes with the name, size or modification time of any file here."""
         if not self.exists():
@@ -58,8 +62,11 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(f"Another writer created {self.path} first.")
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"Another writer created {target.path} first.")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.session import writing
 from matinee.sources.files import Location
 
 # Readers resolve upserts with a join, so the table is rewritten once it has this many parts.
@@ -124,7 +125,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         name = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
+        with writing(rows.sparkSession):
+            rows.write.parquet(f"{self.path}/{name}")
         return name
 
     def _commit(self, version: dict[str, Any]) -> None:
