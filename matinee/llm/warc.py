@@ -206,7 +206,7 @@ def _format_record(
 def _open(path: str, content: pa.BinaryScalar) -> pa.NativeFile:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
-    store, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    store, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
     return store.open_input_file(name)
 
 
