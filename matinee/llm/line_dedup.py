@@ -61,7 +61,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -
         return repeats.groupBy("place.document").agg(numbers.alias("numbers"))
 
     repeats = distill(docs.sparkSession, repeats_by_document)
-    rows, found = look_up(docs, document, repeats, "document")
+    rows, found = look_up(docs, document, _growing(repeats), "document")
     parts = unused_name(rows, "parts")
     removed = F.coalesce(f"{found}.numbers", F.array().cast("array<int>"))
     staying = F.array_except(F.sequence(F.lit(1), F.array_size(parts)), removed)
@@ -105,7 +105,7 @@ def _repeats(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame
     sharing = firsts.join(_shared(keys).withColumnRenamed("holder", "digest"), "digest", "semi")
     wanted = materialize(sharing.select(F.col("first").alias("place")))
     release(keys)
-    suspects = materialize(lines.drop("digest").join(wanted, "place", "semi").distinct())
+    suspects = materialize(lines.drop("digest").join(_growing(wanted), "place", "semi").distinct())
 
     halves = _shared(materialize(coarsest(suspects, "place")))
     blocks = _shared(materialize(_delete_blocks(halves, max_edits, lambda n: F.floor(F.sqrt(n)))))
@@ -130,7 +130,13 @@ def _shared(variants: DataFrame) -> DataFrame:
     """The variants whose ``key`` has more than one ``holder``."""
     holder = F.xxhash64("holder")
     keys = variants.groupBy("key").agg((F.min(holder) != F.max(holder)).alias("is_shared"))
-    return variants.join(materialize(keys.where("is_shared").select("key")), "key", "semi")
+    shared = materialize(keys.where("is_shared").select("key"))
+    return variants.join(_growing(shared), "key", "semi")
+
+
+def _growing(table: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus: never broadcast, so one plan serves every size."""
+    return table.hint("merge")
 
 
 def _delete_blocks(
