@@ -25,7 +25,7 @@ from matinee.llm.arrays import from_lists, offsets_of, ranges, row_sums
 from matinee.llm.columns import digest, look_up, unused_name
 from matinee.llm.groups import local_roots, with_components
 from matinee.llm.shingles import shingle_sets
-from matinee.llm.tiles import block_of, each_block, into_tiles, per_tile, task_bytes
+from matinee.llm.tiles import block_of, each_block, into_tiles, per_tile
 from matinee.scratch import distill, materialize, materialize_with
 
 # The sizes in a band differ by less than this factor.
@@ -86,9 +86,7 @@ def _text_groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
             ),
             n_bytes=F.sum("n_bytes"),
         )
-        n_shards = math.ceil((totals["n_bytes"] or 0) / task_bytes(spark))
-        n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
-        sets = materialize(shingle_sets(texts, n_shards, width, min_percent))
+        sets = materialize(shingle_sets(texts, totals["n_bytes"] or 0, width, min_percent))
         links = _links(sets.where(F.size("prefix") > 0), min_percent)
         nodes = sets.join(firsts, "digest").select("digest", "node", "size", "first_id")
         return with_components(nodes, links).drop("node")

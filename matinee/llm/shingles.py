@@ -12,6 +12,7 @@ However common a shingle is, a shard mentions it once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -31,7 +32,12 @@ from matinee.llm.arrays import (
     to_lists,
     utf8_bytes,
 )
-from matinee.llm.tiles import block_of
+from matinee.llm.tiles import block_of, task_bytes
+
+# Every shard writes to every bucket, so smaller shards would send mostly envelopes.
+MIN_SHARD_BYTES = 1 << 23
+# Beyond this number, a task takes several shards or buckets in turn.
+MAX_TASKS = 1 << 16
 
 SETS = """digest binary, node bigint, size bigint, n_unique bigint, shingles array<bigint>,
     prefix array<bigint>"""
@@ -41,19 +47,24 @@ _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1331
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def shingle_sets(texts: DataFrame, n_shards: int, width: int, min_percent: int) -> DataFrame:
+def shingle_sets(texts: DataFrame, n_bytes: int, width: int, min_percent: int) -> DataFrame:
     """One row for each distinct ``digest`` of ``texts`` (digest, text), with the columns `SETS`.
 
     ``size`` counts the distinct shingles of ``width`` words, of which ``n_unique`` are in no other
     text. ``prefix`` holds the rest of the prefix for a Jaccard similarity of ``min_percent``, in
     order. ``shingles``, the sorted hashes, is filled only where that is not empty. ``node`` numbers
     the texts, the lower the less of a text is its own, so an original precedes its edited copies.
+    ``n_bytes`` is about how large the distinct texts are.
     """
+    spark = texts.sparkSession
+    n_shards = math.ceil(n_bytes / max(task_bytes(spark), MIN_SHARD_BYTES))
+    n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_shards, MAX_TASKS)
     shards = (
         texts.select("digest", "text")
         .mapInArrow(_first_copies, "digest binary, text string")
         .withColumn("shard", block_of("digest", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
+        .repartitionById(n_tasks, "shard")
         .dropDuplicates(["shard", "digest"])
     )
 
@@ -67,10 +78,10 @@ def shingle_sets(texts: DataFrame, n_shards: int, width: int, min_percent: int)
     repeated = (
         shards.groupBy("shard")
         .applyInArrow(count, messages)
-        .repartitionById(n_shards, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_in_bucket, messages)
-        .repartitionById(n_shards, "sender")
+        .repartitionById(n_tasks, "sender")
     )
     return shards.groupBy("shard").cogroup(repeated.groupBy("sender")).applyInArrow(cut, SETS)
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from matinee.llm import jaccard_join
+from matinee.llm import jaccard_join, shingles
 from matinee.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import DOCUMENTS, fetch, prose, same_rows, smallest_reachable, table
 
@@ -83,6 +83,7 @@ def tangled_texts(rng: random.Random) -> list[str]:
 @pytest.mark.parametrize(("width", "min_percent"), [(5, 75), (2, 90)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, min_percent):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(shingles, "MAX_TASKS", 3)
     rng = random.Random(width)
     texts = tangled_texts(rng)
     rows = [*zip(rng.sample(range(100, 10_000), len(texts)), texts), *ODD_ROWS]
