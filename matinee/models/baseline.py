@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.scratch import materialize
+from matinee.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,10 @@ def fit_biases(cells: DataFrame, damping: float, iterations: int) -> Biases:
             with_other_bias.groupBy(key).agg(F.count("*").alias("n_cells"), bias.alias("bias"))
         )
 
-    with_user_bias = cells.withColumn("bias", F.lit(0.0))
+    with_user_bias, superseded = cells.withColumn("bias", F.lit(0.0)), ()
     for _ in range(iterations):
         movies = refit("movie_id", with_user_bias)
         users = refit("user_id", cells.join(movies, "movie_id"))
-        with_user_bias = cells.join(users, "user_id")
+        release(*superseded)
+        with_user_bias, superseded = cells.join(users, "user_id"), (movies, users)
     return Biases(mean, users, movies)

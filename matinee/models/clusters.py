@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.content_index import ContentIndex
 from matinee.operators.ranking import top_k
-from matinee.scratch import materialize, materialize_with
+from matinee.scratch import materialize, materialize_with, release
 
 # Fitting stops once no more than this share of the movies has a closer centre than its own.
 SETTLED = 0.02
@@ -41,6 +41,7 @@ def cluster(index: ContentIndex, n_clusters: int) -> Clustering:
     )
     assigned = groups.withColumn("cluster_id", F.when(seed > 0, seed - 1).cast("int"))
 
+    superseded: list[DataFrame] = []
     for _ in range(MAX_ITERATIONS):
         centres = _centres(vectors, assigned)
         is_misplaced = F.col("distance") > F.col("closest.distance") + 1e-9
@@ -50,15 +51,15 @@ def cluster(index: ContentIndex, n_clusters: int) -> Clustering:
             unassigned=F.count_if(F.col("cluster_id").isNull()),
             misplaced=F.sum(F.when(is_misplaced, F.col("group_size"))),
         )
-        if not movies["unassigned"] and (movies["misplaced"] or 0) <= SETTLED * (
-            movies["total"] or 0
-        ):
-            break
+        release(*superseded)
+        n_misplaced, n_movies = movies["misplaced"] or 0, movies["total"] or 0
+        if not movies["unassigned"] and n_misplaced <= SETTLED * n_movies:
+            members = index.members.join(measured, "group_id", "left")
+            distance = F.abs("distance").alias("distance")
+            return Clustering(centres, members.select("movie_id", "cluster_id", distance))
         assigned = measured.select("group_id", "group_size", "closest.cluster_id")
-    members = index.members.join(measured, "group_id", "left")
-    return Clustering(
-        centres, members.select("movie_id", "cluster_id", F.abs("distance").alias("distance"))
-    )
+        superseded = [centres, measured]
+    raise RuntimeError(f"The clusters did not settle in {MAX_ITERATIONS} iterations.")
 
 
 def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def centrality(links: DataFrame, damping: float, iterations: int) -> DataFrame:
 
     n = max(totals["n"], 1)
     base = 1 / n
-    scores = nodes.select("movie_id", F.lit(base).alias("score"))
+    scores = stored = nodes.select("movie_id", F.lit(base).alias("score"))
     for step in range(1, iterations + 1):
         # Similarity is symmetric, so a movie that lists nobody is listed by nobody and holds the
         # base score. What these movies spread over all others is therefore known without a job.
@@ -105,6 +105,8 @@ def centrality(links: DataFrame, damping: float, iterations: int) -> DataFrame:
         )
         if step % STEPS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     incoming = edges.groupBy(F.col("neighbor_id").alias("movie_id")).agg(
         (F.count("*") - 1).alias("n_incoming")
     )
@@ -113,7 +115,7 @@ def centrality(links: DataFrame, damping: float, iterations: int) -> DataFrame:
 
 def dense_core(cells: DataFrame, min_cells: int) -> DataFrame:
     """The largest set of cells in which every user and every movie has at least ``min_cells``."""
-    columns = cells.columns
+    columns, superseded = cells.columns, ()
     for passes in count(1):
         sparse = side_by_side(
             *[lambda side=side: _with_fewer(cells, side, min_cells) for side in PAIR]
@@ -125,6 +127,8 @@ def dense_core(cells: DataFrame, min_cells: int) -> DataFrame:
         for side, (ids, n_found) in zip(PAIR, sparse):
             cells = cells.join(ids, side, "anti") if n_found else cells
         cells = materialize(cells.select(*columns))
+        release(*superseded, *[ids for ids, _ in sparse])
+        superseded = (cells,)
 
 
 def _without_chains(cells: DataFrame, min_cells: int) -> DataFrame:
