@@ -39,6 +39,16 @@ class Workspace:
         self._signatures: dict[str, str] = {}
         self._building: dict[str, Lock] = {}
 
+    def within(self, folder: str, **inputs: DataFrame) -> Workspace:
+        """A workspace that keeps its tables in ``folder``, and in which ``inputs`` stand in."""
+        inner = Workspace(self.spark, self.data.path, f"{self.out_dir}/{folder}")
+        inner._inputs, inner._signatures = self._inputs | inputs, self._signatures
+        return inner
+
+    def signatures(self, inputs: Sequence[str]) -> list[str]:
+        """Texts that change whenever a file of these inputs does."""
+        return [self._signature(source) for source in map(self.source, inputs)]
+
     def csv(self, name: str) -> Location:
         return self.data / f"{CSV_KINDS[name]}.csv"
 
@@ -80,8 +90,8 @@ class Workspace:
             return StopWords(self.read("stop_words"))
         return StopWords.english(self.spark)
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.out_dir}/{name}")
+    def table(self, name: str, bucket_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.out_dir}/{name}", bucket_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return its stored rows."""
@@ -99,8 +109,8 @@ class Workspace:
 
         This is how jobs share models, and how a stopped job resumes after its last finished stage.
         """
-        sources = [self._signature(source) for source in map(self.source, inputs)]
-        label = json.dumps([__version__, sources, settings], sort_keys=True, default=str)
+        origin = [__version__, self.signatures(inputs), settings]
+        label = json.dumps(origin, sort_keys=True, default=str)
         table = self.table(name)
         with self._building.setdefault(name, Lock()):
             if table.label() == label:

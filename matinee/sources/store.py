@@ -2,8 +2,11 @@
 
 A table is a folder of Parquet parts, which never change, and of numbered version files, each
 listing the parts that make up the table. A write adds a part and then a version file. A job that
-stops in between leaves the previous version in force, and nothing is ever overwritten or deleted.
-A table has one writer at a time.
+stops in between leaves the previous version in force, and no published part is overwritten or
+deleted. A table has one writer at a time.
+
+A small change costs what it brings. Large parts are split into buckets by a key, so that looking up
+a few keys reads a few buckets, and small parts are merged with each other, not into the large ones.
 """
 
 from __future__ import annotations
@@ -14,31 +17,42 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.session import writing
 from matinee.sources.files import Location
 
-# Readers resolve upserts with a join, so the table is rewritten once it has this many parts.
-MAX_UPSERTS = 16
+# Beyond so many parts, the newest are merged.
+MAX_PARTS = 16
+BUCKET_BYTES = 1 << 26
+MAX_BUCKETS = 1 << 16
+
+Record = dict[str, Any]
 
 
 class Table:
-    """A stored table. Writes that name a stream's ``batch`` take effect once, however often run."""
+    """A stored table. Writes that name a stream's ``batch`` take effect once, however often run.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``bucket_by`` is the column that `read_for` looks up, and must be part of any upsert's key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.bucket_by = bucket_by
         self._versions = Location(spark, f"{self.path}/_versions")
 
     def exists(self) -> bool:
         return bool(self._current())
 
+    def n_writes(self) -> int:
+        return self._current().get("number", 0)
+
     def version(self) -> str:
         """A name that changes with every write."""
-        return f"version {self._current().get('number', 0)}"
+        return f"version {self.n_writes()}"
 
     def label(self) -> str | None:
         """What the table was last replaced from, in the writer's own words."""
@@ -49,24 +63,32 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         return self._rows(version)
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their ``bucket_by`` with one of ``rows``.
+
+        Before the first write these are no rows, with the columns of ``rows``.
+        """
+        if not (version := self._current()):
+            return rows.limit(0)
+        buckets = None
+        if (most := max(part["rows"]["n_buckets"] for part in version["parts"])) > 1:
+            buckets = [row[0] for row in rows.select(self._bucket(most)).distinct().collect()]
+        stored, keys = self._rows(version, buckets), rows.select(self.bucket_by).distinct()
+        return stored.join(keys, self.bucket_by, "semi").select(*stored.columns)
+
     def read_or_start(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; before the first write, ``build`` provides them."""
         return self.read() if self.exists() else self.replace(build())
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The stored rows or, before the first write, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
-
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         version = {"schema": rows.schema.jsonValue(), "parts": [{"rows": self._write(rows)}]}
-        self._commit({**version, "label": label, "number": self._current().get("number", 0)})
+        self._commit({**version, "label": label, "number": self.n_writes()})
         return self._rows(version)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if (version := self._next(rows, batch)) is not None:
-            version["parts"].append({"rows": self._write(rows)})
-            self._commit(version)
+            self._add(version, {"rows": self._write(rows)})
 
     def upsert(
         self,
@@ -83,53 +105,94 @@ class Table:
             return
         part = {"rows": self._write(rows)}
         if touched is not None and version["parts"]:
-            part["keys"] = self._write(touched.select(*key))
-        version["key"] = list(key)
-        version["parts"].append(part)
-        if len(version["parts"]) > MAX_UPSERTS:
-            version["parts"] = [{"rows": self._write(self._rows(version))}]
-        self._commit(version)
-
-    def _rows(self, version: dict[str, Any]) -> DataFrame:
-        schema, parts = StructType.fromJson(version["schema"]), version["parts"]
-
-        def scan(*names: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*[f"{self.path}/{n}" for n in names])
-
-        if "key" not in version or len(parts) == 1:
-            return scan(*[part["rows"] for part in parts])
-        key = version["key"]
-        rows = [scan(part["rows"]).withColumn("_part", F.lit(at)) for at, part in enumerate(parts)]
-        claims = [
-            scan(part.get("keys", part["rows"])).select(*key, F.lit(at).alias("_owner"))
-            for at, part in enumerate(parts[1:], start=1)
-        ]
-        owners = reduce(DataFrame.union, claims).groupBy(*key).agg(F.max("_owner").alias("_owner"))
+            part["keys"] = self._write(touched.select(*key), part["rows"]["n_buckets"])
+        self._add({**version, "key": list(key)}, part)
+
+    def _add(self, version: Record, part: Record) -> None:
+        parts = [*version["parts"], part]
+        if len(parts) > MAX_PARTS:
+            sizes, first = [part["rows"]["n_bytes"] for part in parts], len(parts) - 2
+            # A part is rewritten only together with at least as much newer data.
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            newest = {**version, "parts": parts[first:]}
+            merged = {"rows": self._write(self._rows(newest))}
+            if first and any("keys" in part for part in parts[first:]):
+                claimed = self._claims(newest, 0).drop("_owner")
+                merged["keys"] = self._write(claimed, merged["rows"]["n_buckets"])
+            parts[first:] = [merged]
+        self._commit({**version, "parts": parts})
+
+    def _rows(self, version: Record, buckets: list[int] | None = None) -> DataFrame:
+        folders = [part["rows"] for part in version["parts"]]
+        if "key" not in version or len(folders) == 1:
+            return self._scan(version, folders, buckets)
+        parts = [self._scan(version, [folder], buckets) for folder in folders]
         return (
-            reduce(DataFrame.union, rows)
-            .join(owners, key, "left")
+            _numbered(parts, "_part", 0)
+            .join(self._claims(version, 1, buckets), version["key"], "left")
             .where(F.col("_part") >= F.coalesce("_owner", F.lit(0)))
-            .select(*schema.names)
+            .select(*parts[0].columns)
         )
 
-    def _current(self) -> dict[str, Any]:
+    def _claims(self, version: Record, first: int, buckets: list[int] | None = None) -> DataFrame:
+        """For every key of the parts from ``first`` on, the newest of them as its ``_owner``."""
+        keys = [
+            self._scan(version, [part.get("keys", part["rows"])], buckets).select(*version["key"])
+            for part in version["parts"][first:]
+        ]
+        owners = _numbered(keys, "_owner", first).groupBy(*version["key"])
+        return owners.agg(F.max("_owner").alias("_owner"))
+
+    def _scan(self, version: Record, folders: list[Record], buckets: list[int] | None) -> DataFrame:
+        paths = []
+        for folder in folders:
+            path = f"{self.path}/{folder['name']}"
+            if folder["n_buckets"] == 1 or buckets is None:
+                paths.append(path)
+            else:
+                wanted = {f"bucket={bucket % folder['n_buckets']}" for bucket in buckets}
+                paths += [f"{path}/{n}" for n in Location(self.spark, path).names() if n in wanted]
+        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets))
+
+    def _current(self) -> Record:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         return json.loads((self._versions / max(names)).read_text()) if names else {}
 
-    def _next(self, rows: DataFrame, batch: int | None) -> dict[str, Any] | None:
+    def _next(self, rows: DataFrame, batch: int | None) -> Record | None:
         """The version to build on, or None if ``batch`` has been applied already."""
         version = self._current() or {"schema": rows.schema.jsonValue(), "parts": [], "number": 0}
         if batch is None:
             return version
         return None if batch <= version.get("batch", batch - 1) else {**version, "batch": batch}
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, n_buckets: int | None = None) -> Record:
+        """Write a folder, by default in as many buckets, a power of two, as its size calls for."""
         name = f"part-{uuid.uuid4().hex}"
+        folder, writer = Location(self.spark, self.path) / name, rows.write
+        if (n_buckets or 1) > 1:
+            dealt = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+            writer = dealt.write.partitionBy("bucket")
         with writing(rows.sparkSession):
-            rows.write.parquet(f"{self.path}/{name}")
-        return name
-
-    def _commit(self, version: dict[str, Any]) -> None:
+            writer.parquet(folder.path)
+        n_bytes = folder.size()
+        if n_buckets or not self.bucket_by or n_bytes <= BUCKET_BYTES:
+            return {"name": name, "n_bytes": n_bytes, "n_buckets": n_buckets or 1}
+        needed = min(1 << (n_bytes // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        in_buckets = self._write(self.spark.read.schema(rows.schema).parquet(folder.path), needed)
+        folder.remove()
+        return in_buckets
+
+    def _commit(self, version: Record) -> None:
         number = version["number"] + 1
         record = json.dumps({**version, "number": number})
         (self._versions / f"{number:012d}.json").create_text(record)
+
+
+def _numbered(frames: list[DataFrame], name: str, first: int) -> DataFrame:
+    marked = [rows.withColumn(name, F.lit(at)) for at, rows in enumerate(frames, first)]
+    return reduce(DataFrame.union, marked)

@@ -27,7 +27,7 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load delivered CSV lines of all three kinds as they land, with a ledger per file."""
     work = Workspace(spark, data_dir, out_dir)
-    ledger = work.table("live_ledger")
+    ledger = work.table("live_ledger", bucket_by="file_name")
 
     def apply(lines: DataFrame, batch: int) -> None:
         checked = materialize(deliveries.check_lines(lines))
@@ -35,10 +35,10 @@ def stream_csv_ingest(
         verdicts = checked.select(
             *FILE, accepted.alias("n_accepted"), (1 - accepted).alias("n_rejected")
         )
-        files = lines.select(*FILE).distinct()
+        nothing_yet = lines.select(*FILE, F.lit(0), F.lit(0)).toDF(*verdicts.columns).distinct()
         totals = (
-            verdicts.union(files.select(*FILE, F.lit(0), F.lit(0)))
-            .union(ledger.read_or_empty(verdicts).join(files, FILE, "semi"))
+            verdicts.union(nothing_yet)
+            .union(ledger.read_for(nothing_yet))
             .groupBy(*FILE)
             .agg(F.sum("n_accepted").alias("n_accepted"), F.sum("n_rejected").alias("n_rejected"))
         )
@@ -63,11 +63,19 @@ def stream_user_item_matrix(
 ) -> DataFrame:
     """Keep the stored user-item matrix current. No rating is too late, so there is no watermark."""
     work = Workspace(spark, data_dir, out_dir)
-    ratings, table = work.stream("ratings", files_per_batch), work.table("live_matrix")
-    values = matrix.collapse(ratings, F.max("load_day").alias("last_load_day"))
+    ratings = work.stream("ratings", files_per_batch)
+    table = work.table("live_matrix", bucket_by="user_id")
+    totals = {"rating": F.max, "n_rows": F.sum, "last_load_day": F.max}
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        values = matrix.collapse(arrived, F.max("load_day").alias("last_load_day"))
+        both = values.union(table.read_for(values).join(values, PAIR, "semi"))
+        merged = both.groupBy(*PAIR).agg(*[total(n).alias(n) for n, total in totals.items()])
+        table.upsert(merged, PAIR, batch)
+
     run(
         work,
-        Flow("live_matrix", values, lambda rows, batch: table.upsert(rows, PAIR, batch)),
+        Flow("live_matrix", ratings, apply),
         set_aside(work, "unusable_ratings", ratings.where(fails(is_on_scale()))),
         every=every,
     )
@@ -84,11 +92,8 @@ def stream_content_documents(
 ) -> DataFrame:
     """Keep every movie's cleaned document current as tags arrive, in whatever order."""
     work = Workspace(spark, data_dir, out_dir)
-    movies, tag_log, table = (
-        work.read("movies"),
-        work.table("live_document_tags"),
-        work.table("live_documents"),
-    )
+    movies, table = work.read("movies"), work.table("live_documents")
+    tag_log = work.table("live_document_tags", bucket_by="movie_id")
     tags = work.stream("movie_tags", files_per_batch).select("movie_id", "line_no", "tag").dropna()
 
     def apply(arrived: DataFrame, batch: int) -> None:
@@ -99,9 +104,8 @@ def stream_content_documents(
             if table.exists()
             else movies
         )
-        table.upsert(
-            documents.documents(touched, tag_log.read(), work.stop_words), ["movie_id"], batch
-        )
+        renewed = documents.documents(touched, tag_log.read_for(arrived), work.stop_words)
+        table.upsert(renewed, ["movie_id"], batch)
 
     run(work, Flow("live_documents", tags, apply), every=every)
     return table.read()

@@ -13,6 +13,8 @@ from matinee.plans.workspace import Workspace
 from matinee.scratch import materialize, side_by_side
 from matinee.streaming.runner import Flow, run, set_aside
 
+WEEK = ["week_start", "movie_id"]
+
 
 def stream_trending_movies(
     spark: SparkSession,
@@ -31,37 +33,31 @@ def stream_trending_movies(
     """
     work = Workspace(spark, data_dir, out_dir)
     ratings, on_time = work.stream("ratings", files_per_batch), activity.is_on_time(max_delay_days)
-    chart = work.table("weekly_chart")
-    likers = (
-        ratings.where(on_time & is_like())
-        .select(activity.week_start().alias("week_start"), *PAIR)
-        .dropDuplicates()
-        .groupBy("week_start", "movie_id")
-        .agg(F.count("*").alias("n_likers"))
-    )
-
-    def apply(changed: DataFrame, batch: int) -> None:
+    chart = work.table("weekly_chart", bucket_by="week_start")
+    counts = work.table("weekly_counts", bucket_by="week_start")
+    counted = work.table("weekly_likers", bucket_by="user_id")
+    week = activity.week_start().alias("week_start")
+    likes = ratings.where(on_time & is_like()).select(week, *PAIR)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        new = materialize(arrived.distinct().join(counted.read_for(arrived), likes.columns, "anti"))
+        added = new.groupBy(*WEEK).agg(F.count("*").alias("n_likers"))
+        both = added.union(counts.read_for(added).join(added, WEEK, "semi"))
+        changed = materialize(both.groupBy(*WEEK).agg(F.sum("n_likers").alias("n_likers")))
         # Counts only grow, so a movie can enter a chart only in a batch that changes its count.
-        charted = chart.read_or_empty(changed).join(
-            changed.select("week_start").distinct(), "week_start"
-        )
-        contenders = changed.union(charted.select(*changed.columns)).groupBy(
-            "week_start", "movie_id"
-        )
-        ranked = top_k(
-            contenders.agg(F.max("n_likers").alias("n_likers")),
-            ["week_start"],
-            "n_likers",
-            "movie_id",
-            top_n,
-        )
+        both = changed.union(chart.read_for(changed).select(*changed.columns))
+        contenders = both.groupBy(*WEEK).agg(F.max("n_likers").alias("n_likers"))
+        ranked = top_k(contenders, ["week_start"], "n_likers", "movie_id", top_n)
+        # Each table is derived from those after it, so a batch can be replayed from any point.
         chart.upsert(
             ranked.select("week_start", "rank", "movie_id", "n_likers"), ["week_start"], batch
         )
+        counts.upsert(changed, WEEK, batch)
+        counted.append(new, batch)
 
     run(
         work,
-        Flow("weekly_chart", likers, apply),
+        Flow("weekly_chart", likes, apply),
         set_aside(work, "late_ratings", ratings.where(fails(on_time))),
         every=every,
     )
@@ -83,14 +79,12 @@ def stream_rating_sessions(
     old sittings, so the stored sittings are the state, and each batch is merged into them.
     """
     work = Workspace(spark, data_dir, out_dir)
-    table = work.table("sittings")
+    table = work.table("sittings", bucket_by="user_id")
 
     def apply(ratings: DataFrame, batch: int) -> None:
         spans = materialize(activity.bursts(ratings, max_gap))
-        earlier = table.read_or_empty(spans).join(spans.select("user_id").distinct(), "user_id")
-        table.upsert(
-            activity.merge_sittings(spans.unionByName(earlier), max_gap), ["user_id"], batch
-        )
+        merged = activity.merge_sittings(spans.unionByName(table.read_for(spans)), max_gap)
+        table.upsert(merged, ["user_id"], batch)
 
     run(
         work,
@@ -111,7 +105,8 @@ def stream_prediction_feedback(
 ) -> DataFrame:
     """Match prediction requests with the ratings that follow them, whichever arrives first."""
     work = Workspace(spark, data_dir, out_dir)
-    request_log, rating_log = work.table("feedback_requests"), work.table("feedback_ratings")
+    request_log = work.table("feedback_requests", bucket_by="user_id")
+    rating_log = work.table("feedback_ratings", bucket_by="user_id")
     outcomes = work.table("prediction_outcomes")
     requests = work.stream("prediction_requests", files_per_batch)
     ratings = (
@@ -129,9 +124,10 @@ def stream_prediction_feedback(
         side_by_side(
             lambda: request_log.append(asked, batch), lambda: rating_log.append(rated, batch)
         )
-        reopened = request_log.read().join(materialize(rated.select(*PAIR).distinct()), PAIR)
+        reopened = request_log.read_for(rated).join(rated.select(*PAIR).distinct(), PAIR)
         open_requests = materialize(asked.unionByName(reopened).distinct())
-        answers = rating_log.read().join(materialize(open_requests.select(*PAIR).distinct()), PAIR)
+        pairs = open_requests.select(*PAIR).distinct()
+        answers = rating_log.read_for(pairs).join(pairs, PAIR)
         outcomes.upsert(
             activity.first_answers(open_requests, answers, days).drop("requested_at"),
             ["request_id"],
