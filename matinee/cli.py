@@ -21,6 +21,8 @@ from matinee.plans import (
     lists,
     maintenance,
     ratings,
+    releases,
+    tuning,
 )
 from matinee.scratch import scratch_scope
 from matinee.session import build_session
@@ -29,6 +31,7 @@ from matinee.sources.store import Table
 from matinee.streaming import loading, scoring, signals
 
 BATCH = (ingest, ratings, collaborative, content, corpus, lists, maintenance, evaluation, learning)
+END_TO_END = (tuning, releases)
 STREAMING = (loading, signals, scoring)
 
 
@@ -36,7 +39,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in (*BATCH, *STREAMING)
+        for module in (*BATCH, *END_TO_END, *STREAMING)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -31,12 +31,19 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def word_pairs(words: Column) -> Column:
-    """Each two consecutive elements of ``words``, joined by a space."""
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b)
-    )
+def word_runs(words: Column, length: int) -> Column:
+    """Each ``length`` consecutive elements of ``words``, joined by spaces."""
+    count = F.greatest(F.size(words) - length + 1, F.lit(0))
+    runs = words
+    for step in range(1, length):
+        following = F.slice(words, step + 1, count)
+        runs = F.zip_with(F.slice(runs, 1, count), following, lambda a, b: F.concat_ws(" ", a, b))
+    return runs
+
+
+def last_words(words: Column, count: int) -> Column:
+    """The last ``count`` elements of ``words``, or all if there are fewer."""
+    return F.slice(words, F.greatest(F.size(words) - count + 1, F.lit(1)), count)
 
 
 def joined_in_order(text: Column, order: str) -> Column:

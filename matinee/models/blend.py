@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
-from matinee.operators import content_lists
-from matinee.operators.small_catalogue import with_similarity
-from matinee.operators.sparse import as_matches
+from matinee.operators.sparse import as_matches, with_similarity
 from matinee.scratch import materialize
 
 # A user with more train cells than this is summed up by term instead of compared movie by movie.
 MAX_PAIRED_HISTORY = 256
+# A document with more terms than this is never part of such a sum.
+LONG_DOCUMENT = 1000
 
 
 def content_predictions(test: DataFrame, train: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def content_predictions(test: DataFrame, train: DataFrame, vectors: DataFrame) -
     )
     # A long document is compared as a whole, so that it is not spelled out once per user.
     short_documents = materialize(
-        vectors.groupBy("movie_id").count().where(F.col("count") <= content_lists.LONG_DOCUMENT)
+        vectors.groupBy("movie_id").count().where(F.col("count") <= LONG_DOCUMENT)
     )
 
     def sort_out(cells: DataFrame) -> tuple[DataFrame, DataFrame]:

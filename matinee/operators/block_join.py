@@ -31,16 +31,18 @@ from pyspark.sql import functions as F
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH
-from matinee.operators.tasks import for_every_task, run_tasks
+from matinee.operators.tasks import run_tasks, run_tasks_sharing
 from matinee.scratch import materialize, materialize_counted
 
-# A posting list is long beyond this. Callers may send long lists only if all of them together fit
-# one block.
+# A posting list is long beyond this. Callers may send a long list only if it fits a slice of a
+# block.
 MAX_POSTING = 8192
 # The vector entries that one task holds.
 BLOCK_ENTRIES = 8_000_000
 # No query takes up more than one in so many parts of a block.
 SLICES_PER_BLOCK = 8
+# The posting lists are broadcast if together they have no more entries than this.
+BROADCAST_ENTRIES = 500_000
 # The products that are worth a task of their own, and the most that a task should work through.
 MIN_BLOCK_PRODUCTS = 100_000
 MAX_BLOCK_PRODUCTS = 500_000_000
@@ -63,7 +65,8 @@ class JoinSize:
     def n_blocks(self, cores: int) -> int:
         # A block holds its queries and their posting lists, but never more than all the lists.
         listed = self.products if self.match_entries > BLOCK_ENTRIES else 0
-        for_memory = (self.query_entries + listed) / BLOCK_ENTRIES
+        room = max(BLOCK_ENTRIES - self.long_entries, BLOCK_ENTRIES / SLICES_PER_BLOCK)
+        for_memory = (self.query_entries + listed) / room
         for_speed = min(cores, self.products / MIN_BLOCK_PRODUCTS)
         return math.ceil(max(for_memory, for_speed, self.products / MAX_BLOCK_PRODUCTS, 1))
 
@@ -163,12 +166,12 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
     postings = matches.groupBy(F.col("feature").alias("listed")).agg(
         F.collect_list(F.struct(*matches.drop("feature").columns)).alias("entries")
     )
-    if size.match_entries <= min(BLOCK_ENTRIES, size.products / n_blocks):
-        # All the lists fit one task, and a block would ask for most of them anyway.
-        lists = for_every_task(postings, n_blocks)
+    if size.match_entries <= min(BROADCAST_ENTRIES, size.products / n_blocks) and n_blocks > 1:
+        # Every block would ask for most of the lists anyway.
+        run, lists = run_tasks_sharing, postings
     else:
         needed = dealt.select(F.col("feature").alias("listed"), "task").distinct()
-        lists = needed.join(postings.hint("merge"), "listed")
+        run, lists = run_tasks, needed.join(postings.hint("merge"), "listed")
 
     types = dict(queries.dtypes + matches.dtypes)
     sums = ["weight", "shared"]
@@ -179,6 +182,6 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
         "rank int",
         *[f"{name} double" for name in sums],
     ]
-    return run_tasks(
+    return run(
         dealt, lists, n_blocks, partial(scan_block, columns=sums, rule=rule), ", ".join(schema)
     )

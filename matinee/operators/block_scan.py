@@ -17,8 +17,6 @@ from matinee.functions.scores import SCALE
 from matinee.functions.vectors import as_matrix, find_sorted, positions, ranges
 
 PRODUCTS_AT_ONCE = 48_000
-# Under a lower weight, entries of different strength could round to the same score.
-MIN_STRENGTH = 1e-3
 
 Columns = dict[str, np.ndarray]
 
@@ -83,12 +81,16 @@ class Postings:
     def cut_dominant_lists(self) -> None:
         query, settings = self.queries.number, self.queries.per_id
         # Every other product and every exclusion can take one entry out of the running.
-        head = settings["k"][query] + np.bincount(query, self.sizes + 1)[query] - self.sizes
+        others = np.bincount(query, self.sizes + 1).astype(np.int64)[query] - self.sizes
+        head = settings["k"][query] + others
         is_whole = settings["slices"][query] == 1
-        is_heavy = self.queries.strength() >= MIN_STRENGTH
-        (rows,) = ((self.sizes > 2 * head) & is_whole & is_heavy).nonzero()
+        (rows,) = ((self.sizes > 2 * head) & is_whole).nonzero()
         starts, one_each = np.unique(self.starts[rows], return_index=True)
-        self._sort_lists(starts, self.sizes[rows[one_each]])
+        gaps = self._sort_lists(starts, self.sizes[rows[one_each]])
+        # Scores are rounded, and equal ones go by id. So a list is not cut where entries of
+        # different strength could round to the same score.
+        apart = self.queries.strength()[rows] * gaps[self.starts[rows] + head[rows] - 1]
+        rows = rows[apart > 2 / SCALE]
         self.sizes[rows], self.cut_row[query[rows]] = head[rows], rows
 
     def products(self, rows: np.ndarray, local: np.ndarray) -> Products:
@@ -102,8 +104,11 @@ class Postings:
         more = self._look_up(Products(*[column[beside_a_cut] for column in listed]))
         return Products(*map(np.append, listed, more))
 
-    def _sort_lists(self, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Order these lists by falling strength, and index their places by list and match."""
+    def _sort_lists(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Order these lists by falling strength, and index their places by list and match.
+
+        Returns, for each of their places, how close the nearest other strength on its list is.
+        """
         at, start = ranges(starts, lengths), starts.repeat(lengths)
         match, strength = self.matches.number[at], self.matches.strength()[at].round(12)
         order = np.lexsort((match, -strength, start))
@@ -111,6 +116,12 @@ class Postings:
         self.keys, found = np.unique(start << 32 | match[order], return_index=True)
         self.key_at = at[found]
 
+        drops = np.where(at == start, np.inf, -np.diff(strength[order], prepend=0))
+        steps, run = np.append(drops[drops > 0], np.inf), np.cumsum(drops > 0) - 1
+        gaps = np.zeros(len(self.entry_at))
+        gaps[at] = np.minimum(steps[run], steps[run + 1])
+        return gaps
+
     def _look_up(self, met: Products) -> Products:
         """The products that the cuts left out for the pairs that have ``met`` elsewhere."""
         row = self.cut_row[self.queries.number[met.row]]

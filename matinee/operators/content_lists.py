@@ -1,39 +1,39 @@
 """Content-based lists: unseen movies, by their summed similarity to the movies that a user liked.
 
 Nearly every movie shares a genre with something that a user liked, so a join on terms would pair
-users with the whole catalogue. A catalogue of bounded size is searched inside each task instead
-(see ``small_catalogue``). A larger one is searched by the threshold algorithm (Fagin, Lotem and
-Naor 2001), which is just as exact:
+users with the whole catalogue. The threshold algorithm (Fagin, Lotem and Naor 2001) is exact
+without that:
 
 1. Each liked group gets a list of its closest groups, once for all users. Whatever is not on that
    list is at most as similar as its last entry.
 2. These lists bound every group's score for a user from above. The few groups with the highest
    bounds are scored in full.
-3. If enough of them beat the bound of all the rest, the user is done. The few users left in doubt
-   get an exact search with their whole term profile.
+3. If enough of them beat the bound of all the rest, the user is done. For the few users left in
+   doubt the search is repeated with longer lists.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import select_as
 from matinee.functions.ratings import MAX_RATING, MIN_LIKE, PAIR, has_ids, is_like
 from matinee.functions.scores import comparable
-from matinee.operators import small_catalogue
 from matinee.operators.content_index import ContentIndex
 from matinee.operators.nearest import best_matches
 from matinee.operators.ranking import top_k
+from matinee.operators.shortlists import full_scores
 from matinee.operators.sparse import MATCH, as_matches, as_queries
-from matinee.scratch import materialize, materialize_counted, materialize_with, side_by_side
+from matinee.scratch import materialize, materialize_counted, materialize_with, release
 
-# Both affect speed only: the length of a liked group's list, and how many groups beyond the length
-# of a user's list are scored in full.
-LIST_DEPTH = 1000
-SPARE_GROUPS = 10
-# A document with more terms than this is never copied into the profiles of those who like it.
-LONG_DOCUMENT = 1000
+# These affect speed only: the first length of a liked group's list, how many groups beyond the
+# length of a user's list are first scored in full, and the factor by which both then grow.
+LIST_DEPTH = 256
+SPARE_GROUPS = 12
+DEEPENING = 8
 
 
 def viewing_history(ratings: DataFrame, min_rating: float | Column = MIN_LIKE) -> DataFrame:
@@ -56,27 +56,22 @@ def strongest_terms(history: DataFrame, vectors: DataFrame, top_n: int) -> DataF
     return select_as(found, user_id="query_id", rank="rank", term="match_id", weight="score")
 
 
-def recommend(history: DataFrame, index: ContentIndex, top_n: int | Column) -> DataFrame:
+def recommend(
+    history: DataFrame, index: ContentIndex, top_n: int | Column, include_zero: bool = True
+) -> DataFrame:
     """``user_id, rank, movie_id, content_score`` for every user who likes a listed movie.
 
-    ``top_n`` may be a column of ``history`` that gives each user a length of their own.
+    ``top_n`` may be a column of ``history`` that gives each user a length of their own. With
+    ``include_zero``, unrelated movies fill short lists.
     """
     tastes = materialize(_tastes(history.withColumn("k", F.lit(top_n).cast("bigint")), index))
-    (users, longest), is_small = side_by_side(
-        lambda: materialize_with(_users(tastes), k=F.max("k")),
-        lambda: small_catalogue.fits(index.vectors),
-    )
-    if is_small:
-        queries = _as_queries(tastes.drop("k").join(users, "query_id"), F.col("n_groups"))
-        scored = _needed_groups(
-            small_catalogue.best_sums(queries, index.as_matches()), tastes, users, index
-        )
-    else:
-        scored = _search_by_threshold(tastes, users, index)
+    users, longest = materialize_with(_users(tastes), k=F.max("k"), take=F.max("take"))
+    scored, most = _search_by_threshold(tastes, users, index), longest["take"] or 0
 
     seen = history.select(F.col("user_id").alias("query_id"), "movie_id")
-    related = materialize(index.first_members(scored).join(seen, seen.columns, "anti"))
-    candidates = index.padded(related, users).join(seen, seen.columns, "anti")
+    candidates = materialize(index.first_members(scored, most).join(seen, seen.columns, "anti"))
+    if include_zero:
+        candidates = index.padded(candidates, users, most).join(seen, seen.columns, "anti")
     ranked = top_k(candidates, ["query_id"], "score", "movie_id", longest["k"] or 0)
     lists = ranked.join(users, "query_id").where(F.col("rank") <= F.col("k"))
     return select_as(
@@ -122,60 +117,53 @@ def _as_queries(tastes: DataFrame, k: Column) -> DataFrame:
 
 
 def _search_by_threshold(tastes: DataFrame, users: DataFrame, index: ContentIndex) -> DataFrame:
-    likes = tastes.where(F.col("weight") > 0).select(
-        "query_id", F.col("group_id").alias("feature"), "weight"
-    )
-    shortlist, ceilings = _shortlist(tastes, likes, index)
-    scored = materialize(
-        _needed_groups(_full_scores(shortlist, likes, index), tastes, users, index)
-    )
-    doubtful, n_doubtful = materialize_counted(_in_doubt(scored, ceilings, users))
-    if not n_doubtful:
-        return scored
-    searched = _needed_groups(_search_profiles(doubtful, likes, index), tastes, users, index)
-    return scored.join(doubtful, "query_id", "anti").unionByName(searched)
+    """The `_needed_groups` of all users. Lists that hold all related groups leave no doubt."""
+    depth, spare, settled = LIST_DEPTH, SPARE_GROUPS, []
+    while True:
+        likes = tastes.where(F.col("weight") > 0).select(
+            "query_id", F.col("group_id").alias("feature"), "weight"
+        )
+        lists, floors = _closest_groups(likes, index, depth)
+        surplus = (F.col("score") - F.coalesce("floor", F.lit(0.0))).alias("weight")
+        above_floor = lists.join(floors, "feature", "left").select("match_id", "feature", surplus)
+        shortlist, n_pairs = materialize_counted(
+            best_matches(_as_queries(tastes, F.col("k") + spare), above_floor.where("weight > 0"))
+        )
+        release(lists)
+
+        scores = full_scores(shortlist.select(*MATCH), n_pairs, likes, index.as_matches())
+        scored = materialize(_needed_groups(scores, tastes, users, index))
+        users, n_doubtful = materialize_counted(
+            _in_doubt(scored, _ceilings(likes, floors, shortlist), users)
+        )
+        release(shortlist, floors)
+        if not n_doubtful:
+            return reduce(DataFrame.unionByName, settled, scored)
+        settled.append(scored.join(users, "query_id", "anti"))
+        tastes = materialize(tastes.join(users, "query_id", "semi"))
+        depth, spare = depth * DEEPENING, spare * DEEPENING
 
 
-def _shortlist(
-    tastes: DataFrame, likes: DataFrame, index: ContentIndex
+def _closest_groups(
+    likes: DataFrame, index: ContentIndex, depth: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each user's most promising groups, and the ``ceiling`` on the score of any other."""
-    liked_groups = materialize(
-        likes.select(F.col("feature").alias("query_id"), F.lit(LIST_DEPTH).alias("k")).distinct()
-    )
-    lists = materialize(
-        index.closest(liked_groups).select(
-            F.col("query_id").alias("feature"), "match_id", "score", "rank"
-        )
-    )
-    floors = materialize(
-        lists.where(F.col("rank") == LIST_DEPTH).select("feature", F.col("score").alias("floor"))
-    )
-    surplus = F.col("score") - F.coalesce("floor", F.lit(0.0))
-    above_floor = lists.join(floors, "feature", "left").select(
-        "match_id", "feature", surplus.alias("weight")
-    )
+    """The lists of the liked groups, and the ``floor`` of those that were cut at ``depth``."""
+    wanted = likes.select(F.col("feature").alias("query_id"), F.lit(depth).alias("k")).distinct()
+    closest = index.closest(materialize(wanted)).withColumnRenamed("query_id", "feature")
+    lists = materialize(closest.select("feature", "match_id", "score", "rank"))
+    ends = lists.where(F.col("rank") == depth)
+    return lists, materialize(ends.select("feature", F.col("score").alias("floor")))
 
-    queries = _as_queries(tastes, F.col("k") + SPARE_GROUPS)
-    shortlist = materialize(best_matches(queries, above_floor.where(F.col("weight") > 0)))
-    ceilings = (
+
+def _ceilings(likes: DataFrame, floors: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """Per user, the ``ceiling`` on the score of any group outside the shortlist."""
+    return (
         likes.join(floors, "feature")
         .select("query_id", (F.col("weight") * F.col("floor")).alias("score"))
         .union(shortlist.where(F.col("rank") == F.col("k")).select("query_id", "score"))
         .groupBy("query_id")
         .agg(F.sum("score").alias("ceiling"))
     )
-    return shortlist.select(*MATCH), ceilings
-
-
-def _full_scores(shortlist: DataFrame, likes: DataFrame, index: ContentIndex) -> DataFrame:
-    parts = shortlist.join(likes, "query_id").toDF("user_id", "match_id", "query_id", "weight")
-    return (
-        small_catalogue.with_similarity(parts, index.as_matches())
-        .groupBy("user_id", "match_id")
-        .agg(F.sum(F.col("weight") * F.col("similarity")))
-        .toDF(*MATCH, "score")
-    )
 
 
 def _needed_groups(
@@ -214,33 +202,3 @@ def _in_doubt(scored: DataFrame, ceilings: DataFrame, users: DataFrame) -> DataF
     # The lists behind a ceiling were cut at rounded scores, so it is given a small margin.
     beaten = F.coalesce("last", F.lit(0.0)) > F.col("ceiling") * (1 + 1e-6) + 1e-8
     return users.join(ceilings.join(ends, "query_id", "left").where(~beaten), "query_id", "semi")
-
-
-def _search_profiles(users: DataFrame, likes: DataFrame, index: ContentIndex) -> DataFrame:
-    """A sum of similarities is one dot product with the sum of the liked vectors.
-
-    A long document enters that sum as a feature of its own, which each group holds with its
-    similarity to the document.
-    """
-    lengths = index.as_queries().groupBy("query_id").count()
-    long_documents = materialize(
-        lengths.where(F.col("count") > LONG_DOCUMENT).select(
-            "query_id", F.lit(index.groups.count()).alias("k")
-        )
-    )
-    # No term contains this sign.
-    own_feature = F.concat(F.lit("#"), F.col("query_id").cast("string"))
-    related = index.closest(long_documents).select("match_id", own_feature, "score")
-    ingredients = (
-        index.as_queries()
-        .join(long_documents, "query_id", "anti")
-        .union(long_documents.select("query_id", own_feature, F.lit(1.0)))
-    )
-    profiles = (
-        likes.toDF("query_id", "group_id", "liking")
-        .join(users, "query_id")
-        .join(materialize(ingredients).withColumnRenamed("query_id", "group_id"), "group_id")
-        .groupBy("query_id", "feature", F.col("take").alias("k"))
-        .agg(F.sum(F.col("liking") * F.col("weight")).alias("weight"))
-    )
-    return best_matches(materialize(profiles), materialize(index.as_matches().union(related)))

@@ -6,11 +6,14 @@ bounded stretch of the tag file, and is put together only where the whole text i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import spaced_genres
-from matinee.functions.text import joined_in_order
+from matinee.functions.text import joined_in_order, last_words, word_runs
 from matinee.operators import tfidf
 from matinee.operators.stop_words import StopWords
 from matinee.scratch import materialize
@@ -20,6 +23,13 @@ PIECE_BITS = 16
 PIECE = ["movie_id", "piece"]
 
 
+class Terms(NamedTuple):
+    """What goes between a movie's genres and tags, and the fewest and most words in a term."""
+
+    separator: str = ""
+    ngram_range: Sequence[int] = tfidf.NGRAM_RANGE
+
+
 def tag_text(tags: DataFrame) -> DataFrame:
     """``movie_id, tags, n_tags``: each movie's tags as one lower-case text."""
     whole = F.coalesce(joined_in_order(F.col("text"), "piece"), F.lit(""))
@@ -44,20 +54,32 @@ def documents(
 
 
 def term_counts(
-    movies: DataFrame, tags: DataFrame, stop_words: StopWords, separator: str = ""
+    movies: DataFrame, tags: DataFrame, stop_words: StopWords, terms: Terms = Terms()
 ) -> DataFrame:
     """``movie_id, term, tf`` of the documents."""
+    lengths = tfidf.term_lengths(terms.ngram_range)
     tokenized = materialize(
-        tfidf.tokenize(_pieces(movies, tags, separator), PIECE, "text", stop_words)
-    )
-    ends = tokenized.where(F.size("tokens") > 0).select(
-        *PIECE, F.element_at("tokens", 1).alias("first"), F.element_at("tokens", -1).alias("last")
+        tfidf.tokenize(_pieces(movies, tags, terms.separator), PIECE, "text", stop_words)
     )
-    previous = F.lag("last").over(Window.partitionBy("movie_id").orderBy("piece"))
-    across_pieces = (
-        ends.select("movie_id", F.concat(previous, F.lit(" "), "first").alias("term")).dropna()
+    # A term can reach so many tokens back, across as many pieces.
+    reach = max(lengths[-1] - 1, 1)
+    earlier = Window.partitionBy("movie_id").orderBy("piece").rowsBetween(-reach, -1)
+    seams = (
+        tokenized.where(F.size("tokens") > 0)
+        .select(
+            *PIECE,
+            F.slice("tokens", 1, reach).alias("first"),
+            last_words(F.col("tokens"), reach).alias("last"),
+        )
+        .withColumn("before", F.flatten(F.collect_list("last").over(earlier)))
     )
-    return tfidf.count_terms(tfidf.terms(tokenized, "movie_id").union(across_pieces), "movie_id")
+    runs = [
+        word_runs(F.concat(last_words(F.col("before"), n - 1), F.slice("first", 1, n - 1)), n)
+        for n in lengths
+    ]
+    across_pieces = seams.select("movie_id", F.explode(F.concat(*runs)))
+    within_pieces = tfidf.terms(tokenized, "movie_id", terms.ngram_range)
+    return tfidf.count_terms(within_pieces.union(across_pieces), "movie_id")
 
 
 def _in_pieces(tags: DataFrame) -> DataFrame:

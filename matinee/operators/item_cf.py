@@ -13,12 +13,14 @@ from matinee.functions.columns import select_as
 from matinee.functions.ratings import PAIR
 from matinee.functions.scores import weighted_mean
 from matinee.operators.nearest import approximate_matches, best_matches
+from matinee.operators.ranking import top_k
 from matinee.operators.sparse import as_matches, as_queries, unit_length
 from matinee.operators.votes import most_voted
-from matinee.scratch import materialize
+from matinee.scratch import materialize, side_by_side
 
 NEIGHBORS = 20
 LINK = ["movie_id", "neighbor_id"]
+MOVIE_PAIR = ["movie_id", "other_id"]
 # The most cells of one user that travel in one row.
 BASKET = 512
 
@@ -28,26 +30,24 @@ def movie_vectors(cells: DataFrame) -> DataFrame:
     return unit_length(cells, "movie_id", "rating").select(*PAIR, "weight")
 
 
-def neighbors(cells: DataFrame, k: int = NEIGHBORS, only: DataFrame | None = None) -> DataFrame:
-    """The list of every movie, or of those in ``only``: itself, then its ``k - 1`` closest."""
+def neighbors(cells: DataFrame, k: int = NEIGHBORS, include_self: bool = True) -> DataFrame:
+    """Every movie's ``k`` closest movies, of which it is itself the first if ``include_self``."""
     if k < 1:
-        raise ValueError("A neighbour list starts with the movie itself, so k must be at least 1.")
+        raise ValueError("k must be at least 1.")
     vectors = movie_vectors(cells)
-    wanted = vectors if only is None else vectors.join(only, "movie_id", "semi")
-    others = best_matches(*_search(wanted, vectors, k - 1)).select(
-        F.col("query_id").alias("movie_id"),
-        (F.col("rank") + 1).alias("rank"),
-        F.col("match_id").alias("neighbor_id"),
-        F.least("score", F.lit(1.0)).alias("similarity"),
+    others = select_as(
+        best_matches(*_search(vectors, k - include_self)),
+        movie_id="query_id",
+        rank="rank",
+        neighbor_id="match_id",
+        similarity=F.least("score", F.lit(1.0)),
     )
-    movies = wanted.select("movie_id").distinct()
-    return others.union(movies.select("movie_id", F.lit(1), "movie_id", F.lit(1.0)))
+    return _after_self(others, vectors.select("movie_id").distinct()) if include_self else others
 
 
-def approximate_neighbors(cells: DataFrame, k: int, max_history: int) -> DataFrame:
-    """Up to ``k`` other movies each, without pairing up histories longer than ``max_history``."""
-    vectors = movie_vectors(cells)
-    found = approximate_matches(*_search(vectors, vectors, k), max_history)
+def approximate_neighbors(cells: DataFrame, k: int, depth: int) -> DataFrame:
+    """Up to ``k`` other movies each, met through the ``depth`` that a rater weighs most in."""
+    found = approximate_matches(*_search(materialize(movie_vectors(cells)), k), k, depth)
     return select_as(
         found,
         movie_id="query_id",
@@ -66,7 +66,7 @@ def centered_neighbors(cells: DataFrame, k: int, min_common: int) -> DataFrame:
     vectors = materialize(
         unit_length(deviations, "movie_id", "deviation", min_norm=1e-9).select(*PAIR, "weight")
     )
-    found = best_matches(*_search(vectors, vectors, k), min_score=1e-6, min_shared=min_common)
+    found = best_matches(*_search(vectors, k), min_score=1e-6, min_shared=min_common)
     return select_as(
         found,
         movie_id="query_id",
@@ -78,51 +78,81 @@ def centered_neighbors(cells: DataFrame, k: int, min_common: int) -> DataFrame:
 
 
 def similarity_matrix(cells: DataFrame) -> DataFrame:
-    """The upper triangle of the cosine matrix: ``movie_id, other_id, n_common, similarity``.
-
-    Every two movies of one user are a cell of this matrix. A long history is cut into baskets, and
-    each pair of baskets is a row of its own, so that it is spread over many tasks.
-    """
-    sizes = materialize(
-        cells.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET).alias("n_baskets"))
-    )
-    baskets = (
-        movie_vectors(cells)
-        .join(sizes, "user_id")
-        .groupBy("user_id", "n_baskets", F.pmod(F.xxhash64("movie_id"), "n_baskets").alias("own"))
-        .agg(F.collect_list(F.struct("movie_id", "weight")).alias("basket"))
-        .select("user_id", "own", F.explode(F.sequence(F.lit(0), F.col("n_baskets") - 1)), "basket")
-    )
-    tiles = baskets.toDF("user_id", "row", "column", "left").join(
-        baskets.toDF("user_id", "column", "row", "right").hint("merge"),
-        ["user_id", "row", "column"],
-    )
+    """The upper triangle of the cosine matrix: ``movie_id, other_id, n_common, similarity``."""
     return (
-        tiles.select(F.inline("left"), "right")
-        .select("movie_id", "weight", F.inline("right").alias("other_id", "other_weight"))
-        .where(F.col("movie_id") < F.col("other_id"))
-        .groupBy("movie_id", "other_id")
+        _rated_together(movie_vectors(cells), cells)
+        .groupBy(*MOVIE_PAIR)
         .agg(
             F.count("*").alias("n_common"),
-            F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0)).alias("similarity"),
+            F.least(F.sum("product"), F.lit(1.0)).alias("similarity"),
         )
     )
 
 
-def refreshed_neighbors(
-    links: DataFrame, cells: DataFrame, changed: DataFrame, k: int
+def dot_product_matrix(cells: DataFrame) -> DataFrame:
+    """``movie_id, other_id, product``: the upper triangle, with squared lengths on its diagonal."""
+    squares = cells.select("movie_id", "movie_id", F.col("rating") * F.col("rating"))
+    return _added_up(_rated_together(cells.withColumnRenamed("rating", "weight"), cells), squares)
+
+
+def product_changes(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """The terms that ``changed`` cells add to the `dot_product_matrix` of the ``known`` ones.
+
+    A product of two ratings grows by the rise of each times the midpoint of the other. So a changed
+    cell is paired with its own user's cells and nothing else.
+    """
+    own = known.join(changed, "user_id", "semi").withColumnRenamed("rating", "before")
+    before, after = F.coalesce("before", F.lit(0.0)), F.coalesce("rating", "before")
+    cells = materialize(
+        own.join(changed, PAIR, "full").select(
+            *PAIR, (after - before).alias("rise"), ((before + after) / 2).alias("midpoint")
+        )
+    )
+    others = cells.select("user_id", F.col("movie_id").alias("other_id"), "midpoint")
+    times = F.when(F.col("movie_id") == F.col("other_id"), 2).otherwise(1)
+    pairs = cells.where(F.col("rise") != 0).drop("midpoint").join(others, "user_id")
+    return _in_triangle(pairs, times * F.col("rise") * F.col("midpoint"))
+
+
+def changed_products(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new value of every entry of ``stored`` that the ``changes`` touch or add."""
+    return _added_up(stored.join(changes, MOVIE_PAIR, "semi"), changes)
+
+
+def reranked_neighbors(
+    links: DataFrame, products: DataFrame, changed: DataFrame, k: int = NEIGHBORS
 ) -> DataFrame:
-    """The model for ``cells``, given its ``links`` from before the ``changed`` cells came in.
+    """The model of ``products``, given its ``links`` from before the movies in ``changed`` did.
 
-    A changed cell alters its movie's length and so all of that movie's similarities. Only the lists
-    of movies that share a rater with it can differ; the others are carried over.
+    A list is ranked anew only if its movie or one of its neighbours changed. Any other list stands
+    but for changed movies that may enter it.
     """
-    changed_movies = materialize(changed.select("movie_id").distinct())
-    raters = materialize(
-        cells.join(changed_movies, "movie_id", "semi").select("user_id").distinct()
+    movies = materialize(changed.select("movie_id").distinct())
+    changed_neighbors = movies.toDF("neighbor_id")
+    is_diagonal = F.col("movie_id") == F.col("other_id")
+    reopened, lengths = side_by_side(
+        lambda: materialize(
+            links.join(changed_neighbors, "neighbor_id").select("movie_id").union(movies).distinct()
+        ),
+        lambda: materialize(
+            products.where(is_diagonal).select("movie_id", F.sqrt("product").alias("length"))
+        ),
+    )
+    both_ways = products.where(~is_diagonal).select(
+        F.stack(F.lit(2), *MOVIE_PAIR, *reversed(MOVIE_PAIR)).alias(*LINK), "product"
+    )
+    cosine = F.least(F.col("product") / F.col("length") / F.col("other_length"), F.lit(1.0))
+    candidates = (
+        both_ways.join(reopened.withColumn("reopened", F.lit(True)), "movie_id", "left")
+        .join(changed_neighbors.withColumn("entering", F.lit(True)), "neighbor_id", "left")
+        .where(F.col("reopened") | F.col("entering"))
+        .join(lengths, "movie_id")
+        .join(lengths.toDF("neighbor_id", "other_length"), "neighbor_id")
+        .select(*LINK, cosine.alias("similarity"))
     )
-    stale = materialize(cells.join(raters, "user_id", "semi").select("movie_id").distinct())
-    return links.join(stale, "movie_id", "anti").unionByName(neighbors(cells, k, only=stale))
+    standing = links.where(F.col("rank") > 1).join(reopened, "movie_id", "anti").drop("rank")
+    ranked = top_k(candidates.unionByName(standing), ["movie_id"], "similarity", "neighbor_id", k)
+    return _after_self(ranked.where(F.col("rank") < k), lengths)
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -203,10 +233,61 @@ def recommend_recent(cells: DataFrame, links: DataFrame, half_life: float, top_n
     return _as_lists(most_voted(_voters(faded, top_n), _endorsements(links)), "score")
 
 
-def _search(wanted: DataFrame, vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+def _after_self(others: DataFrame, movies: DataFrame) -> DataFrame:
+    """Put each of the ``movies`` at the head of its own list."""
+    heads = movies.select("movie_id", F.lit(1), "movie_id", F.lit(1.0))
+    rank = (F.col("rank") + 1).alias("rank")
+    return others.select("movie_id", rank, "neighbor_id", "similarity").union(heads)
+
+
+def _rated_together(weighted: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``product`` of the weights of every two movies of one user, each pair once.
+
+    A history is one basket, whose pairs are spelled out in place. A long one is cut into several,
+    and every two of those are joined in a row of their own, so that it is spread over many tasks.
+    """
+    sizes = cells.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET).alias("n_baskets"))
+    baskets = (
+        weighted.join(materialize(sizes.where(F.col("n_baskets") > 1)), "user_id", "left")
+        .fillna({"n_baskets": 1})
+        .groupBy("user_id", "n_baskets", F.pmod(F.xxhash64("movie_id"), "n_baskets").alias("own"))
+        .agg(F.collect_list(F.struct("movie_id", "weight")).alias("basket"))
+    )
+    within = baskets.select("basket", F.posexplode("basket").alias("at", "cell")).select(
+        "cell.*", F.slice("basket", 1, F.col("at")).alias("right")
+    )
+    copies = baskets.where(F.col("n_baskets") > 1).select(
+        "user_id", "own", F.explode(F.sequence(F.lit(0), F.col("n_baskets") - 1)), "basket"
+    )
+    is_upper = F.col("row") < F.col("column")
+    across = (
+        copies.toDF("user_id", "row", "column", "left")
+        .where(is_upper)
+        .join(
+            copies.toDF("user_id", "column", "row", "right").where(is_upper).hint("merge"),
+            ["user_id", "row", "column"],
+        )
+        .select(F.inline("left"), "right")
+    )
+    pairs = within.union(across).select(
+        "movie_id", "weight", F.inline("right").alias("other_id", "other_weight")
+    )
+    return _in_triangle(pairs, F.col("weight") * F.col("other_weight"))
+
+
+def _in_triangle(pairs: DataFrame, product: Column) -> DataFrame:
+    ends = F.least(*MOVIE_PAIR), F.greatest(*MOVIE_PAIR)
+    return pairs.select(*ends, product).toDF(*MOVIE_PAIR, "product")
+
+
+def _added_up(terms: DataFrame, more: DataFrame) -> DataFrame:
+    return terms.union(more).groupBy(*MOVIE_PAIR).agg(F.sum("product").alias("product"))
+
+
+def _search(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     itself = F.col("movie_id").alias("exclude")
     return (
-        as_queries(wanted, "movie_id", "user_id", F.lit(k).alias("k"), itself),
+        as_queries(vectors, "movie_id", "user_id", F.lit(k).alias("k"), itself),
         as_matches(vectors, "movie_id", "user_id"),
     )
 

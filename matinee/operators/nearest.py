@@ -12,7 +12,7 @@ held back from that join:
    at the rarest of them (Bayardo et al. 2007; Anastasiu and Karypis 2014). A second join
    compares just those.
 
-The result is exact. ``approximate_matches`` stops after the first step.
+The result is exact. ``approximate_matches`` gives that up for a fixed cost per entry.
 """
 
 from __future__ import annotations
@@ -72,17 +72,43 @@ def best_matches(
     return ranked(pairs, size, rule)
 
 
-def approximate_matches(queries: DataFrame, matches: DataFrame, max_posting: int) -> DataFrame:
-    """Like ``best_matches``, but features with over ``max_posting`` holders are never joined.
+def approximate_matches(queries: DataFrame, matches: DataFrame, k: int, depth: int) -> DataFrame:
+    """Most of each query's ``k`` best matches, with true scores, by champion lists.
 
-    Scores are true. A pair can be missed if it shares only such features.
+    Every feature offers only its ``depth`` heaviest holders, so a query meets at most that many
+    matches per entry. What they meet through, and their weights for the few commonest features,
+    give an estimate by which twice ``k`` are shortlisted. Those are scored in full.
     """
-    size, rule = measure(queries, matches), Rule()
-    max_posting = min(max_posting, block_join.MAX_POSTING)
-    if size.longest_posting <= max_posting:
-        return ranked(contenders(queries, matches, size, rule), size, rule)
-    held = _hold_back(queries, matches, max_posting)
-    return ranked(_first_pass(queries, matches, held, size, rule), size, rule)
+    holders = matches.groupBy("feature").count().orderBy(F.desc("count"), "feature")
+    champions, carried = side_by_side(
+        lambda: materialize(top_k(matches, ["feature"], "weight", "match_id", depth).drop("rank")),
+        lambda: [row.feature for row in holders.take(CARRIED)],
+    )
+    is_carried = F.col("feature").isin(carried)
+
+    def described(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+        weights, absent = _carried_weights(carried)
+        summaries = materialize(vectors.where(is_carried).groupBy(key).agg(weights))
+        return rows.join(summaries, key, "left").withColumn("vector", F.coalesce("vector", absent))
+
+    asked = queries.withColumn("k", F.lit(2 * k))
+    offered = champions.withColumn("weight", F.when(is_carried, 0.0).otherwise(F.col("weight")))
+    *sides, size = side_by_side(
+        lambda: described(asked, queries, "query_id"),
+        lambda: described(offered, matches, "match_id"),
+        lambda: measure(asked, offered),
+    )
+    shortlist = materialize(contenders(*sides, size, Rule()).select(*MATCH))
+    return top_k(dot_products(shortlist, queries, matches), ["query_id"], "score", "match_id", k)
+
+
+def _carried_weights(carried: list) -> tuple[Column, Column]:
+    """An aggregate for a ``vector`` of the weights of these features, and its value without any."""
+    weights = [F.max(F.when(F.col("feature") == feature, F.col("weight"))) for feature in carried]
+    return (
+        F.array(*weights).cast("array<double>").alias("vector"),
+        F.array_repeat(F.lit(None).cast("double"), len(carried)),
+    )
 
 
 @dataclass(frozen=True)
@@ -122,9 +148,8 @@ def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
     features, n_features = materialize_counted(holders.where(F.col("count") > limit))
     carried = [row.feature for row in features.orderBy(F.desc("count"), "feature").take(CARRIED)]
 
-    weights = [F.max(F.when(F.col("feature") == feature, F.col("weight"))) for feature in carried]
-    summary = [F.array(*weights).alias("vector")]
-    when_empty = {"vector": F.array_repeat(F.lit(None).cast("double"), len(carried))}
+    weights, absent = _carried_weights(carried)
+    summary, when_empty = [weights], {"vector": absent}
     if n_features > CARRIED:
         rest = F.when(~F.col("feature").isin(carried), F.col("weight"))
         summary += [

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import norm
+from matinee.functions.scores import SCALE, comparable, norm
 from matinee.scratch import materialize, side_by_side
 
 MATCH = ["query_id", "match_id"]
+# A threshold join cuts each posting list into so many grades, and those into lanes of this length.
+GRADES = 16
+LANE_ENTRIES = 1024
 
 
 def as_queries(rows: DataFrame, key: str, feature: str, *more: Column | str) -> DataFrame:
@@ -80,3 +83,49 @@ def dot_products(pairs: DataFrame, queries: DataFrame, matches: DataFrame) -> Da
         .groupBy(*MATCH)
         .agg(F.sum("product").alias("score"), F.count("*").alias("shared"))
     )
+
+
+def with_similarity(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The rows whose ``query_id`` and ``match_id`` share a feature, with their ``similarity``."""
+    pairs = materialize(rows.select(*MATCH).distinct())
+    scored = dot_products(pairs, vectors.withColumnRenamed("match_id", "query_id"), vectors)
+    return rows.join(materialize(scored.select(*MATCH, F.col("score").alias("similarity"))), MATCH)
+
+
+def pairs_above(vectors: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of unit ``vectors``, lower id first, whose ``score`` reaches ``min_score``.
+
+    An entry's *reach* is the length of its vector from there on, rarest feature first. Two vectors
+    score at most the product of their reaches at the first feature that they share (Bayardo et al.
+    2007). So only entries whose reaches can multiply up to the threshold meet, and each pair once.
+    """
+    bar, reach = min_score - 2 / SCALE, F.col("reach")
+    commoner = Window.partitionBy("match_id").orderBy(F.desc("count"), "feature")
+    prefixes = materialize(
+        vectors.join(materialize(vectors.groupBy("feature").count()), "feature")
+        .withColumn("reach", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner)))
+        .where(reach >= bar)
+        .select("match_id", "feature", reach, F.floor(reach * GRADES).alias("grade"))
+    )
+    lists = ["feature", "grade"]
+    n_lanes = F.ceil(F.count("*") / LANE_ENTRIES).alias("n")
+    lanes = materialize(prefixes.groupBy(*lists).agg(n_lanes))
+    weaker = prefixes.join(lanes, lists).withColumn("lane", F.pmod(F.xxhash64("match_id"), "n"))
+    stronger = (
+        prefixes.where(reach * reach >= bar)
+        .withColumn("grade", F.explode(F.sequence(F.floor(bar / reach * GRADES), "grade")))
+        .join(lanes, lists)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        .select(*lists, "lane", F.col("match_id").alias("query_id"), reach.alias("own_reach"))
+    )
+    own = F.col("own_reach")
+    is_stronger = (own > reach) | ((own == reach) & (F.col("query_id") < F.col("match_id")))
+    pairs = materialize(
+        stronger.join(weaker, [*lists, "lane"])
+        .where(is_stronger & (own * reach >= bar))
+        .select(F.least(*MATCH), F.greatest(*MATCH))
+        .toDF(*MATCH)
+        .distinct()
+    )
+    scored = dot_products(pairs, vectors.withColumnRenamed("match_id", "query_id"), vectors)
+    return scored.where(comparable("score") >= comparable(F.lit(min_score)))

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Beyond so many tasks, copies are made in two steps, so that no task has to write them all.
-MAX_DIRECT_COPIES = 256
 
-
-def for_every_task(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """One copy of ``rows`` per ``task``. The caller has checked that they fit one."""
-    relays = math.isqrt(n_tasks) if n_tasks > MAX_DIRECT_COPIES else 1
-    relayed = rows.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(relays - 1))))
-    if relays > 1:
-        relayed = relayed.repartitionById(relays, "task")
-    return relayed.withColumn(
-        "task", F.explode(F.sequence("task", F.lit(n_tasks - 1), F.lit(relays)))
+def run_tasks_sharing(
+    left: DataFrame,
+    right: DataFrame,
+    n_tasks: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like `run_tasks`, with all of ``right`` broadcast. The caller has checked its size."""
+    shared = left.sparkSession.sparkContext.broadcast(right.toArrow())
+    return (
+        left.repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .applyInArrow(lambda rows: work(rows.drop_columns("task"), shared.value), schema)
     )
 
 

@@ -15,6 +15,9 @@ from matinee.operators.sparse import unit_length
 from matinee.operators.stop_words import CLEAN, VECTOR, StopWords
 from matinee.scratch import materialize
 
+# The fewest and the most words in a term.
+NGRAM_RANGE = (1, 2)
+
 
 def clean(rows: DataFrame, key: Sequence[str], column: str, stop_words: StopWords) -> DataFrame:
     """Rewrite ``column`` in lower case, without accents and stop words, with single spaces."""
@@ -31,10 +34,17 @@ def tokenize(rows: DataFrame, key: Sequence[str], column: str, stop_words: StopW
     return stop_words.remove(tokens, key, "tokens", VECTOR)
 
 
-def terms(tokenized: DataFrame, key: str) -> DataFrame:
-    """One row per occurrence of a ``term``: every token, and every two consecutive ones."""
-    tokens = F.col("tokens")
-    return tokenized.select(key, F.explode(F.concat(tokens, text.word_pairs(tokens))).alias("term"))
+def terms(tokenized: DataFrame, key: str, ngram_range: Sequence[int] = NGRAM_RANGE) -> DataFrame:
+    """One row per occurrence of a ``term``: a run of consecutive tokens with a length in range."""
+    runs = [text.word_runs(F.col("tokens"), length) for length in term_lengths(ngram_range)]
+    return tokenized.select(key, F.explode(F.concat(*runs)).alias("term"))
+
+
+def term_lengths(ngram_range: Sequence[int]) -> range:
+    shortest, longest = ngram_range
+    if not 1 <= shortest <= longest:
+        raise ValueError(f"{ngram_range} is no range of term lengths.")
+    return range(shortest, longest + 1)
 
 
 def count_terms(occurrences: DataFrame, key: str) -> DataFrame:

@@ -3,11 +3,12 @@
 Each of a query's features (a rated movie, a similar user) votes for the matches on its posting
 list. A hub is a feature with a very long list, such as a hit that is the neighbour of much of the
 catalogue. Spelling that list out for all the hub's holders would pair most users with most movies,
-so a query's largest hub is consulted only where it can matter: for the matches that got another
-vote, and for enough of the head of its list to fill the query's own.
+so hubs are consulted only where they can matter: for the matches that got another vote, and for
+enough of their best matches to fill the query's list.
 
-The block join does that by itself while the hubs' lists fit a task. Beyond that size it is done
-with joins.
+The block join does that by itself for a single hub of moderate size. Otherwise queries that hold
+the same hubs in the same proportions form a class, of which a rating scale allows only few, and the
+lists of those hubs are merged once per class.
 """
 
 from __future__ import annotations
@@ -15,16 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import comparable
+from matinee.functions.scores import SCALE
 from matinee.operators import block_join
 from matinee.operators.block_join import contenders, measure, ranked, score_of, without_excluded
 from matinee.operators.block_scan import Rule
 from matinee.operators.ranking import first_places, number_rows
-from matinee.operators.sparse import MATCH
+from matinee.operators.sparse import MATCH, fingerprint
 from matinee.scratch import materialize
 
-VOTE = ["query_id", "feature", "match_id"]
-
 
 def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each query's ``k`` best matches: ``query_id, match_id, k, score, shared, rank``.
@@ -32,7 +31,8 @@ def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
     The inputs are those of ``block_join``, with positive weights and an ``exclude`` column.
     """
     size = measure(queries, matches)
-    if size.long_entries <= block_join.BLOCK_ENTRIES:
+    a_slice = block_join.BLOCK_ENTRIES / block_join.SLICES_PER_BLOCK
+    if size.long_entries <= min(size.longest_posting, a_slice):
         sums = contenders(queries, matches, size, Rule())
     else:
         sums = _sums_around_hubs(queries, matches)
@@ -42,42 +42,69 @@ def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
 def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
     lengths = matches.groupBy("feature").count()
     hubs = materialize(lengths.where(F.col("count") > block_join.MAX_POSTING))
-    largest = materialize(
-        queries.join(hubs, "feature")
-        .groupBy("query_id", "k")
-        .agg(F.max_by("feature", F.struct("count", "feature")).alias("feature"))
-    )
-    plain = queries.join(largest, "query_id", "anti"), matches.join(hubs, "feature", "anti")
-    near_hubs = queries.join(largest, "query_id", "semi")
+    voices = queries.drop("exclude").withColumnRenamed("weight", "voice")
+    held = materialize(voices.where(F.col("voice") > 0).join(hubs, "feature", "semi"))
+    entries = materialize(matches.join(hubs, "feature", "semi"))
+    plain = queries.join(held, "query_id", "anti"), matches.join(hubs, "feature", "anti")
+
+    other_votes = materialize(voices.join(held, "query_id", "semi").join(plain[1], "feature"))
+    known = other_votes.select(*MATCH).union(queries.select("query_id", "exclude"))
+    heads = _best_of_hubs(held, entries, known)
+    candidates = materialize(other_votes.select(*MATCH).union(heads).distinct())
+    hub_votes = candidates.join(held, "query_id").join(entries, ["feature", "match_id"])
+    sums = without_excluded(_summed(other_votes.unionByName(hub_votes), *MATCH, "k"), queries)
+    return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank"))
+
+
+def _summed(votes: DataFrame, *keys: str) -> DataFrame:
+    totals = [F.sum(F.col("voice") * F.col("weight")).alias("weight"), F.count("*").alias("shared")]
+    totals += [F.sum("mass").alias("mass")] if "mass" in votes.columns else []
+    return votes.groupBy(*keys).agg(*totals)
+
 
-    other_votes = materialize(
-        near_hubs.join(largest, ["query_id", "feature"], "anti")
-        .join(matches, "feature")
-        .select(*VOTE)
+def _best_of_hubs(held: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that can make a list by hub votes alone, whatever becomes of the ``known`` ones."""
+    loudest = held.groupBy("query_id").agg(F.max("voice").alias("scale"))
+    shares = held.join(loudest, "query_id").withColumn("voice", F.col("voice") / F.col("scale"))
+    hub = F.struct("feature", *{"mass"} & set(held.columns))
+    classes = materialize(
+        shares.withColumns({"hub": hub, "weight": F.col("voice")})
+        .groupBy("query_id", "k", "scale")
+        .agg(fingerprint("hub").alias("class"))
     )
-    known = other_votes.select(*MATCH).union(near_hubs.select("query_id", "exclude")).distinct()
-    votes = (
-        other_votes.union(
-            _hub_votes(largest.join(hubs, "feature"), matches.join(hubs, "feature", "semi"), known)
-        )
-        .join(queries.withColumnRenamed("weight", "voice"), ["query_id", "feature"])
-        .join(matches, ["feature", "match_id"])
+    examples = classes.groupBy("class").agg(F.min("query_id").alias("query_id"))
+    votes = shares.join(examples, "query_id").join(entries, "feature")
+    merged = _summed(votes, "class", "match_id")
+    strength = (F.rint(score_of(merged) * 1e12) / 1e12).alias("strength")
+    merged = materialize(merged.select("class", "match_id", strength))
+    lists = materialize(number_rows(merged, ["class"], [F.desc("strength"), "match_id"]))
+
+    taken = known.groupBy("query_id").count()
+    heads = (
+        classes.join(taken, "query_id")
+        .join(lists.where(F.col("place") == 1).select("class", "group_size"), "class")
+        .withColumn("place", F.least(F.col("k") + F.col("count"), "group_size"))
+        .join(lists.select("class", "place", "strength"), ["class", "place"])
+        .join(_gaps(merged), ["class", "strength"], "left")
     )
-    totals = [F.sum(F.col("voice") * F.col("weight")).alias("weight"), F.count("*").alias("shared")]
-    if "mass" in votes.columns:
-        totals.append(F.sum("mass").alias("mass"))
-    sums = without_excluded(votes.groupBy(*MATCH, "k").agg(*totals), queries)
-    return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank"))
+    # Scores are rounded, and equal ones go by id. So a list is not cut where entries of different
+    # strength could round to the same score.
+    is_blurred = F.col("scale") * F.col("gap") <= 2 / SCALE
+    depth = F.when(is_blurred, F.col("group_size")).otherwise(F.col("place"))
+    wanted = first_places(heads.select("query_id", "class", depth.alias("depth")), F.col("depth"))
+    return wanted.join(lists, ["class", "place"]).select(*MATCH)
 
 
-def _hub_votes(largest: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
-    """The votes of each query's ``largest`` hub for its ``known`` matches and for ``k`` others."""
-    strongest_first = [comparable(score_of(entries)).desc(), "match_id"]
-    lists = materialize(number_rows(entries, ["feature"], strongest_first))
-    looked_up = materialize(
-        known.join(largest, "query_id").join(lists, ["feature", "match_id"]).select(*VOTE)
+def _gaps(merged: DataFrame) -> DataFrame:
+    """``class, strength, gap``: how close the nearest other strength on the same list is."""
+    steps = materialize(number_rows(merged.drop("match_id").distinct(), ["class"], ["strength"]))
+    beside = steps.select(
+        "class",
+        F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"),
+        F.col("strength").alias("other"),
+    )
+    return materialize(
+        steps.join(beside, ["class", "place"])
+        .groupBy("class", "strength")
+        .agg(F.min(F.abs(F.col("strength") - F.col("other"))).alias("gap"))
     )
-    taken = looked_up.groupBy("query_id").agg(F.count("*").alias("taken"))
-    depth = F.least(F.col("k") + F.coalesce("taken", F.lit(0)), F.col("count"))
-    heads = first_places(largest.join(taken, "query_id", "left"), depth)
-    return looked_up.union(heads.join(lists, ["feature", "place"]).select(*VOTE)).distinct()

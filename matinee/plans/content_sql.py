@@ -1,7 +1,7 @@
 """What the jobs in ``content`` return, as brute-force DuckDB SQL for the tests."""
 
 from matinee.plans.collaborative_sql import rank_by
-from matinee.plans.corpus_sql import CORPUS_CLEAN, CORPUS_TFIDF, TERM_COUNTS
+from matinee.plans.corpus_sql import CORPUS_CLEAN, term_counts, tfidf
 from matinee.plans.ratings_sql import CELLS, DETAILS, LIKED_MOVIES
 
 MOVIE_TAG_TEXT = """
@@ -10,21 +10,24 @@ SELECT movie_id, coalesce(string_agg(lower(tag), ' ' ORDER BY line_no), '') AS t
 FROM movie_tags WHERE movie_id IS NOT NULL GROUP BY movie_id
 """
 
-_MOVIES_AS_DOCUMENTS = f"""
-WITH documents AS (
-    SELECT movie_id AS doc_id, concat(genres, tags) AS text
-    FROM ({DETAILS}) LEFT JOIN ({MOVIE_TAG_TEXT}) USING (movie_id)
-)
-"""
+
+def _movies_as_documents(separator: str = "") -> str:
+    return f"""
+    WITH documents AS (
+        SELECT movie_id AS doc_id, concat(genres, '{separator}', tags) AS text
+        FROM ({DETAILS}) LEFT JOIN ({MOVIE_TAG_TEXT}) USING (movie_id)
+    )
+    """
+
 
 CONTENT_DOCUMENTS = f"""
-{_MOVIES_AS_DOCUMENTS} SELECT doc_id AS movie_id, cleaned AS content FROM ({CORPUS_CLEAN})
+{_movies_as_documents()} SELECT doc_id AS movie_id, cleaned AS content FROM ({CORPUS_CLEAN})
 """
 
 CONTENT_TERM_COUNTS = f"""
-{_MOVIES_AS_DOCUMENTS}
+{_movies_as_documents()}
 SELECT doc_id AS movie_id, term, len(string_split(term, ' '))::INT AS n_words, tf
-FROM ({TERM_COUNTS})
+FROM ({term_counts()})
 """
 
 CONTENT_VOCABULARY = f"""
@@ -32,18 +35,25 @@ SELECT term, count(*) AS df, ln((1 + (SELECT count(*) FROM movies)) / (1 + count
 FROM ({CONTENT_TERM_COUNTS}) GROUP BY term
 """
 
-CONTENT_VECTORS = f"""
-{_MOVIES_AS_DOCUMENTS} SELECT doc_id AS movie_id, term, weight FROM ({CORPUS_TFIDF})
-"""
 
-SIMILARITIES = f"""
-WITH vectors AS ({CONTENT_VECTORS})
-SELECT anchor_id, movie_id, coalesce(dot, 0) AS similarity
-FROM (SELECT a.movie_id AS anchor_id, b.movie_id FROM movies a, movies b) LEFT JOIN (
-    SELECT a.movie_id AS anchor_id, b.movie_id, sum(a.weight * b.weight) AS dot
-    FROM vectors a JOIN vectors b USING (term) GROUP BY 1, 2
-) USING (anchor_id, movie_id)
-"""
+def content_vectors(separator: str = "", longest: int = 2) -> str:
+    weights = f"SELECT doc_id AS movie_id, term, weight FROM ({tfidf(longest)})"
+    return f"{_movies_as_documents(separator)} {weights}"
+
+
+def similarities(vectors: str) -> str:
+    return f"""
+    WITH vectors AS ({vectors})
+    SELECT anchor_id, movie_id, coalesce(dot, 0) AS similarity
+    FROM (SELECT a.movie_id AS anchor_id, b.movie_id FROM movies a, movies b) LEFT JOIN (
+        SELECT a.movie_id AS anchor_id, b.movie_id, sum(a.weight * b.weight) AS dot
+        FROM vectors a JOIN vectors b USING (term) GROUP BY 1, 2
+    ) USING (anchor_id, movie_id)
+    """
+
+
+CONTENT_VECTORS = content_vectors()
+SIMILARITIES = similarities(CONTENT_VECTORS)
 
 RANKED_SIMILAR = f"""
 SELECT anchor_id, {rank_by("anchor_id", "similarity", "movie_id")},
@@ -65,19 +75,23 @@ WHERE round(similarity, 9) >= 0.5 AND (a.id < b.id OR (a.id = b.id AND a.n > 1))
 """
 
 
-def ranked_unseen(likes: str, seen: str) -> str:
+def ranked_unseen(likes: str, seen: str, vectors: str = CONTENT_VECTORS) -> str:
     """Every unseen movie of every user in ``likes``, ranked by content score."""
     return f"""
     SELECT user_id, {rank_by("user_id", "content_score", "movie_id")},
            movie_id, title, content_score, genres
     FROM (
         SELECT user_id, s.movie_id, sum(weight * similarity) AS content_score
-        FROM ({likes}) l JOIN ({SIMILARITIES}) s ON l.movie_id = s.anchor_id GROUP BY ALL
+        FROM ({likes}) l JOIN ({similarities(vectors)}) s ON l.movie_id = s.anchor_id GROUP BY ALL
     ) ANTI JOIN ({seen}) USING (user_id, movie_id) JOIN ({DETAILS}) USING (movie_id)
     """
 
 
-CONTENT_RECOMMEND = f"FROM ({ranked_unseen(LIKED_MOVIES, 'FROM ratings')}) WHERE rank <= 10"
+def content_lists(vectors: str) -> str:
+    return f"FROM ({ranked_unseen(LIKED_MOVIES, 'FROM ratings', vectors)}) WHERE rank <= 10"
+
+
+CONTENT_RECOMMEND = content_lists(CONTENT_VECTORS)
 
 CONTENT_EXPLANATIONS = f"""
 WITH weights AS ({CONTENT_VECTORS}), reasons AS (

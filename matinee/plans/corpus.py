@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,17 @@ def corpus_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
-def corpus_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def corpus_tfidf(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ngram_range: Sequence[int] = tfidf.NGRAM_RANGE,
+) -> DataFrame:
     """Give every text a unit TF-IDF vector of its words and word pairs."""
     work = Workspace(spark, data_dir, out_dir)
     tokenized = tfidf.tokenize(_texts(work), ["doc_id"], "text", work.stop_words)
-    counts = materialize(tfidf.count_terms(tfidf.terms(tokenized, "doc_id"), "doc_id"))
+    counts = materialize(tfidf.count_terms(tfidf.terms(tokenized, "doc_id", ngram_range), "doc_id"))
     vocabulary = work.publish(
         "corpus_vocabulary", tfidf.vocabulary(counts, work.read("documents").count())
     )

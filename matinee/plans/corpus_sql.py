@@ -25,21 +25,29 @@ SELECT doc_id,
 FROM documents, {STOP_LISTS}
 """
 
-TERM_COUNTS = f"""
-WITH tokenized AS (
-    SELECT doc_id, {_without(_TOKENS, "vector")} AS tokens FROM ({CORPUS_CLEAN}), {STOP_LISTS}
-), words AS (
-    SELECT doc_id, unnest(tokens) AS word, unnest(tokens[2:]) AS next_word FROM tokenized
-)
-SELECT doc_id, term, count(*) AS tf
-FROM (SELECT doc_id, unnest([word, word || ' ' || next_word]) AS term FROM words)
-WHERE term IS NOT NULL GROUP BY ALL
-"""
 
-CORPUS_TFIDF = f"""
-SELECT doc_id, term, tf, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)) AS weight
-FROM (
-    SELECT *, tf * (ln((1 + n) / (1 + count(*) OVER (PARTITION BY term))) + 1) AS raw
-    FROM ({TERM_COUNTS}), (SELECT count(*) AS n FROM documents)
-)
-"""
+def term_counts(longest: int = 2) -> str:
+    """The counts of all runs of up to ``longest`` tokens."""
+    words = [f"word_{n}" for n in range(1, longest + 1)]
+    shifted = ", ".join(f"unnest(tokens[{n}:]) AS {word}" for n, word in enumerate(words, 1))
+    runs = ", ".join(" || ' ' || ".join(words[:n]) for n in range(1, longest + 1))
+    return f"""
+    WITH tokenized AS (
+        SELECT doc_id, {_without(_TOKENS, "vector")} AS tokens FROM ({CORPUS_CLEAN}), {STOP_LISTS}
+    ), words AS (SELECT doc_id, {shifted} FROM tokenized)
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest([{runs}]) AS term FROM words)
+    WHERE term IS NOT NULL GROUP BY ALL
+    """
+
+
+def tfidf(longest: int = 2) -> str:
+    return f"""
+    SELECT doc_id, term, tf, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)) AS weight
+    FROM (
+        SELECT *, tf * (ln((1 + n) / (1 + count(*) OVER (PARTITION BY term))) + 1) AS raw
+        FROM ({term_counts(longest)}), (SELECT count(*) AS n FROM documents)
+    )
+    """
+
+
+CORPUS_TFIDF = tfidf()

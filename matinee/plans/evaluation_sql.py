@@ -7,7 +7,7 @@ from matinee.plans.collaborative_sql import (
     predictions,
     rank_by,
 )
-from matinee.plans.content_sql import CONTENT_RECOMMEND
+from matinee.plans.content_sql import CONTENT_RECOMMEND, content_lists, content_vectors
 from matinee.plans.lists_sql import BOTH_LISTS, GENRE_OVERLAP
 from matinee.plans.maintenance_sql import before_cutoff
 from matinee.plans.ratings_sql import CELLS, GENRE_SET, IS_RATED, MOVIE_GENRES
@@ -89,6 +89,22 @@ UNION ALL
 SELECT 'content', user_id, rank, movie_id FROM ({CONTENT_RECOMMEND})
 """
 
+# Follows the tables ``test``, ``models`` and ``lists``.
+PER_USER = """
+per_user AS (
+    SELECT model, user_id, count(rank) / 10 AS precision, count(rank) / count(*) AS recall,
+           coalesce(sum(1 / log2(rank + 1)), 0)
+           / list_sum([1 / log2(r + 2) FOR r IN range(least(count(*), 10))]) AS ndcg
+    FROM (FROM test, models WHERE rating >= 4) LEFT JOIN lists USING (model, user_id, movie_id)
+    GROUP BY model, user_id
+)
+"""
+
+_MEANS = """
+count(user_id) AS n_users, avg(precision) AS precision_at_10, avg(recall) AS recall_at_10,
+avg(ndcg) AS ndcg_at_10
+"""
+
 EVAL_RANKING_METRICS = f"""
 {HELD_OUT}, models AS (SELECT unnest(['cf', 'content', 'popular']) AS model), lists AS (
     {_LISTS}
@@ -97,16 +113,23 @@ EVAL_RANKING_METRICS = f"""
     FROM (FROM (SELECT DISTINCT user_id FROM test),
                (SELECT movie_id, count(*) AS n FROM ratings GROUP BY ALL))
     ANTI JOIN ratings USING (user_id, movie_id) QUALIFY rank <= 10
-), per_user AS (
-    SELECT model, user_id, count(*) AS wanted, count(rank) AS hits,
-           coalesce(sum(1 / log2(rank + 1)), 0) AS gain
-    FROM (FROM test, models WHERE rating >= 4) LEFT JOIN lists USING (model, user_id, movie_id)
-    GROUP BY ALL
+), {PER_USER}
+SELECT model, {_MEANS} FROM models LEFT JOIN per_user USING (model) GROUP BY model
+"""
+
+EVAL_CONTENT_SEPARATOR = f"""
+{HELD_OUT}, fused AS ({content_vectors("")}), spaced AS ({content_vectors(" ")}), models AS (
+    SELECT 'fused' AS model, count(DISTINCT term) AS n_terms FROM fused
+    UNION ALL SELECT 'spaced', count(DISTINCT term) FROM spaced
+), lists AS (
+    SELECT 'fused' AS model, * FROM ({content_lists("FROM fused")})
+    UNION ALL SELECT 'spaced', * FROM ({content_lists("FROM spaced")})
+), {PER_USER}, compared AS (
+    SELECT *, round(ndcg, 9) > min(round(ndcg, 9)) OVER (PARTITION BY user_id) AS better
+    FROM per_user
 )
-SELECT model, count(user_id) AS n_users, avg(hits / 10) AS precision_at_10,
-       avg(hits / wanted) AS recall_at_10,
-       avg(gain / list_sum([1 / log2(r + 2) FOR r IN range(least(wanted, 10))])) AS ndcg_at_10
-FROM models LEFT JOIN per_user USING (model) GROUP BY model
+SELECT model AS variant, n_terms, {_MEANS}, count(*) FILTER (better) AS n_better
+FROM models LEFT JOIN compared USING (model) GROUP BY model, n_terms
 """
 
 EVAL_COVERAGE_DIVERSITY = f"""
@@ -127,13 +150,14 @@ FROM (SELECT unnest(['cf', 'content']) AS model) m LEFT JOIN entries USING (mode
 
 EVAL_POPULARITY_BIAS = f"""
 WITH bands AS (
-    SELECT movie_id, {_BAND} AS min_raters, count(*) OVER (PARTITION BY {_BAND}) AS n_movies
+    SELECT movie_id, {_BAND} AS min_raters, unnest(['cf', 'content']) AS model
     FROM (SELECT movie_id, count(user_id) AS n
-          FROM movies LEFT JOIN ({CELLS}) USING (movie_id) GROUP BY ALL)
+          FROM movies FULL JOIN ({CELLS}) USING (movie_id) GROUP BY ALL)
 )
-SELECT model, min_raters, n_movies, count(DISTINCT movie_id) AS n_recommended,
-       count(*) AS n_entries, count(*) / sum(count(*)) OVER (PARTITION BY model) AS share
-FROM ({_LISTS}) JOIN bands USING (movie_id) GROUP BY model, min_raters, n_movies
+SELECT model, min_raters, count(DISTINCT movie_id) AS n_movies,
+       count(DISTINCT movie_id) FILTER (rank > 0) AS n_recommended, count(rank) AS n_entries,
+       count(rank) / nullif(sum(count(rank)) OVER (PARTITION BY model), 0) AS share
+FROM bands LEFT JOIN ({_LISTS}) USING (model, movie_id) GROUP BY model, min_raters
 """
 
 EVAL_SERENDIPITY = f"""

@@ -40,21 +40,38 @@ def catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def cf_neighbors_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Take newly arrived ratings into the stored neighbour model, and report what changed."""
+    """Take newly arrived ratings into the stored neighbour model, and report what changed.
+
+    The dot products of the movies are stored beside the model. New cells add to those of their own
+    users' movies, and the lists that this can affect are ranked again.
+    """
     work = Workspace(spark, data_dir, out_dir)
     ratings, is_new = work.read("ratings"), F.col("load_day") >= F.lit(cutoff).cast("date")
-    state, model = work.table("refreshed_cells"), work.table("refreshed_neighbors")
+    state = work.table("refreshed_cells", bucket_by="user_id")
+    products, model = work.table("refreshed_products"), work.table("refreshed_neighbors")
+    pending = work.table("refresh_in_progress")
     known = state.read_or_start(lambda: matrix.rated_cells(ratings.where(~is_new)))
-    old = model.read_or_start(lambda: item_cf.neighbors(known))
-
-    changed, n_changed = materialize_counted(
-        matrix.raised_cells(known, matrix.rated_cells(ratings.where(is_new)))
+    old, _ = side_by_side(
+        lambda: model.read_or_start(lambda: item_cf.neighbors(known)),
+        lambda: products.read_or_start(lambda: item_cf.dot_product_matrix(known)),
     )
-    if n_changed:
-        cells = materialize(known.join(changed, PAIR, "anti").unionByName(changed))
-        # The model goes first: if the job stops in between, the next run finds the same changes.
-        model.replace(item_cf.refreshed_neighbors(old, cells, changed, item_cf.NEIGHBORS))
+
+    def apply_pending() -> None:
+        """Every step can be repeated, and the last one marks the changes as applied."""
+        changed = pending.read()
+        changes = materialize(item_cf.product_changes(state.read_for(changed), changed))
+        renewed = item_cf.changed_products(products.read(), changes)
+        products.upsert(renewed, item_cf.MOVIE_PAIR, batch=pending.n_writes())
+        model.replace(item_cf.reranked_neighbors(model.read(), products.read(), changed))
         state.upsert(changed, PAIR)
+
+    if pending.label() == state.version():
+        apply_pending()
+    arrived = materialize(matrix.rated_cells(ratings.where(is_new)))
+    changed, n_changed = materialize_counted(matrix.raised_cells(state.read_for(arrived), arrived))
+    if n_changed:
+        pending.replace(changed, state.version())
+        apply_pending()
     return item_cf.link_changes(old, model.read())
 
 

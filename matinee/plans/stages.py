@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import MIN_LIKE
+from matinee.functions.ratings import MIN_LIKE, is_like
 from matinee.operators import (
     catalog,
     content_lists,
+    content_search,
     documents,
     evaluation,
     item_cf,
@@ -17,6 +20,7 @@ from matinee.operators import (
     tfidf,
 )
 from matinee.operators.content_index import ContentIndex
+from matinee.operators.documents import Terms
 from matinee.plans.workspace import Workspace
 from matinee.scratch import side_by_side
 
@@ -36,8 +40,11 @@ def cells(work: Workspace) -> DataFrame:
     return work.stage("cells", lambda: matrix.rated_cells(work.read("ratings")), RATINGS)
 
 
-def neighbors(work: Workspace, k: int = item_cf.NEIGHBORS) -> DataFrame:
-    return work.stage("neighbors", lambda: item_cf.neighbors(cells(work), k), RATINGS, k=k)
+def neighbors(work: Workspace, k: int = item_cf.NEIGHBORS, include_self: bool = True) -> DataFrame:
+    def build() -> DataFrame:
+        return item_cf.neighbors(cells(work), k, include_self)
+
+    return work.stage("neighbors", build, RATINGS, k=k, include_self=include_self)
 
 
 def early_model(work: Workspace, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -55,43 +62,78 @@ def top_rated(work: Workspace, top_n: int = 5) -> DataFrame:
     return best.select("user_id", "rank", "movie_id", "title", "rating", "genres")
 
 
-def cf_lists(work: Workspace, top_n: int = TOP_N, k: int = item_cf.NEIGHBORS) -> DataFrame:
+def cf_lists(
+    work: Workspace,
+    top_n: int = TOP_N,
+    k: int = item_cf.NEIGHBORS,
+    include_self: bool = True,
+    user_id: int | None = None,
+) -> DataFrame:
+    """Everyone's stored lists or, computed from the stored model, just that of ``user_id``."""
+
     def build() -> DataFrame:
-        lists = item_cf.recommend(cells(work), neighbors(work, k), top_n)
+        links = neighbors(work, k, include_self)
+        lists = item_cf.recommend(_only(cells(work), user_id=user_id), links, top_n)
         return catalog.describe(lists, work.read("movies"))
 
-    return work.stage("cf_lists", build, [*RATINGS, "movies"], top_n=top_n, k=k)
+    if user_id is not None:
+        return build()
+    settings = {"top_n": top_n, "k": k, "include_self": include_self}
+    return work.stage("cf_lists", build, [*RATINGS, "movies"], **settings)
 
 
-def term_counts(work: Workspace, separator: str = "") -> DataFrame:
+def term_counts(work: Workspace, terms: Terms = Terms()) -> DataFrame:
     def build() -> DataFrame:
         return documents.term_counts(
-            work.read("movies"), work.read("movie_tags"), work.stop_words, separator
+            work.read("movies"), work.read("movie_tags"), work.stop_words, terms
         )
 
-    return work.stage("term_counts", build, CONTENT, separator=separator)
+    return work.stage("term_counts", build, CONTENT, terms=terms)
 
 
-def vocabulary(work: Workspace, separator: str = "") -> DataFrame:
+def vocabulary(work: Workspace, terms: Terms = Terms()) -> DataFrame:
     def build() -> DataFrame:
-        return tfidf.vocabulary(term_counts(work, separator), work.read("movies").count())
+        return tfidf.vocabulary(term_counts(work, terms), work.read("movies").count())
 
-    return work.stage("vocabulary", build, CONTENT, separator=separator)
+    return work.stage("vocabulary", build, CONTENT, terms=terms)
 
 
-def vectors(work: Workspace, separator: str = "") -> DataFrame:
+def vectors(work: Workspace, terms: Terms = Terms()) -> DataFrame:
     def build() -> DataFrame:
-        return (
-            tfidf.vectors(
-                term_counts(work, separator), vocabulary(work, separator), "movie_id"
-            ).drop("tf")
-        )
+        fitted = vocabulary(work, terms)
+        return tfidf.vectors(term_counts(work, terms), fitted, "movie_id").drop("tf")
 
-    return work.stage("content_vectors", build, CONTENT, separator=separator)
+    return work.stage("content_vectors", build, CONTENT, terms=terms)
 
 
-def content_index(work: Workspace, separator: str = "") -> ContentIndex:
-    return ContentIndex.build(work.read("movies"), vectors(work, separator))
+def content_index(work: Workspace, terms: Terms = Terms()) -> ContentIndex:
+    def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return work.stage(f"content_index/{name}", build, CONTENT, terms=terms)
+
+    return ContentIndex.build(work.read("movies"), vectors(work, terms), keep)
+
+
+def similar_movies(
+    work: Workspace,
+    top_n: int = TOP_N,
+    terms: Terms = Terms(),
+    include_zero: bool = True,
+    movie_id: int | None = None,
+) -> DataFrame:
+    """All movies' stored lists or, computed from the stored model, just that of ``movie_id``."""
+
+    def build() -> DataFrame:
+        movies = work.read("movies")
+        anchors = _only(movies, movie_id=movie_id).select("movie_id", F.lit(top_n).alias("top_n"))
+        lists = content_search.similar_movies(content_index(work, terms), anchors, include_zero)
+        return catalog.describe(lists, movies).select(
+            "anchor_id", "rank", "movie_id", "title", "genres", "similarity"
+        )
+
+    if movie_id is not None:
+        return build()
+    settings = {"top_n": top_n, "terms": terms, "include_zero": include_zero}
+    return work.stage("similar_movies", build, CONTENT, **settings)
 
 
 def history(work: Workspace, min_rating: float = MIN_LIKE) -> DataFrame:
@@ -102,22 +144,35 @@ def history(work: Workspace, min_rating: float = MIN_LIKE) -> DataFrame:
 
 
 def content_recommendations(
-    work: Workspace, top_n: int = TOP_N, min_rating: float = MIN_LIKE, separator: str = ""
+    work: Workspace,
+    top_n: int = TOP_N,
+    terms: Terms = Terms(),
+    include_zero: bool = True,
+    min_rating: float = MIN_LIKE,
+    user_id: int | None = None,
 ) -> DataFrame:
+    """Everyone's stored lists or, computed from the stored model, just that of ``user_id``."""
+
     def build() -> DataFrame:
         seen, index = side_by_side(
-            lambda: history(work, min_rating), lambda: content_index(work, separator)
+            lambda: history(work, min_rating), lambda: content_index(work, terms)
+        )
+        lists = content_lists.recommend(_only(seen, user_id=user_id), index, top_n, include_zero)
+        return catalog.describe(lists, work.read("movies")).select(
+            "user_id", "rank", "movie_id", "title", "content_score", "genres"
         )
-        lists = catalog.describe(content_lists.recommend(seen, index, top_n), work.read("movies"))
-        return lists.select("user_id", "rank", "movie_id", "title", "content_score", "genres")
 
-    settings = {"top_n": top_n, "min_rating": min_rating, "separator": separator}
-    return work.stage("content_lists", build, [*RATINGS, *CONTENT], **settings)
+    if user_id is not None:
+        return build()
+    settings = {"top_n": top_n, "min_rating": min_rating, "include_zero": include_zero}
+    return work.stage("content_lists", build, [*RATINGS, *CONTENT], terms=terms, **settings)
 
 
-def both_lists(work: Workspace, top_n: int = TOP_N) -> list[DataFrame]:
+def both_lists(work: Workspace, top_n: int = TOP_N, terms: Terms = Terms()) -> list[DataFrame]:
     """The collaborative and the content lists."""
-    return side_by_side(lambda: cf_lists(work, top_n), lambda: content_recommendations(work, top_n))
+    return side_by_side(
+        lambda: cf_lists(work, top_n), lambda: content_recommendations(work, top_n, terms)
+    )
 
 
 def split(work: Workspace, one_in: int = 5) -> DataFrame:
@@ -140,3 +195,17 @@ def train_neighbors(work: Workspace, k: int = item_cf.NEIGHBORS) -> DataFrame:
         return item_cf.neighbors(train_and_test(work)[0], k)
 
     return work.stage("train_neighbors", build, RATINGS, k=k)
+
+
+def held_out_likes(work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The likes among the test cells, and the train cells of their users, who need a list."""
+    train, test = train_and_test(work)
+    relevant = test.where(is_like())
+    known = work.stage("tested_cells", lambda: train.join(relevant, "user_id", "semi"), RATINGS)
+    return relevant, known
+
+
+def _only(rows: DataFrame, **ids: int | None) -> DataFrame:
+    for name, value in ids.items():
+        rows = rows if value is None else rows.where(F.col(name) == value)
+    return rows

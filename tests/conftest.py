@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from matinee.models import blend, factors
+from matinee.models import blend
 from matinee.operators import (
     block_join,
     content_lists,
@@ -15,7 +15,8 @@ from matinee.operators import (
     item_cf,
     nearest,
     ranking,
-    small_catalogue,
+    shortlists,
+    sparse,
     stop_words,
 )
 from matinee.session import build_session
@@ -37,14 +38,20 @@ def spark(tmp_path_factory):
     return build_session("local[*]", settings)
 
 
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,12 +78,12 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 60)
     monkeypatch.setattr(block_join.JoinSize, "n_blocks", lambda size, cores: 3)
     monkeypatch.setattr(content_lists, "LIST_DEPTH", 8)
-    monkeypatch.setattr(content_lists, "LONG_DOCUMENT", 9)
-    monkeypatch.setattr(small_catalogue, "MAX_ENTRIES", 10)
+    monkeypatch.setattr(shortlists, "MAX_LENGTH", 9)
+    monkeypatch.setattr(sparse, "LANE_ENTRIES", 2)
     monkeypatch.setattr(documents, "PIECE_BITS", 3)
     monkeypatch.setattr(item_cf, "BASKET", 4)
     monkeypatch.setattr(nearest, "CARRIED", 2)
     monkeypatch.setattr(ranking, "GROUP_LIMIT", 12)
     monkeypatch.setattr(stop_words, "MAX_INLINE_WORDS", 2)
     monkeypatch.setattr(blend, "MAX_PAIRED_HISTORY", 6)
-    monkeypatch.setattr(factors, "MAX_CLONE_CELLS", 150)
+    monkeypatch.setattr(blend, "LONG_DOCUMENT", 9)

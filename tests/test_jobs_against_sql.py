@@ -24,10 +24,14 @@ from matinee.plans import (
     maintenance_sql,
     ratings,
     ratings_sql,
+    releases,
+    releases_sql,
+    tuning,
+    tuning_sql,
 )
 from matinee.scratch import side_by_side
 from matinee.streaming import loading, scoring, signals, streams_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 SQL_MODULES = {
     collaborative: collaborative_sql,
@@ -39,6 +43,8 @@ SQL_MODULES = {
     lists: lists_sql,
     maintenance: maintenance_sql,
     ratings: ratings_sql,
+    releases: releases_sql,
+    tuning: tuning_sql,
     loading: streams_sql,
     scoring: streams_sql,
     signals: streams_sql,
@@ -95,3 +101,13 @@ def test_hot_key_paths_give_the_same_rows(spark, odd_dir, shared_out, tight_limi
 def test_other_jobs_run_on_empty_tables(spark, empty_dir, shared_out, name):
     rows = JOBS[name](spark, empty_dir, shared_out(empty_dir)).collect()
     assert rows == ([("all", 0, 0, 0, 0, None)] if name == "approx_ratings_profile" else [])
+
+
+def test_tuned_models_answer_single_calls(spark, odd_dir, shared_out):
+    everyone = tuning.choose_settings_and_recommend(spark, odd_dir, shared_out(odd_dir))
+    models = tuning.TunedModels(spark, odd_dir, shared_out(odd_dir))
+    entry = everyone.where("model = 'content' AND score > 0").first()
+    own = models.lists(entry.user_id).drop("title")
+    assert_rows(own, everyone.where(f"user_id = {entry.user_id}").select(own.columns).collect())
+    similar = models.similar_movies(entry.movie_id, top_n=1)
+    assert_rows(similar.select("anchor_id", "rank"), [(entry.movie_id, 1)])

@@ -4,13 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from matinee.models import clusters, factors
 from matinee.plans import collaborative, content, learning, ratings
 from matinee.plans.content_sql import CONTENT_VECTORS
 from matinee.plans.evaluation_sql import TEMPORAL_SPLIT
 from matinee.plans.learning_sql import BLEND_FEATURES
 from matinee.plans.ratings_sql import CELLS, HAS_IDS, IS_RATED, MOVIE_GENRES
+from matinee.scratch import side_by_side
 from matinee.sources.store import Table
 from tests.support import assert_rows, deliver, run_sql
 
@@ -29,6 +32,40 @@ def run(spark, shared_out):
     )
 
 
+@pytest.fixture
+def stored(spark, shared_out):
+    """Reads a table that a job has stored for a data set."""
+    return lambda data_dir, name: (
+        Table(spark, f"{shared_out(data_dir)}/{name}").read().toArrow().to_pandas()
+    )
+
+
+def all_scores(model: pd.DataFrame, vector: str) -> pd.DataFrame:
+    """The dot product of every user of a model with every movie."""
+    users, movies = (
+        pd.DataFrame(np.stack(side[vector]), side.entity_id)
+        for side in (model[model.kind == kind] for kind in ("user", "movie"))
+    )
+    return users @ movies.T
+
+
+def cells_of(scores: pd.DataFrame, pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of each pair that has one."""
+    rows = scores.index.get_indexer(pairs.user_id)
+    columns = scores.columns.get_indexer(pairs.movie_id)
+    return rows[(rows >= 0) & (columns >= 0)], columns[(rows >= 0) & (columns >= 0)]
+
+
+def check_best_unseen(lists: pd.DataFrame, scores: pd.DataFrame, seen: pd.DataFrame):
+    allowed = scores.to_numpy().copy()
+    allowed[cells_of(scores, seen)] = -np.inf
+    best, (rows, columns) = -np.sort(-allowed)[:, :10], cells_of(scores, lists)
+    assert len(lists) == np.isfinite(best).sum()
+    assert not lists.duplicated(["user_id", "movie_id"]).any()
+    for expected in (allowed[rows, columns], best[rows, lists["rank"] - 1]):
+        assert np.allclose(lists.score, expected, rtol=0, atol=2e-9)
+
+
 def query(data_dir, sql) -> pd.DataFrame:
     return run_sql(data_dir, sql).to_pandas()
 
@@ -61,7 +98,7 @@ def neighbor_recall(found: pd.DataFrame, vectors: pd.DataFrame, k: int) -> float
     return (found.similarity >= best[rows, -1] - 1e-9).sum() / (best > 0).sum()
 
 
-@pytest.mark.parametrize("settings", [{}, {"max_history": 40}])
+@pytest.mark.parametrize("settings", [{}, {"depth": 20}])
 def test_approximate_movie_neighbors(run, data_dir, settings):
     found = run(collaborative.approx_cf_neighbors, data_dir, **settings)
     assert (
@@ -69,7 +106,7 @@ def test_approximate_movie_neighbors(run, data_dir, settings):
     )
 
 
-@pytest.mark.parametrize("settings", [{}, {"max_df": 12}])
+@pytest.mark.parametrize("settings", [{}, {"depth": 12}])
 def test_approximate_content_neighbors(run, data_dir, settings):
     found = run(content.approx_content_neighbors, data_dir, **settings)
     assert (
@@ -165,10 +202,10 @@ def test_latent_neighbors(run, data_dir):
     positions = np.array([found.index.get_indexer(ids) for ids in found.neighbor_ids])
     closeness = np.take_along_axis(truth, positions, axis=1)
     assert (positions >= 0).all() and (np.diff(closeness) < 2e-9).all()
-    assert (closeness >= np.sort(truth)[:, [-10]] - 1e-9).mean() >= 0.9
+    assert (closeness >= np.sort(truth)[:, [-10]] - 2e-9).all()
 
 
-def test_rating_factors_beat_the_mean(run, medium_dir):
+def test_rating_factors_beat_the_mean(run, stored, medium_dir):
     found = run(learning.factor_model_predictions, medium_dir)
     split = query(medium_dir, TEMPORAL_SPLIT)
     assert_rows(
@@ -178,6 +215,8 @@ def test_rating_factors_beat_the_mean(run, medium_dir):
     assert found.predicted_rating.between(0, 5).all()
     mean = split[split.split == "train"].rating.mean()
     assert rmse(found.predicted_rating - found.rating) <= 0.85 * rmse(mean - found.rating)
+    reported = stored(medium_dir, "factor_model_error").set_index("model").rmse
+    assert reported.predicted_rating == pytest.approx(rmse(found.predicted_rating - found.rating))
 
 
 def test_rating_factors_predict_for_odd_ids_and_unknown_movies(run, odd_dir):
@@ -185,20 +224,34 @@ def test_rating_factors_predict_for_odd_ids_and_unknown_movies(run, odd_dir):
     assert found.predicted_rating.between(0, 5).all() and found.user_id.max() == 2**41
 
 
-def test_factor_lists_are_full_and_unseen(run, data_dir):
+def test_factor_lists_are_the_best_unseen_movies(run, stored, data_dir):
     found = run(learning.factor_model_recommend, data_dir)
     train = query(data_dir, f"FROM ({TEMPORAL_SPLIT}) WHERE split = 'train'")
     unseen = train.movie_id.nunique() - train.groupby("user_id").size()
     assert found.groupby("user_id").movie_id.nunique().equals(unseen[unseen > 0].clip(upper=10))
     assert found.merge(train, on=["user_id", "movie_id"]).empty
     assert found.sort_values("rank").groupby("user_id").score.diff().max() <= 0
+    check_best_unseen(found, all_scores(stored(data_dir, "preference_factors"), "factors"), train)
 
 
-def test_factor_lists_beat_the_popular_ones(spark, run, medium_dir, shared_out):
-    run(learning.factor_model_recommend, medium_dir)
-    report = Table(spark, f"{shared_out(medium_dir)}/factor_lists_recall").read()
-    recall = dict(report.select("model", "recall_at_10").collect())
-    assert recall["factors"] > recall["popular"] > 0
+def test_factor_lists_beat_the_popular_ones(run, stored, medium_dir):
+    lists = run(learning.factor_model_recommend, medium_dir).groupby("user_id").movie_id.agg(set)
+    split = query(medium_dir, TEMPORAL_SPLIT)
+    train, test = split[split.split == "train"], split[split.split == "test"]
+    chart = train.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index
+    liked = test[(test.rating >= 4) & (test.movie_id != chart[0])]
+    relevant, seen = (cells.groupby("user_id").movie_id.agg(set) for cells in (liked, train))
+
+    def recall(list_of) -> float:
+        return np.mean([len(ids & list_of(user)) / len(ids) for user, ids in relevant.items()])
+
+    expected = {
+        "factors": recall(lists.get),
+        "popular": recall(lambda user: set(chart[~chart.isin(seen[user])][:10])),
+    }
+    assert expected["factors"] > expected["popular"] > 0
+    reported = stored(medium_dir, "factor_lists_recall").set_index("model").recall_at_10
+    assert reported.to_dict() == pytest.approx(expected)
 
 
 def check_nonnegative_fit(found: pd.DataFrame, cells: pd.DataFrame):
@@ -215,13 +268,28 @@ def test_nonnegative_factors(run, data_dir):
     check_nonnegative_fit(run(learning.nonnegative_factors, data_dir), query(data_dir, CELLS))
 
 
-def test_cloning_hit_movies_keeps_the_fit(spark, small_dir, tight_limits):
-    check_nonnegative_fit(
-        learning.nonnegative_factors(spark, small_dir).toPandas(), query(small_dir, CELLS)
+def test_factors_solve_their_equations_however_the_cells_are_split(spark, odd_dir):
+    cells = query(odd_dir, CELLS)
+    table = spark.createDataFrame(pa.Table.from_pandas(cells))
+    whole, scattered = (
+        factors.fit_preference_model(rows, 3, 0.1, 2.0, 1).orderBy("kind", "entity_id").toPandas()
+        for rows in (table.coalesce(1), table.repartition(7))
     )
+    assert np.allclose(np.stack(whole.factors), np.stack(scattered.factors), rtol=0, atol=1e-9)
+
+    rated = dense(odd_dir, CELLS, "user_id", "movie_id", "rating").to_numpy()
+    users, movies = (np.stack(whole[whole.kind == kind].factors) for kind in ("user", "movie"))
+    errors = (1 + 2.0 * rated) * ((rated > 0) - users @ movies.T)
+    assert np.allclose(errors @ movies, 0.1 * (rated > 0).sum(axis=1, keepdims=True) * users)
+
+
+def test_unsettled_clusters_are_never_returned(run, odd_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        run(learning.content_clusters, odd_dir)
 
 
-def test_clusters_are_settled_and_tighter_than_one(run, data_dir):
+def test_clusters_are_settled_and_tighter_than_one(run, stored, data_dir):
     found = run(learning.content_clusters, data_dir).set_index("movie_id").sort_index()
     vectors = dense(data_dir, CONTENT_VECTORS, "movie_id", "term", "weight")
     assert len(found) == len(query(data_dir, "FROM movies"))
@@ -235,6 +303,12 @@ def test_clusters_are_settled_and_tighter_than_one(run, data_dir):
     assert (own <= distances.min(axis=1) + 1e-6).mean() >= 0.95
     assert own.sum() <= 0.9 * len(found) * (1 - np.square(vectors.mean()).sum())
 
+    weights = centres.stack().loc[lambda weight: weight > 0]
+    published = stored(data_dir, "cluster_centres").sort_values(["cluster_id", "term"])
+    assert np.allclose(published.weight, weights)
+    strongest = stored(data_dir, "cluster_terms").sort_values(["cluster_id", "rank"])
+    assert np.allclose(strongest.weight, weights.groupby("cluster_id").nlargest(10))
+
 
 def check_blend(found: pd.DataFrame, rows: pd.DataFrame):
     features = rows.drop(columns="rating").assign(intercept=1.0)
@@ -263,7 +337,7 @@ def test_genres_from_tags_beat_the_commonest_genre(run, medium_dir):
     assert lead / found.labelled.sum() >= 0.1
 
 
-def test_a_movie_never_learns_from_its_own_genres(spark, tmp_path):
+def test_a_movie_never_learns_from_its_own_genres(run, stored, tmp_path):
     movies = [
         (1, "a", "War"),
         (2, "b", "Comedy"),
@@ -278,16 +352,17 @@ def test_a_movie_never_learns_from_its_own_genres(spark, tmp_path):
         (4, 1, 4, "TRÉNCH mud front"),
         (5, 1, 5, None),
     ]
-    found = learning.infer_missing_genres(
-        spark, deliver(tmp_path, movies=movies, movie_tags=tags), smoothing=1
-    )
+    folder = deliver(tmp_path, movies=movies, movie_tags=tags)
+    found = run(learning.infer_missing_genres, folder, smoothing=1)
     assert_rows(
         found, [(1, True, "Comedy"), (2, True, "Comedy"), (3, True, "Comedy"), (4, False, "War")]
     )
+    assert stored(folder, "proposed_genres").values.tolist() == [[4, "War"]]
+    assert stored(folder, "genre_accuracy").values.tolist() == [[3, 2 / 3]]
 
 
-def test_neural_embeddings_cover_everyone(run, data_dir):
-    found = run(learning.neural_embeddings, data_dir)
+def test_neural_embeddings_cover_everyone_and_give_the_best_unseen(run, stored, data_dir):
+    found = run(learning.neural_recommend, data_dir)
     cells = query(data_dir, CELLS)
     assert set(found[found.kind == "user"].entity_id) == set(cells.user_id)
     assert (
@@ -295,9 +370,37 @@ def test_neural_embeddings_cover_everyone(run, data_dir):
     )
     assert np.isfinite(np.stack(found.embedding)).all()
 
+    lists = stored(data_dir, "neural_lists").sort_values("rank")
+    seen = query(data_dir, f"FROM ratings WHERE {HAS_IDS}")
+    check_best_unseen(lists, all_scores(found, "embedding"), seen)
+    of_user = lists.groupby("user_id").movie_id.agg(list)
+    for kind, entity, _, ids in found.itertuples(index=False):
+        assert ids is None if kind == "movie" else list(ids) == of_user.get(entity, [])
+
+
+def test_neural_embeddings_fit_the_ratings_and_rank_likes_high(run, stored, medium_dir):
+    scores = all_scores(run(learning.neural_embeddings, medium_dir), "embedding")
+    cells, values = query(medium_dir, CELLS).sample(frac=1, random_state=0), scores.to_numpy()
+    deviations = cells.rating - cells.rating.mean()
+    assert rmse(values[cells_of(scores, cells)] - deviations) <= 0.9 * rmse(deviations)
+    held_out = stored(medium_dir, "neural_model_error").set_index("model").rmse
+    assert held_out.predicted_rating <= 0.9 * held_out.global_mean
+
+    users, movies = cells_of(scores, cells[cells.rating >= 4])
+    liked = values[users, movies]
+    assert (liked[:, None] > values[users]).mean() >= 0.65
+    other_users, other_movies = np.roll(users, 1), np.roll(movies, 1)
+    kept_is_better = liked + np.roll(liked, 1) > (
+        values[users, other_movies] + values[other_users, movies]
+    )
+    assert kept_is_better[(users != other_users) & (movies != other_movies)].mean() >= 0.65
+
+
+def test_a_users_newest_rating_shapes_their_embedding(spark, tmp_path):
+    def embedding(newest: float) -> list[float]:
+        rows = [(1, movie, 3.0, movie) for movie in range(1, 10)] + [(1, 10, newest, 10)]
+        folder = deliver(tmp_path / str(newest), ratings=rows, movies=[], movie_tags=[])
+        found = learning.neural_embeddings(spark, folder, epochs=1)
+        return found.where("kind = 'user'").first().embedding
 
-def test_neural_embeddings_beat_the_mean(spark, run, medium_dir, shared_out):
-    run(learning.neural_embeddings, medium_dir)
-    report = Table(spark, f"{shared_out(medium_dir)}/neural_model_error").read()
-    errors = dict(report.select("model", "rmse").collect())
-    assert errors["predicted_rating"] <= 0.9 * errors["global_mean"]
+    assert not np.allclose(*side_by_side(lambda: embedding(1.0), lambda: embedding(4.0)))

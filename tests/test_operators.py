@@ -2,14 +2,16 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import catalog, graph, tasks
+from matinee.operators import catalog, dense_search, documents, graph, item_cf
 from matinee.operators.content_index import ContentIndex
 from matinee.operators.dense_search import nearest_vectors
 from matinee.operators.ranking import number_rows, top_k
+from matinee.operators.stop_words import StopWords
 from tests.support import assert_rows
 
 
@@ -34,11 +36,6 @@ def test_scores_that_differ_by_summation_noise_are_tied(spark):
     assert_rows(top_k(rows, ["key"], "score", "id", 2).select("rank", "id"), [(1, 3), (2, 1)])
 
 
-def test_relayed_copies_reach_every_task_once(spark):
-    copies = tasks.for_every_task(spark.range(2), 1000)
-    assert_rows(copies, [(row, task) for row in range(2) for task in range(1000)])
-
-
 def test_vectors_that_differ_by_summation_noise_are_one_group(spark):
     vectors = spark.sql("VALUES (1L, 'a', 0.1d + 0.2d), (2, 'a', 0.3d) t(movie_id, term, weight)")
     assert_rows(ContentIndex.build(vectors.select("movie_id"), vectors).groups, [(1, 2)])
@@ -79,3 +76,46 @@ def test_searches_beyond_one_scan_are_all_answered(spark, monkeypatch):
         catalog.search_titles(searches, movies),
         [(at, True, 3, at, f"Part {at}") for at in range(5)],
     )
+
+
+def test_dense_search_over_many_clusters_and_tiles_is_exact(spark, monkeypatch):
+    for name, size in {"CLUSTER_SIZE": 20, "TILE_MEMBERS": 25, "TILE_QUERIES": 30}.items():
+        monkeypatch.setattr(dense_search, name, size)
+    rng = np.random.default_rng(0)
+    queries, matches = rng.integers(-4, 5, (80, 3)) / 4, rng.integers(-4, 5, (400, 3)) / 4
+    queries[0] = 0
+    scores = queries @ matches.T
+    barred = (rng.random(scores.shape) < 0.1).nonzero()
+    scores[barred] = -np.inf
+    tables = [
+        pa.table({"query_id": range(80), "vector": queries.tolist()}),
+        pa.table({"match_id": range(400), "vector": matches.tolist()}),
+        pa.table(list(barred), ["query_id", "match_id"]),
+    ]
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :7].tolist()
+    assert_rows(
+        nearest_vectors(*map(spark.createDataFrame, tables), 7),
+        [(q, m, scores[q, m].item(), rank) for q in range(80) for rank, m in enumerate(best[q], 1)],
+    )
+
+
+def test_a_new_rating_of_the_hit_pairs_only_that_users_cells(spark):
+    crowd = spark.range(1000).selectExpr("id AS user_id", "explode(array(0, id + 1)) AS movie_id")
+    known = crowd.withColumn("rating", F.lit(2.0)).where("user_id <> 7 OR movie_id <> 0")
+    changed = spark.sql("VALUES (7L, 0L, 3d) AS cells(user_id, movie_id, rating)")
+    assert_rows(item_cf.product_changes(known, changed), [(0, 0, 9.0), (0, 8, 6.0)])
+
+
+def test_long_terms_span_several_pieces_of_a_document(spark, monkeypatch):
+    monkeypatch.setattr(documents, "PIECE_BITS", 0)
+    movies = spark.sql("VALUES (1L, 'War') AS movies(movie_id, genres)")
+    tags = spark.sql(
+        "VALUES (1L, 1L, 'mud'), (1, 2, 'the'), (1, 3, 'rain'), (1, 4, 'cold night')"
+    ).toDF("movie_id", "line_no", "tag")
+    terms = documents.Terms(" ", (3, 4))
+    expected = ["war mud rain", "mud rain cold", "rain cold night"]
+    expected += ["war mud rain cold", "mud rain cold night"]
+    assert_rows(
+        documents.term_counts(movies, tags, StopWords.english(spark), terms),
+        [(1, term, 1) for term in expected],
+    )

@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.operators import block_join, nearest
+from matinee.operators import block_join, nearest, votes
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.sparse import dot_products
 from matinee.operators.votes import most_voted
@@ -134,7 +135,67 @@ def test_votes_of_queries_that_are_spread_over_blocks(spark, tight_limits, monke
     size = block_join.measure(queries, matches)
     assert size.long_entries < size.match_entries
     monkeypatch.setattr(block_join, "BLOCK_ENTRIES", size.long_entries)
-    assert_rows(most_voted(queries, matches).select(*RESULT), brute_force(*sides))
+    found = block_join.ranked(block_join.contenders(queries, matches, size, Rule()), size, Rule())
+    assert_rows(found.select(*RESULT), brute_force(*sides))
+
+
+def test_a_faint_vote_ties_at_nine_decimals_and_goes_by_id(spark, tight_limits):
+    query = pa.Table.from_pylist([dict(zip(QUERIES.names, (0, 0, 0.002, 10, None)))], QUERIES)
+    ids = range(1, 101)
+    weights = [0.05 + match * 1e-9 for match in ids]
+    matches = pa.table({"match_id": ids, "feature": [0] * 100, "weight": weights})
+    in_a_block = scan(query, matches, ["weight"], Rule())
+    by_joins = most_voted(*map(spark.createDataFrame, (query, matches))).collect()
+    for found in (in_a_block, by_joins):
+        assert sorted((row["rank"], row["match_id"]) for row in found) == [(n, n) for n in ids[:10]]
+
+
+def test_two_hubs_are_not_spelled_out_for_their_holders(spark, monkeypatch):
+    n_users, n_movies, written = 300, 600, []
+    rng, store = random.Random(4), votes.materialize
+
+    def counting(rows):
+        written.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(block_join, "MAX_POSTING", 50)
+    monkeypatch.setattr(votes, "materialize", counting)
+    queries = [
+        dict(zip(QUERIES.names, (user, feature, rng.choice([2.0, 4.0, 5.0]), 3, feature)))
+        for user in range(n_users)
+        for feature in (0, 1, rng.randrange(2, n_movies))
+    ]
+    matches = [
+        {"match_id": movie, "feature": feature, "weight": (weight := rng.random()), "mass": weight}
+        for movie in range(2, n_movies)
+        for feature in (0, 1, rng.randrange(2, n_movies))
+    ]
+    sides = pa.Table.from_pylist(queries, QUERIES), pa.Table.from_pylist(matches)
+    found = most_voted(*map(spark.createDataFrame, sides))
+    assert_rows(found.select(*RESULT), brute_force(*sides))
+    assert max(written) < n_users * n_movies / 20
+
+
+def test_champion_lists_score_few_pairs_where_all_features_are_common(spark, monkeypatch):
+    scored = []
+
+    def counting(pairs, *sides):
+        scored.append(pairs.count())
+        return dot_products(pairs, *sides)
+
+    monkeypatch.setattr(nearest, "dot_products", counting)
+    rng = np.random.default_rng(5)
+    vectors = rng.random((1500, 30)) * (rng.random((1500, 30)).argsort(axis=1) < 4)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    entries = [*vectors.nonzero(), vectors[vectors > 0]]
+    matches = spark.createDataFrame(pa.table(entries, ["match_id", "feature", "weight"]))
+    queries = matches.selectExpr("match_id query_id", "feature", "weight", "match_id AS exclude")
+    found = nearest.approximate_matches(queries, matches, 10, depth=64).toPandas()
+
+    truth = vectors @ vectors.T - np.eye(1500)
+    assert np.allclose(found.score, truth[found.query_id, found.match_id])
+    assert found.score.sum() >= 0.9 * np.sort(truth)[:, -10:].sum()
+    assert sum(scored) <= 1500 * 20 < np.count_nonzero(truth) / 20
 
 
 def test_a_crowd_of_equal_vectors_is_not_paired_up(spark, monkeypatch):

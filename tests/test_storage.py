@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from matinee import scratch
+from matinee import scratch, session
 from matinee.sources import store
 from matinee.sources.store import Table
 from tests.support import assert_rows
@@ -45,15 +45,49 @@ def test_a_batch_is_applied_once(table, rows):
     assert_rows(table.read(), [(0, 1), (1, 1)])
 
 
-@pytest.mark.parametrize("max_upserts", [2, 16])
-def test_upserts_replace_all_rows_of_their_keys(table, rows, monkeypatch, max_upserts):
-    monkeypatch.setattr(store, "MAX_UPSERTS", max_upserts)
+@pytest.mark.parametrize("max_parts", [2, 16])
+def test_upserts_replace_all_rows_of_their_keys(table, rows, monkeypatch, max_parts):
+    monkeypatch.setattr(store, "MAX_PARTS", max_parts)
     table.upsert(rows("(1, 1), (1, 2), (2, 1), (3, 1), (4, 1)"), ["key"])
     table.upsert(rows("(1, 3)"), ["key"], touched=rows("(1, 0), (2, 0), (3, 0)"))
     table.upsert(rows("(2, 5), (2, 6)"), ["key"])
     assert_rows(table.read(), [(1, 3), (2, 5), (2, 6), (4, 1)])
 
 
+def test_small_batches_neither_read_nor_rewrite_untouched_parts(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
+    table = Table(spark, tmp_path / "table", bucket_by="key")
+    first = set(table.replace(spark.range(20_000).selectExpr("id key", "id value")).inputFiles())
+    table.upsert(rows("(1L, -1L)"), ["key"], touched=rows("(1L, 0), (2L, 0)"))
+    table.upsert(rows("(-3L, -3L)"), ["key"])
+
+    found = table.read_for(rows("(1L, 0), (2L, 0), (-3L, 0), (4L, 0)"))
+    assert_rows(found, [(1, -1), (-3, -3), (4, 4)])
+    assert len(first & set(found.inputFiles())) <= 4 < len(first)
+    assert first < set(table.read().inputFiles())
+    assert table.read().count() == 20_000
+    assert table.read_for(rows("(1L, 0)").limit(0)).isEmpty()
+
+
+def test_writes_leave_the_sessions_settings_as_they_were(spark):
+    before = {name: spark.conf.get(name) for name in session.WRITE_SETTINGS}
+    with session.writing(spark):
+        scratch.materialize(spark.range(1))
+        assert {name: spark.conf.get(name) for name in before} == session.WRITE_SETTINGS
+    assert {name: spark.conf.get(name) for name in before} == before != session.WRITE_SETTINGS
+
+
+def test_only_intermediate_results_are_released(spark, table, rows):
+    folder, published = Path(scratch.shared_folder(spark)), table.replace(rows("(1, 1)"))
+    before = set(folder.iterdir())
+    result = scratch.distill(spark, lambda: scratch.materialize(published))
+    assert len(set(folder.iterdir()) - before) == 1
+    scratch.release(result, published)
+    assert set(folder.iterdir()) == before
+    assert_rows(published, [(1, 1)])
+
+
 def test_a_scope_removes_only_its_own_scratch(spark):
     folder = Path(scratch.shared_folder(spark))
     earlier = scratch.materialize(spark.range(3))

@@ -1,10 +1,13 @@
 """Small examples whose results were worked out by hand."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import item_cf, matrix
-from matinee.plans import collaborative, content, corpus, ratings
+from matinee.operators import item_cf, matrix, rerank
+from matinee.plans import collaborative, content, corpus, lists, ratings
+from matinee.sources.store import Table
 from tests.support import assert_rows, deliver
 
 THREE_USERS = [(1, 1, 5.0), (1, 3, 3.0), (2, 1, 4.0), (2, 4, 2.0), (3, 2, 1.0)]
@@ -33,22 +36,35 @@ TAGS = [
     (5, 3, 4, "café"),
 ]
 STOP_WORDS = [(word, name) for word in ("the", "no") for name in ("clean", "vector")]
+REQUESTS = [
+    (1, "cf", 4, None, 2),
+    (2, "content", 1, None, 1),
+    (3, "content", 1, None, 1, 5.0),
+    *[(4, "similar", None, 2, 1)] * 2,
+    (5, "CF", 4),
+    (6, "cf", 4, None, 0),
+]
+RULES = [(1, 1, "block"), (2, 3, "boost", 2.0), (3, 2, "boost", 3.0, None, datetime(2025, 1, 1))]
 
 
 @pytest.fixture(scope="module")
-def site(spark, tmp_path_factory):
-    """Runs a job on the example site."""
-    folder = tmp_path_factory.mktemp("example")
-    searches = [(1, "Robot Tale"), (2, "robot tale")]
-    deliver(
-        folder,
+def folder(tmp_path_factory) -> str:
+    return deliver(
+        tmp_path_factory.mktemp("example"),
         ratings=FIVE_USERS,
         movies=MOVIES,
         movie_tags=TAGS,
         stop_words=STOP_WORDS,
-        title_searches=searches,
+        title_searches=[(1, "Robot Tale"), (2, "robot tale")],
+        list_requests=REQUESTS,
+        movie_rules=RULES,
     )
-    return lambda job, **settings: job(spark, str(folder), str(folder / "out"), **settings)
+
+
+@pytest.fixture(scope="module")
+def site(spark, folder):
+    """Runs a job on the example site."""
+    return lambda job, **settings: job(spark, folder, f"{folder}/out", **settings)
 
 
 def assert_about(actual, expected):
@@ -73,8 +89,8 @@ def test_profile(site):
 
 
 def test_neighbor_lists_start_with_the_movie_itself(site):
-    lists = {1: [1, 2, 3, 4], 2: [2, 1, 3, 4], 3: [3, 4, 2, 1], 4: [4, 3, 2, 1], 5: [5]}
-    expected = [(movie, *link) for movie in lists for link in enumerate(lists[movie], 1)]
+    links = {1: [1, 2, 3, 4], 2: [2, 1, 3, 4], 3: [3, 4, 2, 1], 4: [4, 3, 2, 1], 5: [5]}
+    expected = [(movie, *link) for movie in links for link in enumerate(links[movie], 1)]
     assert_about(site(collaborative.cf_neighbors).drop("similarity"), expected)
 
 
@@ -140,15 +156,75 @@ def test_title_searches_are_case_sensitive(site):
 )
 def test_content_lists(site, separator, n_terms, expected):
     assert site(content.content_vocabulary, separator=separator).count() == n_terms
-    lists = site(content.content_recommend, separator=separator).select(
+    found = site(content.content_recommend, separator=separator).select(
         "user_id", "movie_id", "content_score"
     )
     unrelated = {1: [5, 7], 2: [3, 5, 7], 4: [5, 7], 5: [1, 2, 3, 4, 6, 7]}
     assert_about(
-        lists, expected + [(user, movie, 0.0) for user in unrelated for movie in unrelated[user]]
+        found, expected + [(user, movie, 0.0) for user in unrelated for movie in unrelated[user]]
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "setting", "column"),
+    [
+        (collaborative.cf_recommend, "user_id", "user_id"),
+        (content.content_recommend, "user_id", "user_id"),
+        (content.content_similar_movies, "movie_id", "anchor_id"),
+    ],
+)
+def test_a_call_for_one_id_gives_its_rows_of_the_full_run(site, job, setting, column):
+    expected = site(job).where(F.col(column) == 4).collect()
+    assert expected
+    assert_rows(site(job, **{setting: 4}), expected)
+
+
+def test_neighbor_lists_without_the_movie_itself(site):
+    found = site(collaborative.cf_neighbors, k=1, include_self=False)
+    assert_rows(found.drop("similarity"), [(1, 1, 2), (2, 1, 1), (3, 1, 4), (4, 1, 3)])
+
+
+def test_lists_without_unrelated_movies(site):
+    similar = site(content.content_similar_movies, movie_id=2, include_zero=False)
+    assert_rows(similar.select("rank", "movie_id"), [(1, 6), (2, 4), (3, 1)])
+    recommended = site(content.content_recommend, user_id=1, include_zero=False)
+    assert_rows(recommended.select("rank", "movie_id"), [(1, 6), (2, 4)])
+
+
+def test_requests_get_their_own_lengths_and_thresholds(spark, site, folder):
+    expected = [(1, 1, 1, 4.5), (1, 2, 2, 4.5), (2, 1, 6, 0.955349), (3, 1, 6, 0.155349)]
+    assert_about(site(lists.serve_list_requests).drop("title"), [*expected, (4, 1, 6, 1.0)])
+    invalid = Table(spark, f"{folder}/out/invalid_list_requests").read()
+    assert_rows(
+        invalid.select("request_id", "reason"), [(5, "unknown approach"), (6, "top_n is below 1")]
+    )
+
+
+def test_a_blend_scales_both_lists_and_follows_the_separator(site):
+    found = site(lists.hybrid_recommend, top_n=2, separator=" ").where("user_id = 1")
+    part = 0.229302 / 1.190844
+    assert_about(found, [(1, 1, 4, 1.0, part, (1 + part) / 2), (1, 2, 6, 0.0, 1.0, 0.5)])
+
+
+def test_terms_of_single_words(site):
+    found = site(content.content_vocabulary, separator=" ", ngram_range=(1, 1))
+    words = "animation cafe comedy fi film genres listed noir robots sci space"
+    assert sorted(row.term for row in found.collect()) == words.split()
+
+
+def test_rules_block_and_boost_until_the_moment_that_they_end(site):
+    expected = [(1, 1, 4, 2.773678, 1.0, 2.773678), (2, 1, 3, 3.504874, 2.0, 7.009748)]
+    expected += [(4, 1, 3, 4.5, 2.0, 9.0), (4, 2, 2, 4.5, 1.0, 4.5)]
+    assert_about(site(lists.business_rerank), expected)
+
+
+def test_other_genres_overtake_a_better_rated_twin(spark, folder):
+    pools = spark.sql("VALUES (1L, 1L, 5d), (1, 2, 4.5d), (1, 3, 3.5d)")
+    movies = spark.read.parquet(f"{folder}/movies.parquet")
+    picked = rerank.diversify(pools.toDF("user_id", "movie_id", "predicted_rating"), movies, 0.3, 5)
+    assert_about(picked, [(1, 1, 1, 5.0, 1.0), (1, 2, 3, 3.5, 0.79), (1, 3, 2, 4.5, 0.63)])
+
+
 def test_only_marks_of_a_canonical_decomposition_are_dropped(spark, tmp_path):
     folded = {"Amélie": "Amelie", "Amélie": "Amelie", "ação": "acao", "Łódź": "Łodz", "한": "한"}
     folded |= {text: text for text in ("Straße", "øre", "œuf", "ﬁn", "đa", "का", "", None)}
