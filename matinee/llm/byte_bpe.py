@@ -15,7 +15,7 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -48,29 +48,35 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, split = _PrefixCoder(**vocabulary.value), regex.compile(pattern).findall
-        for texts in slices(batches):
-            yield _id_lists([b"".join(map(words.__getitem__, split(t))) for t in texts.to_pylist()])
+        yield from _encoded(batches, vocabulary.value, pattern)
 
     return docs.withColumn("token_ids", once(token_ids(_text())))
 
 
 def decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if they are null or an id is unknown."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path)["tokens"])
+    tokens = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path)["tokens"])
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array([*vocabulary.value, None], pa.binary())
-        for lists in slices(batches):
-            ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 1) % len(tokens)
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            joined = pc.binary_join(to_lists(tokens.take(ids), offsets), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
+        yield from (texts for _, texts in _decoded(slices(batches), tokens.value))
 
     return docs.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path))
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = _encoded(batches, vocabulary.value, pattern)
+        for both in _decoded(ids, vocabulary.value["tokens"]):
+            yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+    return with_fields(docs, coded(_text()), "token_ids", "decoded")
+
+
 def reencode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Like `encode`, for texts that keep changing: also keeps the table ``last_tokens``.
 
@@ -210,6 +216,24 @@ def _vocabulary(path: str) -> dict:
     return vocabulary
 
 
+def _encoded(batches: Iterable[pa.Array], vocabulary: dict, pattern: str) -> Iterator[pa.Array]:
+    words, split = _PrefixCoder(**vocabulary), regex.compile(pattern).findall
+    for texts in slices(batches):
+        yield _id_lists([b"".join(map(words.__getitem__, split(t))) for t in texts.to_pylist()])
+
+
+def _decoded(
+    batches: Iterable[pa.Array], tokens: list[bytes | None]
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Each column of ids together with its bytes."""
+    known = pa.array([*tokens, None], pa.binary())
+    for lists in batches:
+        ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(tokens)) % len(known)
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(to_lists(known.take(ids), offsets), b"")
+        yield lists, pc.if_else(lists.is_valid(), joined, None)
+
+
 def _text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 

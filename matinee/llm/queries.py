@@ -68,9 +68,8 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Every document's number of byte-level tokens, and digests of the ids and their decoding."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -22,12 +22,19 @@ def library_encoder(name: str):
     ).encode_ordinary
 
 
-@pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
-def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
+def in_two_steps(docs, path):
+    return byte_bpe.decode(byte_bpe.encode(docs, path), path)
+
+
+@pytest.mark.parametrize(
+    ("name", "code"),
+    [(queries.BYTE_RANKS, byte_bpe.round_trip), ("byte_bpe_multi_50k.tiktoken", in_two_steps)],
+)
+def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name, code):
     texts, path, expected = awkward_texts(), tokenizer_file(name), library_encoder(name)
     docs = table(spark, [(None, text) for text in texts], DOCUMENTS, "token_ids", "decoded")
-    coded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
-    assert plan_of(coded).count("token_ids(") == 1 and "Exchange" not in plan_of(coded)
+    coded = code(docs, path)
+    assert plan_of(coded).count("makeValid") == 1 and "Exchange" not in plan_of(coded)
     same_rows(
         fetch(coded, "text", "token_ids", "decoded"),
         [(text, expected(text or ""), (text or "").encode()) for text in texts],
@@ -71,7 +78,7 @@ def test_unknown_ids_and_empty_tables(spark):
     rows = [(None,), ([-1],), ([64, 50_256],), ([None],), ([],), ([64],)]
     decoded = byte_bpe.decode(table(spark, rows, "token_ids array<int>"), path)
     assert fetch(decoded, "decoded") == [(None,)] * 4 + [(b"",), (b"a",)]
-    assert byte_bpe.decode(byte_bpe.encode(table(spark, [], DOCUMENTS), path), path).collect() == []
+    assert in_two_steps(table(spark, [], DOCUMENTS), path).collect() == []
 
 
 def test_the_digests_of_whole_documents(spark, small_dir):
