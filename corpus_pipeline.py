@@ -64,7 +64,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to the same bytes."""
     ranks = tokenizer_file(BYTE_RANKS)
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.round_trip(docs, ranks).select(
         "doc_id",
         "lang",
         "source",
