@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.arrays import from_lists
 from matinee.llm.columns import look_up
-from matinee.llm.groups import local_roots, with_components
+from matinee.llm.groups import LINK_COUNTS, summarize_links, with_components, with_link_counts
 from matinee.llm.tiles import block_of, each_block, into_tiles, per_tile
 from matinee.scratch import distill, materialize
 
@@ -99,22 +99,14 @@ def _groups(points: DataFrame, min_cosine: float) -> DataFrame:
         .drop("role", "crowd")
     )
     compared = per_tile(
-        into_tiles(meetings, "node"),
-        partial(_join_tile, min_cosine=min_cosine),
-        "node bigint, root bigint, n_links bigint",
+        into_tiles(meetings, "node"), partial(_join_tile, min_cosine=min_cosine), LINK_COUNTS
     )
     counted = placed.where(F.col("group.role") == CORE).select(
         "node", "group.pivot", F.col("crowd") - F.col("copies")
     )
     links = materialize(compared.union(counted))
-
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    return (
-        with_components(nodes.drop("space", "vector"), links.select("node", "root"))
-        .join(degrees, "node", "left")
-        .select("identity", n_links.alias("n_links"), "component_id")
-    )
+    grouped = with_components(nodes.drop("space", "vector"), links.select("node", "root"))
+    return with_link_counts(grouped, links).select("identity", "n_links", "component_id")
 
 
 def _group(pivot: Column, role: Column) -> Column:
@@ -187,10 +179,7 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, copies = (tile[name].to_numpy()[used] for name in ("node", "copies"))
     linked = np.zeros((len(nodes), len(nodes)), bool)
     linked[np.ix_(left[used], right[used])] = close[np.ix_(in_rows, in_columns)]
-    linked |= linked.T
-    roots = local_roots(len(nodes), lambda one, others: linked[one, others])
-    n_links = np.einsum("ij,j->i", linked, copies)
-    return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links})
+    return summarize_links(nodes, copies, linked)
 
 
 def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:

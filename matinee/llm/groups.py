@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.graph import components
 from matinee.scratch import materialize
 
+# What a tile reports of a node: the lowest node that it reaches there, and its links there.
+LINK_COUNTS = "node bigint, root bigint, n_links bigint"
+
 
 def local_roots(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each of ``n`` rows, the first row that it can reach by links.
@@ -30,6 +34,21 @@ def local_roots(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.n
     return roots
 
 
+def summarize_links(nodes: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """`LINK_COUNTS` from a matrix that flags each link once. A node stands for ``copies`` rows."""
+    linked = linked | linked.T
+    roots = local_roots(len(nodes), lambda one, others: linked[one, others])
+    n_links = np.einsum("ij,j->i", linked, copies)
+    return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links})
+
+
+def with_link_counts(nodes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_links``: a node's `LINK_COUNTS` from all tiles, and its own further ``copies``."""
+    totals = counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    return nodes.join(totals, "node", "left").withColumn("n_links", n_links)
+
+
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``first_id`` that each ``node`` can reach by ``links``.
 

@@ -14,7 +14,7 @@ or is connected already, so the groups are those of a comparison of all pairs.
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from matinee.llm.arrays import from_lists, offsets_of, ranges, row_sums
 from matinee.llm.columns import digest, look_up, unused_name
-from matinee.llm.groups import local_roots, with_components
+from matinee.llm.groups import (
+    LINK_COUNTS,
+    local_roots,
+    summarize_links,
+    with_components,
+    with_link_counts,
+)
 from matinee.llm.shingles import shingle_sets
 from matinee.llm.tiles import block_of, each_block, into_tiles, per_tile
 from matinee.scratch import distill, materialize, materialize_with
@@ -36,23 +42,32 @@ BLOCK_SHINGLES = 1 << 20
 BITS_PER_SHINGLE = 8
 
 
-def group_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 75) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, width: int = 5, min_percent: int = 75, count_links: bool = False
+) -> DataFrame:
     """Link the rows (doc_id, text) whose sets of shingles overlap by at least ``min_percent``.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A shingle is ``width``
     words in a row, or the whole of a shorter text, and is identified by a 64-bit hash. Adds
     ``n_shingles`` and ``component_id``, the smallest id reachable by links, which replace columns
-    of these names.
+    of these names. With ``count_links``, ``n_links`` counts the other rows that are linked
+    directly, for which the near copies in a crowd must all be compared with each other.
 
     A text that is null or has no word links with nothing. Texts of any length count whole, and a
     pair exactly at the threshold links. Rows are grouped by their texts alone, so repeated rows get
     the same result. A null id is never the smallest unless there is no other.
     """
-    groups = _text_groups(docs, width, min_percent).select("digest", "size", "component_id")
+    groups = _text_groups(docs, width, min_percent, count_links).drop("first_id", "is_first")
     rows, found = look_up(docs, digest(F.col("text")), groups, "digest")
-    size = F.col(f"{found}.size")
-    component = F.when(size > 0, F.col(f"{found}.component_id")).otherwise(F.col("doc_id"))
-    return rows.withColumns({"n_shingles": size, "component_id": component}).drop(found)
+    group = F.col(found)
+    has_words = group["size"] > 0
+    results = {
+        "n_shingles": group["size"],
+        "component_id": F.when(has_words, group["component_id"]).otherwise(F.col("doc_id")),
+    }
+    if count_links:
+        results["n_links"] = F.when(has_words, group["n_links"]).otherwise(0)
+    return rows.withColumns(results).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 75) -> DataFrame:
@@ -71,53 +86,76 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 75)
     )
 
 
-def _text_groups(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _text_groups(
+    docs: DataFrame, width: int, min_percent: int, count_links: bool = False
+) -> DataFrame:
     """``digest, size, first_id, component_id, is_first`` for each distinct text."""
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be at least 1, and min_percent between 1 and 100.")
-    spark = docs.sparkSession
     text = F.col("text").cast("string")
     texts = docs.select("doc_id", digest(text).alias("digest"), text.alias("text"))
 
     def compute() -> DataFrame:
         firsts, totals = materialize_with(
             texts.groupBy("digest").agg(
-                F.min("doc_id").alias("first_id"), F.max(F.octet_length("text")).alias("n_bytes")
+                F.min("doc_id").alias("first_id"),
+                F.count("*").alias("copies"),
+                F.max(F.octet_length("text")).alias("n_bytes"),
             ),
             n_bytes=F.sum("n_bytes"),
         )
         sets = materialize(shingle_sets(texts, totals["n_bytes"] or 0, width, min_percent))
-        links = _links(sets.where(F.size("prefix") > 0), min_percent)
-        nodes = sets.join(firsts, "digest").select("digest", "node", "size", "first_id")
-        return with_components(nodes, links).drop("node")
+        candidates = sets.where(F.size("prefix") > 0)
+        nodes = sets.join(firsts, "digest").select("digest", "node", "size", "first_id", "copies")
+        if count_links:
+            links = materialize(_link_counts(candidates, firsts, min_percent))
+            nodes = with_link_counts(nodes, links)
+        else:
+            links = _connecting_links(candidates, min_percent)
+        return with_components(nodes.drop("copies"), links.select("node", "root")).drop("node")
 
-    return distill(spark, compute)
+    return distill(docs.sparkSession, compute)
 
 
-def _links(sets: DataFrame, min_percent: int) -> DataFrame:
+def _connecting_links(sets: DataFrame, min_percent: int) -> DataFrame:
     """``node, root``: enough links to connect all similar sets."""
-    # Two sets overlap at most in what follows their first common shingle. That gives each shingle
-    # of a prefix its reach: the largest partner that it can be the first common one with.
-    following = F.col("size") - F.col("n_unique") - F.col("place")
-    reach = F.floor(following * (100 + min_percent) / min_percent) - F.col("size")
-    postings = sets.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "node", "size", "shingle", reach.alias("reach")
-    )
 
-    def compare(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("tile", "side", "node").join(sets.select("node", "shingles"), "node")
-        work = partial(_join_tile, min_percent=min_percent)
-        return per_tile(filled, work, "node bigint, root bigint")
+    def connect(tiles: DataFrame) -> DataFrame:
+        contents = sets.select("node", "shingles")
+        return _compare(tiles, contents, min_percent, _Tile.connect, "node bigint, root bigint")
 
+    postings = _postings(sets, min_percent)
     followers = _followers(postings)
-    near_leaders = materialize(compare(_leader_tiles(followers)))
+    near_leaders = materialize(connect(_leader_tiles(followers)))
     is_settled = F.coalesce("root", "node") == F.col("group.leader")
     members = materialize(
         followers.join(near_leaders, "node", "left").select(
             "node", "size", F.col("group").withField("settled", is_settled).alias("group")
         )
     )
-    return near_leaders.union(compare(_remaining_tiles(members, postings)))
+    return near_leaders.union(connect(_remaining_tiles(members, postings)))
+
+
+def _link_counts(sets: DataFrame, copies: DataFrame, min_percent: int) -> DataFrame:
+    """The `LINK_COUNTS` of all tiles. Every link counts, so no set is settled beforehand."""
+    postings = _postings(sets, min_percent)
+    unsettled = F.col("group").withField("settled", F.lit(False))
+    tiles = _remaining_tiles(_followers(postings).withColumn("group", unsettled), postings)
+    contents = sets.join(copies, "digest").select("node", "shingles", "copies")
+    return _compare(tiles, contents, min_percent, _Tile.count_links, LINK_COUNTS)
+
+
+def _postings(sets: DataFrame, min_percent: int) -> DataFrame:
+    """``node, size, shingle, reach`` for each shingle of each prefix.
+
+    Two sets overlap at most in what follows their first common shingle. That gives a shingle its
+    reach: the size of the largest partner that it can be the first common one with.
+    """
+    following = F.col("size") - F.col("n_unique") - F.col("place")
+    reach = F.floor(following * (100 + min_percent) / min_percent) - F.col("size")
+    return sets.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
+        "node", "size", "shingle", reach.alias("reach")
+    )
 
 
 def _followers(postings: DataFrame) -> DataFrame:
@@ -179,35 +217,64 @@ def _remaining_tiles(members: DataFrame, postings: DataFrame) -> DataFrame:
     return into_tiles(meetings, "node")
 
 
-def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Link every set of a tile to the lowest node that it can reach there."""
-    tile = tile.sort_by("node")
-    nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
-    shingles, offsets = from_lists(tile["shingles"])
-    sizes = np.diff(offsets)
+def _compare(
+    tiles: DataFrame,
+    contents: DataFrame,
+    min_percent: int,
+    work: Callable[[_Tile], pa.Table],
+    schema: str,
+) -> DataFrame:
+    filled = tiles.select("tile", "side", "node").join(contents, "node")
+    return per_tile(filled, lambda rows: work(_Tile(rows, min_percent)), schema)
+
+
+class _Tile:
+    """The sets of one tile in the order of their nodes, each with its bitmap."""
+
+    def __init__(self, rows: pa.Table, min_percent: int):
+        self.rows, self.min_percent = rows.sort_by("node"), min_percent
+        self.nodes, self.sides = (self.rows[name].to_numpy() for name in ("node", "side"))
+        self.shingles, self.offsets = from_lists(self.rows["shingles"])
+        self.sizes = np.diff(self.offsets)
+
+        n_bits = 64 * math.ceil(BITS_PER_SHINGLE * self.sizes.mean() / 64)
+        bits = np.zeros((len(rows), n_bits), bool)
+        bits[np.repeat(np.arange(len(rows)), self.sizes), self.shingles % n_bits] = True
+        self.bitmaps = np.packbits(bits, axis=1).view(np.uint64)
+        self.hidden = self.sizes - _bit_counts(self.bitmaps)
+
+    def connect(self) -> pa.Table:
+        """Link every set to the lowest node that it can reach here."""
+        roots = self.nodes[local_roots(len(self.nodes), self.linked)]
+        return pa.table({"node": self.nodes, "root": roots}).filter(self.nodes != roots)
+
+    def count_links(self) -> pa.Table:
+        rows = np.arange(len(self.nodes))
+        linked = np.zeros((len(rows), len(rows)), bool)
+        for one in rows:
+            linked[one, :one] = self.linked(one, rows[:one])
+        return summarize_links(self.nodes, self.rows["copies"].to_numpy(), linked)
+
+    def linked(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Which of the ``others`` are similar to ``one``: by size, by bitmap, and then exactly."""
+        sizes, offsets = self.sizes, self.offsets
 
-    n_bits = 64 * math.ceil(BITS_PER_SHINGLE * sizes.mean() / 64)
-    bits = np.zeros((len(tile), n_bits), bool)
-    bits[np.repeat(np.arange(len(tile)), sizes), shingles % n_bits] = True
-    bitmaps = np.packbits(bits, axis=1).view(np.uint64)
-    hidden = sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
-
-    def linked(one: int, others: np.ndarray) -> np.ndarray:
         def enough(overlap: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            return 100 * overlap >= min_percent * (sizes[one] + sizes[rows] - overlap)
+            return 100 * overlap >= self.min_percent * (sizes[one] + sizes[rows] - overlap)
 
-        rows = others[sides[others] == -sides[one]]
+        rows = others[self.sides[others] == -self.sides[one]]
         rows = rows[enough(np.minimum(sizes[one], sizes[rows]), rows)]
         # Every common shingle sets a common bit, or hides behind another shingle of its set.
-        common = np.bitwise_count(bitmaps[rows] & bitmaps[one]).sum(axis=1, dtype=np.int64)
-        rows = rows[enough(common + np.minimum(hidden[one], hidden[rows]), rows)]
-        is_partner = np.zeros(len(tile), bool)
+        common = _bit_counts(self.bitmaps[rows] & self.bitmaps[one])
+        rows = rows[enough(common + np.minimum(self.hidden[one], self.hidden[rows]), rows)]
+        is_partner = np.zeros(len(sizes), bool)
         if len(rows):
-            own = shingles[offsets[one] : offsets[one + 1]]
-            theirs = shingles[ranges(offsets[rows], sizes[rows])]
+            own = self.shingles[offsets[one] : offsets[one + 1]]
+            theirs = self.shingles[ranges(offsets[rows], sizes[rows])]
             is_common = own[own[:-1].searchsorted(theirs)] == theirs
             is_partner[rows] = enough(row_sums(is_common, offsets_of(sizes[rows])), rows)
         return is_partner[others]
 
-    roots = nodes[local_roots(len(tile), linked)]
-    return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+def _bit_counts(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import byte_windows, offsets_of, ranges, slices, to_lists, utf8_bytes
@@ -92,10 +92,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
             yield _identify(texts, languages, log_probabilities, penalty)
 
     text = F.col("text").cast("string")
-    found = identify(F.when(F.lit(bool(model.languages)) & text.rlike(r"\p{L}"), text))
+    found = identify(F.when(F.lit(bool(model.languages)) & has_letter(text), text))
     return with_fields(docs, found, "lang_pred", "score", "languages")
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Per order, the feature that starts at each byte of the folded texts; and their offsets."""
     space, nothing = pa.array([" ", ""], texts.type)

@@ -33,10 +33,6 @@ def same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def prose(rng: random.Random, n_words: int, syllables: str = "ka to mi ra su ne lo vi") -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n_words))

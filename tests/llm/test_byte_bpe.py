@@ -11,7 +11,8 @@ import tiktoken
 
 from matinee.llm import byte_bpe, queries
 from matinee.llm.tables import tokenizer_file
-from tests.llm.support import DOCUMENTS, awkward_texts, fetch, plan_of, same_rows, table
+from tests.llm.support import DOCUMENTS, awkward_texts, fetch, same_rows, table
+from tests.support import plan_of
 
 
 def library_encoder(name: str):

@@ -1,6 +1,8 @@
 """The tiled Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
@@ -58,7 +60,10 @@ def by_all_pairs(rows, width, min_percent):
         return common > 0 and 100 * common >= min_percent * (len(sets[a]) + len(sets[b]) - common)
 
     ids = [doc_id for doc_id, _ in rows]
-    return list(zip(ids, map(len, sets), smallest_reachable(ids, linked)))
+    links = {pair for pair in combinations(range(len(ids)), 2) if linked(*pair)}
+    n_links = Counter(chain.from_iterable(links))
+    components = smallest_reachable(ids, lambda *pair: pair in links)
+    return [(ids[n], len(sets[n]), components[n], n_links[n]) for n in range(len(ids))]
 
 
 def tangled_texts(rng: random.Random) -> list[str]:
@@ -80,17 +85,21 @@ def tangled_texts(rng: random.Random) -> list[str]:
     return texts + [f"{passage} {prose(rng, rng.randint(5, 24))}" for _ in range(120)]
 
 
-@pytest.mark.parametrize(("width", "min_percent"), [(5, 75), (2, 90)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, min_percent):
+@pytest.mark.parametrize(
+    ("width", "min_percent", "count_links"), [(5, 75, False), (2, 90, False), (4, 80, True)]
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, min_percent, count_links):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
     monkeypatch.setattr(shingles, "MAX_TASKS", 3)
     rng = random.Random(width)
     texts = tangled_texts(rng)
     rows = [*zip(rng.sample(range(100, 10_000), len(texts)), texts), *ODD_ROWS]
     expected = by_all_pairs(rows, width, min_percent)
-    assert 30 < len({component for _, _, component in expected}) < 300
-    grouped = group_near_duplicates(table(spark, rows, DOCUMENTS, *RESULTS), width, min_percent)
-    same_rows(fetch(grouped, "doc_id", *RESULTS), expected)
+    assert 30 < len({row[2] for row in expected}) < 300
+    results = (*RESULTS, "n_links") if count_links else RESULTS
+    docs = table(spark, rows, DOCUMENTS, *results)
+    grouped = group_near_duplicates(docs, width, min_percent, count_links)
+    same_rows(fetch(grouped, "doc_id", *results), [row[: 3 + count_links] for row in expected])
 
 
 def test_one_row_of_each_group_stays(spark):

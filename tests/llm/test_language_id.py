@@ -7,7 +7,8 @@ import pytest
 
 from matinee.llm import queries
 from matinee.llm.language_id import fit_languages, identify_languages
-from tests.llm.support import DOCUMENTS, fetch, plan_of, prose, table
+from tests.llm.support import DOCUMENTS, fetch, prose, table
+from tests.support import plan_of
 
 RESULTS = ("lang_pred", "score", "languages")
 LABELLED = "lang string, text string"

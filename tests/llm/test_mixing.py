@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm.mixing import mix_sources, repetition_rates
-from tests.llm.support import fetch, plan_of, table
+from tests.llm.support import fetch, table
+from tests.support import plan_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 RESULTS = ("copy_no", "n_copies", "shuffle_key")

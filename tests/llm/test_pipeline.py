@@ -68,3 +68,9 @@ def test_every_stage_takes_effect(spark, tmp_path, stage_inputs):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
+
+
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    docs = table(spark, [(1, "kato", None, None, 4), (2, "42", None, None, 2)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]

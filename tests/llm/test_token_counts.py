@@ -6,7 +6,8 @@ from sentencepiece import SentencePieceProcessor
 from matinee.llm import queries
 from matinee.llm.tables import tokenizer_file
 from matinee.llm.token_counts import count_tokens
-from tests.llm.support import DOCUMENTS, awkward_texts, fetch, plan_of, same_rows, table
+from tests.llm.support import DOCUMENTS, awkward_texts, fetch, same_rows, table
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="module")

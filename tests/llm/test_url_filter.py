@@ -7,7 +7,8 @@ import pytest
 
 from matinee.llm.queries import URL_RULES
 from matinee.llm.url_filter import Rule, judge_urls
-from tests.llm.support import fetch, plan_of, same_rows, table
+from tests.llm.support import fetch, same_rows, table
+from tests.support import plan_of
 
 RESULTS = ("host", "path", "rule", "verdict")
 
