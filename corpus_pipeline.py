@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import byte_bpe
 from matinee.llm.jaccard_join import drop_near_duplicates
-from matinee.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from matinee.llm.language_id import UNDETERMINED, fit_languages, has_letter, identify_languages
 from matinee.llm.line_dedup import dedup_lines
 from matinee.llm.mixing import mix_sources
 from matinee.llm.queries import BYTE_RANKS, MIX_TEMPERATURE
@@ -28,11 +28,15 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or a recognizable language, and fill in a missing ``lang``.
 
-    The languages are learned from the documents that have one. If none has, none is recognized.
+    The languages are learned from the documents that have one. If none has, nothing can be told
+    from noise, and only the documents without letters go.
     """
     docs = docs.select(COLUMNS)
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
     return (
-        identify_languages(docs, fit_languages(docs))
+        identify_languages(docs, model)
         .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(COLUMNS)
