@@ -86,9 +86,8 @@ def search_titles(searches: DataFrame, movies: DataFrame) -> DataFrame:
         pattern.alias("pattern"),
         (pattern.isNotNull() & compiled.isNotNull()).alias("valid"),
     )
-    patterns = (
-        row.pattern for row in checked.where("valid").select("pattern").distinct().toLocalIterator()
-    )
+    distinct = materialize(checked.where("valid").select("pattern").distinct())
+    patterns = (row.pattern for row in distinct.toLocalIterator())
     scans = [materialize(_matches(movies, batch)) for batch in batched(patterns, SEARCHES_PER_SCAN)]
     found = reduce(DataFrame.union, scans) if scans else _matches(movies.limit(0), [""])
     results = checked.join(found, "pattern", "left").fillna({"n_matches": 0})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from matinee.sources.schemas import TABLES
 
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -66,6 +67,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         raise
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

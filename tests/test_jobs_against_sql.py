@@ -1,8 +1,10 @@
 """Every job with an exact result, compared with SQL that computes it by brute force."""
 
+from contextvars import ContextVar
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matinee import cli
 from matinee.plans import (
@@ -31,7 +33,7 @@ from matinee.plans import (
 )
 from matinee.scratch import side_by_side
 from matinee.streaming import loading, scoring, signals, streams_sql
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import UNSCALABLE_STEPS, assert_matches_sql, assert_rows, plan_of
 
 SQL_MODULES = {
     collaborative: collaborative_sql,
@@ -82,14 +84,41 @@ WITH_HOT_KEY_PATHS = [
 ]
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.fixture
+def inspecting(monkeypatch):
+    """Runs a step and checks the plans of all that it writes and of what it returns."""
+    is_on, write = ContextVar("is_on", default=False), DataFrameWriter.parquet
+
+    def checking(writer, path):
+        if is_on.get():
+            assert_scalable(writer._df)
+        write(writer, path)
+
+    def run(step):
+        is_on.set(True)
+        assert_scalable(result := step())
+        return result
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checking)
+    return run
+
+
 def check(spark, name, data_dir, out_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir, out_dir).drop("reason"), data_dir, SQL[name])
+    result = JOBS[name](spark, data_dir, out_dir).drop("reason")
+    assert_matches_sql(result, data_dir, SQL[name])
+    return result
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, shared_out, name):
+def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, shared_out, inspecting, name):
     data_sets = small_dir, odd_dir, empty_dir
-    side_by_side(*[partial(check, spark, name, data, shared_out(data)) for data in data_sets])
+    *steps, last = [partial(check, spark, name, data, shared_out(data)) for data in data_sets]
+    side_by_side(*steps, partial(inspecting, last))
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)
@@ -98,8 +127,8 @@ def test_hot_key_paths_give_the_same_rows(spark, odd_dir, shared_out, tight_limi
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL) - {"load_dataset"}))
-def test_other_jobs_run_on_empty_tables(spark, empty_dir, shared_out, name):
-    rows = JOBS[name](spark, empty_dir, shared_out(empty_dir)).collect()
+def test_other_jobs_run_on_empty_tables(spark, empty_dir, shared_out, inspecting, name):
+    rows = inspecting(partial(JOBS[name], spark, empty_dir, shared_out(empty_dir))).collect()
     assert rows == ([("all", 0, 0, 0, 0, None)] if name == "approx_ratings_profile" else [])
 
 

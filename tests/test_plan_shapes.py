@@ -4,12 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matinee import cli
-
-FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import UNSCALABLE_STEPS, plan_of
 
 
 @pytest.fixture
@@ -35,7 +30,7 @@ def plans_of(spark, small_dir, monkeypatch):
 )
 def test_no_cross_joins_and_no_row_by_row_python(plans_of, name):
     plans = plans_of(name)
-    assert [step for step in FORBIDDEN if step in plans] == []
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
 
 
 def test_filters_and_column_choice_reach_the_scan(plans_of):
