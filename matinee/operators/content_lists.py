@@ -33,7 +33,7 @@ from matinee.scratch import materialize, materialize_counted, materialize_with,
 # length of a user's list are first scored in full, and the factor by which both then grow.
 LIST_DEPTH = 256
 SPARE_GROUPS = 12
-DEEPENING = 8
+DEEPENING = 4
 
 
 def viewing_history(ratings: DataFrame, min_rating: float | Column = MIN_LIKE) -> DataFrame:
@@ -93,14 +93,9 @@ def _tastes(history: DataFrame, index: ContentIndex) -> DataFrame:
 
 
 def _users(tastes: DataFrame) -> DataFrame:
-    """The users to serve.
-
-    Among any ``take`` movies, ``k`` are new to the user. Their list lies within the best
-    ``n_groups`` of the groups that they have not seen in full.
-    """
+    """The users to serve. Among any ``take`` movies, ``k`` are new to the user."""
     totals = tastes.groupBy("query_id", "k").agg(
         (F.col("k") + F.sum("n_seen")).alias("take"),
-        (F.col("k") + F.count_if(F.col("n_seen") < F.col("group_size"))).alias("n_groups"),
         F.sum("n_likes").alias("n_likes"),
     )
     return totals.where(F.col("n_likes") > 0).drop("n_likes")
@@ -171,7 +166,10 @@ def _needed_groups(
 ) -> DataFrame:
     """A user's best groups down to those that complete the list, which have ``completes`` set."""
     sizes = index.groups.withColumnRenamed("group_id", "match_id")
-    seen = tastes.select("query_id", F.col("group_id").alias("match_id"), "n_seen")
+    # A group that was seen in full is on no shortlist.
+    seen = tastes.where(F.col("n_seen") < F.col("group_size")).select(
+        "query_id", F.col("group_id").alias("match_id"), "n_seen"
+    )
     unseen = F.col("group_size") - F.col("n_seen")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("level"))
     return (
@@ -186,7 +184,7 @@ def _needed_groups(
                 "completes": F.sum(unseen).over(by_score) >= F.col("k"),
             }
         )
-        .where((unseen > 0) & (F.coalesce("ahead", F.lit(0)) < F.col("k")))
+        .where(F.coalesce("ahead", F.lit(0)) < F.col("k"))
         .select(
             *MATCH,
             "score",

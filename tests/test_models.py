@@ -353,7 +353,7 @@ def test_a_movie_never_learns_from_its_own_genres(run, stored, tmp_path):
         (5, 1, 5, None),
     ]
     folder = deliver(tmp_path, movies=movies, movie_tags=tags)
-    found = run(learning.infer_missing_genres, folder, smoothing=1)
+    found = run(learning.infer_missing_genres, folder, smoothing=1).itertuples(index=False)
     assert_rows(
         found, [(1, True, "Comedy"), (2, True, "Comedy"), (3, True, "Comedy"), (4, False, "War")]
     )
