@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import from_lists, ranges
+from matinee.llm.arrays import from_lists
 from matinee.llm.tiles import into_tiles, per_tile
 from matinee.scratch import materialize_with
 
@@ -113,13 +113,15 @@ def _search_shard(tile: pa.Table, k: int, exclude_self: bool) -> pa.Table:
 
 
 class _Index:
-    """The posting lists of a shard, end to end. Rows are numbered in the order of their ids."""
+    """The posting lists of a shard, end to end. Rows are numbered in the order of their ids.
+
+    A list that holds every row of a window is read by position, without its row numbers.
+    """
 
     def __init__(self, shard: pa.Table):
         terms, offsets = from_lists(shard["terms"])
         weights = from_lists(shard["weights"])[0]
-        order = np.flatnonzero(weights)
-        order = order[np.argsort(terms[order], kind="stable")]
+        order = np.argsort(terms, kind="stable")
         self.n_rows = len(shard)
         self.rows = np.repeat(np.arange(self.n_rows), np.diff(offsets))[order]
         self.weights = weights[order]
@@ -150,36 +152,39 @@ class _Index:
             to_beat = int(scores[-1]) if len(best) == k else -2 * int(MAX_SQUARED_LENGTH)
             spans = np.searchsorted(self.addresses, lists[:, None] * self.n_rows + [start, end])
             n_optional = np.count_nonzero(ceilings[1:] <= to_beat)
-            sums, touched = self._traverse(spans[n_optional:], weights[n_optional:], end)
-            rows = start + np.flatnonzero((touched[start:] | (to_beat < 0)) & ~excluded[start:end])
-            sums = sums[rows]
+            window, spans = range(start, end), [slice(*span) for span in spans.tolist()]
+            sums = self._traverse(spans[n_optional:], weights[n_optional:], window)
+            rows = np.flatnonzero((sums > to_beat - ceilings[n_optional]) & ~excluded[start:end])
+            rows, sums = start + rows, sums[rows]
             for term in reversed(range(n_optional)):
-                competitive = np.flatnonzero(sums > to_beat - ceilings[term + 1])
-                rows, sums = rows[competitive], sums[competitive]
                 if not len(rows):
                     break
-                sums += weights[term] * self._probe(*spans[term], rows)
+                sums += weights[term] * self._probe(spans[term], rows, window)
+                (competitive,) = (sums > to_beat - ceilings[term]).nonzero()
+                rows, sums = rows[competitive], sums[competitive]
 
             rows, sums = np.append(best, rows), np.append(scores, sums)
             top = np.argsort(-sums, kind="stable")[:k]
             best, scores, start, width = rows[top], sums[top], end, width * WINDOW_GROWTH
         return best, scores
 
-    def _traverse(
-        self, spans: np.ndarray, weights: np.ndarray, n_rows: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's sum over these spans of postings, and whether it is in any."""
-        sums, touched = np.zeros(n_rows, np.int64), np.zeros(n_rows, bool)
-        lengths = spans[:, 1] - spans[:, 0]
-        postings = ranges(spans[:, 0], lengths)
-        rows = self.rows.take(postings)
-        np.add.at(sums, rows, self.weights.take(postings) * np.repeat(weights, lengths))
-        touched[rows] = True
-        return sums, touched
-
-    def _probe(self, first: int, last: int, rows: np.ndarray) -> np.ndarray | int:
+    def _traverse(self, spans: list[slice], weights: np.ndarray, window: range) -> np.ndarray:
+        """The sum of each row of the window over these spans of postings."""
+        sums = np.zeros(len(window), np.int64)
+        for span, weight in zip(spans, weights):
+            products = weight * self.weights[span]
+            if len(products) == len(window):
+                sums += products
+            else:
+                sums[self.rows[span] - window.start] += products
+        return sums
+
+    def _probe(self, span: slice, rows: np.ndarray, window: range) -> np.ndarray | int:
         """The weights of ``rows`` in one span of postings; 0 where they are not in it."""
-        if first == last:
+        listed, weights = self.rows[span], self.weights[span]
+        if len(listed) == len(window):
+            return weights[rows - window.start]
+        if not len(listed):
             return 0
-        at = first + self.rows[first : last - 1].searchsorted(rows)
-        return self.weights.take(at) * (self.rows.take(at) == rows)
+        at = listed[:-1].searchsorted(rows)
+        return weights[at] * (listed[at] == rows)
