@@ -44,7 +44,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name, code):
 
 def test_appends_and_edits_give_the_ids_of_a_fresh_encoding(spark):
     rng, path = random.Random(7), tokenizer_file(queries.BYTE_RANKS)
-    rows = [(None, "new"), ("gone", None), ("a" * 999, "a" * 1000), ("it'", "it's"), ("x  ", "x  y")]
+    rows = [(None, "new"), ("gone", None), ("a" * 999, "a" * 1000)]
+    rows += [("it'", "it's"), ("x  ", "x  y")]
     for text in awkward_texts()[-300:]:
         start, end = sorted(rng.choices(range(len(text) + 1), k=2))
         rows.append((text, text[:start] + rng.choice(["", " ", "the", "é ß", "'"]) + text[end:]))

@@ -47,8 +47,8 @@ def test_odd_pages_come_back(spark, tmp_path):
     assert {row.payload for row in rows} == {(html or "").encode() for _, _, html in pages}
     assert "http://a.test/%20%C3%A9%0D%0AWARC-Type:%20x" in {row.url for row in rows}
     for row in rows:
-        rest = (folder / row.file.rpartition("/")[2]).read_bytes()[row.offset :]
-        assert gzip.decompress(rest).startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}".encode())
+        rest = gzip.decompress((folder / row.file.rpartition("/")[2]).read_bytes()[row.offset :])
+        assert rest.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}".encode())
 
 
 @pytest.mark.parametrize("whole_file_bytes", [warc.WHOLE_FILE_BYTES, 0], ids=["handed", "streamed"])
