@@ -26,16 +26,6 @@ def with_fields(rows: DataFrame, costly: Column, *names: str) -> DataFrame:
     return rows.withColumn(whole, once(costly)).withColumns(fields).drop(whole)
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, on: str) -> tuple[DataFrame, str]:
-    """Give each row the row of ``table`` whose column ``on`` equals ``key``, or null.
-
-    It comes as one struct, whose name is returned as well.
-    """
-    key_name, found = unused_name(rows, "key"), unused_name(rows, "found")
-    packed = table.select(F.col(on).alias(key_name), F.struct(*table.drop(on).columns).alias(found))
-    return rows.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name), found
-
-
 def digest(text: Column) -> Column:
     """128 bits that stand for a text. A null counts as the empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

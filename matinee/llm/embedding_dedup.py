@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import from_lists
-from matinee.llm.columns import look_up
 from matinee.llm.groups import LINK_COUNTS, summarize_links, with_components, with_link_counts
+from matinee.llm.lookups import look_up
 from matinee.llm.tiles import block_of, each_block, into_tiles, per_tile
 from matinee.scratch import distill, materialize
 
@@ -65,7 +65,8 @@ def group_near_embeddings(vectors: DataFrame, min_cosine: float = 0.93) -> DataF
     )
     groups = distill(vectors.sparkSession, lambda: _groups(points, min_cosine))
 
-    rows, found = look_up(vectors, F.when(usable, identity), groups, "identity")
+    key = F.when(usable, identity)
+    rows, found = look_up(vectors, key, groups, "identity", salt=F.col("vec_id"))
     component = F.coalesce(f"{found}.component_id", "vec_id")
     return rows.withColumns(
         {
@@ -77,7 +78,7 @@ def group_near_embeddings(vectors: DataFrame, min_cosine: float = 0.93) -> DataF
 
 
 def _groups(points: DataFrame, min_cosine: float) -> DataFrame:
-    """``identity, n_links, component_id`` for each distinct vector."""
+    """``identity, copies, n_links, component_id`` for each distinct vector."""
     nodes = materialize(
         points.groupBy("identity", "space", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
@@ -106,7 +107,7 @@ def _groups(points: DataFrame, min_cosine: float) -> DataFrame:
     )
     links = materialize(compared.union(counted))
     grouped = with_components(nodes.drop("space", "vector"), links.select("node", "root"))
-    return with_link_counts(grouped, links).select("identity", "n_links", "component_id")
+    return with_link_counts(grouped, links).select("identity", "copies", "n_links", "component_id")
 
 
 def _group(pivot: Column, role: Column) -> Column:

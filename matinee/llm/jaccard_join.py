@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import from_lists, offsets_of, ranges, row_sums
-from matinee.llm.columns import digest, look_up, unused_name
+from matinee.llm.columns import digest, unused_name
 from matinee.llm.groups import (
     LINK_COUNTS,
     local_roots,
@@ -30,6 +30,7 @@ from matinee.llm.groups import (
     with_components,
     with_link_counts,
 )
+from matinee.llm.lookups import look_up
 from matinee.llm.shingles import shingle_sets
 from matinee.llm.tiles import block_of, each_block, into_tiles, per_tile
 from matinee.scratch import distill, materialize, materialize_with
@@ -58,7 +59,7 @@ def group_near_duplicates(
     the same result. A null id is never the smallest unless there is no other.
     """
     groups = _text_groups(docs, width, min_percent, count_links).drop("first_id", "is_first")
-    rows, found = look_up(docs, digest(F.col("text")), groups, "digest")
+    rows, found = look_up(docs, digest(F.col("text")), groups, "digest", salt=F.col("doc_id"))
     group = F.col(found)
     has_words = group["size"] > 0
     results = {
@@ -89,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 75)
 def _text_groups(
     docs: DataFrame, width: int, min_percent: int, count_links: bool = False
 ) -> DataFrame:
-    """``digest, size, first_id, component_id, is_first`` for each distinct text."""
+    """``digest, size, first_id, copies, component_id, is_first`` for each distinct text."""
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be at least 1, and min_percent between 1 and 100.")
     text = F.col("text").cast("string")
@@ -112,7 +113,7 @@ def _text_groups(
             nodes = with_link_counts(nodes, links)
         else:
             links = _connecting_links(candidates, min_percent)
-        return with_components(nodes.drop("copies"), links.select("node", "root")).drop("node")
+        return with_components(nodes, links.select("node", "root")).drop("node")
 
     return distill(docs.sparkSession, compute)
 

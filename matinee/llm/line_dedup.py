@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.columns import digest, look_up, once, unused_name
+from matinee.llm.columns import digest, once, unused_name
+from matinee.llm.lookups import look_up
 from matinee.scratch import distill, materialize, release
 
 # Stands between the deleted blocks of a line, since no line holds it.

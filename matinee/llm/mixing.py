@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.columns import look_up, unused_name
+from matinee.llm.columns import unused_name
+from matinee.llm.lookups import look_up
 from matinee.scratch import materialize_with
 
 # So many standard deviations from its mean, a Poisson tail is too thin for a 53-bit draw.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from matinee.llm.lookups import salted_join
 from matinee.scratch import materialize
 from matinee.session import writing
 from matinee.sources.files import Location
@@ -84,11 +85,12 @@ def write_warc(
         .groupBy("sha1")
         .agg(F.max("page").alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
-        .drop("n")
     )
     is_revisit = ~F.col("page.id").eqNullSafe(F.col("original.id"))
-    captures = captures.join(originals, "sha1", "left").withColumn(
-        "original", F.when(is_revisit, F.col("original"))
+    captures = (
+        salted_join(captures, originals, "sha1", F.col("n"), salt=F.col("page"))
+        .withColumn("original", F.when(is_revisit, F.col("original")))
+        .drop("n")
     )
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +150,13 @@ def index_pages(records: DataFrame) -> DataFrame:
     ).where(F.col("record_type").isin("response", "revisit"))
     is_revisit = F.col("record_type") == "revisit"
     responses = materialize(
-        index.where(~is_revisit)
-        .groupBy("response")
-        .agg(F.max("page_id").alias("original"), F.max("stored_bytes").alias("payload_bytes"))
+        index.groupBy("response").agg(
+            F.max(F.when(~is_revisit, F.col("page_id"))).alias("original"),
+            F.max(F.when(~is_revisit, F.col("stored_bytes"))).alias("payload_bytes"),
+            F.count("*").alias("n"),
+        )
     )
-    return index.join(responses, "response", "left").select(
+    return salted_join(index, responses, "response", F.col("n"), salt=F.col("page_id")).select(
         "page_id",
         "payload_bytes",
         "payload_digest",
