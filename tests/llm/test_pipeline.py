@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose, table
+from tests.llm.support import prose, same_rows, table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -74,3 +74,23 @@ def test_without_any_label_only_texts_without_letters_are_rejected(spark):
     docs = table(spark, [(1, "kato", None, None, 4), (2, "42", None, None, 2)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_later_stages_take_odd_rows_that_the_first_would_reject(spark):
+    blank = [(1, None, None, "web", None), (2, "", "ka", "web", 0), (None, " ", None, None, 1)]
+    repeated = (3, "kato mira", "ka", "web", 9)
+    rows = [*blank, repeated, repeated]
+    docs = table(spark, rows, SCHEMA, "n_removed", "copies", "n_copies", "token_ids")
+
+    def after(stage, *columns: str) -> list[tuple]:
+        return [tuple(row) for row in stage(spark, docs, "").select(*columns or "*").collect()]
+
+    same_rows(after(corpus_pipeline.remove_repeated_lines), rows)
+    same_rows(after(corpus_pipeline.remove_near_duplicates), [*blank, repeated])
+    mixed = after(corpus_pipeline.mix_to_weights)
+    assert set(mixed) <= set(rows) and mixed.count(repeated) % 2 == 0
+    tokens = after(corpus_pipeline.tokenize, "doc_id", "n_tokens", "round_trip")
+    same_rows(
+        [(doc_id, n_tokens > 0, decodes) for doc_id, n_tokens, decodes in tokens],
+        [(doc_id, bool(text), True) for doc_id, text, *_ in rows],
+    )
