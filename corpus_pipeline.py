@@ -1,7 +1,8 @@
 """From raw documents to a shuffled, tokenized training mix.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. In every stage other columns are ignored, whatever
+their names, texts of any length count whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters or a recognizable language, and fill in a missing ``lang``.
 
     The languages are learned from the documents that have one. If none has, nothing can be told
-    from noise, and only the documents without letters go.
+    from noise, and only the documents without letters go. Null and empty texts have no letters.
+    Other nulls pass through, and repeated rows are judged alike.
     """
     docs = docs.select(COLUMNS)
     model = fit_languages(docs)
@@ -44,7 +46,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and documents that this leaves blank."""
+    """Remove lines within one edit of an earlier line, and documents that this leaves blank.
+
+    Texts that come null or blank stay, and a null id counts as the latest. Rows that repeat both id
+    and text get the same result. ``n_chars`` is counted again only where lines went.
+    """
     untouched = F.col("n_removed") == 0
     return (
         dedup_lines(docs.select(COLUMNS))
@@ -55,17 +61,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 75% of their five-word shingles."""
+    """Keep the first of each group of documents that share 75% of their five-word shingles.
+
+    First means the smallest id, with a null id last, and a pair exactly at 75% is a group. Texts
+    that are null or have no word are in none and stay. Of rows with equal id and text, one stays.
+    """
     return drop_near_duplicates(docs.select(COLUMNS), width=5, min_percent=75)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a shuffled mix with flattened source weights. A document comes once for each copy."""
+    """Draw a shuffled mix with flattened source weights. A document comes once for each copy.
+
+    A null source is a source of its own, and one without any characters gives no rows. Null and
+    empty texts and null ids are drawn like the rest. Repeated rows each draw the same number.
+    """
     return mix_sources(docs.select(COLUMNS), temperature=MIX_TEMPERATURE).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether they decode to the same bytes."""
+    """Replace each text by its token ids, and say whether they decode to the same bytes.
+
+    Every row gives one row, repeated or not. A null or empty text has no tokens, and other nulls
+    pass through.
+    """
     ranks = tokenizer_file(BYTE_RANKS)
     original = F.coalesce("text", F.lit("")).cast("binary")
     return byte_bpe.round_trip(docs, ranks).select(
