@@ -77,20 +77,19 @@ def repetition_rates(
 
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Draw every document's copies at its source's ``rate`` and shuffle them; see `mix_sources`."""
+    source = F.struct("source")
+    holders = docs.groupBy(source.alias("source")).agg(F.count("*").alias("copies"))
     tables, bounds = materialize_with(
-        _poisson_tables(rates), most=F.max(F.col("least") + F.size("cumulative"))
+        _poisson_tables(rates).join(holders, "source"),
+        most=F.max(F.col("least") + F.size("cumulative")),
     )
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
     uniform = F.shiftrightunsigned(identity, 11) / float(1 << 53)
 
-    drawn, table = look_up(docs, F.struct("source"), tables, "source")
-    draw, lot = unused_name(drawn, "draw"), unused_name(drawn, "lot")
+    draw, lot = unused_name(docs, "draw"), unused_name(docs, "lot")
+    drawn, table = look_up(docs.withColumn(draw, uniform), source, tables, "source", F.col(draw))
     passed = F.filter(f"{table}.cumulative", lambda share: share <= F.col(draw))
-    drawn = (
-        drawn.withColumn(draw, uniform)
-        .withColumn("n_copies", F.col(f"{table}.least") + F.size(passed))
-        .drop(table)
-    )
+    drawn = drawn.withColumn("n_copies", F.col(f"{table}.least") + F.size(passed)).drop(table)
 
     n_copies, one = F.col("n_copies"), F.lit(1).cast("bigint")
     lots = drawn.withColumn(

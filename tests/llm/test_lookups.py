@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.llm import lookups, warc
+from matinee.llm import lookups, mixing, warc
 from matinee.llm.embedding_dedup import group_near_embeddings
 from matinee.llm.jaccard_join import group_near_duplicates
 from tests.llm.support import DOCUMENTS, fetch, same_rows, table
@@ -56,6 +56,19 @@ def test_the_broadcast_stays_within_its_bound(spark, monkeypatch):
     assert [row.key for row in sent] == [0]
 
 
+def test_documents_of_one_source_do_not_meet_in_one_task(spark, monkeypatch):
+    joined = []
+
+    def recorded(*arguments):
+        joined.extend(lookups.look_up(*arguments))
+        return joined
+
+    monkeypatch.setattr(mixing, "look_up", recorded)
+    rows = [(n, "kato", "web" if n in HOT_IDS else f"site{n}") for n in IDS]
+    mixing.mix_sources(table(spark, rows, f"{DOCUMENTS}, source string"))
+    assert most_in_one_task(joined[0], "doc_id", HOT_IDS) < 50
+
+
 def test_copies_of_one_text_do_not_meet_in_one_task(spark):
     docs = table(spark, [(n, "kato" if n in HOT_IDS else f"mira{n}") for n in IDS], DOCUMENTS)
     grouped = group_near_duplicates(docs)
