@@ -35,7 +35,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to expose any use of the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    return build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 def data_set(name: str) -> str:
