@@ -13,13 +13,26 @@ import pyarrow.compute as pc
 SLICE_SIZE = 1 << 20
 
 
+def portions(sizes: np.ndarray, size: int = SLICE_SIZE) -> list[slice]:
+    """Runs of consecutive rows whose ``sizes`` add up to about ``size``."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size, prepend=-1))
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
+
+
 def slices(columns: Iterable[pa.Array], size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut columns of texts or lists into runs of whole rows of about ``size``."""
     for column in columns:
         measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-        begins = offsets_of(measure(column).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(begins // size, prepend=-1))
-        yield from (column[start:end] for start, end in pairwise([*cuts, len(column)]))
+        yield from (column[run] for run in portions(measure(column).fill_null(0).to_numpy(), size))
+
+
+def table_slices(
+    batches: Iterable[pa.RecordBatch], text: str, size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``size`` bytes in the column ``text``."""
+    for batch in batches:
+        lengths = pc.binary_length(batch[text]).fill_null(0).to_numpy()
+        yield from (batch[run] for run in portions(lengths, size))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm import byte_bpe, warc
+from matinee.llm import byte_bpe, importance, warc
+from matinee.llm.decontamination import mark_contamination
+from matinee.llm.divergence import audit_sources
 from matinee.llm.embedding_dedup import group_near_embeddings
 from matinee.llm.jaccard_join import group_near_duplicates
 from matinee.llm.language_id import fit_languages, identify_languages
@@ -107,3 +109,30 @@ def document_token_counts(
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words inside ten-word windows of the benchmark, and their items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return mark_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank in the quarter drawn by that."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weighed = importance.weigh(docs.select("doc_id", "text"), importance.fit_gains(docs, benchmark))
+    drawn = importance.draw(weighed.drop("text"), percent=25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's divergence from the others of its language, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)

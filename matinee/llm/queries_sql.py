@@ -98,3 +98,79 @@ common AS (
 SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(component_id, doc_id) AS component_id
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components ON id = doc_id
 """
+
+_LOWER_TEXT = """
+translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""
+
+BENCHMARK_OVERLAPS = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, doc_id, item_id,
+        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM (
+        SELECT doc_id, NULL AS item_id, text FROM documents
+        UNION ALL SELECT NULL, coalesce(item_id::VARCHAR, ''), text FROM benchmark
+    )
+), runs AS MATERIALIZED (
+    SELECT n, item_id, place, least(size, 10) AS width,
+        list(word) OVER (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) w
+    FROM (
+        SELECT n, item_id, len(w) AS size, unnest(w) AS word, generate_subscripts(w, 1) AS place
+        FROM texts
+    )
+), windows AS (FROM runs WHERE item_id IS NOT NULL AND len(w) = width),
+starts AS (
+    SELECT n, place, w[:widths.width] AS w
+    FROM runs, (SELECT DISTINCT width FROM windows) widths
+    WHERE item_id IS NULL AND len(w) >= widths.width
+), found AS MATERIALIZED (
+    SELECT s.n, s.place, width, item_id, t.n AS item, s.place - t.place AS shift,
+        s.place - row_number() OVER (PARTITION BY s.n, t.n, s.place - t.place ORDER BY s.place) run
+    FROM starts s JOIN windows t USING (w)
+), hits AS (
+    SELECT n, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
+    FROM (SELECT n, item_id, unnest(range(place, place + width)) AS word FROM found) GROUP BY n
+), longest AS (
+    SELECT n, max(length) AS length
+    FROM (SELECT n, count(*) + max(width) - 1 AS length FROM found GROUP BY n, item, shift, run)
+    GROUP BY n
+)
+SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit IS NOT NULL AS contaminated, coalesce(length, 0) AS longest_match
+FROM texts LEFT JOIN hits USING (n) LEFT JOIN longest USING (n) WHERE item_id IS NULL
+"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), occurrences AS MATERIALIZED (SELECT n, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term FROM occurrences GROUP BY ALL HAVING count(DISTINCT n) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, count(n)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, n,
+        1 + 1000000000 * (n + 1) // (sum(n) OVER own + count(*) OVER own) AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 1)
+            // (sum(n) OVER (PARTITION BY lang) + count(*) OVER own) AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN sources others(lang, item) USING (lang)
+        LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -15,13 +15,15 @@ from tests.support import assert_rows
         (queries.best_matches, queries_sql.BEST_MATCHES),
         (queries.warc_round_trip, queries_sql.WARC_ROUND_TRIP),
         (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
+        (queries.benchmark_overlaps, queries_sql.BENCHMARK_OVERLAPS),
+        (queries.source_divergences, queries_sql.SOURCE_DIVERGENCES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_equals_its_sql(spark, medium_dir, query, sql):
     result = query(spark, medium_dir)
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "pages"):
+        for name in ("documents", "embeddings", "pages", "benchmark"):
             database.execute(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
         expected = database.sql(sql)
         assert result.columns == expected.columns

@@ -18,6 +18,9 @@ QUERIES = [
     queries.near_duplicate_groups,
     queries.deduplicated_lines,
     queries.document_token_counts,
+    queries.benchmark_overlaps,
+    queries.benchmark_like_sample,
+    queries.source_divergences,
 ]
 
 
