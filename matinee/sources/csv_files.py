@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import spaced_genres
 from matinee.functions.times import from_epoch
-from matinee.operators.ranking import number_rows
-from matinee.scratch import materialize
+from matinee.sources.csv_records import read_fields
 from matinee.sources.files import Location
 from matinee.sources.schemas import CSV_FIELDS, CSV_KINDS, TABLES, InputError, ddl
 
@@ -28,34 +25,25 @@ def read_csv(source: Location, name: str) -> DataFrame:
 
     Fields are found by their header, in any order. An empty field is null, while a quoted empty
     text is the empty string. Ratings take their file's date as ``load_day``, and tags are
-    numbered in file order.
+    numbered in file order. A large file is read by many tasks, line breaks in its fields or not.
     """
     if not source.exists():
         raise InputError(f"The input {name} is missing: {source.path} does not exist.")
     fields = CSV_FIELDS[CSV_KINDS[name]]
-    options = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
-    if "string" in TABLES[name].values():
-        # Only files with free text can hold line breaks; ratings files stay splittable. A null
-        # marker that occurs nowhere keeps quoted empty texts from being read as null.
-        options |= {"multiLine": True, "nullValue": uuid.uuid4().hex}
-
     header = source.spark.read.options(**DIALECT).csv(source.path).columns
     if missing := [field for field in fields if field not in header]:
         raise InputError(f"{source.path} lacks the columns {', '.join(missing)}.")
     schema = {field: TABLES[name].get(fields.get(field), "string") for field in header}
-    records = source.spark.read.options(**options).schema(ddl(schema)).csv(source.path)
-    columns = [F.col(field).alias(column) for field, column in fields.items()]
 
     if name == "ratings":
-        delivered = F.to_date("_metadata.file_modification_time")
-        return records.select(*columns, delivered.alias("load_day"))
-    if name == "movie_tags":
-        placed = records.select(
-            *columns, "_metadata.file_path", F.monotonically_increasing_id().alias("offset")
-        )
-        numbered = number_rows(materialize(placed), [], ["file_path", "offset"], "line_no")
-        return numbered.select(*TABLES[name])
-    return records.select(*columns)
+        # Without free text there are no line breaks in fields, so Spark's reader can split a file.
+        reader = source.spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+        records = reader.schema(ddl(schema)).csv(source.path)
+        delivered = F.to_date("_metadata.file_modification_time").alias("load_day")
+        return records.select(*[F.col(field).alias(to) for field, to in fields.items()], delivered)
+    columns = [F.col("fields")[field].alias(to) for field, to in fields.items()]
+    numbered = read_fields(source, schema).select(F.col("number").alias("line_no"), *columns)
+    return numbered.select(*TABLES[name])
 
 
 def prepare(rows: DataFrame, name: str) -> DataFrame:

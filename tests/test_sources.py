@@ -1,5 +1,7 @@
 """CSV files and the checks on input tables. The awkward texts here are made up for the tests."""
 
+import csv
+import random
 from datetime import datetime
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from matinee.plans import ingest, lists
 from matinee.plans.lists_sql import USER_REPORT
 from matinee.plans.workspace import Workspace
+from matinee.sources import csv_records
 from matinee.sources.csv_files import read_csv, write_csv
 from matinee.sources.files import Location
 from matinee.sources.schemas import CSV_KINDS, InputError
@@ -57,6 +60,44 @@ def test_texts_and_their_order_survive_a_csv_file(spark, tmp_path):
     assert_rows(read_csv(target, "movie_tags"), tags)
 
 
+@pytest.fixture
+def tiny_chunks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, tiny_chunks):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices('ab,""\n\n\r\u00e9', k=rng.randint(1, 30))) for _ in range(200)]
+    # This one spans several chunks, in which it looks like records of its own.
+    texts[100] = "1,2,not a record,3\r\n\r\n" * 60
+    tags = [(line, 7, line % 3, text, line) for line, text in enumerate(texts, 1)]
+    (tmp_path / "tags.csv").mkdir()
+    for name, rows, line_end in ("a", tags[:150], "\r\n"), ("b", [], "\n"), ("c", tags[150:], "\n"):
+        with open(tmp_path / "tags.csv" / name, "w", encoding="utf-8-sig", newline="") as file:
+            records = [["userId", "movieId", "tag", "timestamp"], [], *[row[1:] for row in rows]]
+            csv.writer(file, lineterminator=line_end).writerows(records)
+    source = Location(spark, tmp_path / "tags.csv")
+    assert csv_records._counted_in_chunks(source / "a").select("chunk").distinct().count() > 10
+    assert_rows(read_csv(source, "movie_tags"), tags)
+
+
+@pytest.mark.parametrize(
+    ("records", "message"),
+    [
+        ('1,2,"open,3\n4,5,next,6\n', "never closed"),
+        ('1,2,12" disc,3\n4,5,7" disc,6\n', "Malformed record"),
+        ("1,2,three fields\n", "Malformed record"),
+        ("1,two,tag,3\n", "Malformed record"),
+    ],
+)
+def test_a_malformed_record_stops_the_load(spark, tmp_path, records, message):
+    write_files(tmp_path, tags=f"userId,movieId,tag,timestamp\n{records}")
+    with pytest.raises(Exception, match=message):
+        read_csv(Location(spark, tmp_path / "tags.csv"), "movie_tags").count()
+
+
 def test_loading_finds_fields_by_name_and_a_rerun_adds_nothing(spark, tmp_path):
     folder, out = write_files(tmp_path), str(tmp_path / "out")
     ingest.load_dataset(spark, folder, out)
