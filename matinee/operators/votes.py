@@ -6,9 +6,10 @@ catalogue. Spelling that list out for all the hub's holders would pair most user
 so hubs are consulted only where they can matter: for the matches that got another vote, and for
 enough of their best matches to fill the query's list.
 
-The block join does that by itself for a single hub of moderate size. Otherwise queries that hold
-the same hubs in the same proportions form a class, of which a rating scale allows only few, and the
-lists of those hubs are merged once per class.
+The block join does that by itself for a single hub of moderate size. Otherwise sums of votes go
+through the threshold merge of `hub_merge`. Weighted means have no such threshold. For them, queries
+that hold the same hubs in the same proportions form a class, of which a rating scale allows only
+few, and the lists of those hubs are merged once per class.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from matinee.functions.scores import SCALE
 from matinee.operators import block_join
 from matinee.operators.block_join import contenders, measure, ranked, score_of, without_excluded
 from matinee.operators.block_scan import Rule
+from matinee.operators.hub_merge import merge_hubs, summed_votes
 from matinee.operators.ranking import first_places, number_rows
 from matinee.operators.sparse import MATCH, fingerprint
 from matinee.scratch import materialize
@@ -35,11 +37,11 @@ def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
     if size.long_entries <= min(size.longest_posting, a_slice):
         sums = contenders(queries, matches, size, Rule())
     else:
-        sums = _sums_around_hubs(queries, matches)
+        sums = _sums_around_hubs(queries.where(F.col("k") > 0), matches, size.longest_list)
     return ranked(sums, size, Rule())
 
 
-def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
+def _sums_around_hubs(queries: DataFrame, matches: DataFrame, longest: int) -> DataFrame:
     lengths = matches.groupBy("feature").count()
     hubs = materialize(lengths.where(F.col("count") > block_join.MAX_POSTING))
     voices = queries.drop("exclude").withColumnRenamed("weight", "voice")
@@ -48,20 +50,18 @@ def _sums_around_hubs(queries: DataFrame, matches: DataFrame) -> DataFrame:
     plain = queries.join(held, "query_id", "anti"), matches.join(hubs, "feature", "anti")
 
     other_votes = materialize(voices.join(held, "query_id", "semi").join(plain[1], "feature"))
-    known = other_votes.select(*MATCH).union(queries.select("query_id", "exclude"))
-    heads = _best_of_hubs(held, entries, known)
-    candidates = materialize(other_votes.select(*MATCH).union(heads).distinct())
-    hub_votes = candidates.join(held, "query_id").join(entries, ["feature", "match_id"])
-    sums = without_excluded(_summed(other_votes.unionByName(hub_votes), *MATCH, "k"), queries)
+    if "mass" in other_votes.columns:
+        known = other_votes.select(*MATCH).union(queries.select("query_id", "exclude"))
+        heads = _best_of_hubs(held, entries, known)
+        candidates = materialize(other_votes.select(*MATCH).union(heads).distinct())
+        hub_votes = candidates.join(held, "query_id").join(entries, ["feature", "match_id"])
+        sums = summed_votes(other_votes.unionByName(hub_votes), *MATCH, "k")
+        sums = without_excluded(sums, queries)
+    else:
+        sums = merge_hubs(held, entries, other_votes, queries, longest)
     return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank"))
 
 
-def _summed(votes: DataFrame, *keys: str) -> DataFrame:
-    totals = [F.sum(F.col("voice") * F.col("weight")).alias("weight"), F.count("*").alias("shared")]
-    totals += [F.sum("mass").alias("mass")] if "mass" in votes.columns else []
-    return votes.groupBy(*keys).agg(*totals)
-
-
 def _best_of_hubs(held: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs that can make a list by hub votes alone, whatever becomes of the ``known`` ones."""
     loudest = held.groupBy("query_id").agg(F.max("voice").alias("scale"))
@@ -74,7 +74,7 @@ def _best_of_hubs(held: DataFrame, entries: DataFrame, known: DataFrame) -> Data
     )
     examples = classes.groupBy("class").agg(F.min("query_id").alias("query_id"))
     votes = shares.join(examples, "query_id").join(entries, "feature")
-    merged = _summed(votes, "class", "match_id")
+    merged = summed_votes(votes, "class", "match_id")
     strength = (F.rint(score_of(merged) * 1e12) / 1e12).alias("strength")
     merged = materialize(merged.select("class", "match_id", strength))
     lists = materialize(number_rows(merged, ["class"], [F.desc("strength"), "match_id"]))

@@ -1,7 +1,7 @@
 """The sparse searches against brute force, on small vectors full of ties and hot features."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.operators import block_join, nearest, votes
+from matinee.operators import block_join, hub_merge, nearest, votes
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.sparse import dot_products
 from matinee.operators.votes import most_voted
@@ -176,6 +176,40 @@ def test_two_hubs_are_not_spelled_out_for_their_holders(spark, monkeypatch):
     assert max(written) < n_users * n_movies / 20
 
 
+def test_decayed_votes_of_two_hubs_are_exact_and_do_not_grow_with_the_hubs(spark, monkeypatch):
+    n_users, written, store = 200, Counter(), hub_merge.materialize
+
+    def counting(rows):
+        stored = store(rows)
+        written[n_movies] += stored.count() if "query_id" in rows.columns else 0
+        return stored
+
+    monkeypatch.setattr(block_join, "MAX_POSTING", 50)
+    monkeypatch.setattr(hub_merge, "materialize", counting)
+    monkeypatch.setattr(votes, "materialize", counting)
+    rng = np.random.default_rng(4)
+    # Every user has proportions of their own, and some votes have faded beyond nine decimals.
+    voices = 5 * 0.5 ** rng.choice([3, 3, 3, 200], (n_users, 1)) ** rng.random((n_users, 2))
+    users, hubs = np.indices(voices.shape).reshape(2, -1)
+    queries = pa.table([users, hubs, voices.ravel(), np.full(len(users), 3), users], schema=QUERIES)
+    for n_movies in (1000, 30_000):
+        weights = rng.pareto(3, (2, n_movies)) / 100
+        entries = [*np.indices(weights.shape).reshape(2, -1), weights.ravel()]
+        matches = pa.table(entries, ["feature", "match_id", "weight"])
+        scores = voices @ weights
+        np.fill_diagonal(scores, -1)
+        best = np.argsort(-scores.round(9), kind="stable")[:, :3].tolist()
+        assert_rows(
+            most_voted(*map(spark.createDataFrame, (queries, matches))).select(*RESULT),
+            [
+                (user, movie, rank, 2, scores[user, movie].item())
+                for user in range(n_users)
+                for rank, movie in enumerate(best[user], 1)
+            ],
+        )
+    assert written[30_000] < 2 * written[1000] < n_users * 1000 / 4
+
+
 def test_champion_lists_score_few_pairs_where_all_features_are_common(spark, monkeypatch):
     scored = []
 
