@@ -9,17 +9,24 @@ from pyspark.sql.types import StringType
 WORD = r"[^\t-\r\x1c-\x20\x85\p{Z}]+"
 # A token is two or more letters, numbers or underscores of any script.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
+# Any character outside these blocks, in which nothing decomposes or combines: ASCII and Latin-1
+# signs, punctuation, currency signs, Chinese ideographs and emoji.
+MAY_DECOMPOSE = r"[^\x00-\xbf\u2002-\u20cf\u4e00-\u9fff\x{1f000}-\x{1faff}]"
 
 
 def fold_accents(text: Column) -> Column:
-    """Decompose ``text`` (NFD) and drop its non-spacing marks."""
+    """Decompose ``text`` (NFD) and drop its non-spacing marks.
+
+    Spark has no function for Unicode normalization. A text that it would leave alone stays in the
+    JVM, and Python gets a null in its place.
+    """
 
-    # Spark has no function for Unicode normalization.
     @F.pandas_udf(StringType())
     def decompose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFD")
 
-    return F.regexp_replace(decompose(text), r"\p{Mn}+", "")
+    decomposed = decompose(F.when(text.rlike(MAY_DECOMPOSE), text))
+    return F.coalesce(F.regexp_replace(decomposed, r"\p{Mn}+", ""), text)
 
 
 def plain_words(text: Column) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
@@ -42,7 +43,6 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.bucket_by = bucket_by
-        self._versions = Location(spark, f"{self.path}/_versions")
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -160,8 +160,16 @@ class Table:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets))
 
     def _current(self) -> Record:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return json.loads((self._versions / max(names)).read_text()) if names else {}
+        """Versions are numbered without gaps, so the newest is found without listing them all."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        newest = beyond // 2 + bisect(unknown, False, key=lambda n: not self._file(n).exists())
+        return json.loads(self._file(newest).read_text()) if newest else {}
+
+    def _file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
 
     def _next(self, rows: DataFrame, batch: int | None) -> Record | None:
         """The version to build on, or None if ``batch`` has been applied already."""
@@ -189,8 +197,7 @@ class Table:
 
     def _commit(self, version: Record) -> None:
         number = version["number"] + 1
-        record = json.dumps({**version, "number": number})
-        (self._versions / f"{number:012d}.json").create_text(record)
+        self._file(number).create_text(json.dumps({**version, "number": number}))
 
 
 def _numbered(frames: list[DataFrame], name: str, first: int) -> DataFrame:
