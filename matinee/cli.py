@@ -22,6 +22,7 @@ from matinee.plans import (
     maintenance,
     ratings,
     releases,
+    replay,
     tuning,
 )
 from matinee.scratch import scratch_scope
@@ -31,7 +32,7 @@ from matinee.sources.store import Table
 from matinee.streaming import loading, scoring, signals
 
 BATCH = (ingest, ratings, collaborative, content, corpus, lists, maintenance, evaluation, learning)
-END_TO_END = (tuning, releases)
+END_TO_END = (tuning, releases, replay)
 STREAMING = (loading, signals, scoring)
 
 

@@ -1,6 +1,7 @@
 """Dense vectors in ``array<double>`` columns, and the array helpers that tasks use."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,46 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
 
 
-def positions(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+class Ragged:
+    """A column of lists of structs, laid end to end. An item's row is its ``owner``."""
+
+    def __init__(self, lists: pa.ChunkedArray):
+        self.items = lists.combine_chunks().flatten()
+        self.lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.owner = np.arange(len(lists)).repeat(self.lengths)
+
+    def __getitem__(self, field: str) -> np.ndarray:
+        return self.items.field(field).to_numpy(zero_copy_only=False)
+
+
+def nested(lengths: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """The opposite of `Ragged`: lists of these ``lengths`` of structs with these ``fields``."""
+    items = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), items)
+
+
+def batches_of(sizes: np.ndarray, total: int) -> list[slice]:
+    """Runs of consecutive rows whose ``sizes`` add up to about ``total``."""
+    cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // total, prepend=-1))
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse, made faster by sorting key and position as one integer."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    keys, order = packed >> bits, packed & ((1 << bits) - 1)
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    inverse = np.empty_like(order)
+    inverse[order] = is_new.cumsum() - 1
+    return keys[is_new.nonzero()[0]], inverse
+
+
+def positions(values: pa.ChunkedArray | np.ndarray, among: pa.Array) -> np.ndarray:
     """Where each value is in ``among``; -1 if nowhere."""
     return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
 

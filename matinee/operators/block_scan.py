@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.functions.scores import SCALE
-from matinee.functions.vectors import as_matrix, find_sorted, positions, ranges
+from matinee.functions.vectors import as_matrix, distinct, find_sorted, positions, ranges
 
 PRODUCTS_AT_ONCE = 48_000
 
@@ -189,7 +189,7 @@ def _add_up(
     queries, matches = postings.queries, postings.matches
     row, query, entry = postings.products(rows, local)
     bits = len(matches.ids).bit_length()
-    keys, pair = _distinct(query << bits | matches.number[entry])
+    keys, pair = distinct(query << bits | matches.number[entry])
     allowed = np.ones(len(keys), dtype=bool)
     allowed[find_sorted(keys, (local << bits | excluded)[excluded >= 0])[1]] = False
 
@@ -203,17 +203,6 @@ def _add_up(
     return pairs
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with its inverse, made faster by sorting key and position as one integer."""
-    bits = len(keys).bit_length()
-    packed = np.sort(keys << bits | np.arange(len(keys)))
-    keys, order = packed >> bits, packed & ((1 << bits) - 1)
-    is_new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    inverse = np.empty_like(order)
-    inverse[order] = is_new.cumsum() - 1
-    return keys[is_new.nonzero()[0]], inverse
-
-
 def _score_range(
     pairs: Columns, queries: Side, matches: Side, rule: Rule
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,21 +1,11 @@
-"""The movie catalogue: descriptions, edits and title searches."""
+"""The movie catalogue: descriptions and edits."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import genre_set, spaced_genres
-from matinee.scratch import materialize
-
-# How many expressions one scan of the titles tests.
-SEARCHES_PER_SCAN = 200
-# Java's flag for treating only the line feed as a line break, as other dialects do.
-UNIX_LINES = "(?d)"
 
 
 def describe(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -71,35 +61,3 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 def current_movies(catalog: DataFrame) -> DataFrame:
     return catalog.where(~F.col("deleted")).select("movie_id", "title", "genres", "change_id")
-
-
-def search_titles(searches: DataFrame, movies: DataFrame) -> DataFrame:
-    """``search_id, valid, n_matches`` and the lowest matching ``movie_id`` with its ``title``.
-
-    Distinct expressions are written into the plan, a bounded batch per scan of the titles, so each
-    is compiled once per task and titles are never joined to searches.
-    """
-    pattern = F.concat(F.lit(UNIX_LINES), "title_regex")
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    checked = searches.select(
-        "search_id",
-        pattern.alias("pattern"),
-        (pattern.isNotNull() & compiled.isNotNull()).alias("valid"),
-    )
-    distinct = materialize(checked.where("valid").select("pattern").distinct())
-    patterns = (row.pattern for row in distinct.toLocalIterator())
-    scans = [materialize(_matches(movies, batch)) for batch in batched(patterns, SEARCHES_PER_SCAN)]
-    found = reduce(DataFrame.union, scans) if scans else _matches(movies.limit(0), [""])
-    results = checked.join(found, "pattern", "left").fillna({"n_matches": 0})
-    return results.select("search_id", "valid", "n_matches", "first.movie_id", "first.title")
-
-
-def _matches(movies: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    tests = [F.when(F.col("title").rlike(pattern), pattern) for pattern in patterns]
-    return (
-        movies.select(
-            "movie_id", "title", F.explode(F.array_compact(F.array(*tests))).alias("pattern")
-        )
-        .groupBy("pattern")
-        .agg(F.count("*").alias("n_matches"), F.min(F.struct("movie_id", "title")).alias("first"))
-    )

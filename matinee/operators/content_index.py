@@ -7,21 +7,32 @@ the end, for as many of a group's members as a list has room for.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import comparable
 from matinee.operators.nearest import best_matches
 from matinee.operators.ranking import first_places, top_k
 from matinee.operators.sparse import as_matches, as_queries, fingerprint
-from matinee.scratch import materialize, side_by_side
+from matinee.scratch import materialize
 
-# Stores the table that a function builds under a name, unless it has it already.
-Keeper = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
+def group_members(movies: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``movie_id, group_id, group_size``, given ``movie_id, term, weight`` of these or more."""
+    prints = vectors.groupBy("movie_id").agg(fingerprint("term").alias("print"))
+    printed = materialize(
+        movies.join(prints, "movie_id", "left").select("movie_id", "print.*").fillna(0)
+    )
+    totals = F.min("movie_id").alias("group_id"), F.count("*").alias("group_size")
+    groups = printed.groupBy("high", "low").agg(*totals)
+    return printed.join(groups, ["high", "low"]).drop("high", "low")
+
+
+def group_vectors(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``group_id, term, weight``: the vector of each group's first movie."""
+    leaders = members.where(F.col("movie_id") == F.col("group_id"))
+    return vectors.join(leaders, "movie_id", "semi").withColumnRenamed("movie_id", "group_id")
 
 
 @dataclass(frozen=True)
@@ -29,35 +40,23 @@ class ContentIndex:
     """One vector per group, and the movies of each.
 
     ``vectors``: ``group_id, term, weight``. Movies without terms are a group without rows here.
-    ``groups``: ``group_id, group_size``.
     ``members``: ``movie_id, group_id, group_size``.
     """
 
     vectors: DataFrame
-    groups: DataFrame
     members: DataFrame
 
     @classmethod
-    def build(
-        cls,
-        movies: DataFrame,
-        vectors: DataFrame,
-        keep: Keeper = lambda _, build: materialize(build()),
-    ) -> ContentIndex:
+    def build(cls, movies: DataFrame, vectors: DataFrame) -> ContentIndex:
         """Index the ``movies``, given ``movie_id, term, weight`` for these or more."""
-        prints = vectors.groupBy("movie_id").agg(fingerprint("term").alias("print"))
-        printed = movies.join(prints, "movie_id", "left").select("movie_id", "print.*").fillna(0)
-        stored = cache(lambda: materialize(printed))
-        totals = F.min("movie_id").alias("group_id"), F.count("*").alias("group_size")
-        leaders = keep("groups", lambda: stored().groupBy("high", "low").agg(*totals))
-        of_leaders = vectors.withColumnRenamed("movie_id", "group_id").join(
-            leaders, "group_id", "semi"
-        )
-        shared, members = side_by_side(
-            lambda: keep("vectors", lambda: of_leaders),
-            lambda: keep("members", lambda: stored().join(leaders, ["high", "low"])),
-        )
-        return cls(shared, leaders.drop("high", "low"), members.drop("high", "low"))
+        members = materialize(group_members(movies, vectors))
+        return cls(materialize(group_vectors(members, vectors)), members)
+
+    @property
+    def groups(self) -> DataFrame:
+        """``group_id, group_size``."""
+        leaders = self.members.where(F.col("movie_id") == F.col("group_id"))
+        return leaders.select("group_id", "group_size")
 
     def as_queries(self) -> DataFrame:
         return as_queries(self.vectors, "group_id", "term")
@@ -69,34 +68,18 @@ class ContentIndex:
         """For each group ``query_id`` in ``wanted``, its ``k`` closest groups, itself included."""
         return best_matches(self.as_queries().join(wanted, "query_id"), self.as_matches())
 
-    def first_members(self, scored: DataFrame, most: int) -> DataFrame:
+    def first_members(self, scored: DataFrame, most: int, *carried: str) -> DataFrame:
         """Turn ``query_id, match_id, score, take`` into the group's first ``take`` movies.
 
-        No ``take`` exceeds ``most``, so only that many members of a group are numbered.
+        A null ``match_id`` stands for the whole catalogue, whose first movies fill short lists. No
+        ``take`` exceeds ``most``, so only that many members of a group are numbered.
         """
         sizes = self.groups.withColumnRenamed("group_id", "match_id")
-        wanted = first_places(scored.join(sizes, "match_id"), F.least("take", "group_size"))
-        members = self._numbered(["group_id"], most).withColumnRenamed("group_id", "match_id")
-        return wanted.join(members, ["match_id", "place"]).select("query_id", "movie_id", "score")
-
-    def padded(self, candidates: DataFrame, askers: DataFrame, most: int) -> DataFrame:
-        """Top up ``query_id, movie_id, score`` with unrelated movies, which score 0.
-
-        Each of the ``askers`` (``query_id, k, take``) with fewer than ``k`` related candidates is
-        offered the first ``take`` movies of the catalogue.
-        """
-        related = candidates.where(comparable("score") > 0).groupBy("query_id").count()
-        short = askers.join(related, "query_id", "left").where(
-            F.coalesce("count", F.lit(0)) < F.col("k")
+        size = F.coalesce("group_size", self.members.agg(F.count("*")).scalar())
+        wanted = first_places(scored.join(sizes, "match_id", "left"), F.least("take", size))
+        of_all = self.members.withColumn("group_id", F.explode(F.array("group_id", F.lit(None))))
+        first = top_k(of_all, ["group_id"], F.lit(0), "movie_id", most).select(
+            "movie_id", "group_id", F.col("rank").cast("bigint").alias("at")
         )
-        n_movies = self.members.agg(F.count("*")).scalar()
-        short = short.select("query_id", F.least("take", n_movies).alias("take"))
-        filler = first_places(short, F.col("take")).join(self._numbered([], most), "place")
-        unrelated = filler.join(candidates, ["query_id", "movie_id"], "anti")
-        return candidates.unionByName(
-            unrelated.select("query_id", "movie_id", F.lit(0.0).alias("score"))
-        )
-
-    def _numbered(self, by: list[str], most: int) -> DataFrame:
-        first = top_k(self.members, by, F.lit(0), "movie_id", most)
-        return first.select("movie_id", "group_id", F.col("rank").cast("bigint").alias("place"))
+        fits = F.col("match_id").eqNullSafe(F.col("group_id")) & (F.col("place") == F.col("at"))
+        return wanted.join(first, fits).select("query_id", *carried, "movie_id", "score")

@@ -4,36 +4,34 @@ Nearly every movie shares a genre with something that a user liked, so a join on
 users with the whole catalogue. The threshold algorithm (Fagin, Lotem and Naor 2001) is exact
 without that:
 
-1. Each liked group gets a list of its closest groups, once for all users. Whatever is not on that
-   list is at most as similar as its last entry.
-2. These lists bound every group's score for a user from above. The few groups with the highest
-   bounds are scored in full.
-3. If enough of them beat the bound of all the rest, the user is done. For the few users left in
-   doubt the search is repeated with longer lists.
+1. Each liked group gets a list of its closest groups, once for all users.
+2. A user reads the lists of their likes page by page, until few groups can still be among their
+   best (`sorted_access`).
+3. Those are scored in full (`shortlists`).
+
+The few users who reach the end of their lists in doubt, and those whose history is too long for
+one row, are searched by the sum of their liked vectors instead.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import select_as
 from matinee.functions.ratings import MAX_RATING, MIN_LIKE, PAIR, has_ids, is_like
-from matinee.functions.scores import comparable
+from matinee.operators import nearest
 from matinee.operators.content_index import ContentIndex
-from matinee.operators.nearest import best_matches
 from matinee.operators.ranking import top_k
-from matinee.operators.shortlists import full_scores
+from matinee.operators.shortlists import Vectors, settle
+from matinee.operators.sorted_access import FEW, shortlists
 from matinee.operators.sparse import MATCH, as_matches, as_queries
-from matinee.scratch import materialize, materialize_counted, materialize_with, release
+from matinee.operators.tasks import Records
+from matinee.scratch import materialize, materialize_counted, materialize_with, side_by_side
 
-# These affect speed only: the first length of a liked group's list, how many groups beyond the
-# length of a user's list are first scored in full, and the factor by which both then grow.
+# These affect speed only: the length of a group's list, and the most groups in a user's row.
 LIST_DEPTH = 256
-SPARE_GROUPS = 12
-DEEPENING = 4
+MAX_PARTS = 999
 
 
 def viewing_history(ratings: DataFrame, min_rating: float | Column = MIN_LIKE) -> DataFrame:
@@ -52,7 +50,7 @@ def strongest_terms(history: DataFrame, vectors: DataFrame, top_n: int) -> DataF
     likes = as_queries(
         history.where(F.col("weight") > 0), "user_id", "movie_id", F.lit(top_n).alias("k")
     )
-    found = best_matches(likes, as_matches(vectors, "term", "movie_id"))
+    found = nearest.best_matches(likes, as_matches(vectors, "term", "movie_id"))
     return select_as(found, user_id="query_id", rank="rank", term="match_id", weight="score")
 
 
@@ -64,139 +62,105 @@ def recommend(
     ``top_n`` may be a column of ``history`` that gives each user a length of their own. With
     ``include_zero``, unrelated movies fill short lists.
     """
-    tastes = materialize(_tastes(history.withColumn("k", F.lit(top_n).cast("bigint")), index))
-    users, longest = materialize_with(_users(tastes), k=F.max("k"), take=F.max("take"))
-    scored, most = _search_by_threshold(tastes, users, index), longest["take"] or 0
-
-    seen = history.select(F.col("user_id").alias("query_id"), "movie_id")
-    candidates = materialize(index.first_members(scored, most).join(seen, seen.columns, "anti"))
-    if include_zero:
-        candidates = index.padded(candidates, users, most).join(seen, seen.columns, "anti")
-    ranked = top_k(candidates, ["query_id"], "score", "movie_id", longest["k"] or 0)
-    lists = ranked.join(users, "query_id").where(F.col("rank") <= F.col("k"))
+    history = select_as(
+        history,
+        query_id="user_id",
+        k=F.lit(top_n).cast("bigint"),
+        movie_id="movie_id",
+        weight="weight",
+        n_likes="n_likes",
+    ).where(F.col("k") > 0)
+    (users, totals), lists, vectors = side_by_side(
+        lambda: materialize_with(
+            _users(history.join(index.members, "movie_id")),
+            k=F.max("k"),
+            n_liked=F.sum(F.size(F.filter("parts", lambda part: part.weight > 0))),
+            n_groups=F.sum(F.size("parts") + F.least("k", F.lit(LIST_DEPTH)) + FEW),
+            n_heavy=F.count_if("is_heavy"),
+        ),
+        lambda: _closest_groups(history, index),
+        lambda: Vectors.of(index.vectors),
+    )
+    usual = users.where("NOT is_heavy").drop("is_heavy")
+    shortlisted = shortlists(usual, totals["n_liked"] or 0, lists, LIST_DEPTH)
+    settled, found = materialize_with(
+        settle(shortlisted, totals["n_groups"] or 0, vectors),
+        take=F.max("take"),
+        n=F.count_if("in_doubt"),
+    )
+    groups, most = settled.where("NOT in_doubt").drop("in_doubt"), found["take"] or 0
+    others = settled.where("in_doubt").select("query_id", "k", "take")
+    if totals["n_heavy"]:
+        heavy = history.join(users.where("is_heavy"), "query_id", "semi").groupBy("query_id", "k")
+        others, found = materialize_with(
+            others.union(heavy.agg(F.col("k") + F.count("*"))), take=F.max("take"), n=F.count("*")
+        )
+    if found["n"]:
+        most = max(most, found["take"])
+        groups = groups.unionByName(_search_by_profile(others, found["n"], most, history, index))
+    if not include_zero:
+        groups = groups.where(F.col("match_id").isNotNull())
+
+    unseen = (
+        index.first_members(groups, most, "k")
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("query_id", "k", "movie_id")
+        .agg(F.max("score").alias("score"), F.count("n_likes").alias("n_seen"))
+        .where(F.col("n_seen") == 0)
+    )
+    ranked = top_k(unseen, ["query_id"], "score", "movie_id", totals["k"] or 0).where("rank <= k")
     return select_as(
-        lists, user_id="query_id", rank="rank", movie_id="movie_id", content_score="score"
+        ranked, user_id="query_id", rank="rank", movie_id="movie_id", content_score="score"
     )
 
 
-def _tastes(history: DataFrame, index: ContentIndex) -> DataFrame:
-    """The history summed up per user and group."""
+def _users(listed: DataFrame) -> DataFrame:
+    """The users to serve, with their movies as ``parts`` unless they have too many for a row."""
+    # The cut comes before the shuffle, so no task gets the whole of a huge history.
+    first = top_k(listed, ["query_id"], F.col("n_likes"), "movie_id", MAX_PARTS + 1)
     return (
-        history.join(index.members, "movie_id")
-        .groupBy(F.col("user_id").alias("query_id"), "k", "group_id", "group_size")
+        first.groupBy("query_id", "k")
         .agg(
-            F.sum("weight").alias("weight"),
+            F.collect_list(F.struct("group_id", "weight")).alias("parts"),
+            (F.count("*") > MAX_PARTS).alias("is_heavy"),
             F.sum("n_likes").alias("n_likes"),
-            F.count("*").alias("n_seen"),
         )
+        .where(F.col("n_likes") > 0)
+        .drop("n_likes")
     )
 
 
-def _users(tastes: DataFrame) -> DataFrame:
-    """The users to serve. Among any ``take`` movies, ``k`` are new to the user."""
-    totals = tastes.groupBy("query_id", "k").agg(
-        (F.col("k") + F.sum("n_seen")).alias("take"),
-        F.sum("n_likes").alias("n_likes"),
+def _closest_groups(history: DataFrame, index: ContentIndex) -> Records:
+    """The list of every group that somebody likes."""
+    liked = history.where(F.col("weight") > 0).select("movie_id").distinct()
+    groups = select_as(index.members.join(liked, "movie_id"), query_id="group_id").distinct()
+    wanted, n_lists = materialize_counted(groups.withColumn("k", F.lit(LIST_DEPTH)))
+    entry = F.struct("rank", "match_id", "score", "group_size")
+    lists = (
+        index.closest(wanted)
+        .join(index.groups.withColumnRenamed("group_id", "match_id"), "match_id")
+        .groupBy(F.col("query_id").alias("group_id"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    return totals.where(F.col("n_likes") > 0).drop("n_likes")
+    return Records(lists, n_lists * LIST_DEPTH)
 
 
-def _as_queries(tastes: DataFrame, k: Column) -> DataFrame:
-    return tastes.select(
-        "query_id",
-        F.when(F.col("weight") > 0, F.col("group_id")).alias("feature"),
-        "weight",
-        k.alias("k"),
-        F.when(F.col("n_seen") == F.col("group_size"), F.col("group_id")).alias("exclude"),
-    )
-
-
-def _search_by_threshold(tastes: DataFrame, users: DataFrame, index: ContentIndex) -> DataFrame:
-    """The `_needed_groups` of all users. Lists that hold all related groups leave no doubt."""
-    depth, spare, settled = LIST_DEPTH, SPARE_GROUPS, []
-    while True:
-        likes = tastes.where(F.col("weight") > 0).select(
-            "query_id", F.col("group_id").alias("feature"), "weight"
-        )
-        lists, floors = _closest_groups(likes, index, depth)
-        surplus = (F.col("score") - F.coalesce("floor", F.lit(0.0))).alias("weight")
-        above_floor = lists.join(floors, "feature", "left").select("match_id", "feature", surplus)
-        shortlist, n_pairs = materialize_counted(
-            best_matches(_as_queries(tastes, F.col("k") + spare), above_floor.where("weight > 0"))
-        )
-        release(lists)
-
-        scores = full_scores(shortlist.select(*MATCH), n_pairs, likes, index.as_matches())
-        scored = materialize(_needed_groups(scores, tastes, users, index))
-        users, n_doubtful = materialize_counted(
-            _in_doubt(scored, _ceilings(likes, floors, shortlist), users)
-        )
-        release(shortlist, floors)
-        if not n_doubtful:
-            return reduce(DataFrame.unionByName, settled, scored)
-        settled.append(scored.join(users, "query_id", "anti"))
-        tastes = materialize(tastes.join(users, "query_id", "semi"))
-        depth, spare = depth * DEEPENING, spare * DEEPENING
-
-
-def _closest_groups(
-    likes: DataFrame, index: ContentIndex, depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The lists of the liked groups, and the ``floor`` of those that were cut at ``depth``."""
-    wanted = likes.select(F.col("feature").alias("query_id"), F.lit(depth).alias("k")).distinct()
-    closest = index.closest(materialize(wanted)).withColumnRenamed("query_id", "feature")
-    lists = materialize(closest.select("feature", "match_id", "score", "rank"))
-    ends = lists.where(F.col("rank") == depth)
-    return lists, materialize(ends.select("feature", F.col("score").alias("floor")))
-
-
-def _ceilings(likes: DataFrame, floors: DataFrame, shortlist: DataFrame) -> DataFrame:
-    """Per user, the ``ceiling`` on the score of any group outside the shortlist."""
-    return (
-        likes.join(floors, "feature")
-        .select("query_id", (F.col("weight") * F.col("floor")).alias("score"))
-        .union(shortlist.where(F.col("rank") == F.col("k")).select("query_id", "score"))
-        .groupBy("query_id")
-        .agg(F.sum("score").alias("ceiling"))
-    )
-
-
-def _needed_groups(
-    scored: DataFrame, tastes: DataFrame, users: DataFrame, index: ContentIndex
+def _search_by_profile(
+    users: DataFrame, n_users: int, most: int, history: DataFrame, index: ContentIndex
 ) -> DataFrame:
-    """A user's best groups down to those that complete the list, which have ``completes`` set."""
-    sizes = index.groups.withColumnRenamed("group_id", "match_id")
-    # A group that was seen in full is on no shortlist.
-    seen = tastes.where(F.col("n_seen") < F.col("group_size")).select(
-        "query_id", F.col("group_id").alias("match_id"), "n_seen"
+    """The groups that fill the lists of ``users``. Among any ``take`` movies, ``k`` are unseen."""
+    profiles = (
+        history.where(F.col("weight") > 0)
+        .join(users.drop("k"), "query_id")
+        .join(index.members, "movie_id")
+        .join(index.vectors.withColumnRenamed("weight", "value"), "group_id")
+        .groupBy("query_id", F.col("take").alias("k"), F.col("term").alias("feature"))
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("weight"))
     )
-    unseen = F.col("group_size") - F.col("n_seen")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("level"))
-    return (
-        scored.select(*MATCH, "score", comparable("score").alias("level"))
-        .join(sizes, "match_id")
-        .join(seen, MATCH, "left")
-        .fillna({"n_seen": 0})
-        .join(users.select("query_id", "k"), "query_id")
-        .withColumns(
-            {
-                "ahead": F.sum(unseen).over(by_score.rangeBetween(Window.unboundedPreceding, -1)),
-                "completes": F.sum(unseen).over(by_score) >= F.col("k"),
-            }
-        )
-        .where(F.coalesce("ahead", F.lit(0)) < F.col("k"))
-        .select(
-            *MATCH,
-            "score",
-            "completes",
-            (F.col("k") - F.coalesce("ahead", F.lit(0)) + F.col("n_seen")).alias("take"),
-        )
-    )
-
-
-def _in_doubt(scored: DataFrame, ceilings: DataFrame, users: DataFrame) -> DataFrame:
-    """The users whose list a group outside the shortlist could still enter."""
-    ends = scored.where("completes").groupBy("query_id").agg(F.min("score").alias("last"))
-    # The lists behind a ceiling were cut at rounded scores, so it is given a small margin.
-    beaten = F.coalesce("last", F.lit(0.0)) > F.col("ceiling") * (1 + 1e-6) + 1e-8
-    return users.join(ceilings.join(ends, "query_id", "left").where(~beaten), "query_id", "semi")
+    if n_users <= nearest.FEW_QUERIES:
+        related = nearest.best_matches_of_few(profiles, index.as_matches(), most)
+    else:
+        related = nearest.best_matches(materialize(profiles), index.as_matches())
+    fillers = users.withColumn("score", F.lit(0.0))
+    found = related.select(*MATCH, "score").join(users, "query_id")
+    return found.unionByName(fillers, allowMissingColumns=True)

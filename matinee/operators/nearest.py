@@ -42,6 +42,8 @@ CARRIED = 8
 # The most holders of a common feature that the first step tries; the second finds any others.
 MAX_SEEDS = 1000
 ALL_PLACES = 2**40
+# Up to so many queries, a caller that knows their number may join them plainly.
+FEW_QUERIES = 1024
 
 
 def best_matches(
@@ -72,6 +74,21 @@ def best_matches(
     return ranked(pairs, size, rule)
 
 
+def best_matches_of_few(queries: DataFrame, matches: DataFrame, longest: int) -> DataFrame:
+    """`best_matches` of at most `FEW_QUERIES` with positive weights and no ``k`` above ``longest``.
+
+    Each entry of ``matches`` meets no more than these few, so a plain join needs no preparing.
+    """
+    sums = (
+        queries.withColumnRenamed("weight", "own")
+        .join(matches, "feature")
+        .groupBy(*MATCH, "k")
+        .agg(F.sum(F.col("own") * F.col("weight")).alias("score"), F.count("*").alias("shared"))
+    )
+    ranked_sums = top_k(without_excluded(sums, queries), ["query_id"], "score", "match_id", longest)
+    return ranked_sums.where(F.col("rank") <= F.col("k"))
+
+
 def approximate_matches(queries: DataFrame, matches: DataFrame, k: int, depth: int) -> DataFrame:
     """Most of each query's ``k`` best matches, with true scores, by champion lists.
 

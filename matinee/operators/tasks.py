@@ -2,21 +2,61 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matinee.scratch import materialize
+
+# The entries that the rows of one task may name, and the fewest that are worth a task.
+TASK_ENTRIES = 16_000_000
+MIN_TASK_ENTRIES = 200_000
+# Records are broadcast if together they have no more entries than this.
+SHARED_ENTRIES = 2_000_000
+
+Work = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+class Records:
+    """A table in which tasks look up rows by its first column; it has at most ``n_entries``."""
+
+    def __init__(self, rows: DataFrame, n_entries: int):
+        self.key, self.is_shared = rows.columns[0], n_entries <= SHARED_ENTRIES
+        context = rows.sparkSession.sparkContext
+        self.rows = context.broadcast(rows.toArrow()) if self.is_shared else materialize(rows)
+
+    def run(
+        self, rows: DataFrame, keys: Column, n_named: float, work: Work, schema: str
+    ) -> DataFrame:
+        """Call ``work`` with blocks of ``rows`` and at least the records that their ``keys`` name.
+
+        The rows are dealt by their first column. They name ``n_named`` entries, repeats included.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = math.ceil(max(n_named / TASK_ENTRIES, min(cores, n_named / MIN_TASK_ENTRIES), 1))
+        task = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_tasks)).cast("int")
+        if self.is_shared:
+            return _run_beside(rows.withColumn("task", task), self.rows, n_tasks, work, schema)
+        dealt = materialize(rows).withColumn("task", task)
+        needed = dealt.select(F.explode(keys).alias(self.key), "task").distinct()
+        return run_tasks(dealt, needed.join(self.rows, self.key), n_tasks, work, schema)
 
 
 def run_tasks_sharing(
-    left: DataFrame,
-    right: DataFrame,
-    n_tasks: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    left: DataFrame, right: DataFrame, n_tasks: int, work: Work, schema: str
 ) -> DataFrame:
     """Like `run_tasks`, with all of ``right`` broadcast. The caller has checked its size."""
     shared = left.sparkSession.sparkContext.broadcast(right.toArrow())
+    return _run_beside(left, shared, n_tasks, work, schema)
+
+
+def _run_beside(
+    left: DataFrame, shared: Broadcast, n_tasks: int, work: Work, schema: str
+) -> DataFrame:
     return (
         left.repartitionById(n_tasks, "task")
         .groupBy("task")
@@ -25,11 +65,7 @@ def run_tasks_sharing(
 
 
 def run_tasks(
-    left: DataFrame,
-    right: DataFrame,
-    n_tasks: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    left: DataFrame, right: DataFrame, n_tasks: int, work: Work, schema: str
 ) -> DataFrame:
     """Call ``work`` once per ``task`` number, each in its own partition, with both sides' rows."""
     # The sides may come from one table, so their keys get different names.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from matinee.functions import text
 from matinee.operators.sparse import unit_length
 from matinee.operators.stop_words import CLEAN, VECTOR, StopWords
-from matinee.scratch import materialize
 
 # The fewest and the most words in a term.
 NGRAM_RANGE = (1, 2)
@@ -84,4 +83,4 @@ def vectors(counts: DataFrame, fitted: DataFrame, key: str) -> DataFrame:
     raw = counts.join(fitted, "term").select(
         key, "term", "tf", (F.col("tf") * F.col("idf")).alias("raw")
     )
-    return unit_length(materialize(raw), key, "raw").drop("raw")
+    return unit_length(raw, key, "raw").drop("raw")

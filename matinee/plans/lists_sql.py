@@ -1,6 +1,6 @@
 """What the jobs in ``lists`` return, as brute-force DuckDB SQL for the tests."""
 
-from matinee.plans.collaborative_sql import CF_RECOMMEND, rank_by, ranked_candidates
+from matinee.plans.collaborative_sql import CF_NEIGHBORS, CF_RECOMMEND, rank_by, ranked_candidates
 from matinee.plans.content_sql import CONTENT_RECOMMEND, RANKED_SIMILAR, ranked_unseen
 from matinee.plans.ratings_sql import CELLS, GENRE_SET, MOVIE_GENRES, USER_TOP_RATED
 
@@ -20,13 +20,15 @@ WHERE approach = 'content' AND min_rating BETWEEN 0 AND 5
 """
 _LIKES_PER_REQUEST = f"{_ROWS_PER_REQUEST} AND rating BETWEEN min_rating AND 5"
 
-SERVE_LIST_REQUESTS = f"""
+
+def served_lists(links: str) -> str:
+    return f"""
 WITH requests AS (
     SELECT DISTINCT * REPLACE (coalesce(top_n, 10) AS top_n, coalesce(min_rating, 4) AS min_rating)
     FROM list_requests
 ), answers AS (
     SELECT request_id, rank, l.movie_id, predicted_rating AS score
-    FROM requests JOIN ({ranked_candidates()}) l USING (user_id) WHERE approach = 'cf'
+    FROM requests JOIN ({ranked_candidates(links)}) l USING (user_id) WHERE approach = 'cf'
     UNION ALL
     SELECT user_id, rank, movie_id, content_score
     FROM ({ranked_unseen(_LIKES_PER_REQUEST, _ROWS_PER_REQUEST)})
@@ -39,6 +41,9 @@ FROM answers a LEFT JOIN movies USING (movie_id) JOIN requests USING (request_id
 WHERE rank <= top_n
 """
 
+
+SERVE_LIST_REQUESTS = served_lists(CF_NEIGHBORS)
+
 BOTH_LISTS = f"""
 SELECT user_id, movie_id, predicted_rating, content_score
 FROM ({CF_RECOMMEND}) FULL JOIN ({CONTENT_RECOMMEND}) USING (user_id, movie_id)

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import PAIR
-from matinee.operators import catalog, documents, item_cf, matrix, requests, tfidf
+from matinee.functions.ratings import PAIR, is_rated
+from matinee.operators import catalog, documents, item_cf, matrix, requests, reserves, tfidf
 from matinee.plans import ingest, stages
+from matinee.plans.live_content import LiveContentModel
 from matinee.plans.stages import CUTOFF, TOP_N
-from matinee.plans.workspace import Workspace
-from matinee.scratch import materialize, materialize_counted, side_by_side
+from matinee.plans.workspace import Workspace, log
+from matinee.scratch import materialize, materialize_with, side_by_side
 
 
 def matrix_merge_deliveries(
@@ -42,39 +43,57 @@ def cf_neighbors_refresh(
 ) -> DataFrame:
     """Take newly arrived ratings into the stored neighbour model, and report what changed.
 
-    The dot products of the movies are stored beside the model. New cells add to those of their own
-    users' movies, and the lists that this can affect are ranked again.
+    Beside the model, the cells and a bounded reserve of further neighbours per movie are stored.
+    New cells update the reserves, and only the lists that these cannot settle are searched again.
     """
     work = Workspace(spark, data_dir, out_dir)
     ratings, is_new = work.read("ratings"), F.col("load_day") >= F.lit(cutoff).cast("date")
-    state = work.table("refreshed_cells", bucket_by="user_id")
-    products, model = work.table("refreshed_products"), work.table("refreshed_neighbors")
-    pending = work.table("refresh_in_progress")
-    known = state.read_or_start(lambda: matrix.rated_cells(ratings.where(~is_new)))
-    old, _ = side_by_side(
-        lambda: model.read_or_start(lambda: item_cf.neighbors(known)),
-        lambda: products.read_or_start(lambda: item_cf.dot_product_matrix(known)),
-    )
-
-    def apply_pending() -> None:
-        """Every step can be repeated, and the last one marks the changes as applied."""
-        changed = pending.read()
-        changes = materialize(item_cf.product_changes(state.read_for(changed), changed))
-        renewed = item_cf.changed_products(products.read(), changes)
-        products.upsert(renewed, item_cf.MOVIE_PAIR, batch=pending.n_writes())
-        model.replace(item_cf.reranked_neighbors(model.read(), products.read(), changed))
-        state.upsert(changed, PAIR)
-
-    if pending.label() == state.version():
-        apply_pending()
-    arrived = materialize(matrix.rated_cells(ratings.where(is_new)))
-    changed, n_changed = materialize_counted(matrix.raised_cells(state.read_for(arrived), arrived))
-    if n_changed:
-        pending.replace(changed, state.version())
-        apply_pending()
+    cells, pending = work.table("refreshed_cells", "user_id"), work.table("refresh_in_progress")
+    state, model = work.table("neighbor_reserves"), work.table("refreshed_neighbors")
+    if not state.exists():
+        known = cells.read_or_start(lambda: matrix.rated_cells(ratings.where(~is_new)))
+        state.replace(reserves.build(known), pending.version())
+
+    def catch_up() -> None:
+        """Each table names the version that it follows from, so a stopped run is continued."""
+        if state.label() != pending.version() and not pending.read().where("rise > 0").isEmpty():
+            changed = pending.read()
+            raised = changed.where("rise > 0").drop("rise")
+            n_open = F.count_if(F.col("is_open") & (F.col("rank") == 1))
+            (revised, found), _ = side_by_side(
+                lambda: materialize_with(reserves.updated(state.read(), changed), n=n_open),
+                lambda: cells.upsert(raised, PAIR, batch=pending.n_writes()),
+            )
+            log.info("Searching %d neighbour lists again", found["n"])
+            state.replace(reserves.repaired(revised, found["n"], cells.read()), pending.version())
+        if model.label() != state.version():
+            model.replace(reserves.published(state.read()), state.version())
+
+    catch_up()
+    old, arrived = model.read(), ratings.where(is_new & is_rated()).select(*PAIR, "rating")
+    pending.replace(reserves.histories(cells.read_for(arrived), arrived))
+    catch_up()
     return item_cf.link_changes(old, model.read())
 
 
+def content_vectors_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the content vectors current with catalogue edits and new tags, and return them.
+
+    Only the movies whose genres or tags differ from the last run's are tokenized. Weights are not
+    stored, but follow from the term counts, the document frequencies and three sums per movie.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    model, tags = LiveContentModel(work), work.read("movie_tags")
+    _, catalogue = side_by_side(
+        lambda: model.start(work.read("movies"), tags),
+        lambda: materialize(catalog.current_movies(_edited_catalog(work))),
+    )
+    model.take_in(catalogue, tags)
+    return model.vectors()
+
+
 def content_vocabulary_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the jobs in ``maintenance`` return on a first run, as DuckDB SQL for the tests."""
 
 from matinee.plans.collaborative_sql import CF_NEIGHBORS, CF_RECOMMEND
-from matinee.plans.content_sql import CONTENT_VOCABULARY
+from matinee.plans.content_sql import CONTENT_VECTORS, CONTENT_VOCABULARY
 from matinee.plans.ingest_sql import DELIVERED_RATINGS
 from matinee.plans.ratings_sql import USER_ITEM_MATRIX
 
@@ -44,6 +44,8 @@ FROM ({CONTENT_VOCABULARY}) o
 FULL JOIN (WITH movies AS ({CATALOG_UPSERT}) FROM ({CONTENT_VOCABULARY})) n USING (term)
 """
 
+CONTENT_VECTORS_REFRESH = f"WITH movies AS ({CATALOG_UPSERT}) FROM ({CONTENT_VECTORS})"
+
 _LISTS = f"""
 SELECT user_id, list(movie_id ORDER BY rank) AS ids FROM ({CF_RECOMMEND}) GROUP BY user_id
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,16 @@ from matinee.operators import (
     evaluation,
     item_cf,
     matrix,
+    nearest,
     profiling,
     tfidf,
+    tfidf_upkeep,
 )
-from matinee.operators.content_index import ContentIndex
+from matinee.operators.content_index import ContentIndex, group_members, group_vectors
 from matinee.operators.documents import Terms
+from matinee.operators.title_index import TitleIndex, count_grams, title_grams
 from matinee.plans.workspace import Workspace
-from matinee.scratch import side_by_side
+from matinee.scratch import materialize, side_by_side
 
 RATINGS = ["ratings"]
 CONTENT = ["movies", "movie_tags", "stop_words"]
@@ -82,13 +85,21 @@ def cf_lists(
     return work.stage("cf_lists", build, [*RATINGS, "movies"], **settings)
 
 
+def title_index(work: Workspace) -> TitleIndex:
+    """The stored trigrams of the titles, partitioned by trigram."""
+    movies = work.read("movies")
+    postings = work.stage("title_index/postings", lambda: title_grams(movies), ["movies"], "gram")
+    counts = work.stage("title_index/counts", lambda: count_grams(postings), ["movies"])
+    return TitleIndex(movies, counts, work.table("title_index/postings", "gram").read_for)
+
+
 def term_counts(work: Workspace, terms: Terms = Terms()) -> DataFrame:
     def build() -> DataFrame:
         return documents.term_counts(
             work.read("movies"), work.read("movie_tags"), work.stop_words, terms
         )
 
-    return work.stage("term_counts", build, CONTENT, terms=terms)
+    return work.stage("term_counts", build, CONTENT, "movie_id", terms=terms)
 
 
 def vocabulary(work: Workspace, terms: Terms = Terms()) -> DataFrame:
@@ -103,14 +114,82 @@ def vectors(work: Workspace, terms: Terms = Terms()) -> DataFrame:
         fitted = vocabulary(work, terms)
         return tfidf.vectors(term_counts(work, terms), fitted, "movie_id").drop("tf")
 
-    return work.stage("content_vectors", build, CONTENT, terms=terms)
+    return work.stage("content_vectors", build, CONTENT, "term", terms=terms)
+
+
+def carry_vectors(old: Workspace, new: Workspace, touched: DataFrame) -> DataFrame:
+    """Store the `vectors` of ``new``, whose input differs from ``old`` in the ``touched`` movies.
+
+    Only those are tokenized. The others keep their counts, and their lengths follow from sums.
+    """
+    terms = Terms()
+
+    def build() -> DataFrame:
+        counts, fitted = term_counts(old), vocabulary(old)
+        sums = old.stage("norm_sums", lambda: tfidf_upkeep.norm_sums(counts, fitted), CONTENT)
+        texts = new.read("movies"), new.read("movie_tags")
+        own = [rows.join(touched, "movie_id", "semi") for rows in texts]
+        added = materialize(documents.term_counts(*own, new.stop_words, terms))
+        revision = tfidf_upkeep.revise(counts, fitted, sums, touched, added)
+        return tfidf_upkeep.vectors(
+            counts.join(touched, "movie_id", "anti").unionByName(added),
+            _overlaid(fitted.drop("idf"), revision.frequencies, "term"),
+            _overlaid(sums, materialize(revision.sums), "movie_id"),
+            new.read("movies").count(),
+        )
+
+    return new.stage("content_vectors", build, CONTENT, "term", terms=terms)
 
 
 def content_index(work: Workspace, terms: Terms = Terms()) -> ContentIndex:
-    def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return work.stage(f"content_index/{name}", build, CONTENT, terms=terms)
+    def group() -> DataFrame:
+        if work.has("content_vectors", CONTENT, terms=terms):
+            return group_members(work.read("movies"), vectors(work, terms))
+        # Equal counts give equal vectors, so the groups need not wait for the vocabulary.
+        counts = term_counts(work, terms).withColumn("weight", F.log("tf"))
+        return group_members(work.read("movies"), counts)
+
+    members, weighted = side_by_side(
+        lambda: work.stage("content_index/members", group, CONTENT, terms=terms),
+        lambda: vectors(work, terms),
+    )
+    shared = work.stage(
+        "content_index/vectors", lambda: group_vectors(members, weighted), CONTENT, terms=terms
+    )
+    return ContentIndex(shared, members)
+
 
-    return ContentIndex.build(work.read("movies"), vectors(work, terms), keep)
+def postings_around(work: Workspace, anchors: DataFrame, terms: Terms = Terms()) -> DataFrame:
+    """The `vectors` of all movies, as far as they share terms with the movies in ``anchors``.
+
+    The counts are partitioned by movie and the vectors by term. So only the partitions that hold
+    the anchors are read of the one, and only those that hold their terms of the other.
+    """
+    term_counts(work, terms)
+    vectors(work, terms)
+    own = work.table("term_counts", "movie_id").read_for(anchors)
+    return work.table("content_vectors", "term").read_for(own)
+
+
+def lists_of_anchors(
+    work: Workspace,
+    anchors: DataFrame,
+    n_anchors: float,
+    top_n: int,
+    terms: Terms = Terms(),
+    include_zero: bool = True,
+) -> DataFrame:
+    """The movies closest to each of at most ``n_anchors`` distinct listed movies, described."""
+    movies = work.read("movies")
+    if n_anchors <= nearest.FEW_QUERIES:
+        postings = postings_around(work, anchors, terms)
+        lists = content_search.similar_to_few(anchors, postings, movies, top_n, include_zero)
+    else:
+        asked = anchors.withColumn("top_n", F.lit(top_n))
+        lists = content_search.similar_movies(content_index(work, terms), asked, include_zero)
+    return catalog.describe(lists, movies).select(
+        "anchor_id", "rank", "movie_id", "title", "genres", "similarity"
+    )
 
 
 def similar_movies(
@@ -123,12 +202,9 @@ def similar_movies(
     """All movies' stored lists or, computed from the stored model, just that of ``movie_id``."""
 
     def build() -> DataFrame:
-        movies = work.read("movies")
-        anchors = _only(movies, movie_id=movie_id).select("movie_id", F.lit(top_n).alias("top_n"))
-        lists = content_search.similar_movies(content_index(work, terms), anchors, include_zero)
-        return catalog.describe(lists, movies).select(
-            "anchor_id", "rank", "movie_id", "title", "genres", "similarity"
-        )
+        anchors = _only(work.read("movies"), movie_id=movie_id).select("movie_id")
+        n_anchors = math.inf if movie_id is None else 1
+        return lists_of_anchors(work, anchors, n_anchors, top_n, terms, include_zero)
 
     if movie_id is not None:
         return build()
@@ -205,6 +281,10 @@ def held_out_likes(work: Workspace) -> tuple[DataFrame, DataFrame]:
     return relevant, known
 
 
+def _overlaid(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    return rows.join(newer, key, "anti").unionByName(newer)
+
+
 def _only(rows: DataFrame, **ids: int | None) -> DataFrame:
     for name, value in ids.items():
         rows = rows if value is None else rows.where(F.col(name) == value)

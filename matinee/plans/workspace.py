@@ -103,21 +103,32 @@ class Workspace:
             log.info("%s: %s", name, row.asDict())
 
     def stage(
-        self, name: str, build: Callable[[], DataFrame], inputs: Sequence[str], **settings: Any
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        inputs: Sequence[str],
+        bucket_by: str | None = None,
+        **settings: Any,
     ) -> DataFrame:
         """The table ``name``, built unless it is stored from these ``inputs`` and ``settings``.
 
         This is how jobs share models, and how a stopped job resumes after its last finished stage.
         """
-        origin = [__version__, self.signatures(inputs), settings]
-        label = json.dumps(origin, sort_keys=True, default=str)
-        table = self.table(name)
+        label, table = self._label(inputs, settings), self.table(name, bucket_by)
         with self._building.setdefault(name, Lock()):
             if table.label() == label:
                 return table.read()
             log.info("Building %s", table.path)
             return table.replace(build(), label)
 
+    def has(self, name: str, inputs: Sequence[str], **settings: Any) -> bool:
+        """Whether `stage` would find the table ``name`` stored."""
+        return self.table(name).label() == self._label(inputs, settings)
+
+    def _label(self, inputs: Sequence[str], settings: dict[str, Any]) -> str:
+        origin = [__version__, self.signatures(inputs), settings]
+        return json.dumps(origin, sort_keys=True, default=str)
+
     def _signature(self, source: Location) -> str:
         if source.path not in self._signatures:
             self._signatures[source.path] = source.signature()

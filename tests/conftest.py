@@ -16,8 +16,11 @@ from matinee.operators import (
     nearest,
     ranking,
     shortlists,
+    sorted_access,
     sparse,
     stop_words,
+    tasks,
+    title_index,
 )
 from matinee.session import build_session
 from matinee.sources.schemas import TABLES
@@ -79,6 +82,11 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 60)
     monkeypatch.setattr(block_join.JoinSize, "n_blocks", lambda size, cores: 3)
     monkeypatch.setattr(content_lists, "LIST_DEPTH", 8)
+    monkeypatch.setattr(content_lists, "MAX_PARTS", 9)
+    monkeypatch.setattr(sorted_access, "FIRST_PAGE", 2)
+    monkeypatch.setattr(tasks, "SHARED_ENTRIES", 0)
+    monkeypatch.setattr(nearest, "FEW_QUERIES", 1)
+    monkeypatch.setattr(title_index, "LANE_TITLES", 3)
     monkeypatch.setattr(shortlists, "MAX_LENGTH", 9)
     monkeypatch.setattr(sparse, "LANE_ENTRIES", 2)
     monkeypatch.setattr(documents, "PIECE_BITS", 3)

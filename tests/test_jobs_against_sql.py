@@ -28,6 +28,8 @@ from matinee.plans import (
     ratings_sql,
     releases,
     releases_sql,
+    replay,
+    replay_sql,
     tuning,
     tuning_sql,
 )
@@ -46,6 +48,7 @@ SQL_MODULES = {
     maintenance: maintenance_sql,
     ratings: ratings_sql,
     releases: releases_sql,
+    replay: replay_sql,
     tuning: tuning_sql,
     loading: streams_sql,
     scoring: streams_sql,
@@ -77,6 +80,7 @@ WITH_HOT_KEY_PATHS = [
     "content_vectors",
     "content_similar_movies",
     "content_similarity_pairs",
+    "similar_by_title",
     "content_recommend",
     "content_explanations",
     "user_content_profiles",

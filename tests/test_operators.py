@@ -1,17 +1,21 @@
 """Ranking and graph operators on the shapes that are hardest for them."""
 
 import random
+import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import catalog, dense_search, documents, graph, item_cf
+from matinee.functions import text
+from matinee.operators import dense_search, documents, graph, reserves
 from matinee.operators.content_index import ContentIndex
 from matinee.operators.dense_search import nearest_vectors
 from matinee.operators.ranking import number_rows, top_k
 from matinee.operators.stop_words import StopWords
+from matinee.operators.title_index import TitleIndex
 from tests.support import assert_rows
 
 
@@ -68,12 +72,11 @@ def test_equal_dense_vectors_still_get_full_lists(spark):
     assert_rows(found.groupBy("score").count(), [(1.0, 29_990), (0.0, 10)])
 
 
-def test_searches_beyond_one_scan_are_all_answered(spark, monkeypatch):
-    monkeypatch.setattr(catalog, "SEARCHES_PER_SCAN", 2)
+def test_searches_for_single_characters_are_all_answered(spark):
     searches = spark.range(5).selectExpr("id AS search_id", "concat(id, '$') AS title_regex")
     movies = spark.range(30).selectExpr("id AS movie_id", "concat('Part ', id) AS title")
     assert_rows(
-        catalog.search_titles(searches, movies),
+        TitleIndex.build(movies).search(searches),
         [(at, True, 3, at, f"Part {at}") for at in range(5)],
     )
 
@@ -103,7 +106,43 @@ def test_a_new_rating_of_the_hit_pairs_only_that_users_cells(spark):
     crowd = spark.range(1000).selectExpr("id AS user_id", "explode(array(0, id + 1)) AS movie_id")
     known = crowd.withColumn("rating", F.lit(2.0)).where("user_id <> 7 OR movie_id <> 0")
     changed = spark.sql("VALUES (7L, 0L, 3d) AS cells(user_id, movie_id, rating)")
-    assert_rows(item_cf.product_changes(known, changed), [(0, 0, 9.0), (0, 8, 6.0)])
+    assert_rows(reserves.product_changes(reserves.histories(known, changed)), [(0, 8, 6.0)])
+
+
+def test_dense_search_skips_most_vectors_of_uneven_length(spark, caplog):
+    rng = np.random.default_rng(1)
+    queries = rng.normal(size=(200, 8))
+    matches = rng.normal(size=(6000, 8)) * rng.pareto(2, (6000, 1))
+    tables = [
+        pa.table({"query_id": range(200), "vector": queries.tolist()}),
+        pa.table({"match_id": range(6000), "vector": matches.tolist()}),
+        pa.table({"query_id": [-1], "match_id": [-1]}),
+    ]
+    with caplog.at_level("INFO", "matinee"):
+        found = nearest_vectors(*map(spark.createDataFrame, tables), 5).drop("score")
+    best = np.argsort(-queries @ matches.T)[:, :5].tolist()
+    assert_rows(found, [(q, m, rank) for q in range(200) for rank, m in enumerate(best[q], 1)])
+    scored = [record.args[0] for record in caplog.records if record.name == "matinee"]
+    assert 0 < sum(scored) < 200 * 6000 / 10
+
+
+def test_only_texts_that_may_decompose_reach_python(spark, monkeypatch):
+    def marking(_):
+        return lambda _: lambda sent: F.concat(F.lit("sent "), sent)
+
+    plain = ["plain ASCII", "\u00a35 \u2013 \u201c\u6f22\u5b57\u201d \N{GRINNING FACE}", "", None]
+    texts = spark.createDataFrame([(value,) for value in [*plain, "caf\u00e9"]], "text string")
+    folded = [(value,) for value in plain]
+    assert_rows(texts.select(text.fold_accents(F.col("text"))), [*folded, ("cafe",)])
+    monkeypatch.setattr(F, "pandas_udf", marking)
+    assert_rows(texts.select(text.fold_accents(F.col("text"))), [*folded, ("sent caf\u00e9",)])
+
+
+def test_the_characters_that_stay_in_the_jvm_need_no_folding():
+    staying = re.compile(re.sub(r"\\x\{(\w+)\}", r"\\U000\1", text.MAY_DECOMPOSE).replace("^", ""))
+    characters = "".join(staying.findall("".join(map(chr, range(0x20000)))))
+    assert len(characters) > 20_000 and unicodedata.is_normalized("NFD", characters)
+    assert not any(unicodedata.category(character)[0] == "M" for character in characters)
 
 
 def test_long_terms_span_several_pieces_of_a_document(spark, monkeypatch):
