@@ -16,8 +16,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from matinee.llm.arrays import from_lists
 from matinee.llm.tiles import into_tiles, per_tile
@@ -28,22 +29,24 @@ BLOCK_QUERIES = 4096
 # The terms are split anew after each window of candidates. Windows grow as the k-th score settles.
 FIRST_WINDOW = 512
 WINDOW_GROWTH = 16
-# Below this squared length, no sum of products of two vectors leaves 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
+# Sums that may reach this size are computed in Python's integers instead of 64 bits.
+WIDE = 2.0**62
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Rows (vec_id, embedding) as ``id, terms``: dimension i has the weight floor(scale * x).
 
-    ``terms`` is null if the vector is null, holds a null or non-finite component, or is too large
-    for its scores to fit 64 bits.
+    Weights are whole numbers held as doubles, so none is too large. ``terms`` is null if the vector
+    is null or holds a null or non-finite component.
     """
+
+    def entry(x: Column, i: Column) -> Column:
+        return F.struct(i.cast("bigint"), F.when(F.abs(x) < WIDE, F.floor(x)).otherwise(x))
+
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    entries = F.transform(scaled, lambda x, i: F.struct(i.cast("bigint"), F.floor(x)))
-    fits = F.forall(scaled, lambda x: x * x < MAX_SQUARED_LENGTH)
-    return vectors.select(
-        F.col("vec_id").alias("id"), F.when(fits, F.map_from_entries(entries)).alias("terms")
-    )
+    is_finite = F.forall(scaled, lambda x: F.abs(x) < math.inf)
+    terms = F.when(is_finite, F.map_from_entries(F.transform(scaled, entry)))
+    return vectors.select(F.col("vec_id").alias("id"), terms.alias("terms"))
 
 
 def search_top_k(
@@ -56,8 +59,10 @@ def search_top_k(
     scores 0, so a list is short only if the corpus is. With ``exclude_self``, rows with the
     query's id are no candidates.
 
-    Rows take no part if their id, terms or a weight is null, or if they are too large for 64-bit
-    scores. Repeated corpus rows are separate candidates, and a repeated query is answered once.
+    Rows take no part if their id, terms or a weight is null. Weights of any size and vectors of any
+    length do, and the job stops only if a score that makes a list does not fit 64 bits. Repeated
+    corpus rows are separate candidates, a repeated query is answered once, and an empty side gives
+    no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -87,13 +92,20 @@ def search_top_k(
 
 def _postings(rows: DataFrame) -> DataFrame:
     """``id, terms, weights`` of the rows that take part."""
-    terms = F.col("terms").cast("map<bigint, bigint>")
-    squares = F.aggregate("weights", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    is_floating = isinstance(rows.select("terms").schema[0].dataType.valueType, FractionalType)
+    terms = F.col("terms").cast(f"map<bigint, {'double' if is_floating else 'bigint'}>")
     return rows.select(
         F.col("id").cast("bigint"),
         F.map_keys(terms).alias("terms"),
         F.map_values(terms).alias("weights"),
-    ).where(F.col("id").isNotNull() & (squares < MAX_SQUARED_LENGTH))
+    ).where(F.col("id").isNotNull() & F.forall("weights", F.isnotnull))
+
+
+def _whole(weights: np.ndarray) -> np.ndarray:
+    """The weights as integers, of 64 bits if all fit."""
+    if (np.abs(weights.astype(float)) < WIDE).all():
+        return weights.astype(np.int64)
+    return np.array([int(weight) for weight in weights], object)
 
 
 def _search_shard(tile: pa.Table, k: int, exclude_self: bool) -> pa.Table:
@@ -105,8 +117,11 @@ def _search_shard(tile: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     hits = [np.empty((3, 0), np.int64)]
     for number, query_id in enumerate(queries["id"].to_numpy()):
         own = slice(offsets[number], offsets[number + 1])
-        rows, scores = index.search(terms[own], weights[own], k, exclude_self & (ids == query_id))
-        hits.append([np.full(len(rows), number), ids[rows], scores])
+        excluded = exclude_self & (ids == query_id)
+        rows, scores = index.search(terms[own], _whole(weights[own]), k, excluded)
+        if not all(-(2**63) <= score < 2**63 for score in scores):
+            raise OverflowError(f"A score of the query {query_id} does not fit 64 bits.")
+        hits.append([np.full(len(rows), number), ids[rows], scores.astype(np.int64)])
     numbers, found, scores = np.concatenate(hits, axis=1)
     asked = queries.select(["id", "key"]).take(numbers)
     return pa.table({"query_id": asked["id"], "key": asked["key"], "id": found, "score": scores})
@@ -120,7 +135,7 @@ class _Index:
 
     def __init__(self, shard: pa.Table):
         terms, offsets = from_lists(shard["terms"])
-        weights = from_lists(shard["weights"])[0]
+        weights = _whole(from_lists(shard["weights"])[0])
         order = np.argsort(terms, kind="stable")
         self.n_rows = len(shard)
         self.rows = np.repeat(np.arange(self.n_rows), np.diff(offsets))[order]
@@ -138,6 +153,9 @@ class _Index:
         lists = self.terms.searchsorted(terms)
         known = self.terms.searchsorted(terms, "right") > lists
         lists, weights = lists[known], weights[known]
+        extremes = np.maximum(self.highest[lists], -self.lowest[lists]).astype(float)
+        if self.weights.dtype == object or np.abs(weights.astype(float)) @ extremes >= WIDE:
+            weights = weights.astype(object)
         bounds = np.maximum(weights * self.highest[lists], weights * self.lowest[lists]).clip(0)
         weakest_first = np.argsort(bounds)
         lists, weights = lists[weakest_first], weights[weakest_first]
@@ -149,7 +167,7 @@ class _Index:
         while start < self.n_rows:
             end = min(start + width, self.n_rows)
             # Later rows lose ties, so they have to beat the k-th score.
-            to_beat = int(scores[-1]) if len(best) == k else -2 * int(MAX_SQUARED_LENGTH)
+            to_beat = int(scores[-1]) if len(best) == k else -math.inf
             spans = np.searchsorted(self.addresses, lists[:, None] * self.n_rows + [start, end])
             n_optional = np.count_nonzero(ceilings[1:] <= to_beat)
             window, spans = range(start, end), [slice(*span) for span in spans.tolist()]
@@ -159,7 +177,7 @@ class _Index:
             for term in reversed(range(n_optional)):
                 if not len(rows):
                     break
-                sums += weights[term] * self._probe(spans[term], rows, window)
+                sums += weights[[term]] * self._probe(spans[term], rows, window)
                 (competitive,) = (sums > to_beat - ceilings[term]).nonzero()
                 rows, sums = rows[competitive], sums[competitive]
 
@@ -170,8 +188,8 @@ class _Index:
 
     def _traverse(self, spans: list[slice], weights: np.ndarray, window: range) -> np.ndarray:
         """The sum of each row of the window over these spans of postings."""
-        sums = np.zeros(len(window), np.int64)
-        for span, weight in zip(spans, weights):
+        sums = np.zeros(len(window), weights.dtype)
+        for span, weight in zip(spans, weights[:, None]):
             products = weight * self.weights[span]
             if len(products) == len(window):
                 sums += products

@@ -45,7 +45,7 @@ def test_lists_equal_those_of_all_scores(spark, monkeypatch, weights):
 
 
 def test_odd_vectors(spark):
-    absent = [None, [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1e30, 1.0]]
+    absent = [None, [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [])]
     rows += [(3, [-1.0]), (None, [9.0, 9.0]), *enumerate(absent, start=4)]
     vectors = quantize(table(spark, rows, DENSE, "terms"))
@@ -56,6 +56,26 @@ def test_odd_vectors(spark):
     )
 
 
+def best_of(spark, rows, k):
+    vectors = quantize(table(spark, rows, DENSE))
+    return map(tuple, search_top_k(vectors, vectors.where("id % 50 = 0"), k).collect())
+
+
+def test_large_and_very_long_vectors_take_part(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1e7, 0.0]), (50, [0.0, 6e6] + [1.0] * 200_000)]
+    expected = [(0, 1, 2, 256 * 256 * 10**7), (0, 2, 1, 256 * 128), (0, 3, 50, 0)]
+    expected += [(50, 1, 1, 128 * 256 * 6 * 10**6), (50, 2, 0, 0), (50, 3, 2, 0)]
+    same_rows(best_of(spark, rows, 5), expected)
+
+
+def test_only_a_listed_score_beyond_64_bits_stops_the_search(spark):
+    huge = 2.0**100
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [huge, 1.0, -huge]), (2, [0.5]), (3, [-huge])]
+    same_rows(best_of(spark, rows, 2), [(0, 1, 1, 256 * 256), (0, 2, 2, 256 * 128)])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        best_of(spark, rows, 3)
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = sparse(spark, [(1, {1: 1})]), sparse(spark, [])
     assert search_top_k(some, none, 5).isEmpty()
