@@ -12,17 +12,21 @@ import re
 import string
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from matinee.llm.arrays import table_slices
 from matinee.llm.lookups import salted_join
 from matinee.scratch import materialize
 from matinee.session import writing
@@ -31,13 +35,25 @@ from matinee.sources.files import Location
 # The constants of the formats.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
+STATED_LENGTH = re.compile(rb"(?i)\r\ncontent-length\s*:\s*([0-9]{1,18})")
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 CHUNK_BYTES = 1 << 14
 BATCH_BYTES = 1 << 22
-# Spark hands a task files up to this size in one piece. Larger ones are streamed through PyArrow.
-WHOLE_FILE_BYTES = 1 << 28
+ARCHIVE_BYTES = 1 << 30
+# A member in whose first so many bytes no header ends is no record.
+MAX_HEADER_BYTES = 1 << 24
+# Spark's text reader hands over a file in pieces, cut at these bytes. They are where one gzip
+# member usually ends and the next begins, though any would do.
+PIECE_END = "\x00\x1f"
+# Hadoop would inflate a .gz file by itself, and lose the members' bounds.
+LEAVE_COMPRESSED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The same setting, under the name that it has in Hadoop's shaded client.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
 
 RECORDS = pa.schema(
     {
@@ -62,6 +78,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     level: int = 4,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record for every row (page_id, url, html) into archives in the new ``folder``.
 
@@ -70,6 +87,7 @@ def write_warc(
     revisits of it. Rows that tie for that id are all responses, and a null id is the smallest. The
     id goes into the field WARC-Page-ID, and what a header cannot hold of a URL is percent-encoded;
     a null URL is ``about:blank``. Other columns are ignored. An empty table gives no records.
+    A task starts a new archive after about ``archive_bytes``.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
@@ -93,15 +111,23 @@ def write_warc(
         .drop("n")
     )
 
+    # Spark rolls files by their number of lines, so members are joined into lines of a known size.
+    line_bytes = min(archive_bytes, BATCH_BYTES // 4)
+
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = (_format_record(date, **capture) for capture in batch.to_pylist())
-            members = [_as_line(zlib.compress(record, level, GZIP_WINDOW)) for record in records]
-            yield pa.record_batch({"line": pa.array(members, pa.binary())})
+        members = bytearray()
+        for capture in (row for batch in batches for row in batch.to_pylist()):
+            members += zlib.compress(_format_record(date, **capture), level, GZIP_WINDOW)
+            if len(members) >= line_bytes:
+                yield pa.record_batch({"line": [_as_line(bytes(members))]})
+                members.clear()
+        if members:
+            yield pa.record_batch({"line": [_as_line(bytes(members))]})
 
     with writing(pages.sparkSession):
         raw = captures.mapInArrow(lines, "line binary").select(F.col("line").cast("string"))
-        raw.write.mode("errorifexists").text(folder, compression="none", lineSep="\0")
+        writer = raw.write.option("maxRecordsPerFile", archive_bytes // line_bytes)
+        writer.mode("errorifexists").text(folder, compression="none", lineSep="\0")
     written = Location(pages.sparkSession, folder)
     for name in written.names():
         if name.endswith(".txt"):
@@ -111,24 +137,27 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``*.warc.gz`` files at ``path``, with the columns of `RECORDS`.
 
-    Each file is read front to back and inflated chunk by chunk, one record at a time. ``status`` is
+    A file of any size is streamed front to back, one inflated record at a time. ``status`` is
     ``ok`` if the block has its Content-Length and all stated digests hold; otherwise it is
     ``bad_header``, ``bad_length``, ``bad_block_digest`` or ``bad_payload_digest``. A damaged or
     cut-off gzip member gives a row ``bad_gzip``, and reading goes on at the next member. Empty
     files and folders give no rows. The keys of ``headers`` are in lower case.
     """
-    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    files, is_small = reader.load(path, "binaryFile"), F.col("length") <= WHOLE_FILE_BYTES
-    handed = files.where(is_small).select("path", "content")
-    streamed = files.where(~is_small).select("path", F.lit(None).cast("binary"))
+    options = {**LEAVE_COMPRESSED, "pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
+    pieces = spark.read.options(**options).text(path, lineSep=PIECE_END)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _open(name, content) as archive:
-                    yield from _in_batches(name, _members(archive))
+        rows = (
+            row
+            for batch in table_slices(batches, "value", BATCH_BYTES)
+            for row in zip(*batch.to_pydict().values())
+        )
+        for (name, size), own in groupby(rows, itemgetter(0, 1)):
+            yield from _in_batches(unquote(name), _members(_chunks(map(itemgetter(2), own), size)))
 
-    return handed.union(streamed).mapInArrow(records, from_arrow_schema(RECORDS))
+    return pieces.select(
+        "_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")
+    ).mapInArrow(records, from_arrow_schema(RECORDS))
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -207,48 +236,59 @@ def _format_record(
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def _open(path: str, content: pa.BinaryScalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    store, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
-    return store.open_input_file(name)
-
-
-def _members(archive: pa.NativeFile) -> Iterator[tuple[int, bytes | None]]:
-    """The offset and content of each gzip member; None for a stretch that cannot be inflated."""
-    start, damaged = 0, False
-    chunks, pending = _chunks(archive, 0), b""
-    while pending := pending or next(chunks, b""):
-        inflater, parts, end = zlib.decompressobj(GZIP_WINDOW), [], start
-        try:
-            while pending:
-                parts.append(inflater.decompress(pending))
-                end += len(pending) - len(inflater.unused_data)
-                pending = b"" if inflater.eof else next(chunks, b"")
-        except zlib.error:
-            parts.clear()
+def _chunks(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The ``size`` bytes of a file again, in chunks that are small even when inflated."""
+    for piece in pieces:
+        yield from _cut(restored := (piece + PIECE_END.encode())[:size])
+        size -= len(restored)
+
+
+def _cut(data: bytes) -> list[bytes]:
+    return [data[at : at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
+
+
+def _members(chunks: Iterator[bytes]) -> Iterator[tuple[int, bytes | None]]:
+    """The offset and content of each gzip member; None for a stretch that cannot be inflated.
+
+    Of a member that goes on beyond its record, only the beginning is kept.
+    """
+    start, damaged, put_back = 0, False, deque()
+
+    def take() -> bytes:
+        return put_back.popleft() if put_back else next(chunks, b"")
+
+    while chunk := take():
+        inflater, content, held, end = zlib.decompressobj(GZIP_WINDOW), bytearray(), [], start
+        is_surplus = False
+        with suppress(zlib.error):
+            while chunk:
+                if is_surplus := is_surplus or _is_overlong(content):
+                    held.clear()
+                held.append(chunk)
+                end += len(chunk)
+                inflated = inflater.decompress(chunk)
+                content += b"" if is_surplus else inflated
+                chunk = b"" if inflater.eof else take()
         if inflater.eof:
-            yield start, b"".join(parts)
-            start, pending, damaged = end, inflater.unused_data, False
+            yield start, bytes(content)
+            rest = inflater.unused_data
         else:
             if not damaged:
                 yield start, None
-            start, damaged = _next_member(archive, start + 1), True
-            chunks, pending = _chunks(archive, start), b""
-
+            rest = b"".join(held)[1:]
+            while GZIP_MAGIC not in rest and (chunk := take()):
+                rest, end = rest[1 - len(GZIP_MAGIC) :] + chunk, end + len(chunk)
+            rest = b"".join(rest.partition(GZIP_MAGIC)[1:])
+        start, damaged = end - len(rest), not inflater.eof
+        put_back.extendleft(reversed(_cut(rest)))
 
-def _chunks(archive: pa.NativeFile, start: int) -> Iterator[bytes]:
-    """Small chunks, cut from large reads so that a remote store gets few requests."""
-    for at in range(start, archive.size(), BATCH_BYTES):
-        data = archive.read_at(BATCH_BYTES, at)
-        yield from (data[cut : cut + CHUNK_BYTES] for cut in range(0, len(data), CHUNK_BYTES))
 
-
-def _next_member(archive: pa.NativeFile, start: int) -> int:
-    for at in range(start, archive.size(), CHUNK_BYTES):
-        if (found := archive.read_at(CHUNK_BYTES + len(GZIP_MAGIC), at).find(GZIP_MAGIC)) >= 0:
-            return at + found
-    return archive.size()
+def _is_overlong(content: bytearray) -> bool:
+    """Whether a member has outgrown any header and the Content-Length that it states."""
+    if len(content) <= MAX_HEADER_BYTES:
+        return False
+    stated = STATED_LENGTH.search(content, 0, MAX_HEADER_BYTES)
+    return not stated or len(content) > MAX_HEADER_BYTES + int(stated[1])
 
 
 def _in_batches(file: str, members: Iterable[tuple[int, bytes | None]]) -> Iterator[pa.RecordBatch]:

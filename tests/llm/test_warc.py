@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 
@@ -51,10 +52,9 @@ def test_odd_pages_come_back(spark, tmp_path):
         assert rest.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}".encode())
 
 
-@pytest.mark.parametrize("whole_file_bytes", [warc.WHOLE_FILE_BYTES, 0], ids=["handed", "streamed"])
-def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", whole_file_bytes)
-    monkeypatch.setattr(warc, "CHUNK_BYTES", 7)
+@pytest.mark.parametrize("chunk_bytes", [7, warc.CHUNK_BYTES])
+def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc, "CHUNK_BYTES", chunk_bytes)
     good = member(b"body", f"WARC-Block-Digest:\r\n sha256:{hashlib.sha256(b'body').hexdigest()}")
     parts = [
         (good, "ok"),
@@ -76,6 +76,27 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, monkeypatch, wh
         warc.index_pages(records)
 
 
+def test_archives_roll_and_are_read_where_only_spark_can_open_them(spark, tmp_path):
+    rng, mount = random.Random(1), f"fs.viewfs.mounttable.{tmp_path.name.replace('_', '')}"
+    spark._jsc.hadoopConfiguration().set(f"{mount}.link./data", tmp_path.as_uri())
+    folder = f"viewfs://{mount.rpartition('.')[2]}/data/crawl"
+    pages = [(n, None, rng.randbytes(4000).hex()) for n in range(500)]
+    warc.write_warc(spark.createDataFrame(pages, PAGES).coalesce(1), folder, archive_bytes=200_000)
+    sizes = [file.stat().st_size for file in (tmp_path / "crawl").glob("*.warc.gz")]
+    assert len(sizes) > 10 and max(sizes) < 210_000
+    payloads = [row.payload.decode() for row in warc.read_warc(spark, folder).collect()]
+    assert sorted(payloads) == sorted(html for _, _, html in pages)
+
+
+def test_an_archive_gzipped_as_one_piece_is_not_held_whole(monkeypatch):
+    monkeypatch.setattr(warc, "MAX_HEADER_BYTES", 1000)
+    rng = random.Random(2)
+    whole = gzip.compress(gzip.decompress(b"".join(member(rng.randbytes(999)) for _ in range(999))))
+    first, second = warc._members(iter(warc._cut(whole + member(b"next"))))
+    assert len(first[1]) < 50_000 and warc._parse_record(first[1])["status"] == "bad_length"
+    assert second[0] == len(whole) and warc._parse_record(second[1])["payload"] == b"next"
+
+
 def test_small_payloads_can_all_be_responses(spark, tmp_path):
     pages = table(spark, [(n, None, html) for n, html in enumerate(["ab", "abc"] * 2)], PAGES)
     warc.write_warc(pages, str(tmp_path / "crawl"), min_revisit_bytes=3)
