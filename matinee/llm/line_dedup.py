@@ -13,17 +13,20 @@ and is not expanded. No near pair is lost by that.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import digest, once, unused_name
-from matinee.llm.lookups import look_up
-from matinee.scratch import distill, materialize, release
+from matinee.llm.lookups import look_up, salted_join
+from matinee.scratch import distill, materialize, materialize_with, release
 
 # Stands between the deleted blocks of a line, since no line holds it.
 SEAM = "\n"
+# The most blocks that stay when a core is narrowed.
+MOST_BLOCKS = 32
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
@@ -38,7 +41,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -
     from 1), which replace columns of these names. Every row is returned, if need be with an empty
     text. Blank lines stay, a null text stays null with 0 lines, and lines of any length count
     whole. A null id comes last, and texts with one id are ordered by a hash. Rows that repeat both
-    id and text are one document and get the same result.
+    id and text are one document and get the same result. An empty table gives an empty one.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
@@ -88,11 +91,7 @@ def _repeats(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame
     firsts = materialize(
         places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     )
-    equal = (
-        places.join(firsts.where(F.col("n") > 1), "digest")
-        .where(F.col("place") != F.col("first"))
-        .select("place")
-    )
+    equal = _later(places.withColumnRenamed("place", "holder"), firsts, "digest").select("place")
     if not max_edits:
         return equal
 
@@ -100,39 +99,54 @@ def _repeats(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame
         whole = rows.select(holder, F.lit(0), "line").toDF("holder", "key", "core")
         return _delete_blocks(whole, max_edits, lambda _: F.lit(1))
 
-    # Until a line is known to share a coarse variant, only hashes of it are moved.
+    # Until a line is known to share a coarse variant, only hashes of it are moved, and its
+    # copies count as one.
     long_lines = lines.where(F.length(F.left("line", F.lit(min_near_chars))) == min_near_chars)
-    keys = materialize(coarsest(long_lines, "digest").drop("core"))
+    keys = materialize(coarsest(long_lines, "digest").drop("core").distinct())
     sharing = firsts.join(_shared(keys).withColumnRenamed("holder", "digest"), "digest", "semi")
     wanted = materialize(sharing.select(F.col("first").alias("place")))
     release(keys)
     suspects = materialize(lines.drop("digest").join(_growing(wanted), "place", "semi").distinct())
 
-    halves = _shared(materialize(coarsest(suspects, "place")))
-    blocks = _shared(materialize(_delete_blocks(halves, max_edits, lambda n: F.floor(F.sqrt(n)))))
+    # Each step hashes a core once per block, so a long one is narrowed in several steps.
+    blocks, longest = _shared(materialize(coarsest(suspects, "place"))), math.inf
+    while longest > MOST_BLOCKS * max_edits:
+        finer, found = materialize_with(
+            _delete_blocks(blocks, max_edits, lambda n: F.least(F.sqrt(n), F.lit(MOST_BLOCKS))),
+            longest=F.max(F.length("core")),
+        )
+        blocks, longest = _shared(finer), found["longest"] or 0
     variants = materialize(_delete_characters(blocks, max_edits))
     earliest = materialize(
         variants.groupBy("key")
         .agg(F.min("holder").alias("first"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    pairs = (
-        variants.join(earliest, "key")
-        .where(F.col("holder") != F.col("first"))
-        .select(F.col("holder").alias("place"), "first")
-        .distinct()
-        .join(suspects, "place")
-        .join(suspects.select(F.col("place").alias("first"), F.col("line").alias("other")), "first")
+    pairs = materialize(_later(variants, earliest, "key").distinct())
+    others = materialize(
+        pairs.groupBy("first").count().join(suspects.toDF("first", "other"), "first")
     )
-    return equal.union(_verified(pairs, max_edits).select("place"))
+    with_other = salted_join(pairs, others, "first", F.col("count"), salt=F.col("place"))
+    return equal.union(_verified(with_other.join(suspects, "place"), max_edits).select("place"))
+
+
+def _later(rows: DataFrame, earliest: DataFrame, key: str) -> DataFrame:
+    """``place, first`` of each ``holder`` but the ``first`` of the ``n`` with its key."""
+    several = earliest.where(F.col("n") > 1)
+    joined = salted_join(rows, several, key, F.col("n"), salt=F.col("holder"))
+    later = joined.where(F.col("holder") != F.col("first"))
+    return later.select(F.col("holder").alias("place"), "first")
 
 
 def _shared(variants: DataFrame) -> DataFrame:
     """The variants whose ``key`` has more than one ``holder``."""
     holder = F.xxhash64("holder")
-    keys = variants.groupBy("key").agg((F.min(holder) != F.max(holder)).alias("is_shared"))
-    shared = materialize(keys.where("is_shared").select("key"))
-    return variants.join(_growing(shared), "key", "semi")
+    keys = variants.groupBy("key").agg(
+        (F.min(holder) != F.max(holder)).alias("is_shared"), F.count("*").alias("n")
+    )
+    shared = materialize(keys.where("is_shared").select("key", "n"))
+    joined = salted_join(variants, _growing(shared), "key", F.col("n"), salt=F.col("holder"))
+    return joined.where(F.col("n").isNotNull()).drop("n")
 
 
 def _growing(table: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.llm import lookups, mixing, warc
+from matinee.llm import line_dedup, lookups, mixing, warc
 from matinee.llm.embedding_dedup import group_near_embeddings
 from matinee.llm.jaccard_join import group_near_duplicates
 from tests.llm.support import DOCUMENTS, fetch, same_rows, table
@@ -84,6 +84,21 @@ def test_copies_of_one_vector_do_not_meet_in_one_task(spark):
     assert most_in_one_task(grouped, "vec_id", HOT_IDS) < 50
 
 
+def test_a_very_common_line_with_near_variants_does_not_meet_in_one_task(spark, monkeypatch):
+    shares = []
+
+    def recorded(*arguments, **salt):
+        joined = lookups.salted_join(*arguments, **salt).withColumn("any", F.lit(0))
+        shares.append(most_in_one_task(joined, "any", range(1)) / joined.count())
+        return joined.drop("any")
+
+    monkeypatch.setattr(line_dedup, "salted_join", recorded)
+    rows = [(n, f"All rights reserved {chr(0x4E00 + max(n - 149, 0))}") for n in IDS]
+    cleaned = line_dedup.dedup_lines(table(spark, rows, DOCUMENTS))
+    same_rows(fetch(cleaned, "doc_id", "n_removed"), [(n, int(n > 0)) for n in IDS])
+    assert len(shares) == 6 and max(shares) < 0.3
+
+
 def test_revisits_of_one_payload_do_not_meet_in_one_task(spark, tmp_path):
     rows = [(n, f"http://example.com/{n}", "kato" if n in HOT_IDS else f"m{n}") for n in IDS]
     folder = str(tmp_path / "archives")
