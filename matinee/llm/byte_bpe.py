@@ -42,7 +42,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
     A null or empty text has no tokens, and the strings of special tokens are ordinary text. The
     time is linear in the length, even of one endless word. Every row is encoded on its own,
-    repeated or not, and the column replaces any of its name.
+    repeated or not, and the column replaces any of its name. An empty table gives an empty one.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path))
 

@@ -50,7 +50,10 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(labelled: DataFrame, smoothing: float = 0.01) -> LanguageModel:
-    """Learn from the whole ``text`` of every row with a ``lang``. Rows with a null are skipped."""
+    """Learn from the whole ``text`` of every row with a ``lang``. Rows with a null are skipped.
+
+    Repeated rows count each time, and an empty table gives a model without languages.
+    """
     counts, n_languages = materialize_counted(
         labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         .dropna()
@@ -81,7 +84,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     A text that is null or has no letter is ``und`` with the score 0, as are all texts if the model
     has no language. Ties go to the first name. Rows are judged on their own, repeated or not, and
-    the three columns replace any of their names.
+    the three columns replace any of their names. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

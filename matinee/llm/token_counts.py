@@ -42,7 +42,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     The model must be BPE with byte fallback that leaves text as it is but for a leading space. No
     begin or end token is counted, and the strings of special tokens are ordinary text. A null or
     empty text has 0 tokens, and none is too long. Every row is counted on its own, repeated or not,
-    and the column replaces any of its name.
+    and the column replaces any of its name. An empty table gives an empty one.
     """
     model = docs.sparkSession.sparkContext.broadcast(_load(model_path))
 

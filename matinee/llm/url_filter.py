@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
     path runs from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
     URLs of any length are judged whole and every row on its own, repeated or not. The four columns
-    replace any of their names.
+    replace any of their names, and an empty table gives an empty one.
     """
     if not {default, *(verdict for verdict, _ in rules)} <= set(VERDICTS):
         raise ValueError(f"A verdict is one of {VERDICTS}.")

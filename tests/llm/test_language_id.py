@@ -1,8 +1,13 @@
 """Language mixtures on invented languages, and accuracy on held-out documents."""
 
+import math
 import random
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matinee.llm import queries
@@ -41,6 +46,64 @@ def test_the_set_of_languages_and_their_shares_are_recovered(spark, model):
         assert main == languages[0].lang and score == pytest.approx(shares[main], abs=0.02)
 
 
+def features_of(text):
+    """For each byte of the folded text, the hashes of the two and the four bytes from there."""
+    folded = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text} ".encode().lower())
+    runs = [[folded[at : at + n] for n in (2, 4)] for at in range(len(folded))]
+    numbers = np.array([[int.from_bytes(run, "little") for run in two] for two in runs], np.uint32)
+    return numbers * 0x9E3779B1 >> 14
+
+
+def by_plain_em(text, log_probabilities):
+    """One text's shares of the languages and of noise, and its score."""
+    features = features_of(text)
+    cuts = [32 * n for n in range(max(len(features) // 32, 1))] + [len(features)]
+    spans = [np.ravel(features[start:end]) for start, end in zip(cuts, cuts[1:])]
+    logs = [[*log_probabilities[:, s].sum(axis=1), len(s) * math.log(2**-18)] for s in spans]
+    logs = (np.array(logs) - np.max(logs, axis=1, keepdims=True)) / 6
+
+    def fitted(members):
+        shares = np.isin(range(logs.shape[1]), members) / len(members)
+        for _ in range(20):
+            joint = np.exp(logs) * shares
+            shares = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+        return shares, np.log(joint.sum(axis=1)).sum()
+
+    largest = np.argsort(-fitted(range(logs.shape[1]))[0], kind="stable")
+    sets = [[logs.sum(axis=0).argmax()], *[largest[:n] for n in range(2, len(largest) + 1)]]
+    shares, fit = fitted(max(sets, key=lambda s: fitted(s)[1] - len(s) * math.log(len(features))))
+    return shares, shares[:-1].max() / (1 + np.exp(logs.sum(axis=0) - fit)[shares == 0].sum())
+
+
+def test_the_query_equals_plain_counts_and_em_without_held_out_labels(spark, tmp_path):
+    rng, names = random.Random(6), sorted(SYLLABLES)
+    rows, counts = [], np.full((len(names), 2**18), 0.01)
+    for doc_id in range(160):
+        if zlib.crc32(b"%d" % doc_id) % 4 == 2:
+            parts = rng.choices([*SYLLABLES.values(), "qx jf wb"], k=rng.randint(1, 3))
+            text, lang = " ".join(prose(rng, rng.randint(1, 60), some) for some in parts), "leak"
+        else:
+            text = prose(rng, 50, SYLLABLES[lang := rng.choice(names)])
+            np.add.at(counts[names.index(lang)], np.ravel(features_of(text)), 1)
+        rows.append({"doc_id": doc_id, "text": text, "lang": lang})
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+
+    learned = np.log(counts / counts.sum(axis=1, keepdims=True))
+    results = queries.document_languages(spark, str(tmp_path)).collect()
+    assert {len(row.languages) for row in results} >= {0, 1, 2}
+    for row in results:
+        shares, score = by_plain_em(rows[row.doc_id]["text"], learned)
+        expected = {name: share for name, share in zip(names, shares) if share}
+        assert dict(row.languages) == pytest.approx(expected, abs=1e-4)
+        assert row.score == pytest.approx(score, abs=1e-4)
+        assert row.lang_pred in ([max(expected, key=expected.get)] if expected else names)
+
+
+def test_a_tie_goes_to_the_first_name(spark):
+    twins = fit_languages(table(spark, [("b", "kato mira"), ("a", "kato mira")] * 50, LABELLED))
+    assert identified(spark, twins, ["kato mira"]) == [("a", pytest.approx(0.5), [("a", 1.0)])]
+
+
 def test_odd_texts(spark, model):
     assert model.languages == ["el", "ka", "zh"]
     letterless = [None, "", " \n", "12 + 34 = 46 \N{GRINNING FACE}"]
