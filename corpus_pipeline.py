@@ -7,7 +7,9 @@ their names, texts of any length count whole, and an empty table gives an empty
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,17 +67,31 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     First means the smallest id, with a null id last, and a pair exactly at 75% is a group. Texts
     that are null or have no word are in none and stay. Of rows with equal id and text, one stays.
+
+    Texts are compared as the stage before left them. A near copy that has lost the lines that it
+    shared may no longer be one, and then stays with the lines that were edited.
     """
     return drop_near_duplicates(docs.select(COLUMNS), width=5, min_percent=75)
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a shuffled mix with flattened source weights. A document comes once for each copy.
+def mix_to_weights(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: Mapping[str | None, float] | None = None,
+    total: float | None = None,
+) -> DataFrame:
+    """Draw a shuffled mix of ``total`` characters. A document comes once for each copy.
+
+    By default the sources get flattened ``weights`` and the mix is as large as its input. A
+    document is then drawn about once on average, so about 37% are not drawn at all; with three
+    times that ``total``, about 5%.
 
     A null source is a source of its own, and one without any characters gives no rows. Null and
     empty texts and null ids are drawn like the rest. Repeated rows each draw the same number.
     """
-    return mix_sources(docs.select(COLUMNS), temperature=MIX_TEMPERATURE).select(COLUMNS)
+    mix = mix_sources(docs.select(COLUMNS), weights, temperature=MIX_TEMPERATURE, total=total)
+    return mix.select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -105,11 +121,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, **mix: Any) -> DataFrame:
+    """Apply `STAGES` to ``documents``. Each result is written as Parquet and read by the next.
+
+    ``weights`` and ``total`` may be given for `mix_to_weights`.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        kept = distill(spark, partial(stage, spark, docs, sf_dir))
+        settings = mix if stage is mix_to_weights else {}
+        kept = distill(spark, partial(stage, spark, docs, sf_dir, **settings))
         release(docs)
         docs = kept
     return docs
