@@ -5,6 +5,8 @@ triangle inequality, a vector with a partner in another cell is at most twice th
 further from that cell's pivot than from its own, so it visits only such cells. The cells are then
 joined independently, large ones in tiles, and every link is found exactly once.
 
+Cells and tiles are laid out by ids, and a vector is sent once to each of its tiles.
+
 Equal vectors are joined as one. Vectors within half the link angle of their pivot, the cell's
 core, all link with each other and are counted without being compared.
 """
@@ -27,9 +29,12 @@ from matinee.scratch import distill, materialize
 
 # A label gets about one pivot for so many vectors, up to a number that one task can hold. Cells
 # that are larger for lack of pivots only have more tiles.
-CELL_ROWS = 1024
-MAX_PIVOTS = 2048
-BLOCK_ROWS = 2048
+CELL_ROWS = 8192
+MAX_PIVOTS = 1024
+BLOCK_ROWS = 4096
+ROWS_AT_ONCE = 512
+# A smaller core saves fewer comparisons than its own tiles cost, and counts as part of the rim.
+MIN_CORE_ROWS = 256
 # In radians: more than rounding can do to an angle. It only ever adds comparisons.
 SLACK = 1e-6
 
@@ -47,6 +52,7 @@ def group_near_embeddings(vectors: DataFrame, min_cosine: float = 0.93) -> DataF
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
     each other and get the same result. A null id is never the smallest unless there is no other.
+    An empty table gives an empty one.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must lie above 0 and at most at 1.")
@@ -56,12 +62,14 @@ def group_near_embeddings(vectors: DataFrame, min_cosine: float = 0.93) -> DataF
         & F.forall(vector, lambda x: F.abs(x) < math.inf)
         & F.exists(vector, lambda x: x != 0)
     )
+    # Single-precision vectors travel as they are, and are widened where they are compared.
+    is_single = ("embedding", "array<float>") in vectors.dtypes
     identity = F.array(*[F.xxhash64(F.lit(seed), "label", vector) for seed in range(2)])
     points = vectors.where(usable).select(
         "vec_id",
         identity.alias("identity"),
         F.xxhash64("label", F.size(vector)).alias("space"),
-        vector.alias("vector"),
+        (F.col("embedding") if is_single else vector).alias("vector"),
     )
     groups = distill(vectors.sparkSession, lambda: _groups(points, min_cosine))
 
@@ -99,9 +107,8 @@ def _groups(points: DataFrame, min_cosine: float) -> DataFrame:
         .join(crowds.drop("crowd").toDF("other_group", "other_blocks"), "other_group")
         .drop("role", "crowd")
     )
-    compared = per_tile(
-        into_tiles(meetings, "node"), partial(_join_tile, min_cosine=min_cosine), LINK_COUNTS
-    )
+    tiles = into_tiles(meetings, "node").join(nodes.select("node", "vector").hint("merge"), "node")
+    compared = per_tile(tiles, partial(_join_tile, min_cosine=min_cosine), LINK_COUNTS)
     counted = placed.where(F.col("group.role") == CORE).select(
         "node", "group.pivot", F.col("crowd") - F.col("copies")
     )
@@ -115,7 +122,7 @@ def _group(pivot: Column, role: Column) -> Column:
 
 
 def _place_in_cells(nodes: DataFrame, radius: float) -> DataFrame:
-    """Each vector in its home cell and in those that it visits, as a ``group`` (pivot, role)."""
+    """Each node in its home cell and in those that it visits, as a ``group`` (pivot, role)."""
     spaces = materialize(
         nodes.groupBy("space").agg(F.count("*").alias("size"), F.min("node").alias("lowest"))
     )
@@ -129,11 +136,14 @@ def _place_in_cells(nodes: DataFrame, radius: float) -> DataFrame:
         .union(members.withColumn("is_pivot", F.lit(False)))
         .select(F.array("space", "block").alias("tile"), "is_pivot", "node", "copies", "vector")
     )
-    return per_tile(
-        blocks,
-        partial(_place_block, radius=radius),
-        "node bigint, copies bigint, vector array<double>, pivot bigint, role int",
-    ).select("node", "copies", "vector", _group(F.col("pivot"), F.col("role")).alias("group"))
+    schema = "node bigint, copies bigint, pivot bigint, role int"
+    placed = materialize(per_tile(blocks, partial(_place_block, radius=radius), schema))
+    in_core = F.col("role") == CORE
+    cores = placed.where(in_core).groupBy("pivot").count().where(F.col("count") >= MIN_CORE_ROWS)
+    role = F.when(in_core & F.col("count").isNull(), RIM).otherwise(F.col("role"))
+    return placed.join(cores, "pivot", "left").select(
+        "node", "copies", _group(F.col("pivot"), role).alias("group")
+    )
 
 
 def _place_block(block: pa.Table, radius: float) -> pa.Table:
@@ -158,7 +168,7 @@ def _place_block(block: pa.Table, radius: float) -> pa.Table:
     at_home = np.where(nearest[rows, 0] < radius / 2 - SLACK, CORE, RIM)
     roles = np.where(cells == home[rows], at_home, VISITOR)
     return (
-        block.drop_columns("is_pivot")
+        block.select(["node", "copies"])
         .take(members[rows])
         .append_column("pivot", block["node"].take(pivots[cells]))
         .append_column("role", pa.array(roles, pa.int32()))
@@ -170,7 +180,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
     vectors, side = _matrix(tile), tile["side"].to_numpy()
     left, right = side <= 0, side >= 0
-    close = _cosines(vectors[left], vectors[right]) >= min_cosine
+    parts, others = np.array_split(vectors[left], left.sum() // ROWS_AT_ONCE + 1), vectors[right]
+    close = np.vstack([_cosines(part, others) >= min_cosine for part in parts])
     if not side.any():
         close = np.triu(close, 1)
     in_rows, in_columns = close.any(axis=1), close.any(axis=0)
@@ -193,5 +204,5 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors, scaled by powers of two so that squares neither overflow nor vanish."""
-    matrix = from_lists(rows["vector"])[0].reshape(len(rows), -1)
+    matrix = from_lists(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -21,6 +21,8 @@ def grouped(spark, rows, min_cosine):
 def test_many_cells_and_tiles_find_every_link_once(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 20)
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 48)
+    monkeypatch.setattr(embedding_dedup, "ROWS_AT_ONCE", 16)
+    monkeypatch.setattr(embedding_dedup, "MIN_CORE_ROWS", 5)
     rng = np.random.default_rng(5)
     scattered = rng.normal(size=(500, 3))
     crowd = rng.normal([3, 1, 0], 0.2, (250, 3))
