@@ -40,6 +40,7 @@ BAND_RATIO = 2.0
 # A block holds about so many sets at most, and so many shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 20
+MIN_BLOCK_SETS = 32
 BITS_PER_SHINGLE = 8
 
 
@@ -56,7 +57,8 @@ def group_near_duplicates(
 
     A text that is null or has no word links with nothing. Texts of any length count whole, and a
     pair exactly at the threshold links. Rows are grouped by their texts alone, so repeated rows get
-    the same result. A null id is never the smallest unless there is no other.
+    the same result. A null id is never the smallest unless there is no other. An empty table gives
+    an empty one.
     """
     groups = _text_groups(docs, width, min_percent, count_links).drop("first_id", "is_first")
     rows, found = look_up(docs, digest(F.col("text")), groups, "digest", salt=F.col("doc_id"))
@@ -175,7 +177,10 @@ def _followers(postings: DataFrame) -> DataFrame:
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
-    needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+    """The blocks of each group. Few sets get smaller ones, so that every partition has a share."""
+    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_sets = min(max(members.count() / n_partitions, MIN_BLOCK_SETS), BLOCK_SETS)
+    needed = F.greatest(F.count("*") / n_sets, F.sum("size") / BLOCK_SHINGLES)
     return materialize(members.groupBy("group").agg(F.ceil(needed).alias("n_blocks")))
 
 

@@ -5,9 +5,9 @@ their prefixes (Bayardo, Ma and Srikant 2007). The order here is rarest first, b
 whole corpus. Boilerplate therefore stays out of the prefixes, and a text whose prefix occurs
 nowhere else, as most do, is known to have no partner.
 
-Counting moves four bytes per shingle. The distinct texts are dealt into shards, each of which sends
-its own counts to the buckets that own those shingles, and hears back about the repeated ones only.
-However common a shingle is, a shard mentions it once.
+The distinct texts are dealt into shards, which exchange their counts through `relay`. Shingles that
+share a key there seem more common than they are, to all texts alike. That can add a candidate, but
+never lose one.
 """
 
 from __future__ import annotations
@@ -17,14 +17,12 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import (
     byte_windows,
-    from_lists,
     offsets_of,
     ranges,
     row_sums,
@@ -32,12 +30,11 @@ from matinee.llm.arrays import (
     to_lists,
     utf8_bytes,
 )
+from matinee.llm.relay import Relay, totals
 from matinee.llm.tiles import block_of, task_bytes
 
-# Every shard writes to every bucket, so smaller shards would send mostly envelopes.
+# Smaller shards would send mostly envelopes.
 MIN_SHARD_BYTES = 1 << 23
-# Beyond this number, a task takes several shards or buckets in turn.
-MAX_TASKS = 1 << 16
 
 SETS = """digest binary, node bigint, size bigint, n_unique bigint, shingles array<bigint>,
     prefix array<bigint>"""
@@ -58,31 +55,23 @@ def shingle_sets(texts: DataFrame, n_bytes: int, width: int, min_percent: int) -
     """
     spark = texts.sparkSession
     n_shards = math.ceil(n_bytes / max(task_bytes(spark), MIN_SHARD_BYTES))
-    n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
-    n_tasks = min(n_shards, MAX_TASKS)
+    relay = Relay.for_at_least(max(n_shards, spark.sparkContext.defaultParallelism))
     shards = (
         texts.select("digest", "text")
         .mapInArrow(_first_copies, "digest binary, text string")
-        .withColumn("shard", block_of("digest", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_tasks, "shard")
+        .withColumn("shard", block_of("digest", F.lit(relay.n_shards)).cast("int"))
+        .repartitionById(relay.n_tasks, "shard")
         .dropDuplicates(["shard", "digest"])
     )
 
     def count(shard: pa.Table) -> pa.Table:
-        return _count_in_shard(shard, n_shards, width)
+        keys = relay.keys(hash_shingles(shard["text"], width)[0])
+        return relay.send(shard["shard"][0].as_py(), *np.unique(keys, return_counts=True))
 
     def cut(shard: pa.Table, repeated: pa.Table) -> pa.Table:
-        return _cut_prefixes(shard, repeated, n_shards, width, min_percent)
-
-    messages = "sender int, bucket int, slots array<int>, counts array<int>"
-    repeated = (
-        shards.groupBy("shard")
-        .applyInArrow(count, messages)
-        .repartitionById(n_tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_in_bucket, messages)
-        .repartitionById(n_tasks, "sender")
-    )
+        return _cut_prefixes(shard, repeated, relay, width, min_percent)
+
+    repeated = relay.answers(shards.groupBy("shard").applyInArrow(count, relay.schema()))
     return shards.groupBy("shard").cogroup(repeated.groupBy("sender")).applyInArrow(cut, SETS)
 
 
@@ -145,60 +134,11 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(pa.array(rows.values(), pa.int64()))
 
 
-def _counters(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Where each shingle is counted: a bucket, and in the low 32 bits a slot of it.
-
-    Shingles that share a slot seem more common than they are, to all texts alike. That can add a
-    candidate, but never lose one.
-    """
-    return (hashes.view(np.uint64) % (n_buckets << 32)).view(np.int64)
-
-
-def _count_in_shard(shard: pa.Table, n_buckets: int, width: int) -> pa.Table:
-    """A message to each bucket. Slots with a count of 1, as most are, come last and omit it."""
-    hashes, _ = hash_shingles(shard["text"], width)
-    counters, counts = np.unique(_counters(hashes, n_buckets), return_counts=True)
-    buckets, sizes = np.unique(counters >> 32, return_counts=True)
-    offsets, is_single = offsets_of(sizes), counts == 1
-    slots = counters[np.argsort(counters >> 32 << 1 | is_single, kind="stable")]
-    counted = offsets_of(~is_single)[offsets]
-    return pa.table(
-        {
-            "sender": pa.repeat(shard["shard"][0], len(buckets)),
-            "bucket": buckets.astype(np.int32),
-            "slots": to_lists(slots.astype(np.int32), offsets),
-            "counts": to_lists(counts[~is_single].astype(np.int32), counted),
-        }
-    )
-
-
-def _count_in_bucket(messages: pa.Table) -> pa.Table:
-    """Answer each message with those of its slots that several texts hold, and their totals."""
-    slots, offsets = from_lists(messages["slots"])
-    stated, stated_offsets = from_lists(messages["counts"])
-    counts = np.ones(len(slots))
-    counts[ranges(offsets[:-1], np.diff(stated_offsets))] = stated
-    numbers = pd.factorize(slots)[0]
-    totals = np.bincount(numbers, counts).clip(0, np.iinfo(np.int32).max).astype(np.int32)[numbers]
-    is_repeated = totals > 1
-    offsets = offsets_of(is_repeated)[offsets]
-    return (
-        messages.select(["sender", "bucket"])
-        .append_column("slots", to_lists(slots[is_repeated], offsets))
-        .append_column("counts", to_lists(totals[is_repeated], offsets))
-        .filter(np.diff(offsets) > 0)
-    )
-
-
 def _cut_prefixes(
-    shard: pa.Table, repeated: pa.Table, n_buckets: int, width: int, min_percent: int
+    shard: pa.Table, repeated: pa.Table, relay: Relay, width: int, min_percent: int
 ) -> pa.Table:
     hashes, offsets = hash_shingles(shard["text"], width)
-    slots, slot_offsets = from_lists(repeated["slots"])
-    buckets = np.repeat(repeated["bucket"].to_numpy().astype(np.int64), np.diff(slot_offsets))
-    answered = pd.Index(buckets << 32 | slots.view(np.uint32))
-    found = answered.get_indexer(_counters(hashes, n_buckets))
-    counts = np.append(from_lists(repeated["counts"])[0], 1)[found]
+    counts = totals(relay.keys(hashes), repeated)
 
     sizes, n_unique = np.diff(offsets), row_sums(counts == 1, offsets)
     prefix_sizes = np.minimum(sizes * (100 - min_percent) // 100 + 1, sizes)

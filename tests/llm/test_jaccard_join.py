@@ -6,7 +6,7 @@ from itertools import chain, combinations
 
 import pytest
 
-from matinee.llm import jaccard_join, shingles
+from matinee.llm import jaccard_join, relay
 from matinee.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import DOCUMENTS, fetch, prose, same_rows, smallest_reachable, table
 
@@ -90,7 +90,8 @@ def tangled_texts(rng: random.Random) -> list[str]:
 )
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, min_percent, count_links):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
-    monkeypatch.setattr(shingles, "MAX_TASKS", 3)
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", width * 2 - 2)
+    monkeypatch.setattr(relay, "MAX_TASKS", 3)
     rng = random.Random(width)
     texts = tangled_texts(rng)
     rows = [*zip(rng.sample(range(100, 10_000), len(texts)), texts), *ODD_ROWS]
