@@ -44,6 +44,7 @@ def merge_hubs(
     lists = _in_both_orders(entries)
     lengths = lists.where(F.col("place") == 1).select("feature", "group_size")
     cursors = held.join(lengths, "feature").withColumn("is_tied", F.lit(False))
+    other_votes = without_excluded(other_votes, queries)
     begin, end, settled, kept = 0, FIRST_PAGE, [], []
     while True:
         met = (
