@@ -7,13 +7,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from matinee.models import clusters, factors
-from matinee.plans import collaborative, content, learning, ratings
+from matinee.models import clusters, factors, two_tower
+from matinee.plans import collaborative, content, learning, ratings, stages
 from matinee.plans.content_sql import CONTENT_VECTORS
 from matinee.plans.evaluation_sql import TEMPORAL_SPLIT
 from matinee.plans.learning_sql import BLEND_FEATURES
 from matinee.plans.ratings_sql import CELLS, HAS_IDS, IS_RATED, MOVIE_GENRES
 from matinee.scratch import side_by_side
+from matinee.plans.workspace import Workspace
 from matinee.sources.store import Table
 from tests.support import assert_rows, deliver, run_sql
 
@@ -404,3 +405,15 @@ def test_a_users_newest_rating_shapes_their_embedding(spark, tmp_path):
         return found.where("kind = 'user'").first().embedding
 
     assert not np.allclose(*side_by_side(lambda: embedding(1.0), lambda: embedding(4.0)))
+
+
+def test_embeddings_do_not_depend_on_the_cores(spark, medium_dir, monkeypatch):
+    work = Workspace(spark, medium_dir)
+    inputs = stages.cells(work), work.read("movies"), work.read("movie_tags")
+
+    def trained(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        dealt = [rows.repartition(cores) for rows in inputs]
+        return two_tower.fit(*dealt, size=4, epochs=1, shard_cells=20_000)[0].weights
+
+    assert np.allclose(trained(1), trained(4), atol=1e-8)
