@@ -94,3 +94,10 @@ def test_later_stages_take_odd_rows_that_the_first_would_reject(spark):
         [(doc_id, n_tokens > 0, decodes) for doc_id, n_tokens, decodes in tokens],
         [(doc_id, bool(text), True) for doc_id, text, *_ in rows],
     )
+
+
+def test_the_mix_takes_weights_and_a_total(spark):
+    rows = [(n, "kato mira", "ka", "books" if n % 2 else "web", 9) for n in range(200)]
+    mix = corpus_pipeline.mix_to_weights(spark, table(spark, rows, SCHEMA), "", {"books": 1}, 9000)
+    ((source, n_rows),) = mix.groupBy("source").count().collect()
+    assert source == "books" and 900 < n_rows < 1100
