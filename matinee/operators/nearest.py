@@ -43,7 +43,7 @@ CARRIED = 8
 MAX_SEEDS = 1000
 ALL_PLACES = 2**40
 # Up to so many queries, a caller that knows their number may join them plainly.
-FEW_QUERIES = 1024
+FEW_QUERIES = 256
 
 
 def best_matches(

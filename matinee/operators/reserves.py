@@ -118,7 +118,7 @@ def repaired(reserves: DataFrame, n_open: int, cells: DataFrame) -> DataFrame:
         return reserves.select(COLUMNS)
     movies = reserves.where(F.col("kind") == "self").select("movie_id", "square", "is_open")
     if n_open <= nearest.FEW_QUERIES:
-        search = partial(nearest.best_matches_of_few, longest=RESERVE)
+        search = _search_for_few
     else:
         raters = cells.join(movies.where("is_open"), "movie_id", "semi").select("user_id")
         cells = materialize(cells.join(raters.distinct(), "user_id", "semi"))
@@ -190,6 +190,11 @@ def _ranked(entries: DataFrame) -> DataFrame:
     )
 
 
+def _search_for_few(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Once stored, small queries are broadcast, and the cells are only scanned."""
+    return nearest.best_matches_of_few(materialize(queries), matches, RESERVE)
+
+
 def _searched(
     cells: DataFrame, movies: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
