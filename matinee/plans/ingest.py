@@ -22,10 +22,10 @@ def load_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     work = Workspace(spark, data_dir, out_dir)
     # All three files are checked before the first table is replaced.
-    opened = side_by_side(
-        *[partial(csv_files.read_csv, work.csv(name), name) for name in CSV_KINDS]
+    headers = side_by_side(
+        *[partial(csv_files.check_header, work.csv(name), name) for name in CSV_KINDS]
     )
-    tables = side_by_side(*[partial(work.prepared, *table) for table in zip(CSV_KINDS, opened)])
+    tables = side_by_side(*[partial(work.prepared, *table) for table in zip(CSV_KINDS, headers)])
     stored, counts = [], []
     for kind, rows in zip(CSV_KINDS.values(), tables):
         stored.append(rows.withColumn("source", F.lit(kind)))

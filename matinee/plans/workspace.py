@@ -69,12 +69,11 @@ class Workspace:
                 self._inputs[name] = read_table(source, name)
         return self._inputs[name]
 
-    def prepared(self, name: str, rows: DataFrame | None = None) -> DataFrame:
-        """The stored, prepared form of a CSV input, whose ``rows`` the caller may have opened."""
+    def prepared(self, name: str, schema: dict[str, str] | None = None) -> DataFrame:
+        """The stored, prepared form of a CSV input, whose ``schema`` the caller may know."""
 
         def build() -> DataFrame:
-            opened = csv_files.read_csv(self.csv(name), name) if rows is None else rows
-            return csv_files.prepare(opened, name)
+            return csv_files.prepare(csv_files.read_csv(self.csv(name), name, schema), name)
 
         return self.stage(
             f"prepared_{CSV_KINDS[name]}", build, [], files=self._signature(self.csv(name))

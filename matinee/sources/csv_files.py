@@ -20,21 +20,27 @@ DIALECT = {
 }
 
 
-def read_csv(source: Location, name: str) -> DataFrame:
-    """Read CSV files as the table ``name``. A malformed record stops the job.
-
-    Fields are found by their header, in any order. An empty field is null, while a quoted empty
-    text is the empty string. Ratings take their file's date as ``load_day``, and tags are
-    numbered in file order. A large file is read by many tasks, line breaks in its fields or not.
-    """
+def check_header(source: Location, name: str) -> dict[str, str]:
+    """The fields in the header with their types, if those of the table ``name`` are among them."""
     if not source.exists():
         raise InputError(f"The input {name} is missing: {source.path} does not exist.")
     fields = CSV_FIELDS[CSV_KINDS[name]]
     header = source.spark.read.options(**DIALECT).csv(source.path).columns
     if missing := [field for field in fields if field not in header]:
         raise InputError(f"{source.path} lacks the columns {', '.join(missing)}.")
-    schema = {field: TABLES[name].get(fields.get(field), "string") for field in header}
+    return {field: TABLES[name].get(fields.get(field), "string") for field in header}
+
 
+def read_csv(source: Location, name: str, schema: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV files as the table ``name``. A malformed record stops the job.
+
+    Fields are found by their header, in any order. An empty field is null, while a quoted empty
+    text is the empty string. Ratings take their file's date as ``load_day``, and tags are
+    numbered in file order. A large file is read by many tasks, line breaks in its fields or not.
+    ``schema`` is the result of `check_header`, if the caller has it.
+    """
+    schema = schema or check_header(source, name)
+    fields = CSV_FIELDS[CSV_KINDS[name]]
     if name == "ratings":
         # Without free text there are no line breaks in fields, so Spark's reader can split a file.
         reader = source.spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
