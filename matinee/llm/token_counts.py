@@ -1,9 +1,10 @@
 """Counting the tokens of a SentencePiece BPE model by rank-synchronous array merging.
 
-The distinct words of a batch of texts are held as one ragged array of symbols. In each step every
-word merges its own lowest-ranked pair, all at once, and a word with no pair left is done. What
-survives is counted; no ids are ever built. Rows are counted where they lie, and only the model,
-whose size is checked, is broadcast.
+The distinct words of a batch of texts are held as one ragged array of symbols. They are cut again
+between any two characters that no piece holds side by side, so that scripts without spaces give
+short words too. In each step every word merges its own lowest-ranked pair, all at once, and a word
+with no pair left is done. What survives is counted; no ids are ever built. Rows are counted where
+they lie, and only the model, whose size is checked, is broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import heapq
 import sys
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -80,9 +82,10 @@ class _Merges:
         pairs: np.ndarray,
         ranks: np.ndarray,
         results: np.ndarray,
+        neighbors: np.ndarray,
     ):
         self.symbol_of_character, self.n_pieces = symbol_of_character, n_pieces
-        self.pairs = pd.Index(pairs)
+        self.pairs, self.neighbors = pd.Index(pairs), pd.Index(neighbors)
         # An unknown pair is found at -1.
         self.ranks, self.results = np.append(ranks, _NO_MERGE), results
         self.by_pair = dict(zip(pairs.tolist(), zip(ranks.tolist(), results.tolist())))
@@ -91,18 +94,25 @@ class _Merges:
         """The number of tokens in each word."""
         characters = np.frombuffer(str(utf8_bytes(words)[0], "utf-8").encode("utf-32-le"), "<u4")
         symbols = self.symbol_of_character.take(characters).astype(np.int64)
-        lengths = pc.utf8_length(words).to_numpy()
-        offsets = offsets_of(lengths)
+        offsets = offsets_of(pc.utf8_length(words).to_numpy())
         # A character without a piece falls back to one token for each of its bytes.
         unknown = np.flatnonzero(symbols == self.n_pieces)
         more_bytes = np.searchsorted([0x80, 0x800, 0x10000], characters[unknown], side="right")
         counts = row_sums(more_bytes, unknown.searchsorted(offsets))
 
-        short = np.flatnonzero(lengths <= LONG_WORD)
+        begins = np.ones(len(symbols) + 1, bool)
+        begins[1:-1] = self.neighbors.get_indexer(symbols[:-1] << 32 | symbols[1:]) < 0
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
+        return counts + row_sums(self._survivors(symbols, cuts), cuts.searchsorted(offsets))
+
+    def _survivors(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        lengths = np.diff(offsets)
+        counts, short = lengths.copy(), np.flatnonzero((lengths > 1) & (lengths <= LONG_WORD))
         held = symbols[ranges(offsets[short], lengths[short])]
-        counts[short] += self._merge_in_step(held, lengths[short])
+        counts[short] = self._merge_in_step(held, lengths[short])
         for word in np.flatnonzero(lengths > LONG_WORD):
-            counts[word] += self._merge_by_heap(symbols[offsets[word] : offsets[word + 1]].tolist())
+            counts[word] = self._merge_by_heap(symbols[offsets[word] : offsets[word + 1]].tolist())
         return counts
 
     def _find(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -189,6 +199,7 @@ def _load(path: str) -> dict:
         for cut in range(1, len(text)):
             if text[:cut] in pieces and text[cut:] in pieces:
                 merges[pieces[text[:cut]] << 32 | pieces[text[cut:]]] = piece
+    neighbors = {pieces[a] << 32 | pieces[b] for text in pieces for a, b in pairwise(text)}
     scores = np.array([model.get_score(piece) for piece in merges.values()])
     return {
         "symbol_of_character": symbol_of_character,
@@ -196,4 +207,5 @@ def _load(path: str) -> dict:
         "pairs": np.array(list(merges), np.int64),
         "ranks": np.unique(-scores, return_inverse=True)[1],
         "results": np.array(list(merges.values()), np.int64),
+        "neighbors": np.array(sorted(neighbors), np.int64),
     }

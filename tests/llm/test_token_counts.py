@@ -1,9 +1,13 @@
 """Array merging against SentencePiece."""
 
+import base64
+import random
+
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from matinee.llm import queries
+from matinee.llm import queries, token_counts
 from matinee.llm.tables import tokenizer_file
 from matinee.llm.token_counts import count_tokens
 from tests.llm.support import DOCUMENTS, awkward_texts, fetch, same_rows, table
@@ -25,6 +29,17 @@ def test_counts_equal_the_librarys(spark, library, texts):
     )
 
 
+def test_long_texts_without_spaces_are_merged_in_the_arrays(library, monkeypatch):
+    rng = random.Random(4)
+    scripts = ["的一是不了人我在有他。，", "のにはをたがでてとし日本語", "การที่และในของมี"]
+    texts = ["".join(rng.choices(script, k=100_000)) for script in scripts]
+    texts.append(base64.b64encode(rng.randbytes(75_000)).decode())
+    monkeypatch.delattr(token_counts._Merges, "_merge_by_heap")
+    merges = token_counts._Merges(**token_counts._load(tokenizer_file(queries.PIECE_MODEL)))
+    counts = merges.count(pa.array([f" {text}" for text in texts]))
+    assert counts.tolist() == [len(library.encode(text)) for text in texts]
+
+
 def test_the_counts_of_whole_documents(spark, library, medium_dir):
     expected = []
     for row in spark.read.parquet(f"{medium_dir}/documents.parquet").collect():
