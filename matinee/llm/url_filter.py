@@ -25,6 +25,8 @@ VERDICTS = ("block", "allow")
 MAX_STATES = 1 << 22
 # The 64-bit words of state that a task advances together.
 STATE_WORDS = 1 << 18
+# When only so many are left, the same steps cost less on long integers than on arrays.
+FEW_WORDS = 64
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _BYTES = np.arange(256)
@@ -136,7 +138,7 @@ def _first_fits(
     data, offsets = utf8_bytes(urls)
     reached = np.zeros((len(urls), len(start)), np.uint64)
     rows, at, state = np.arange(len(urls)), offsets[:-1], np.tile(start, (len(urls), 1))
-    while len(rows):
+    while state.size > FEW_WORDS:
         shifted = state << 1
         shifted[:, 1:] |= state[:, :-1] >> 63
         state = shifted & enter[data[at]] | state & stay[data[at]]
@@ -146,8 +148,26 @@ def _first_fits(
         if not going.all():
             reached[rows[~going]] = state[~going] & final
             rows, at, state = rows[going], at[going], state[going]
+    if len(rows):
+        rests = [data[first:end].tobytes() for first, end in zip(at, offsets[rows + 1])]
+        reached[rows] = np.array([*_run_to_end(state, rests, enter, stay)]) & final
 
     word = (reached != 0).argmax(axis=1)
     bits = reached[np.arange(len(urls)), word]
     lowest = word * 64 + np.bitwise_count(~bits & (bits - 1))
     return np.where(bits != 0, np.searchsorted(last_states, lowest), len(last_states))
+
+
+def _run_to_end(
+    states: np.ndarray, rests: list[bytes], enter: np.ndarray, stay: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Advance each state over the rest of its URL, with all of its words in one integer."""
+
+    def joined(masks: np.ndarray) -> list[int]:
+        return [int.from_bytes(words.tobytes(), "little") for words in masks.astype("<u8")]
+
+    entering, staying = joined(enter), joined(stay)
+    for state, rest in zip(joined(states), rests):
+        for byte in rest:
+            state = state << 1 & entering[byte] | state & staying[byte]
+        yield np.frombuffer(state.to_bytes(states[0].nbytes, "little"), "<u8")

@@ -21,7 +21,7 @@ def judged(spark, urls, rules, **settings):
 
 
 def test_worked_cases(spark):
-    long_path = "/es/" + "x" * 1_000_000
+    long_host, long_path = "net." * 500_000 + "net", "/es/" + "x" * 1_000_000
     cases = [
         ("http://A.Example.COM/en/1?x#y", "a.example.com", "/en/1", "example.com/en/", "block"),
         ("x://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -35,6 +35,7 @@ def test_worked_cases(spark):
         ("http://a.net:80/fr/", "a.net:80", "/fr/", None, "allow"),
         ("?to=x://É.net/es/\n://b", "É.net", "/es/\n://b", "net/es/", "block"),
         (f"http://a.net{long_path}", "a.net", long_path, "net/es/", "block"),
+        (f"http://{long_host}/fr/", long_host, "/fr/", "net/fr/", "block"),
         ("example.com/en/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
