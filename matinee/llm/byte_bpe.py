@@ -12,6 +12,7 @@ Rows are coded where they lie. Only the vocabulary, whose size is checked, is br
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 import os
 from array import array
@@ -82,7 +83,8 @@ def reencode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
 
     Where a row brings that table from an earlier call, the entries before the first changed byte
     and after the last changed word are reused, and only those between are computed. The ids equal
-    those of a fresh encoding. Without the column, or where it is null, the table starts empty.
+    those of a fresh encoding. The added ``table_hash`` ties a table to these ranks and this
+    pattern. Where it is missing or does not match, whatever ``last_tokens`` holds is ignored.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path))
 
@@ -101,9 +103,14 @@ def reencode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
                 ["last_tokens", "token_ids"],
             )
 
-    earlier = F.col("last_tokens") if ("last_tokens", "array<int>") in docs.dtypes else F.lit(None)
+    origin = hashlib.sha256(Path(ranks_path).read_bytes() + pattern.encode()).hexdigest()
+    table_hash = F.xxhash64(F.lit(origin), F.size("last_tokens"), "last_tokens")
+    earlier = F.lit(None)
+    if {("last_tokens", "array<int>"), ("table_hash", "bigint")} <= set(docs.dtypes):
+        earlier = F.when(F.col("table_hash") == table_hash, F.col("last_tokens"))
     result = updated(F.struct(_text().alias("text"), earlier.cast("array<int>").alias("table")))
-    return with_fields(docs, result, "last_tokens", "token_ids")
+    coded = with_fields(docs, result, "last_tokens", "token_ids")
+    return coded.withColumn("table_hash", table_hash)
 
 
 class _PrefixCoder(dict):

@@ -55,6 +55,17 @@ def test_appends_and_edits_give_the_ids_of_a_fresh_encoding(spark):
     same_rows(fetch(second, "text", "token_ids"), [(new, expected(new or "")) for _, new in rows])
 
 
+def test_tables_from_elsewhere_are_ignored(spark):
+    path, expected = tokenizer_file(queries.BYTE_RANKS), library_encoder(queries.BYTE_RANKS)
+    # Made-up tables: unknown ids, a null, half a character, and the text in single bytes.
+    tables = [[10**9], [-5, 3], [None], [127], [83, 71, 68]]
+    schema = "text string, last_tokens array<int>, table_hash bigint"
+    clashing = table(spark, [("the", ids, 0) for ids in tables], schema)
+    other_ranks = byte_bpe.reencode(clashing, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    for docs in (clashing, clashing.drop("table_hash"), other_ranks):
+        assert fetch(byte_bpe.reencode(docs, path), "token_ids") == [(expected("the"),)] * 5
+
+
 def test_an_edit_computes_only_the_entries_near_it():
     computed = []
 
