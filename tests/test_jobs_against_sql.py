@@ -136,6 +136,15 @@ def test_other_jobs_run_on_empty_tables(spark, empty_dir, shared_out, inspecting
     assert rows == ([("all", 0, 0, 0, 0, None)] if name == "approx_ratings_profile" else [])
 
 
+def test_one_pair_is_predicted_like_a_requested_one(spark, odd_dir, shared_out):
+    predict = partial(collaborative.cf_predict_ratings, spark, odd_dir, shared_out(odd_dir))
+    _, user, movie, rating, support = predict().where("support > 0").first()
+    assert_rows(predict(user_id=user, movie_id=movie), [(None, user, movie, rating, support)])
+    assert_rows(predict(user_id=user, movie_id=-77), [(None, user, -77, 0.0, 0)])
+    with pytest.raises(ValueError, match="both"):
+        predict(user_id=user)
+
+
 def test_tuned_models_answer_single_calls(spark, odd_dir, shared_out):
     everyone = tuning.choose_settings_and_recommend(spark, odd_dir, shared_out(odd_dir))
     models = tuning.TunedModels(spark, odd_dir, shared_out(odd_dir))
