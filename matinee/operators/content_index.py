@@ -41,10 +41,12 @@ class ContentIndex:
 
     ``vectors``: ``group_id, term, weight``. Movies without terms are a group without rows here.
     ``members``: ``movie_id, group_id, group_size``.
+    ``offered``: the ``group_id`` of those that a search may match, if not all.
     """
 
     vectors: DataFrame
     members: DataFrame
+    offered: DataFrame | None = None
 
     @classmethod
     def build(cls, movies: DataFrame, vectors: DataFrame) -> ContentIndex:
@@ -62,7 +64,9 @@ class ContentIndex:
         return as_queries(self.vectors, "group_id", "term")
 
     def as_matches(self) -> DataFrame:
-        return as_matches(self.vectors, "group_id", "term")
+        if self.offered is None:
+            return as_matches(self.vectors, "group_id", "term")
+        return as_matches(self.vectors.join(self.offered, "group_id", "semi"), "group_id", "term")
 
     def closest(self, wanted: DataFrame) -> DataFrame:
         """For each group ``query_id`` in ``wanted``, its ``k`` closest groups, itself included."""

@@ -64,6 +64,25 @@ def number_rows(
     return laid_out.join(stretches, [*by, "_stretch"]).select(*rows.columns, place, "group_size")
 
 
+def sum_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group, spread as in `number_rows`."""
+    stretch = [*by, "_stretch"]
+    laid_out = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_stretch", F.spark_partition_id())
+    )
+
+    def earlier(keys: Sequence[str], *sorted_by: Column | str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(*sorted_by)
+        return F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+
+    sums = laid_out.groupBy(*stretch).agg(F.sum(value).alias(value))
+    shifts = sums.select(*stretch, earlier(by, "_stretch").alias("_shift"))
+    total = F.col("_shift") + earlier(stretch, *order)
+    return laid_out.join(shifts, stretch).select(*rows.columns, total.alias(name))
+
+
 def first_places(rows: DataFrame, count: Column) -> DataFrame:
     """Repeat each row for ``place`` 1 to ``count``, ready for an equi-join to numbered rows."""
     places = F.sequence(F.lit(1).cast("bigint"), count.cast("bigint"))

@@ -128,6 +128,18 @@ FROM (FROM movies ANTI JOIN means USING (movie_id)) m LEFT JOIN donors d ON anch
 GROUP BY m.movie_id
 """
 
+LAUNCH_CANDIDATES = f"""
+WITH vectors AS ({CONTENT_VECTORS}), related AS (
+    SELECT a.movie_id AS anchor_id, b.movie_id, sum(a.weight * b.weight) AS similarity
+    FROM vectors a JOIN (FROM vectors ANTI JOIN ({CELLS}) USING (movie_id)) b USING (term)
+    GROUP BY ALL
+)
+FROM (
+    SELECT r.movie_id, user_id, sum(weight * similarity) AS content_score
+    FROM ({LIKED_MOVIES}) l JOIN related r ON l.movie_id = anchor_id GROUP BY ALL
+) ANTI JOIN ratings USING (user_id, movie_id)
+"""
+
 TITLE_SEARCH = """
 SELECT search_id, try(regexp_matches('', title_regex)) IS NOT NULL AS valid,
        count(movie_id) AS n_matches, min(movie_id) AS movie_id, arg_min(title, movie_id) AS title
