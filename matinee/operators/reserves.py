@@ -28,7 +28,7 @@ from matinee.operators import nearest
 from matinee.operators.item_cf import LINK, NEIGHBORS
 from matinee.operators.ranking import top_k
 from matinee.operators.sparse import as_matches, as_queries
-from matinee.scratch import materialize
+from matinee.scratch import materialize, materialize_with
 
 # These affect speed only: the rows of a reserve, and the most changed cells of one user that are
 # paired with their history. The movies of a user with more are searched again instead.
@@ -112,6 +112,13 @@ def updated(reserves: DataFrame, changed: DataFrame) -> DataFrame:
     return _ranked(entries)
 
 
+def revise(reserves: DataFrame, changed: DataFrame) -> tuple[DataFrame, int]:
+    """Store the `updated` reserves, and count their open lists."""
+    n_open = F.count_if(F.col("is_open") & (F.col("rank") == 1))
+    revised, found = materialize_with(updated(reserves, changed), n=n_open)
+    return revised, found["n"]
+
+
 def repaired(reserves: DataFrame, n_open: int, cells: DataFrame) -> DataFrame:
     """The `updated` reserves, with the ``n_open`` lists searched anew among their raters."""
     if not n_open:

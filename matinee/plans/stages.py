@@ -18,6 +18,7 @@ from matinee.operators import (
     matrix,
     nearest,
     profiling,
+    reserves,
     tfidf,
     tfidf_upkeep,
 )
@@ -45,11 +46,36 @@ def cells(work: Workspace) -> DataFrame:
 
 def neighbors(work: Workspace, k: int = item_cf.NEIGHBORS, include_self: bool = True) -> DataFrame:
     def build() -> DataFrame:
+        if include_self and 1 <= k <= item_cf.NEIGHBORS and work.has("reserves", RATINGS):
+            return reserves.published(neighbor_reserves(work)).where(F.col("rank") <= k)
         return item_cf.neighbors(cells(work), k, include_self)
 
     return work.stage("neighbors", build, RATINGS, k=k, include_self=include_self)
 
 
+def neighbor_reserves(work: Workspace) -> DataFrame:
+    """The neighbour lists with their reserves. Where these are stored, `neighbors` only cuts."""
+    return work.stage("reserves", lambda: reserves.build(cells(work)), RATINGS)
+
+
+def carry_reserves(old: Workspace, new: Workspace, arrived: DataFrame) -> DataFrame:
+    """Store the `neighbor_reserves` of ``new``, whose cells are those of ``old`` and ``arrived``.
+
+    Only the lists that the old reserves cannot settle are searched again.
+    """
+
+    def revise() -> tuple[DataFrame, int]:
+        known = cells(old).join(arrived.select("user_id").distinct(), "user_id", "semi")
+        changed = materialize(reserves.histories(known, arrived))
+        return reserves.revise(neighbor_reserves(old), changed)
+
+    def build() -> DataFrame:
+        (revised, n_open), current = side_by_side(revise, lambda: cells(new))
+        return reserves.repaired(revised, n_open, current)
+
+    return new.stage("reserves", build, RATINGS)
+
+
 def early_model(work: Workspace, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The cells and the neighbour lists of the ratings that arrived before ``cutoff``."""
     early = work.read("ratings").where(F.col("load_day") < F.lit(cutoff).cast("date"))
