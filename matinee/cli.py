@@ -29,11 +29,11 @@ from matinee.scratch import scratch_scope
 from matinee.session import build_session
 from matinee.sources.schemas import InputError
 from matinee.sources.store import Table
-from matinee.streaming import loading, scoring, signals
+from matinee.streaming import loading, scoring, signals, upkeep
 
 BATCH = (ingest, ratings, collaborative, content, corpus, lists, maintenance, evaluation, learning)
 END_TO_END = (tuning, releases, replay)
-STREAMING = (loading, signals, scoring)
+STREAMING = (loading, signals, scoring, upkeep)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

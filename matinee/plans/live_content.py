@@ -42,9 +42,15 @@ class LiveContentModel:
         self.stored("digests").read_or_start(lambda: tfidf_upkeep.source_digests(movies, tags))
         self._apply_pending()
 
-    def take_in(self, movies: DataFrame, tags: DataFrame) -> None:
-        """Make this the model of ``movies`` and ``tags``, tokenizing only what differs."""
+    def take_in(self, movies: DataFrame, tags: DataFrame, among: DataFrame | None = None) -> None:
+        """Make this the model of ``movies`` and ``tags``, tokenizing only what differs.
+
+        If the rows ``among`` name all movies that can differ, ``tags`` need only hold theirs.
+        """
         counts, frequencies, sums, digests = (self.stored(name).read() for name in KEYS)
+        if among is not None:
+            movies = movies.join(among.select("movie_id").distinct(), "movie_id", "semi")
+            digests = self.stored("digests").read_for(among)
         touched, n_touched = materialize_counted(
             tfidf_upkeep.source_digests(movies, tags)
             .join(digests.toDF("movie_id", "earlier"), "movie_id", "full")

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import PAIR, is_rated
-from matinee.operators import catalog, documents, item_cf, matrix, requests, reserves, tfidf
+from matinee.functions.ratings import PAIR
+from matinee.operators import catalog, documents, item_cf, matrix, requests, tfidf
 from matinee.plans import ingest, stages
 from matinee.plans.live_content import LiveContentModel
+from matinee.plans.live_neighbors import LiveNeighborModel
 from matinee.plans.stages import CUTOFF, TOP_N
-from matinee.plans.workspace import Workspace, log
-from matinee.scratch import materialize, materialize_with, side_by_side
+from matinee.plans.workspace import Workspace
+from matinee.scratch import materialize, side_by_side
 
 
 def matrix_merge_deliveries(
@@ -48,32 +49,11 @@ def cf_neighbors_refresh(
     """
     work = Workspace(spark, data_dir, out_dir)
     ratings, is_new = work.read("ratings"), F.col("load_day") >= F.lit(cutoff).cast("date")
-    cells, pending = work.table("refreshed_cells", "user_id"), work.table("refresh_in_progress")
-    state, model = work.table("neighbor_reserves"), work.table("refreshed_neighbors")
-    if not state.exists():
-        known = cells.read_or_start(lambda: matrix.rated_cells(ratings.where(~is_new)))
-        state.replace(reserves.build(known), pending.version())
-
-    def catch_up() -> None:
-        """Each table names the version that it follows from, so a stopped run is continued."""
-        if state.label() != pending.version() and not pending.read().where("rise > 0").isEmpty():
-            changed = pending.read()
-            raised = changed.where("rise > 0").drop("rise")
-            n_open = F.count_if(F.col("is_open") & (F.col("rank") == 1))
-            (revised, found), _ = side_by_side(
-                lambda: materialize_with(reserves.updated(state.read(), changed), n=n_open),
-                lambda: cells.upsert(raised, PAIR, batch=pending.n_writes()),
-            )
-            log.info("Searching %d neighbour lists again", found["n"])
-            state.replace(reserves.repaired(revised, found["n"], cells.read()), pending.version())
-        if model.label() != state.version():
-            model.replace(reserves.published(state.read()), state.version())
-
-    catch_up()
-    old, arrived = model.read(), ratings.where(is_new & is_rated()).select(*PAIR, "rating")
-    pending.replace(reserves.histories(cells.read_for(arrived), arrived))
-    catch_up()
-    return item_cf.link_changes(old, model.read())
+    model = LiveNeighborModel(work)
+    model.start(ratings.where(~is_new))
+    old = model.links()
+    model.take_in(ratings.where(is_new))
+    return item_cf.link_changes(old, model.links())
 
 
 def content_vectors_refresh(

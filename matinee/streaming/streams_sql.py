@@ -6,7 +6,7 @@ from matinee.plans.collaborative_sql import (
     rank_by,
     ranked_candidates,
 )
-from matinee.plans.content_sql import CONTENT_DOCUMENTS, MOVIE_TAG_TEXT
+from matinee.plans.content_sql import CONTENT_DOCUMENTS, CONTENT_VECTORS, MOVIE_TAG_TEXT
 from matinee.plans.ingest_sql import DELIVERED_MOVIES, DELIVERED_RATINGS, DELIVERED_TAGS
 from matinee.plans.maintenance_sql import before_cutoff
 from matinee.plans.ratings_sql import HAS_IDS
@@ -64,6 +64,10 @@ AND ts::HUGEINT * 1000000 - epoch_us(requested_at) BETWEEN 0 AND 7 * 86400000000
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts, rating DESC) = 1
 """
 
+STREAM_CF_NEIGHBORS = CF_NEIGHBORS
+
+STREAM_CONTENT_VECTORS = CONTENT_VECTORS
+
 STREAM_CF_PREDICTIONS = CF_PREDICT_RATINGS
 
 STREAM_CF_RECOMMEND = f"{ranked_candidates(before_cutoff(CF_NEIGHBORS))} QUALIFY rank <= 10"

@@ -34,7 +34,7 @@ from matinee.plans import (
     tuning_sql,
 )
 from matinee.scratch import side_by_side
-from matinee.streaming import loading, scoring, signals, streams_sql
+from matinee.streaming import loading, scoring, signals, streams_sql, upkeep
 from tests.support import UNSCALABLE_STEPS, assert_matches_sql, assert_rows, plan_of
 
 SQL_MODULES = {
@@ -53,6 +53,7 @@ SQL_MODULES = {
     loading: streams_sql,
     scoring: streams_sql,
     signals: streams_sql,
+    upkeep: streams_sql,
 }
 JOBS = cli.jobs()
 SQL = {
