@@ -6,7 +6,8 @@ there and fits the last token of what precedes it. A table of these, one per byt
 left to right and read backwards for the ids. No entry depends on later bytes, which makes appends
 and edits cheap and exact.
 
-Rows are coded where they lie. Only the vocabulary, whose size is checked, is broadcast.
+Rows are coded where they lie, and the distinct words of a batch fill their tables together. Only
+the vocabulary, whose size is checked, is broadcast.
 """
 
 from __future__ import annotations
@@ -17,25 +18,28 @@ import math
 import os
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import offsets_of, slices, to_lists
+from matinee.llm.arrays import offsets_of, ranges, slices, to_lists, utf8_bytes
 from matinee.llm.columns import once, with_fields
 
 # The pattern that the rank files were made with. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 20
-# How many encoded words, and verdicts on pairs of tokens, a task remembers.
-REMEMBERED = 1 << 19
-LONGEST_REMEMBERED = 64
+# These affect speed and memory only: the text whose words are encoded together, the number of
+# unfinished words that go on one by one, and the verdicts on pairs of tokens that those remember.
+BATCH_BYTES = 1 << 20
+FEW_WORDS = 256
+REMEMBERED = 1 << 16
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -45,11 +49,11 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     time is linear in the length, even of one endless word. Every row is encoded on its own,
     repeated or not, and the column replaces any of its name. An empty table gives an empty one.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path))
+    coder = docs.sparkSession.sparkContext.broadcast(_batch_coder(ranks_path))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from _encoded(batches, vocabulary.value, pattern)
+        yield from _encoded(batches, coder.value, pattern)
 
     return docs.withColumn("token_ids", once(token_ids(_text())))
 
@@ -67,12 +71,12 @@ def decode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """`encode` and then `decode`, in one Python worker per task instead of two."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(ranks_path))
+    coder = docs.sparkSession.sparkContext.broadcast(_batch_coder(ranks_path))
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = _encoded(batches, vocabulary.value, pattern)
-        for both in _decoded(ids, vocabulary.value["tokens"]):
+        ids = _encoded(batches, coder.value, pattern)
+        for both in _decoded(ids, coder.value.single.tokens):
             yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
 
     return with_fields(docs, coded(_text()), "token_ids", "decoded")
@@ -113,8 +117,8 @@ def reencode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
     return coded.withColumn("table_hash", table_hash)
 
 
-class _PrefixCoder(dict):
-    """Fills tables of last tokens. As a mapping, it gives a word's ids as packed integers."""
+class _PrefixCoder:
+    """Fills the table of last tokens of one word at a time."""
 
     def __init__(
         self,
@@ -128,14 +132,6 @@ class _PrefixCoder(dict):
         self.longest = max(self.lengths)
         self.verdicts: dict[int, bool] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.read_back(self.extend([], word.encode())).tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def extend(self, table: list[int], word: bytes) -> list[int]:
         """Continue the ``table`` of a prefix of ``word`` to its end."""
         endings, lengths, verdicts = self.endings, self.lengths, self.verdicts
@@ -193,6 +189,95 @@ class _PrefixCoder(dict):
         return False
 
 
+class _BatchCoder:
+    """Fills the tables of many words together: the same byte position of all of them in a step.
+
+    A word's *stem* is its longest ending that a token begins with (Aho and Corasick 1975). The
+    candidates for its last token are the stem's ``longest`` ending and then each ``shorter`` one.
+    """
+
+    def __init__(self, single: _PrefixCoder):
+        ranks, endings = single.ranks, single.endings
+        stems = {stem: number for number, stem in enumerate([*endings, b""])}
+        self.single, self.empty_stem, self.sizes = single, stems[b""], np.array(single.lengths)
+        self.stems = pd.Index([stems[stem[:-1]] * 256 + stem[-1] for stem in endings])
+        tails = ((stem[cut:] for cut in range(1, len(stem) + 1)) for stem in endings)
+        self.fallback = np.array([next(stems[t] for t in tail if t in stems) for tail in tails])
+        self.longest = np.array([tokens[0] for tokens in endings.values()])
+        self.shorter = np.array([endings.get(token, [0])[:2][-1] for token in single.tokens])
+        self.halves = np.array([single.halves.get(n, (n, n)) for n in range(len(self.sizes))]).T
+        merges = {
+            ranks[token[:cut]] * MAX_TOKENS + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        # The last rank is that of the pairs that form no token.
+        self.pairs, self.pair_ranks = pd.Index([*merges]), np.array([*merges.values(), MAX_TOKENS])
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, and the offsets at which those of each begin."""
+        data, offsets = utf8_bytes(words)
+        table, ends_token = np.zeros(len(data), np.int32), np.zeros(len(data), bool)
+        lengths, done = np.diff(offsets), 0
+        (unfinished,) = lengths.nonzero()
+        stem = np.full(len(unfinished), self.empty_stem)
+        while len(unfinished) > FEW_WORDS:
+            at, done = offsets[unfinished] + done, done + 1
+            stem = self._next_stems(stem, data[at])
+            self._fill(table, at, done, self.longest[stem])
+            goes_on = lengths[unfinished] > done
+            unfinished, stem = unfinished[goes_on], stem[goes_on]
+
+        for start, end in zip(offsets[unfinished], offsets[unfinished + 1]):
+            known = table[start : start + done].tolist()
+            table[start:end] = whole = self.single.extend(known, data[start:end].tobytes())
+            ends_token[start - 1 + self.sizes[self.single.read_back(whole)].cumsum()] = True
+        start, at = offsets[:-1][lengths <= done], offsets[1:][lengths <= done] - 1
+        while (inside := at >= start).any():
+            start, at = start[inside], at[inside]
+            ends_token[at] = True
+            at -= self.sizes[table[at]]
+        return table[ends_token], np.flatnonzero(ends_token).searchsorted(offsets)
+
+    def _next_stems(self, stem: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        following, open_ = np.empty_like(stem), np.arange(len(stem))
+        while len(open_):
+            following[open_] = found = self.stems.get_indexer(stem * 256 + byte[open_])
+            open_, stem = open_[found < 0], self.fallback[stem[found < 0]]
+        return following
+
+    def _fill(self, table: np.ndarray, at: np.ndarray, length: int, token: np.ndarray) -> None:
+        """Enter the last tokens of some prefixes of one ``length``, trying ``token`` first."""
+        while len(at):
+            table[at] = token
+            follows = self.sizes[token] < length
+            at, token = at[follows], token[follows]
+            before = table[at - self.sizes[token]].astype(np.int64)
+            which, pairs = pd.factorize(before * MAX_TOKENS + token)
+            clashes = ~self._fit_together(*np.divmod(pairs, MAX_TOKENS))[which]
+            at, token = at[clashes], self.shorter[token[clashes]]
+
+    def _fit_together(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`_PrefixCoder.fit_together` for many pairs."""
+        fits, open_, limit = np.ones(len(left), bool), np.arange(len(left)), MAX_TOKENS
+        while len(open_):
+            rank = self.pair_ranks[self.pairs.get_indexer(left * MAX_TOKENS + right)]
+            fits[open_] = intact = rank >= limit
+            (some,) = (intact & (self.sizes[left] + self.sizes[right] > 2)).nonzero()
+            open_, left, right = open_[some], left[some], right[some]
+            left_is_later = (self.sizes[left] > 1) & ((left > right) | (self.sizes[right] == 1))
+            limit = np.where(left_is_later, left, right + 1)
+            left = np.where(left_is_later, self.halves[1, left], left)
+            right = np.where(left_is_later, right, self.halves[0, right])
+        return fits
+
+
+@cache
+def _batch_coder(path: str) -> _BatchCoder:
+    return _BatchCoder(_PrefixCoder(**_vocabulary(path)))
+
+
 @cache
 def _vocabulary(path: str) -> dict:
     """The arguments of `_PrefixCoder`, from lines of a token in base64 and its rank."""
@@ -223,10 +308,16 @@ def _vocabulary(path: str) -> dict:
     return vocabulary
 
 
-def _encoded(batches: Iterable[pa.Array], vocabulary: dict, pattern: str) -> Iterator[pa.Array]:
-    words, split = _PrefixCoder(**vocabulary), regex.compile(pattern).findall
-    for texts in slices(batches):
-        yield _id_lists([b"".join(map(words.__getitem__, split(t))) for t in texts.to_pylist()])
+def _encoded(batches: Iterable[pa.Array], coder: _BatchCoder, pattern: str) -> Iterator[pa.Array]:
+    """The ids of each text. A word is encoded once per batch, however often it occurs."""
+    # A worker has one thread, so releasing the interpreter lock at every match is wasted.
+    split = partial(regex.compile(pattern).findall, concurrent=False)
+    for texts in slices(batches, BATCH_BYTES):
+        words = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
+        distinct = pa.concat_arrays(words).dictionary_encode()
+        (ids, offsets), word = coder.encode(distinct.dictionary), distinct.indices.to_numpy()
+        n_ids, first_words = np.diff(offsets)[word], offsets_of([len(some) for some in words])
+        yield to_lists(ids[ranges(offsets[word], n_ids)], offsets_of(n_ids)[first_words])
 
 
 def _decoded(

@@ -5,6 +5,7 @@ import hashlib
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -42,6 +43,20 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name, code):
     )
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
+@pytest.mark.parametrize("few_words", [0, 300, 10**9])
+def test_words_get_the_same_ids_together_and_one_by_one(monkeypatch, name, few_words):
+    monkeypatch.setattr(byte_bpe, "FEW_WORDS", few_words)
+    rng, expected = random.Random(11), library_encoder(name)
+    alphabets = ["ab", "etaoinshr", "01", "-=.", " \n", "éüß", "日本語の", "😀\0"]
+    texts = ["".join(rng.choices(some, k=rng.randrange(40))) for some in alphabets * 300]
+    texts += [letter * n for letter in "a0-. " for n in range(70)]
+    coder = byte_bpe._batch_coder(tokenizer_file(name))
+    batches = [pa.array(texts), pa.array([""]), pa.array([], pa.string())]
+    encoded = pa.concat_arrays(byte_bpe._encoded(batches, coder, byte_bpe.SPLIT_PATTERN))
+    assert encoded.to_pylist() == [expected(text) for text in [*texts, ""]]
+
+
 def test_appends_and_edits_give_the_ids_of_a_fresh_encoding(spark):
     rng, path = random.Random(7), tokenizer_file(queries.BYTE_RANKS)
     rows = [(None, "new"), ("gone", None), ("a" * 999, "a" * 1000)]
