@@ -174,3 +174,54 @@ SELECT lang, source, part, item, value::BIGINT AS value,
     row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
 FROM parts QUALIFY part = 'pair' OR rank <= 200
 """
+
+# DuckDB has no CRC-32, so that of a ``feature`` is computed bit by bit with zlib's polynomial.
+_CRC32 = f"""xor({0xFFFFFFFF}, list_reduce(
+    [{0xFFFFFFFF}] || flatten([
+        [('0x' || digits)::BIGINT, 0, 0, 0, 0, 0, 0, 0]
+        FOR digits IN regexp_extract_all(hex(encode(feature)), '..')
+    ]),
+    lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * {0xEDB88320})
+))"""
+
+BENCHMARK_LIKE_SAMPLE = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, is_target,
+        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM (
+        SELECT doc_id, false AS is_target, text FROM documents
+        UNION ALL SELECT NULL, true, text FROM benchmark
+    )
+), features AS MATERIALIZED (
+    FROM (
+        SELECT doc_id, is_target, unnest([word, word || ' ' || next_word]) AS feature
+        FROM (SELECT doc_id, is_target, unnest(w) AS word, unnest(w[2:]) AS next_word FROM texts)
+    ) WHERE feature IS NOT NULL
+), hashed AS MATERIALIZED (
+    FROM features JOIN (
+        SELECT feature, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT feature FROM features)
+    ) USING (feature)
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000)::DOUBLE / ((s + 1) * (sum(t) OVER () + 10000)::DOUBLE)
+    )) AS gain
+    FROM (
+        SELECT bucket, count_if(NOT is_target) AS s, count_if(is_target) AS t
+        FROM hashed GROUP BY bucket
+    )
+), weights AS (
+    SELECT doc_id, count(*) AS n, floor(sum(gain) / count(*))::BIGINT AS mean
+    FROM hashed JOIN gains USING (bucket) WHERE NOT is_target GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, coalesce(len(w), 0) >= 20 AS eligible, coalesce(n, 0) AS n_features,
+        coalesce(mean, 0) AS weight, ('0x' || sha256('7:' || doc_id)[:8])::BIGINT::DOUBLE AS h,
+        weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (doc_id) WHERE NOT is_target
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+        25 * count(*) OVER (PARTITION BY eligible) // 100 AS n_drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(eligible AND place <= n_drawn, place, NULL) AS rank
+FROM placed
+"""

@@ -16,6 +16,7 @@ from tests.support import assert_rows
         (queries.warc_round_trip, queries_sql.WARC_ROUND_TRIP),
         (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
         (queries.benchmark_overlaps, queries_sql.BENCHMARK_OVERLAPS),
+        (queries.benchmark_like_sample, queries_sql.BENCHMARK_LIKE_SAMPLE),
         (queries.source_divergences, queries_sql.SOURCE_DIVERGENCES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
