@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.operators import block_join, hub_merge, nearest, votes
+from matinee.operators import block_join, hub_merge, nearest, parcels, votes
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.sparse import dot_products
 from matinee.operators.votes import most_voted
@@ -249,3 +249,29 @@ def test_a_crowd_of_equal_vectors_is_not_paired_up(spark, monkeypatch):
     )
     assert_rows(found.groupBy("match_id").count(), [(0, 19_999), (1, 19_999), (2, 19_999), (3, 3)])
     assert sum(scored) <= 20_000
+
+
+@pytest.mark.parametrize("search", [nearest.best_matches, most_voted])
+def test_matches_that_come_in_many_shards_rank_alike(spark, tight_limits, monkeypatch, search):
+    monkeypatch.setattr(block_join, "SHARD_ENTRIES", 20)
+    sides = random_sides(6, [0.25, 0.5, 1.0], 120, with_mass=search is most_voted)
+    assert_rows(search(*map(spark.createDataFrame, sides)).select(*RESULT), brute_force(*sides))
+
+
+def test_sliced_means_over_more_blocks_than_a_mask_has_bits(spark, monkeypatch):
+    monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 60)
+    monkeypatch.setattr(block_join, "SHARD_ENTRIES", 100)
+    monkeypatch.setattr(block_join.JoinSize, "n_blocks", lambda *_: parcels.MASK_BITS + 16)
+    sides = random_sides(7, [0.25, 0.5, 1.0], 120, with_mass=True)
+    queries, matches = map(spark.createDataFrame, sides)
+    size = block_join.measure(queries, matches)
+    found = block_join.ranked(block_join.contenders(queries, matches, size, Rule()), size, Rule())
+    assert_rows(found.select(*RESULT), brute_force(*sides))
+
+
+def test_longer_histories_do_not_multiply_the_copies_of_a_posting_list():
+    def n_blocks(history):
+        cells = 50_000_000
+        return block_join.JoinSize(cells, cells, cells * history, history, 0, 20, 0).n_blocks(12)
+
+    assert n_blocks(50) == n_blocks(5) < 25
