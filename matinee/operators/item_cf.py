@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.columns import select_as
 from matinee.functions.ratings import PAIR
 from matinee.functions.scores import weighted_mean
+from matinee.operators import pair_scan
 from matinee.operators.nearest import approximate_matches, best_matches
 from matinee.operators.sparse import as_matches, as_queries, unit_length
 from matinee.operators.votes import most_voted
@@ -110,9 +111,12 @@ def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def evidence(pairs: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
     """For each user and movie, the user's ``rating`` of each ``neighbor_id`` of that movie."""
     rated = cells.select("user_id", F.col("movie_id").alias("neighbor_id"), "rating")
-    return pairs.join(links.withColumnRenamed("rank", "neighbor_rank"), "movie_id").join(
-        rated, ["user_id", "neighbor_id"]
-    )
+    links = links.withColumnRenamed("rank", "neighbor_rank")
+    if not pair_scan.are_many(pairs):
+        return pairs.join(links, "movie_id").join(rated, ["user_id", "neighbor_id"])
+    names = {"user_id": "query_id", "movie_id": "match_id", "neighbor_id": "feature"}
+    sides = [rows.withColumnsRenamed(names) for rows in (pairs, rated, links)]
+    return pair_scan.common_entries(*sides).withColumnsRenamed(dict(zip(names.values(), names)))
 
 
 def predict(pairs: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
