@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from matinee.functions.scores import SCALE
 from matinee.functions.vectors import Ragged, as_matrix, distinct, find_sorted, positions, ranges
 
 PRODUCTS_AT_ONCE = 48_000
+# The most pairs that a task holds beyond the places of its lists.
+SPARE_PAIRS = 500_000
 PER_ROW = {"weight", "mass", "shared"}
 
 Columns = dict[str, np.ndarray]
@@ -40,7 +43,9 @@ class Side:
         self.number = positions(table[key], self.ids)
         names = set(table.column_names)
         self.per_row = {name: table[name].to_numpy() for name in names & PER_ROW}
-        first = table.take(np.unique(self.number, return_index=True)[1])
+        is_first = np.zeros(len(table), bool)
+        is_first[np.unique(self.number, return_index=True)[1]] = True
+        first = table.filter(is_first).take(np.argsort(self.number[is_first]))
         constants = names & {"k", "slices", "bar", "held_norm", "held_count"}
         self.per_id = {name: first[name].to_numpy() for name in constants}
         if "vector" in names:
@@ -149,7 +154,7 @@ class Leaders:
     def __init__(self, k: np.ndarray):
         self.k, self.floor = k, np.full(len(k), np.finfo(float).min)
         self.parts: list[pa.Table] = []
-        self.n_settled = self.n_held = 0
+        self.n_placed = self.n_settled = self.n_held = 0
 
     def add(self, pairs: pa.Table) -> None:
         self.parts.append(pairs)
@@ -157,6 +162,15 @@ class Leaders:
         if self.n_held > 1.5 * self.n_settled:
             self._settle()
 
+    def surplus(self) -> Iterator[pa.Table]:
+        """Hand over the uncertain pairs beyond the ends of the lists, if they are too many."""
+        if self.n_settled > SPARE_PAIRS + self.n_placed:
+            (pairs,) = self.ranked()
+            is_beyond = pairs["rank"].to_numpy() > self.k[pairs["query"].to_numpy()]
+            self.parts = [pairs.drop_columns("rank").filter(~is_beyond)]
+            self.n_settled = self.n_held = self.n_placed
+            yield pairs.filter(is_beyond)
+
     def ranked(self) -> Iterator[pa.Table]:
         """The pairs that are left, if any, with their ``rank``."""
         if self.n_held > self.n_settled:
@@ -175,8 +189,9 @@ class Leaders:
         starts, is_full = counts.cumsum() - counts, counts >= self.k
         self.floor[is_full] = worst[order[starts[is_full] + self.k[is_full] - 1]]
         stays = ((best > worst) & (best >= self.floor[query]))[order]
-        stays[ranges(starts, np.minimum(counts, self.k))] = True
-        self.parts = [pairs.take(order[stays])]
+        placed = ranges(starts, np.minimum(counts, self.k))
+        stays[placed] = True
+        self.parts, self.n_placed = [pairs.take(order[stays])], len(placed)
         self.n_settled = self.n_held = len(self.parts[0])
 
 
@@ -191,7 +206,7 @@ def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule)
         excluded = positions(asked["exclude"], matches.ids)
     floor = np.full(len(queries.ids), np.finfo(float).min)
     found = _scan(Postings(queries, matches, list_of, lengths), excluded, floor, columns, rule)
-    return _with_ids(found, queries, columns)
+    return _with_ids(pa.concat_tables(found), queries, columns)
 
 
 def scan_shards(
@@ -206,7 +221,7 @@ def scan_shards(
         barred_of = positions(asked["exclude"], barred)[by_query]
     leaders = Leaders(queries.per_id["k"])
 
-    def scan(shard: pa.Table) -> pa.Table:
+    def scan(shard: pa.Table) -> Iterator[pa.Table]:
         matches, lengths = _inverted(shard, features)
         excluded = np.full(len(asked), -1)
         if has_exclusions:
@@ -215,12 +230,14 @@ def scan_shards(
         postings = Postings(queries.only(rows), matches, list_of[rows], lengths)
         return _scan(postings, excluded[rows], leaders.floor, columns, rule)
 
-    for found in map(scan, shards):
+    for found in chain.from_iterable(map(scan, shards)):
         is_partial = queries.per_id["slices"][found["query"].to_numpy()] > 1
         if is_partial.any():
             yield _with_ids(found.filter(is_partial), queries, columns)
             found = found.filter(~is_partial)
         leaders.add(found.drop_columns("rank"))
+        for uncertain in leaders.surplus():
+            yield _with_ids(uncertain, queries, columns)
     for found in leaders.ranked():
         yield _with_ids(found, queries, columns)
 
@@ -243,14 +260,15 @@ def _sorting(numbers: np.ndarray) -> np.ndarray:
 
 def _scan(
     postings: Postings, excluded: np.ndarray, floor: np.ndarray, columns: list[str], rule: Rule
-) -> pa.Table:
+) -> Iterator[pa.Table]:
     """The contending pairs that can reach their query's ``floor``, in the form of `Leaders`."""
     queries, matches = postings.queries, postings.matches
     if rule.min_shared == 1 and not rule.signed and "vector" not in queries.per_id:
         postings.cut_dominant_lists()
 
     names = ["query", "match", "worst", "best", *columns]
-    found = [dict.fromkeys([*names, "rank"], np.empty(0, dtype=np.int32))]
+    none = dict.fromkeys([*names, "rank"], np.empty(0, dtype=np.int32))
+    found, n_found = [none], 0
     for rows, local, numbers in _batches(queries.number, postings.sizes):
         pairs = _add_up(postings, rows, local, excluded[rows])
         pairs["query"] = numbers[pairs["local"]]
@@ -265,15 +283,20 @@ def _scan(
             k = queries.per_id["k"][numbers]
             kept, rank = _contending(pairs["local"][high], worst[high], best[high], k)
             found.append({name: pairs[name][high[kept]] for name in names} | {"rank": rank})
+            n_found += len(kept)
+        if n_found > SPARE_PAIRS:
+            yield _stacked(found, matches)
+            found, n_found = [none], 0
+    yield _stacked(found, matches)
 
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([batch.pop(name) for batch in found]).astype(kind, copy=False)
 
+def _stacked(batches: list[Columns], matches: Side) -> pa.Table:
+    pairs = {name: np.concatenate([batch[name] for batch in batches]) for name in batches[0]}
     return pa.table(
         {
-            "match_id": matches.ids.take(joined("match", np.int32)),
-            **{name: joined(name, np.int32) for name in ("query", "rank")},
-            **{name: joined(name, np.float64) for name in names[2:]},
+            "match_id": matches.ids.take(pairs.pop("match")),
+            **{name: pairs.pop(name).astype(np.int32) for name in ("query", "rank")},
+            **{name: values.astype(np.float64, copy=False) for name, values in pairs.items()},
         }
     )
 

@@ -75,8 +75,12 @@ def send(
 def receive(
     dealt: DataFrame, parcels: DataFrame, n_tasks: int, work: Work, schema: str
 ) -> DataFrame:
-    """Call ``work`` with the rows of each ``task`` in ``dealt``, and the tables sent to it."""
+    """Call ``work`` with the rows of each ``task`` in ``dealt``, and the tables sent to it.
+
+    A null array arrives empty, as Spark takes quadratic time to turn a run of them into Arrow.
+    """
     names = dealt.drop("task").columns
+    arrays = [name for name, kind in dealt.dtypes if kind.startswith("array")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rest = [], []
@@ -95,6 +99,7 @@ def receive(
         .repartitionById(n_tasks, "task")
         .sortWithinPartitions(F.when(F.col("parcel").isNotNull(), F.coalesce("shard", F.lit(0))))
         .drop("task")
+        .withColumns({name: F.coalesce(name, F.array()) for name in arrays})
         .mapInArrow(run, schema)
     )
 
@@ -117,6 +122,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for shard, rows in groupby(parcels, itemgetter(0)):
         tables = (unpack(parcel) for _, parcel in rows)
         yield from tables if shard is None else [pa.concat_tables(tables).combine_chunks()]
+        pa.default_memory_pool().release_unused()
 
 
 def _pack_chunks(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +151,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held and (batch is None or n_bytes >= CHUNK_BYTES):
             chunk, held, n_bytes = pa.Table.from_batches(held).combine_chunks(), [], 0
             yield from chunk.to_batches()
+            pa.default_memory_pool().release_unused()
         if batch is not None:
             held.append(batch)
             n_bytes += batch.nbytes

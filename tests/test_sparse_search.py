@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.operators import block_join, hub_merge, nearest, parcels, votes
+from matinee.operators import block_join, block_scan, hub_merge, nearest, parcels, votes
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.sparse import dot_products
 from matinee.operators.votes import most_voted
@@ -275,3 +275,15 @@ def test_longer_histories_do_not_multiply_the_copies_of_a_posting_list():
         return block_join.JoinSize(cells, cells, cells * history, history, 0, 20, 0).n_blocks(12)
 
     assert n_blocks(50) == n_blocks(5) < 25
+
+
+def test_uncertain_pairs_leave_a_task_instead_of_piling_up(monkeypatch):
+    monkeypatch.setattr(block_scan, "SPARE_PAIRS", 20)
+    held = {"vector": [0.0], "held_norm": 1.0, "held_count": 1}
+    entry = {"feature": 0, "weight": 0.5}
+    query = pa.Table.from_pylist([{"query_id": 0, "k": 2, "slices": 1} | entry | held])
+    matches = [{"match_id": match, "entries": [entry]} | held for match in range(500)]
+    shards = (pa.Table.from_pylist(matches[at::50]) for at in range(50))
+    parts = list(block_scan.scan_shards(query, shards, ["weight"], Rule()))
+    assert sorted(pa.concat_tables(parts)["match_id"].to_pylist()) == list(range(500))
+    assert max(map(len, parts)) < 50
