@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import select_as
-from matinee.functions.ratings import MAX_RATING, MIN_LIKE, PAIR, has_ids, is_like
+from matinee.functions.ratings import MAX_RATING, MIN_LIKE, has_ids, is_like
 from matinee.operators import nearest
 from matinee.operators.content_index import ContentIndex
+from matinee.operators.matrix import by_pair
 from matinee.operators.ranking import top_k
 from matinee.operators.shortlists import Vectors, settle
 from matinee.operators.sorted_access import FEW, shortlists
@@ -38,10 +39,8 @@ def viewing_history(ratings: DataFrame, min_rating: float | Column = MIN_LIKE) -
     """Every movie that a user has any row for, with its ``n_likes`` and their summed ``weight``."""
     liked = is_like(min_rating)
     weight = F.sum(F.when(liked, F.col("rating") / MAX_RATING).otherwise(0.0))
-    return (
-        ratings.where(has_ids())
-        .groupBy(*PAIR)
-        .agg(F.count_if(liked).alias("n_likes"), weight.alias("weight"))
+    return by_pair(ratings, has_ids()).agg(
+        F.count_if(liked).alias("n_likes"), weight.alias("weight")
     )
 
 

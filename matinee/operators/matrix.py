@@ -5,26 +5,41 @@ A *cell* is a user's highest rating above 0 for a movie. The rating models learn
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR, is_on_scale, is_rated
 from matinee.functions.scores import norm
 
+# The rows that one task groups. Nearly each is a pair of its own, so they decide its memory.
+TASK_ROWS = 1_000_000
+
+
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition up to ``n_rows`` by ``keys``, so that larger input means more tasks, not larger."""
+    if n_rows <= TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / TASK_ROWS), cores), *keys)
+
+
+def by_pair(ratings: DataFrame, condition: Column | None = None) -> GroupedData:
+    """The rows that meet ``condition``, grouped by user and movie in tasks of bounded size."""
+    rows = ratings if condition is None else ratings.where(condition)
+    return spread(rows, ratings.count(), *PAIR).groupBy(*PAIR)
+
 
 def collapse(ratings: DataFrame, *more: Column) -> DataFrame:
     """The matrix: each pair's highest rating, 0 included, and the number of rows behind it."""
     highest = F.max("rating").alias("rating")
-    return (
-        ratings.where(is_on_scale())
-        .groupBy(*PAIR)
-        .agg(highest, F.count("*").alias("n_rows"), *more)
-    )
+    return by_pair(ratings, is_on_scale()).agg(highest, F.count("*").alias("n_rows"), *more)
 
 
 def rated_cells(ratings: DataFrame, *more: Column) -> DataFrame:
     """``user_id, movie_id, rating`` of every cell, and any further aggregates of its rows."""
-    return ratings.where(is_rated()).groupBy(*PAIR).agg(F.max("rating").alias("rating"), *more)
+    return by_pair(ratings, is_rated()).agg(F.max("rating").alias("rating"), *more)
 
 
 def raised_cells(stored: DataFrame, arriving: DataFrame) -> DataFrame:
