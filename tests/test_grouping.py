@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import content_lists, matrix
+from matinee.operators import content_lists, matrix, profiling
 from tests.support import assert_rows
 
 
@@ -24,7 +24,7 @@ def assert_bounded(group, monkeypatch):
 
 @pytest.mark.parametrize(
     "group",
-    [matrix.collapse, matrix.rated_cells, content_lists.viewing_history],
+    [matrix.collapse, matrix.rated_cells, profiling.pair_totals, content_lists.viewing_history],
 )
 def test_pairs_are_grouped_in_bounded_tasks(ratings, monkeypatch, group):
     assert_bounded(lambda: group(ratings), monkeypatch)
