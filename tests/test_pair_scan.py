@@ -3,6 +3,7 @@
 import pytest
 
 from matinee.operators import item_cf, pair_scan
+from matinee.operators.sparse import dot_products
 from tests.support import assert_rows, plan_of
 
 
@@ -29,6 +30,13 @@ def assert_same_in_blocks(compute, monkeypatch, block_rows):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("block_rows", [40, 400])
+def test_dot_products_of_whole_and_of_spread_vectors(vectors, pairs, monkeypatch, block_rows):
+    sides = [vectors.withColumnRenamed("id", key) for key in pair_scan.MATCH]
+    pairs = pairs.toDF(*pair_scan.MATCH)
+    assert_same_in_blocks(lambda: dot_products(pairs, *sides), monkeypatch, block_rows)
+
+
 def test_evidence_keeps_repeated_pairs_and_cells(vectors, pairs, monkeypatch):
     cells = vectors.union(vectors.where("feature = 3")).toDF("user_id", "movie_id", "rating")
     links = vectors.selectExpr("id movie_id", "1 rank", "feature neighbor_id", "weight similarity")
