@@ -2,62 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
+from matinee.functions.vectors import Ragged, batches_of, distinct, positions
+from matinee.operators import parcels
+from matinee.operators.pair_scan import Entries
 from matinee.operators.sparse import as_matches, with_similarity
-from matinee.scratch import materialize
+from matinee.scratch import materialize, materialize_counted
 
-# A user with more train cells than this is summed up by term instead of compared movie by movie.
+# A user with more cells than this is summed up by joins instead of within one task.
 MAX_PAIRED_HISTORY = 256
-# A document with more terms than this is never part of such a sum.
+# A document with more terms than this is never part of a sum by term.
 LONG_DOCUMENT = 1000
+# The cells that one task holds, and the vector entries that it opens and multiplies at a time.
+TASK_CELLS = 2_000_000
+SHARD_ENTRIES = 2_000_000
+TERMS_AT_ONCE = 100_000
 
 
 def content_predictions(test: DataFrame, train: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``user_id, movie_id, content``: the user's mean rating, weighted by similarity in content."""
-    heavy_users = materialize(
-        train.groupBy("user_id").count().where(F.col("count") > MAX_PAIRED_HISTORY)
-    )
-    # A long document is compared as a whole, so that it is not spelled out once per user.
-    short_documents = materialize(
-        vectors.groupBy("movie_id").count().where(F.col("count") <= LONG_DOCUMENT)
-    )
+    """``user_id, movie_id, content``: the user's mean rating, weighted by similarity in content.
 
-    def sort_out(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-        summed = cells.join(heavy_users, "user_id", "semi").join(
-            short_documents, "movie_id", "semi"
-        )
-        return summed, cells.join(summed, PAIR, "anti")
+    A user's rated movies are summed up by term, so the work grows with the cells, not their pairs.
+    """
+
+    def flags(rows: DataFrame, key: str, most: int, name: str) -> DataFrame:
+        large = rows.groupBy(key).count().where(F.col("count") > most)
+        return materialize(large.select(key, F.lit(True).alias(name)))
+
+    # The test cells are those without a rating.
+    both = train.select(*PAIR, "rating").unionByName(test.select(PAIR), allowMissingColumns=True)
+    cells, n_cells = materialize_counted(
+        both.join(flags(both, "user_id", MAX_PAIRED_HISTORY, "is_heavy"), "user_id", "left")
+        .join(flags(vectors, "movie_id", LONG_DOCUMENT, "is_long"), "movie_id", "left")
+        .fillna(False)
+    )
+    test, train = cells.where("rating IS NULL"), cells.where("rating IS NOT NULL")
 
     def pair_up(asked: DataFrame, rated: DataFrame) -> DataFrame:
         history = rated.select(*PAIR, "rating").toDF("user_id", "match_id", "rating")
         return asked.select(*PAIR).toDF("user_id", "query_id").join(history, "user_id")
 
-    (summed_test, paired_test), (summed_train, paired_train) = sort_out(test), sort_out(train)
-    pairs = pair_up(paired_test, train).union(pair_up(summed_test, paired_train))
-    by_movie = with_similarity(pairs, as_matches(vectors, "movie_id", "term")).select(
+    # A long document is compared as a whole, so that it is not spelled out once per user.
+    pairs = pair_up(test.where("is_long"), train).union(
+        pair_up(test.where("NOT is_long"), train.where("is_long"))
+    )
+    by_movie = with_similarity(materialize(pairs), as_matches(vectors, "movie_id", "term")).select(
         "user_id", "query_id", F.col("similarity") * F.col("rating"), "similarity"
     )
     profiles = (
-        summed_train.join(vectors, "movie_id")
+        train.where("is_heavy AND NOT is_long")
+        .join(vectors, "movie_id")
         .groupBy("user_id", "term")
         .agg(F.sum(F.col("weight") * F.col("rating")).alias("total"), F.sum("weight").alias("mass"))
     )
     by_term = (
-        summed_test.join(vectors, "movie_id")
+        test.where("is_heavy AND NOT is_long")
+        .join(vectors, "movie_id")
         .join(profiles, ["user_id", "term"])
         .select(*PAIR, F.col("weight") * F.col("total"), F.col("weight") * F.col("mass"))
     )
-    parts = by_movie.union(by_term).toDF(*PAIR, "total", "mass")
+
+    n_tasks = parcels.count_tasks(cells, n_cells, TASK_CELLS)
+    dealt = cells.where("NOT is_heavy AND NOT is_long").select(
+        *PAIR, "rating", parcels.task_of("user_id", n_tasks)
+    )
+    shards = "term", parcels.count_tasks(vectors, vectors.count(), SHARD_ENTRIES)
+    entries = vectors.select("movie_id", "term", "weight")
+    sent = parcels.send(entries, parcels.routes(dealt, "movie_id"), ["movie_id"], shards)
+    schema = "user_id bigint, movie_id bigint, total double, mass double"
+    parts = parcels.receive(dealt, sent, n_tasks, _sums_by_term, schema)
+    parts = parts.union(by_movie).union(by_term)
     return parts.groupBy(*PAIR).agg((F.sum("total") / F.sum("mass")).alias("content"))
 
 
+def _sums_by_term(cells: pa.Table, shards: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """``total`` and ``mass`` of the test cells of whole users. A shard holds whole terms."""
+    cells = cells.combine_chunks().sort_by("user_id")
+    _, user, counts = np.unique(cells["user_id"], return_inverse=True, return_counts=True)
+    firsts, movies = np.append(0, counts.cumsum()), pc.unique(cells["movie_id"])
+    movie, ratings = positions(cells["movie_id"], movies), cells["rating"].to_numpy()
+    is_test = np.isnan(ratings)
+    factors, sums = (np.nan_to_num(ratings), ~is_test), np.zeros((2, len(cells)))
+    for shard in shards:
+        items = Ragged(shard["entries"])
+        terms = items.items.field("term").dictionary_encode().indices.to_numpy()
+        entries = Entries(positions(shard["movie_id"], movies)[items.owner], terms, len(movies))
+        n_terms = int(terms.max()) + 1
+        for users in batches_of(np.bincount(user, entries.lengths[movie]), TERMS_AT_ONCE):
+            cell, term, row = entries.spell_out(movie[firsts[users.start] : firsts[users.stop]])
+            cell, weights = cell + firsts[users.start], items["weight"][row]
+            group = distinct((user[cell] - users.start) * n_terms + term)[1]
+            (asked,) = is_test[cell].nonzero()
+            for factor, total in zip(factors, sums):
+                profiles = np.bincount(group, weights * factor[cell])
+                np.add.at(total, cell[asked], weights[asked] * profiles[group[asked]])
+    found = pa.table([*cells.select(PAIR).columns, *sums], [*PAIR, "total", "mass"])
+    yield found.filter(sums[1] > 0)
+
+
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """``feature, coefficient, rmse`` with an intercept; no rows without data.
 
