@@ -70,7 +70,8 @@ def stream_user_item_matrix(
     def apply(arrived: DataFrame, batch: int) -> None:
         values = matrix.collapse(arrived, F.max("load_day").alias("last_load_day"))
         both = values.union(table.read_for(values).join(values, PAIR, "semi"))
-        merged = both.groupBy(*PAIR).agg(*[total(n).alias(n) for n, total in totals.items()])
+        pairs = matrix.spread(both, 2 * arrived.count(), *PAIR).groupBy(*PAIR)
+        merged = pairs.agg(*[total(n).alias(n) for n, total in totals.items()])
         table.upsert(merged, PAIR, batch)
 
     run(
