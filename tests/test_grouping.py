@@ -28,3 +28,8 @@ def assert_bounded(group, monkeypatch):
 )
 def test_pairs_are_grouped_in_bounded_tasks(ratings, monkeypatch, group):
     assert_bounded(lambda: group(ratings), monkeypatch)
+
+
+def test_genres_are_grouped_in_bounded_tasks(spark, ratings, monkeypatch):
+    movies = spark.range(1200).selectExpr("id movie_id", "'' title", "'Drama|War|Drama' genres")
+    assert_bounded(lambda: profiling.genre_affinity(ratings, movies), monkeypatch)
