@@ -185,4 +185,4 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
     head = ["match_id", *matches.drop("match_id", "feature", *PER_ROW).columns]
     shards = "match_id", parcels.count_tasks(matches, size.match_entries, SHARD_ENTRIES)
     sent = parcels.send(matches, parcels.routes(dealt, "feature"), head, shards)
-    return parcels.receive(dealt, sent, n_blocks, partial(scan_shards, **settings), schema)
+    return parcels.receive_packed(dealt, sent, n_blocks, partial(scan_shards, **settings), schema)

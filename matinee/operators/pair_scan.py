@@ -115,7 +115,7 @@ def _in_blocks(
     dealt = rows.select(*names, task)
     needs = parcels.routes(dealt.where(F.col("match_id").isNotNull()), "match_id")
     sent = parcels.send(matches, needs, ["match_id"])
-    return parcels.receive(dealt, sent, n_tasks, work, schema), (totals["slices"] or 1) > 1
+    return parcels.receive_packed(dealt, sent, n_tasks, work, schema), (totals["slices"] or 1) > 1
 
 
 def _joined(

@@ -28,6 +28,9 @@ MIN_TASK_ROWS = 100_000
 # The most rows that a task hands back at once.
 BATCH_ROWS = 65_536
 MASK_BITS = 64
+# The shards that a task opens before all others: its own rows, then notes on them.
+OWN, NOTES = -2, -1
+PARCELS = "task int, parcel binary"
 
 Work = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]]
 
@@ -50,6 +53,15 @@ def routes(dealt: DataFrame, key: str) -> DataFrame:
     return dealt.groupBy(key, word).agg(F.bit_or(bit).alias("mask"))
 
 
+def deal(rows: DataFrame, shard: int | None) -> DataFrame:
+    """The parcels that bring each row to its own ``task``, where a ``shard`` arrives as one table.
+
+    Narrow rows take a fraction of the room that they would take in a shuffle one by one.
+    """
+    packed = _without_null_arrays(rows).mapInArrow(_pack_by_task, PARCELS)
+    return packed.withColumn("shard", F.lit(shard).cast("int"))
+
+
 def send(
     records: DataFrame,
     to: DataFrame,
@@ -62,14 +74,18 @@ def send(
     row, or a few, with their other columns as its ``entries``. Given ``shards``, a column and a
     count, the records are dealt by that column, and each shard arrives as one table.
     """
-    routed, shard = records.join(to, to.columns[0]), F.lit(None).cast("int")
+    routed = records.join(to, to.columns[0])
     if shards:
-        routed, shard = routed.repartitionById(shards[1], task_of(*shards)), F.spark_partition_id()
+        return (
+            deal(routed.select("*", task_of(*shards)), 0)
+            .repartitionById(shards[1], "task")
+            .mapInArrow(partial(_pack_shard, head=list(head)), PARCELS)
+            .withColumn("shard", F.spark_partition_id())
+        )
     if len(head) < len(records.columns):
-        # Equal values side by side compress best.
-        routed = routed.sortWithinPartitions("word", head[0], *{"weight"} & set(records.columns))
-    packed = routed.mapInArrow(partial(_pack_chunks, head=list(head)), "task int, parcel binary")
-    return packed.withColumn("shard", shard)
+        routed = routed.sortWithinPartitions("word", *_packing_order(head, records.columns))
+    packed = routed.mapInArrow(partial(_pack_chunks, head=list(head)), PARCELS)
+    return packed.withColumn("shard", F.lit(None).cast("int"))
 
 
 def receive(
@@ -80,7 +96,6 @@ def receive(
     A null array arrives empty, as Spark takes quadratic time to turn a run of them into Arrow.
     """
     names = dealt.drop("task").columns
-    arrays = [name for name, kind in dealt.dtypes if kind.startswith("array")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rest = [], []
@@ -99,7 +114,28 @@ def receive(
         .repartitionById(n_tasks, "task")
         .sortWithinPartitions(F.when(F.col("parcel").isNotNull(), F.coalesce("shard", F.lit(0))))
         .drop("task")
-        .withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+        .transform(_without_null_arrays)
+        .mapInArrow(run, schema)
+    )
+
+
+def receive_packed(
+    dealt: DataFrame, parcels: DataFrame, n_tasks: int, work: Work, schema: str
+) -> DataFrame:
+    """`receive` for many small rows in ``dealt``, which travel in parcels too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None and first["shard"][0].as_py() == OWN:
+            tables = _opened(chain([first], batches))
+            for found in work(next(tables), tables):
+                yield from found.to_batches(BATCH_ROWS)
+
+    return (
+        deal(dealt, OWN)
+        .unionByName(parcels)
+        .repartitionById(n_tasks, "task")
+        .sortWithinPartitions(F.asc_nulls_last("shard"))
         .mapInArrow(run, schema)
     )
 
@@ -125,24 +161,62 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         pa.default_memory_pool().release_unused()
 
 
+def _without_null_arrays(rows: DataFrame) -> DataFrame:
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+
+
+def _packing_order(head: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Equal values side by side compress best."""
+    return [head[0], *{"weight"} & set(columns)]
+
+
+def _parcel(task: int, table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch({"task": pa.array([task], pa.int32()), "parcel": [pack(table)]})
+
+
+def _pack_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        tasks, rows = chunk["task"].to_numpy(), chunk.drop_columns("task")
+        groups = np.split(np.argsort(tasks, kind="stable"), np.bincount(tasks).cumsum())
+        for task, own in enumerate(groups):
+            if len(own):
+                yield _parcel(task, pa.table(rows.take(own)))
+
+
+def _pack_shard(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator[pa.RecordBatch]:
+    def records() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                yield from unpack(parcel).to_batches()
+
+    for chunk in _chunks(records()):
+        order = [(name, "ascending") for name in _packing_order(head, chunk.column_names)]
+        yield from _pack_chunk(chunk.sort_by(order), head)
+
+
 def _pack_chunks(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
-        words, masks = chunk["word"].to_numpy(), chunk["mask"].to_numpy().view(np.uint64)
-        owners = positions(chunk[head[0]], pc.unique(chunk[head[0]]))
-        body = [name for name in chunk.column_names if name not in (*head, "word", "mask")]
-        for word in np.unique(words).tolist():
-            bits = np.where(words == word, masks, 0)
-            named = int(np.bitwise_or.reduce(bits))
-            for bit in (bit for bit in range(MASK_BITS) if named >> bit & 1):
-                rows = np.flatnonzero(bits & np.uint64(1 << bit) != 0)
-                starts = np.flatnonzero(np.diff(owners[rows], prepend=-1))
-                table = pa.table(chunk.select(head).take(rows[starts]))
-                if body:
-                    fields = {name: chunk[name].take(rows) for name in body}
-                    entries = nested(np.diff(starts, append=len(rows)), **fields)
-                    table = table.append_column("entries", entries)
-                task = pa.array([word * MASK_BITS + bit], pa.int32())
-                yield pa.record_batch({"task": task, "parcel": [pack(table)]})
+        yield from _pack_chunk(chunk, head)
+
+
+def _pack_chunk(chunk: pa.RecordBatch, head: list[str]) -> Iterator[pa.RecordBatch]:
+    words, masks = chunk["word"].to_numpy(), chunk["mask"].to_numpy().view(np.uint64)
+    owners = positions(chunk[head[0]], pc.unique(chunk[head[0]]))
+    body = [name for name in chunk.column_names if name not in (*head, "word", "mask")]
+    heads = pa.table(chunk.select(head).take(np.unique(owners, return_index=True)[1]))
+    for word in np.unique(words).tolist():
+        bits = np.where(words == word, masks, 0)
+        named = int(np.bitwise_or.reduce(bits))
+        for bit in (bit for bit in range(MASK_BITS) if named >> bit & 1):
+            rows = np.flatnonzero(bits & np.uint64(1 << bit) != 0)
+            starts = np.flatnonzero(np.diff(owners[rows], prepend=-1))
+            table = heads.take(owners[rows[starts]])
+            if body:
+                fields = {name: chunk[name].take(rows) for name in body}
+                entries = nested(np.diff(starts, append=len(rows)), **fields)
+                table = table.append_column("entries", entries)
+            yield _parcel(word * MASK_BITS + bit, table)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
