@@ -82,3 +82,22 @@ def test_new_raters_of_the_hit_reopen_hardly_any_list(spark):
     state, n_open = deliver_to(spark, state, before, after)
     assert_sound(state, after)
     assert n_open <= 3
+
+
+def test_a_large_delivery_is_not_spelled_out_into_all_its_pairs(spark, monkeypatch):
+    counted, pair_up = [], reserves.product_changes
+
+    def counting(changed):
+        counted.append((changes := pair_up(changed)).count())
+        return changes
+
+    monkeypatch.setattr(reserves, "product_changes", counting)
+    rng = np.random.default_rng(4)
+    before = np.vstack([site(rng), np.zeros((30, 80))])
+    after = before.copy()
+    after[150:, 10:30] = rng.choice([1.0, 3.0, 5.0], (30, 20))
+    after[150, 0] = after[3, 50] = 5
+    state = materialize(reserves.build(cells_of(spark, before)))
+    state, n_open = deliver_to(spark, state, before, after)
+    assert_sound(state, after)
+    assert 0 < sum(counted) < 30 * 20 and n_open < 60
