@@ -17,11 +17,16 @@ weights. Optional columns:
              absent. It adds ``dense`` to the score and ``dense_shared`` to the shared features.
 ``held_norm``, ``held_count``
              likewise; the length and size of a part that is held back from the join.
+``norm``     likewise; it divides the id's weights. Ratings compress far better before that.
+
+The columns that are equal on all rows of an id are best left to a function ``describe(rows, key)``
+that adds them. They then travel once per id and task, not with every entry.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -54,6 +59,8 @@ MAX_BLOCK_PRODUCTS = 500_000_000
 
 DENSE = ["dense", "dense_shared"]
 
+Describe = Callable[[DataFrame, str], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class JoinSize:
@@ -97,7 +104,9 @@ def measure(queries: DataFrame, matches: DataFrame) -> JoinSize:
     return JoinSize(*[total or 0 for total in totals.first()])
 
 
-def contenders(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
+def contenders(
+    queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule, describe: Describe = None
+) -> DataFrame:
     """A superset of every query's best ``k`` pairs, with their sums. ``ranked`` finishes them."""
     if size.query_entries * (size.longest_list + 1) > BLOCK_ENTRIES * QUERY_SHARE:
         slices = F.ceil(F.count("*") * SLICES_PER_BLOCK / (BLOCK_ENTRIES * QUERY_SHARE))
@@ -110,8 +119,8 @@ def contenders(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rul
         size = replace(size, places=totals["places"])
         if totals["slices"] > 1:
             large = materialize(sized.where("slices > 1").drop("places"))
-            return _scan_in_slices(queries, matches, large, size, rule)
-    return _scan(queries.withColumn("slices", F.lit(1)), matches, size, rule)
+            return _scan_in_slices(queries, matches, large, size, rule, describe)
+    return _scan(queries.withColumn("slices", F.lit(1)), matches, size, rule, describe)
 
 
 def ranked(pairs: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
@@ -146,11 +155,16 @@ def without_excluded(pairs: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def _scan_in_slices(
-    queries: DataFrame, matches: DataFrame, large: DataFrame, size: JoinSize, rule: Rule
+    queries: DataFrame,
+    matches: DataFrame,
+    large: DataFrame,
+    size: JoinSize,
+    rule: Rule,
+    describe: Describe,
 ) -> DataFrame:
     """Spread the ``large`` queries over several blocks, and add up their partial sums."""
     sliced = queries.join(large, "query_id", "left").fillna({"slices": 1})
-    parts = _scan(sliced, matches, size, rule).drop("rank")
+    parts = _scan(sliced, matches, size, rule, describe).drop("rank")
     # Every slice carries the whole dense part, which must count once.
     totals = [
         (F.max if name in DENSE else F.sum)(name).alias(name)
@@ -159,13 +173,15 @@ def _scan_in_slices(
     return without_excluded(parts.groupBy(*MATCH, "k").agg(*totals), sliced.where("slices > 1"))
 
 
-def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
+def _scan(
+    queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule, describe: Describe
+) -> DataFrame:
     n_blocks = size.n_blocks(queries.sparkSession.sparkContext.defaultParallelism)
-    row = F.xxhash64(*[name for name in ("feature", "exclude") if name in queries.columns])
-    block = parcels.task_of("query_id", n_blocks, F.pmod(row, "slices"))
-    dealt = queries.where(F.col("k") > 0).withColumn("task", block)
+    dealt = _dealt(queries.where(F.col("k") > 0), n_blocks)
+    asked = describe(dealt, "query_id") if describe else dealt
+    listed = describe(matches, "match_id") if describe else matches
 
-    types = dict(queries.dtypes + matches.dtypes)
+    types = dict(asked.dtypes + listed.dtypes)
     sums = ["weight", "shared"]
     sums += ["mass"] if "mass" in types else []
     sums += DENSE if "vector" in types else []
@@ -178,11 +194,38 @@ def _scan(queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule) ->
 
     if size.match_entries <= min(BROADCAST_ENTRIES, size.products / n_blocks) and n_blocks > 1:
         # Every block would ask for most of the lists anyway.
-        lists = matches.groupBy(F.col("feature").alias("listed")).agg(
-            F.collect_list(F.struct(*matches.drop("feature").columns)).alias("entries")
+        lists = listed.groupBy(F.col("feature").alias("listed")).agg(
+            F.collect_list(F.struct(*listed.drop("feature").columns)).alias("entries")
         )
-        return run_tasks_sharing(dealt, lists, n_blocks, partial(scan_block, **settings), schema)
+        return run_tasks_sharing(asked, lists, n_blocks, partial(scan_block, **settings), schema)
+    work = partial(scan_shards, **settings)
+    return _stream(dealt, n_blocks, matches, size, describe, work, schema)
+
+
+def _dealt(queries: DataFrame, n_blocks: int) -> DataFrame:
+    row = F.xxhash64(*[name for name in ("feature", "exclude") if name in queries.columns])
+    return queries.select("*", parcels.task_of("query_id", n_blocks, F.pmod(row, "slices")))
+
+
+def _stream(
+    dealt: DataFrame,
+    n_blocks: int,
+    matches: DataFrame,
+    size: JoinSize,
+    describe: Describe,
+    work: parcels.Work,
+    schema: str,
+) -> DataFrame:
+    """Call ``work`` with each block of queries and the shards of the lists that it needs."""
     head = ["match_id", *matches.drop("match_id", "feature", *PER_ROW).columns]
     shards = "match_id", parcels.count_tasks(matches, size.match_entries, SHARD_ENTRIES)
-    sent = parcels.send(matches, parcels.routes(dealt, "feature"), head, shards)
-    return parcels.receive_packed(dealt, sent, n_blocks, partial(scan_shards, **settings), schema)
+    notes = describe(matches.select("match_id").distinct(), "match_id") if describe else None
+
+    def run(blocks: DataFrame, n_tasks: int) -> DataFrame:
+        sent = parcels.send(matches, parcels.routes(blocks, "feature"), head, shards, notes)
+        if describe:
+            ids = blocks.select("query_id", "task").distinct()
+            sent = sent.union(parcels.deal(describe(ids, "query_id"), parcels.NOTES))
+        return parcels.receive_packed(blocks, sent, n_tasks, work, schema)
+
+    return run(dealt, n_blocks)

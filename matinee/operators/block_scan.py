@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ PRODUCTS_AT_ONCE = 48_000
 # The most pairs that a task holds beyond the places of its lists.
 SPARE_PAIRS = 500_000
 PER_ROW = {"weight", "mass", "shared"}
+PER_ID = {"k", "slices", "bar", "norm", "vector", "held_norm", "held_count"}
 
 Columns = dict[str, np.ndarray]
 
@@ -43,16 +44,27 @@ class Side:
         self.number = positions(table[key], self.ids)
         names = set(table.column_names)
         self.per_row = {name: table[name].to_numpy() for name in names & PER_ROW}
-        is_first = np.zeros(len(table), bool)
-        is_first[np.unique(self.number, return_index=True)[1]] = True
-        first = table.filter(is_first).take(np.argsort(self.number[is_first]))
-        constants = names & {"k", "slices", "bar", "held_norm", "held_count"}
-        self.per_id = {name: first[name].to_numpy() for name in constants}
+        self.per_id = {}
+        self.describe(table, self.number)
+
+    def describe(self, table: pa.Table, number: np.ndarray) -> None:
+        """Take what holds for a whole id from the first row of ``table`` with its ``number``."""
+        names = set(table.column_names) & PER_ID
+        first = table.select(list(names)).take(np.unique(number, return_index=True)[1])
+        self.per_id |= {name: first[name].to_numpy() for name in names - {"vector"}}
         if "vector" in names:
             vectors = as_matrix(first["vector"])
             self.per_id["vector"] = np.nan_to_num(vectors)
             self.per_id["present"] = np.packbits(~np.isnan(vectors), axis=1)
 
+    def scaled(self) -> Side:
+        """This side with its weights divided by their id's ``norm``, if it has one."""
+        if "norm" not in self.per_id:
+            return self
+        side, norms = copy(self), self.per_id["norm"][self.number]
+        side.per_row = self.per_row | {"weight": self.per_row["weight"] / norms}
+        return side
+
     def only(self, rows: np.ndarray) -> Side:
         """These rows, in this order, under the same numbers."""
         part = copy(self)
@@ -198,7 +210,8 @@ class Leaders:
 def scan_block(asked: pa.Table, lists: pa.Table, columns: list[str], rule: Rule) -> pa.Table:
     """``query_id, match_id, k, rank`` and the ``columns`` of the block's contending pairs."""
     entries = pa.RecordBatch.from_struct_array(lists["entries"].combine_chunks().flatten())
-    queries, matches = Side(asked, "query_id"), Side(pa.table(entries), "match_id")
+    queries = Side(asked, "query_id").scaled()
+    matches = Side(pa.table(entries), "match_id").scaled()
     list_of = positions(asked["feature"], lists["listed"].combine_chunks())
     lengths = pc.list_value_length(lists["entries"]).to_numpy()
     excluded = np.full(len(asked), -1)
@@ -213,7 +226,7 @@ def scan_shards(
     asked: pa.Table, shards: Iterator[pa.Table], columns: list[str], rule: Rule
 ) -> Iterator[pa.Table]:
     """`scan_block` for matches that come in ``shards``, each with all their ``entries``."""
-    queries, features = Side(asked, "query_id"), pc.unique(asked["feature"])
+    (queries, shards), features = _with_notes(asked, shards), pc.unique(asked["feature"])
     by_query = _sorting(queries.number)
     queries, list_of = queries.only(by_query), positions(asked["feature"], features)[by_query]
     if has_exclusions := "exclude" in asked.column_names:
@@ -242,6 +255,15 @@ def scan_shards(
         yield _with_ids(found, queries, columns)
 
 
+def _with_notes(asked: pa.Table, received: Iterator[pa.Table]) -> tuple[Side, Iterator[pa.Table]]:
+    """The queries, described by the first table if that is about them, and the other tables."""
+    queries, first = Side(asked, "query_id"), list(islice(received, 1))
+    if first and "query_id" in first[0].column_names:
+        notes = first.pop()
+        queries.describe(notes, positions(notes["query_id"], queries.ids))
+    return queries.scaled(), chain(iter(first), received)
+
+
 def _inverted(shard: pa.Table, features: pa.Array) -> tuple[Side, np.ndarray]:
     """The entries of a shard as one list for each of the ``features``, and the lists' lengths."""
     entries = Ragged(shard["entries"])
@@ -250,7 +272,7 @@ def _inverted(shard: pa.Table, features: pa.Array) -> tuple[Side, np.ndarray]:
     matches = Side(shard.drop_columns("entries"), "match_id").only(entries.owner[order])
     names = PER_ROW & {field.name for field in entries.items.type}
     matches.per_row = {name: entries[name][order] for name in names}
-    return matches, np.bincount(listed, minlength=len(features))
+    return matches.scaled(), np.bincount(listed, minlength=len(features))
 
 
 def _sorting(numbers: np.ndarray) -> np.ndarray:

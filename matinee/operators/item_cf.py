@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.columns import select_as
 from matinee.functions.ratings import PAIR
-from matinee.functions.scores import weighted_mean
+from matinee.functions.scores import norm, weighted_mean
 from matinee.operators import pair_scan
 from matinee.operators.nearest import approximate_matches, best_matches
 from matinee.operators.sparse import as_matches, as_queries, unit_length
@@ -30,22 +30,27 @@ def movie_vectors(cells: DataFrame) -> DataFrame:
     return unit_length(cells, "movie_id", "rating").select(*PAIR, "weight")
 
 
+def movie_norms(cells: DataFrame) -> DataFrame:
+    """``movie_id, norm``: the length of each movie's ratings, where it is above 0."""
+    norms = cells.groupBy("movie_id").agg(norm("rating").alias("norm"))
+    return materialize(norms.where(F.col("norm") > 0))
+
+
 def neighbors(cells: DataFrame, k: int = NEIGHBORS, include_self: bool = True) -> DataFrame:
     """Every movie's ``k`` closest movies, of which it is itself the first if ``include_self``."""
     if k < 1:
         raise ValueError("k must be at least 1.")
 
     def search() -> DataFrame:
-        vectors = materialize(movie_vectors(cells))
+        vectors, norms = cells.withColumn("weight", F.col("rating")), movie_norms(cells)
         others = select_as(
-            best_matches(*_search(vectors, k - include_self)),
+            best_matches(*_search(vectors, k - include_self), norms=norms),
             movie_id="query_id",
             rank="rank",
             neighbor_id="match_id",
             similarity=F.least("score", F.lit(1.0)),
         )
-        movies = vectors.select("movie_id").distinct()
-        return _after_self(others, movies) if include_self else others
+        return _after_self(others, norms) if include_self else others
 
     return distill(cells.sparkSession, search)
 

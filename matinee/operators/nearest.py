@@ -18,6 +18,7 @@ The result is exact. ``approximate_matches`` gives that up for a fixed cost per
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from matinee.operators.block_join import (
 )
 from matinee.operators.block_scan import Rule
 from matinee.operators.ranking import top_k
-from matinee.operators.sparse import MATCH, dot_products, fingerprint
+from matinee.operators.sparse import MATCH, divided, dot_products, fingerprint, with_norm
 from matinee.scratch import materialize, materialize_counted, side_by_side
 
 # A summary has the exact weights of so many of the commonest features, and the length of the rest.
@@ -47,19 +48,26 @@ FEW_QUERIES = 256
 
 
 def best_matches(
-    queries: DataFrame, matches: DataFrame, *, min_score: float = 0.0, min_shared: int = 1
+    queries: DataFrame,
+    matches: DataFrame,
+    *,
+    min_score: float = 0.0,
+    min_shared: int = 1,
+    norms: DataFrame | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best matches: ``query_id, match_id, k, score, shared, rank``.
 
     The inputs are those of ``block_join`` and should be cheap to scan again. A match must score
     above ``min_score`` and share ``min_shared`` features; ties go to the lower ``match_id``.
+    ``norms`` give every id of both sides a length above 0, by which its weights are divided.
     """
     size = measure(queries, matches)
     rule = Rule(min_score, min_shared, signed=size.lowest_weight < 0)
     if size.longest_posting <= block_join.MAX_POSTING:
-        return ranked(contenders(queries, matches, size, rule), size, rule)
+        describe = None if norms is None else partial(with_norm, norms=norms)
+        return ranked(contenders(queries, matches, size, rule, describe), size, rule)
 
-    held = _hold_back(queries, matches, block_join.MAX_POSTING)
+    held = _hold_back(queries, matches, block_join.MAX_POSTING, norms)
     found = ranked(_first_pass(queries, matches, held, size, rule), size, rule)
     if held.n_features < min_shared:
         return found
@@ -70,6 +78,8 @@ def best_matches(
         return found
     lengths = materialize(rivals.select("query_id", "k").distinct())
     scored = dot_products(rivals.select(*MATCH), queries, matches).join(lengths, "query_id")
+    for key in MATCH:
+        scored = divided(scored, key, norms, "score")
     pairs = found.drop("rank").unionByName(scored).withColumnRenamed("score", "weight")
     return ranked(pairs, size, rule)
 
@@ -102,20 +112,23 @@ def approximate_matches(queries: DataFrame, matches: DataFrame, k: int, depth: i
         lambda: [row.feature for row in holders.take(CARRIED)],
     )
     is_carried = F.col("feature").isin(carried)
+    weights, absent = _carried_weights(carried)
+
+    def summarized(vectors: DataFrame, key: str) -> DataFrame:
+        return materialize(vectors.where(is_carried).groupBy(key).agg(weights))
 
-    def described(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
-        weights, absent = _carried_weights(carried)
-        summaries = materialize(vectors.where(is_carried).groupBy(key).agg(weights))
-        return rows.join(summaries, key, "left").withColumn("vector", F.coalesce("vector", absent))
+    def describe(rows: DataFrame, key: str) -> DataFrame:
+        known = rows.join(summaries[MATCH.index(key)], key, "left")
+        return known.withColumn("vector", F.coalesce("vector", absent))
 
     asked = queries.withColumn("k", F.lit(2 * k))
     offered = champions.withColumn("weight", F.when(is_carried, 0.0).otherwise(F.col("weight")))
-    *sides, size = side_by_side(
-        lambda: described(asked, queries, "query_id"),
-        lambda: described(offered, matches, "match_id"),
+    *summaries, size = side_by_side(
+        lambda: summarized(queries, "query_id"),
+        lambda: summarized(matches, "match_id"),
         lambda: measure(asked, offered),
     )
-    shortlist = materialize(contenders(*sides, size, Rule()).select(*MATCH))
+    shortlist = materialize(contenders(asked, offered, size, Rule(), describe).select(*MATCH))
     return top_k(dot_products(shortlist, queries, matches), ["query_id"], "score", "match_id", k)
 
 
@@ -152,15 +165,19 @@ class _HeldBack:
     carried: list
     queries: _HeldPart
     matches: _HeldPart
+    norms: DataFrame | None
+
+    def describe(self, rows: DataFrame, key: str) -> DataFrame:
+        part = self.queries if key == self.queries.key else self.matches
+        return with_norm(part.describe(rows), key, self.norms)
 
     def contenders(self, queries: DataFrame, matches: DataFrame, rule: Rule) -> DataFrame:
-        size = measure(queries, matches)
-        return contenders(
-            self.queries.describe(queries), self.matches.describe(matches), size, rule
-        )
+        return contenders(queries, matches, measure(queries, matches), rule, self.describe)
 
 
-def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
+def _hold_back(
+    queries: DataFrame, matches: DataFrame, limit: int, norms: DataFrame | None
+) -> _HeldBack:
     holders = matches.groupBy("feature").count()
     features, n_features = materialize_counted(holders.where(F.col("count") > limit))
     carried = [row.feature for row in features.orderBy(F.desc("count"), "feature").take(CARRIED)]
@@ -180,13 +197,12 @@ def _hold_back(queries: DataFrame, matches: DataFrame, limit: int) -> _HeldBack:
         commoner = Window.partitionBy(key).orderBy(F.desc("count"), "feature")
         reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commoner))
         depth = F.row_number().over(commoner)
-        entries = materialize(
-            vectors.join(features, "feature").withColumns({"reach": reach, "depth": depth})
-        )
+        held = divided(vectors.join(features, "feature"), key, norms)
+        entries = materialize(held.withColumns({"reach": reach, "depth": depth}))
         return _HeldPart(key, entries, materialize(entries.groupBy(key).agg(*summary)), when_empty)
 
     parts = side_by_side(lambda: part(queries, "query_id"), lambda: part(matches, "match_id"))
-    return _HeldBack(limit, n_features, features, carried, *parts)
+    return _HeldBack(limit, n_features, features, carried, *parts, norms)
 
 
 def _first_pass(

@@ -67,18 +67,23 @@ def send(
     to: DataFrame,
     head: Sequence[str],
     shards: tuple[str, int] | None = None,
+    notes: DataFrame | None = None,
 ) -> DataFrame:
     """The parcels that bring ``records`` to the tasks that the `routes` in ``to`` name.
 
     Records that agree in the first of the ``head`` columns must agree in all. They arrive as one
     row, or a few, with their other columns as its ``entries``. Given ``shards``, a column and a
-    count, the records are dealt by that column, and each shard arrives as one table.
+    count, the records are dealt by that column, and each shard arrives as one table. If that is
+    the first of the ``head``, ``notes`` with one row for each of its values add to the head.
     """
     routed = records.join(to, to.columns[0])
     if shards:
+        dealt = deal(routed.select("*", task_of(*shards)), 0)
+        if notes is not None:
+            dealt = dealt.union(deal(notes.select("*", task_of(*shards)), NOTES))
         return (
-            deal(routed.select("*", task_of(*shards)), 0)
-            .repartitionById(shards[1], "task")
+            dealt.repartitionById(shards[1], "task")
+            .sortWithinPartitions("shard")
             .mapInArrow(partial(_pack_shard, head=list(head)), PARCELS)
             .withColumn("shard", F.spark_partition_id())
         )
@@ -185,14 +190,19 @@ def _pack_by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _pack_shard(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator[pa.RecordBatch]:
+    notes = []
+
     def records() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for parcel in batch["parcel"]:
-                yield from unpack(parcel).to_batches()
+            for shard, parcel in zip(batch["shard"].to_pylist(), batch["parcel"]):
+                if shard == NOTES:
+                    notes.append(unpack(parcel))
+                else:
+                    yield from unpack(parcel).to_batches()
 
     for chunk in _chunks(records()):
         order = [(name, "ascending") for name in _packing_order(head, chunk.column_names)]
-        yield from _pack_chunk(chunk.sort_by(order), head)
+        yield from _pack_chunk(chunk.sort_by(order), head, notes)
 
 
 def _pack_chunks(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +210,18 @@ def _pack_chunks(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator
         yield from _pack_chunk(chunk, head)
 
 
-def _pack_chunk(chunk: pa.RecordBatch, head: list[str]) -> Iterator[pa.RecordBatch]:
+def _pack_chunk(
+    chunk: pa.RecordBatch, head: list[str], notes: Sequence[pa.Table] = ()
+) -> Iterator[pa.RecordBatch]:
     words, masks = chunk["word"].to_numpy(), chunk["mask"].to_numpy().view(np.uint64)
     owners = positions(chunk[head[0]], pc.unique(chunk[head[0]]))
     body = [name for name in chunk.column_names if name not in (*head, "word", "mask")]
     heads = pa.table(chunk.select(head).take(np.unique(owners, return_index=True)[1]))
+    if notes:
+        known = pa.concat_tables(notes)
+        at = positions(heads[head[0]], known[head[0]].combine_chunks())
+        for name in known.drop_columns(head[0]).column_names:
+            heads = heads.append_column(name, known[name].take(at))
     for word in np.unique(words).tolist():
         bits = np.where(words == word, masks, 0)
         named = int(np.bitwise_or.reduce(bits))

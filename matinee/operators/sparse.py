@@ -50,6 +50,18 @@ def unit_length(rows: DataFrame, key: str, value: str, min_norm: float = 0.0) ->
     return rows.join(norms, key).withColumn("weight", F.col(value) / F.col("_norm")).drop("_norm")
 
 
+def with_norm(rows: DataFrame, key: str, norms: DataFrame | None) -> DataFrame:
+    """Add the ``norm`` of each row's ``key``, if there are ``norms`` (an id and its length)."""
+    return rows if norms is None else rows.join(norms.toDF(key, "norm"), key)
+
+
+def divided(rows: DataFrame, key: str, norms: DataFrame | None, value: str = "weight") -> DataFrame:
+    """Divide ``value`` by the norm of each row's ``key``, if there are ``norms``."""
+    if norms is None:
+        return rows
+    return with_norm(rows, key, norms).withColumn(value, F.col(value) / F.col("norm")).drop("norm")
+
+
 def shared_features(pairs: DataFrame, queries: DataFrame, matches: DataFrame) -> DataFrame:
     """The features that each (``query_id``, ``match_id``) pair shares, with their ``product``.
 

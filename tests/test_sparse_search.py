@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from matinee.operators import block_join, block_scan, hub_merge, nearest, parcels, votes
 from matinee.operators.block_scan import Rule, scan_block
@@ -287,3 +288,22 @@ def test_uncertain_pairs_leave_a_task_instead_of_piling_up(monkeypatch):
     parts = list(block_scan.scan_shards(query, shards, ["weight"], Rule()))
     assert sorted(pa.concat_tables(parts)["match_id"].to_pylist()) == list(range(500))
     assert max(map(len, parts)) < 50
+
+
+def test_norms_and_summaries_travel_apart_from_the_entries(spark, tight_limits, monkeypatch):
+    sent, send = set(), parcels.send
+
+    def recording(records, *rest):
+        sent.update(records.columns)
+        return send(records, *rest)
+
+    monkeypatch.setattr(parcels, "send", recording)
+    monkeypatch.setattr(block_join, "BROADCAST_ENTRIES", 0)
+    sides = random_sides(8, [0.25, 0.5, 1.0])
+    norms = spark.range(-5, 60).selectExpr("id", "pow(2, pmod(id, 3)) norm")
+    stretched = [
+        spark.createDataFrame(side).withColumn("weight", F.expr(f"weight * pow(2, pmod({key}, 3))"))
+        for side, key in zip(sides, ("query_id", "match_id"))
+    ]
+    assert_rows(nearest.best_matches(*stretched, norms=norms).select(*RESULT), brute_force(*sides))
+    assert sent == {"match_id", "feature", "weight", "shared"}
