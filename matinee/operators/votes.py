@@ -6,10 +6,10 @@ catalogue. Spelling that list out for all the hub's holders would pair most user
 so hubs are consulted only where they can matter: for the matches that got another vote, and for
 enough of their best matches to fill the query's list.
 
-The block join does that by itself for a single hub of moderate size. Otherwise sums of votes go
-through the threshold merge of `hub_merge`. Weighted means have no such threshold. For them, queries
-that hold the same hubs in the same proportions form a class, of which a rating scale allows only
-few, and the lists of those hubs are merged once per class.
+The block join does that by itself for a query with a single hub of moderate size. Otherwise sums of
+votes go through the threshold merge of `hub_merge`. Weighted means have no such threshold. For
+them, queries that hold the same hubs in the same proportions form a class, of which a rating scale
+allows only few, and the lists of those hubs are merged once per class.
 """
 
 from __future__ import annotations
@@ -37,19 +37,27 @@ def most_voted(queries: DataFrame, matches: DataFrame) -> DataFrame:
     if size.long_entries <= min(size.longest_posting, a_slice):
         sums = contenders(queries, matches, size, Rule())
     else:
-        sums = _sums_around_hubs(queries.where(F.col("k") > 0), matches, size.longest_list)
+        asked, hubs_fit = queries.where(F.col("k") > 0), size.long_entries <= a_slice
+        sums = _sums_around_hubs(asked, matches, size.longest_list, hubs_fit)
     return ranked(sums, size, Rule())
 
 
-def _sums_around_hubs(queries: DataFrame, matches: DataFrame, longest: int) -> DataFrame:
+def _sums_around_hubs(
+    queries: DataFrame, matches: DataFrame, longest: int, hubs_fit: bool
+) -> DataFrame:
+    """If the ``hubs_fit`` into a block, only the queries with several have their votes listed."""
     lengths = matches.groupBy("feature").count()
     hubs = materialize(lengths.where(F.col("count") > block_join.MAX_POSTING))
     voices = queries.drop("exclude").withColumnRenamed("weight", "voice")
-    held = materialize(voices.where(F.col("voice") > 0).join(hubs, "feature", "semi"))
+    held = voices.where(F.col("voice") > 0).join(hubs, "feature", "semi")
+    if hubs_fit:
+        held = held.join(held.groupBy("query_id").count().where("count > 1"), "query_id", "semi")
+    held = materialize(held)
     entries = materialize(matches.join(hubs, "feature", "semi"))
-    plain = queries.join(held, "query_id", "anti"), matches.join(hubs, "feature", "anti")
+    others = matches.join(hubs, "feature", "anti")
+    plain = materialize(queries.join(held, "query_id", "anti")), matches if hubs_fit else others
 
-    other_votes = materialize(voices.join(held, "query_id", "semi").join(plain[1], "feature"))
+    other_votes = materialize(voices.join(held, "query_id", "semi").join(others, "feature"))
     if "mass" in other_votes.columns:
         known = other_votes.select(*MATCH).union(queries.select("query_id", "exclude"))
         heads = _best_of_hubs(held, entries, known)

@@ -307,3 +307,28 @@ def test_norms_and_summaries_travel_apart_from_the_entries(spark, tight_limits,
     ]
     assert_rows(nearest.best_matches(*stretched, norms=norms).select(*RESULT), brute_force(*sides))
     assert sent == {"match_id", "feature", "weight", "shared"}
+
+
+def test_a_second_hub_does_not_spell_out_the_votes_of_those_with_one(spark, monkeypatch):
+    n_users, n_movies, written = 200, 100, []
+    rng, store = random.Random(9), votes.materialize
+
+    def counting(rows):
+        written.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(block_join, "MAX_POSTING", 50)
+    monkeypatch.setattr(votes, "materialize", counting)
+    queries = [
+        dict(zip(QUERIES.names, (user, feature, rng.choice([2.0, 4.0, 5.0]), 3, feature)))
+        for user in range(n_users)
+        for feature in [0, rng.randrange(2, n_movies), 1][: 3 if user < 4 else 2]
+    ]
+    matches = [
+        {"match_id": movie, "feature": feature, "weight": (weight := rng.random()), "mass": weight}
+        for movie in range(2, n_movies)
+        for feature in (0, 1, *rng.sample(range(2, n_movies), 15))
+    ]
+    sides = pa.Table.from_pylist(queries, QUERIES), pa.Table.from_pylist(matches)
+    assert_rows(most_voted(*map(spark.createDataFrame, sides)).select(*RESULT), brute_force(*sides))
+    assert max(written) <= len(queries)
