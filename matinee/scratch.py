@@ -23,7 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.session import writing
+from matinee.session import COMPRESSION, writing
 from matinee.sources.files import Location
 
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
     with writing(rows.sparkSession):
-        rows.write.mode("errorifexists").parquet(path)
+        rows.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = path
     return stored

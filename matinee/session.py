@@ -27,6 +27,9 @@ WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# The Parquet codec of all that the library stores.
+COMPRESSION = "zstd"
+
 _lock = Lock()
 _writers: Counter[SparkSession] = Counter()
 _own_settings: dict[SparkSession, dict[str, str]] = {}

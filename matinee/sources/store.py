@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.session import writing
+from matinee.session import COMPRESSION, writing
 from matinee.sources.files import Location
 
 # Beyond so many parts, the newest are merged.
@@ -186,7 +186,7 @@ class Table:
             dealt = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
             writer = dealt.write.partitionBy("bucket")
         with writing(rows.sparkSession):
-            writer.parquet(folder.path)
+            writer.option("compression", COMPRESSION).parquet(folder.path)
         n_bytes = folder.size()
         if n_buckets or not self.bucket_by or n_bytes <= BUCKET_BYTES:
             return {"name": name, "n_bytes": n_bytes, "n_buckets": n_buckets or 1}

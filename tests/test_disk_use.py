@@ -2,6 +2,7 @@
 
 from matinee.operators import popularity
 from matinee.scratch import materialize
+from matinee.sources.store import Table
 from tests.support import assert_rows
 
 
@@ -11,3 +12,9 @@ def test_everyones_exclusions_are_narrowed_once_to_the_users_who_walk_the_chart(
     lists = popularity.most_popular(spark.range(2).toDF("user_id"), chart, excluded, 1)
     assert_rows(lists, [(0, 1, 1), (1, 1, 0)])
     assert not set(lists.inputFiles()) & set(excluded.inputFiles())
+
+
+def test_intermediate_results_and_tables_are_tightly_compressed(spark, tmp_path):
+    for store in (materialize, Table(spark, tmp_path / "table").replace):
+        files = store(spark.range(10)).inputFiles()
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
