@@ -126,10 +126,9 @@ def recommendation_cache_refresh(
     def entries(cells: DataFrame, links: DataFrame) -> DataFrame:
         return requests.cache_entries(users.select("user_id"), cells, links, top_n)
 
-    old, fresh = side_by_side(
-        lambda: cache.read_or_start(lambda: entries(*stages.early_model(work, cutoff))),
-        lambda: materialize(entries(stages.cells(work), stages.neighbors(work))),
-    )
+    # One model after the other, so that only one search has its shuffle files on disk.
+    old = cache.read_or_start(lambda: entries(*stages.early_model(work, cutoff)))
+    fresh = materialize(entries(stages.cells(work), stages.neighbors(work)))
     compared = users.join(fresh, "user_id").join(old.toDF("user_id", "earlier"), "user_id", "left")
     result = compared.select(
         "user_id",

@@ -1,9 +1,19 @@
 """Jobs keep no more on disk at a time than they need."""
 
-from matinee.operators import popularity
+from datetime import date
+
+from matinee.operators import item_cf, popularity
+from matinee.plans import maintenance
 from matinee.scratch import materialize
+from matinee.sources.schemas import TABLES
 from matinee.sources.store import Table
-from tests.support import assert_rows
+from tests.support import assert_rows, deliver
+
+RATINGS = [(user, movie, 4.0, 0, date(2024, 1, 1)) for user, movie in [(1, 1), (1, 2), (2, 1)]]
+
+
+def row_of(table, **values):
+    return tuple(values.get(name) for name in TABLES[table])
 
 
 def test_everyones_exclusions_are_narrowed_once_to_the_users_who_walk_the_chart(spark):
@@ -18,3 +28,20 @@ def test_intermediate_results_and_tables_are_tightly_compressed(spark, tmp_path)
     for store in (materialize, Table(spark, tmp_path / "table").replace):
         files = store(spark.range(10)).inputFiles()
         assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_the_cache_builds_its_two_models_one_after_the_other(spark, tmp_path, monkeypatch):
+    events, search = [], item_cf.neighbors
+
+    def recording(*settings):
+        events.append("begin")
+        links = search(*settings)
+        events.append("end")
+        return links
+
+    monkeypatch.setattr(item_cf, "neighbors", recording)
+    asked = row_of("list_requests", request_id=1, user_id=2, approach="cf")
+    folder = deliver(tmp_path, ratings=RATINGS, list_requests=[asked])
+    cache = maintenance.recommendation_cache_refresh(spark, folder, min_requests=1)
+    assert_rows(cache, [(2, 1, [2], False)])
+    assert events == ["begin", "end"] * 2
