@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from matinee.operators import parcels
+from matinee.operators import parcels, tasks
 from tests.support import assert_rows
 
 
@@ -25,3 +25,28 @@ def test_sharded_records_reach_tasks_beyond_the_first_mask(spark):
     sent = parcels.send(records, parcels.routes(dealt, "key"), ["key"], ("weight", 2))
     found = parcels.receive_packed(dealt, sent, parcels.MASK_BITS + 1, work, "key long, total long")
     assert_rows(found, [(0, 20), (1, 25), (0, 20)])
+
+
+def named_records(spark, monkeypatch):
+    """Six tasks look up the same 100 records. Returns how many each row saw, and all parcels."""
+    sent, send = [], parcels.send
+
+    def recording(*arguments):
+        sent.append(send(*arguments))
+        return sent[-1]
+
+    def work(own, records):
+        return pa.table({"id": own["id"], "n": [len(records)] * len(own)})
+
+    monkeypatch.setattr(parcels, "send", recording)
+    monkeypatch.setattr(tasks, "SHARED_ENTRIES", 0)
+    monkeypatch.setattr(tasks, "TASK_ENTRIES", 1000)
+    records = tasks.Records(spark.range(100).selectExpr("id key", "sequence(0, 9) list"), 1000)
+    rows, keys = spark.range(60), F.expr("sequence(0L, 99L)")
+    return records.run(rows, keys, 6000, work, "id long, n long"), sent
+
+
+def test_records_that_many_tasks_name_travel_in_parcels(spark, monkeypatch):
+    found, sent = named_records(spark, monkeypatch)
+    assert_rows(found, [(row, 100) for row in range(60)])
+    assert 6 <= sum(part.count() for part in sent) < 100
