@@ -6,7 +6,7 @@ import pytest
 
 from matinee.operators import nearest, reserves
 from matinee.scratch import materialize
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 PLACES, ROWS = 4, 8
 
@@ -101,3 +101,16 @@ def test_a_large_delivery_is_not_spelled_out_into_all_its_pairs(spark, monkeypat
     state, n_open = deliver_to(spark, state, before, after)
     assert_sound(state, after)
     assert 0 < sum(counted) < 30 * 20 and n_open < 60
+
+
+def test_the_first_search_scans_the_cells_without_joining_them_each_time(spark, monkeypatch):
+    plans, search = [], nearest.best_matches
+
+    def recording(*sides, **settings):
+        plans.extend(map(plan_of, sides))
+        return search(*sides, **settings)
+
+    monkeypatch.setattr(nearest, "best_matches", recording)
+    matrix = site(np.random.default_rng(5))
+    assert_sound(reserves.build(cells_of(spark, matrix)), matrix)
+    assert plans and not any("Join" in plan for plan in plans)
