@@ -7,7 +7,8 @@ from matinee.plans import maintenance
 from matinee.scratch import materialize
 from matinee.sources.schemas import TABLES
 from matinee.sources.store import Table
-from tests.support import assert_rows, deliver
+from matinee.streaming import scoring
+from tests.support import assert_rows, deliver, plan_of
 
 RATINGS = [(user, movie, 4.0, 0, date(2024, 1, 1)) for user, movie in [(1, 1), (1, 2), (2, 1)]]
 
@@ -45,3 +46,17 @@ def test_the_cache_builds_its_two_models_one_after_the_other(spark, tmp_path, mo
     cache = maintenance.recommendation_cache_refresh(spark, folder, min_requests=1)
     assert_rows(cache, [(2, 1, [2], False)])
     assert events == ["begin", "end"] * 2
+
+
+def test_a_batch_of_predictions_picks_its_users_cells_once(spark, tmp_path, monkeypatch):
+    plans, predict = [], item_cf.predict
+
+    def recording(pairs, cells, links):
+        plans.append(plan_of(cells))
+        return predict(pairs, cells, links)
+
+    monkeypatch.setattr(item_cf, "predict", recording)
+    asked = row_of("prediction_requests", request_id=7, user_id=2, movie_id=2)
+    folder = deliver(tmp_path, ratings=RATINGS, prediction_requests=[asked])
+    assert_rows(scoring.stream_cf_predictions(spark, folder), [(7, 2, 2, 4.0, 1)])
+    assert plans and not any("Join" in plan for plan in plans)
