@@ -220,6 +220,9 @@ def _stream(
     head = ["match_id", *matches.drop("match_id", "feature", *PER_ROW).columns]
     shards = "match_id", parcels.count_tasks(matches, size.match_entries, SHARD_ENTRIES)
     notes = describe(matches.select("match_id").distinct(), "match_id") if describe else None
+    if "mass" in matches.columns:
+        # A mass that repeats its weight travels as a null.
+        matches = matches.withColumn("mass", F.nullif("mass", "weight"))
 
     def run(blocks: DataFrame, n_tasks: int) -> DataFrame:
         sent = parcels.send(matches, parcels.routes(blocks, "feature"), head, shards, notes)

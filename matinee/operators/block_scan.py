@@ -272,6 +272,8 @@ def _inverted(shard: pa.Table, features: pa.Array) -> tuple[Side, np.ndarray]:
     matches = Side(shard.drop_columns("entries"), "match_id").only(entries.owner[order])
     names = PER_ROW & {field.name for field in entries.items.type}
     matches.per_row = {name: entries[name][order] for name in names}
+    if (mass := matches.per_row.get("mass")) is not None:
+        matches.per_row["mass"] = np.where(np.isnan(mass), matches.per_row["weight"], mass)
     return matches.scaled(), np.bincount(listed, minlength=len(features))
 
 

@@ -309,6 +309,20 @@ def test_norms_and_summaries_travel_apart_from_the_entries(spark, tight_limits,
     assert sent == {"match_id", "feature", "weight", "shared"}
 
 
+def test_a_mass_that_repeats_its_weight_is_not_sent_twice(spark, monkeypatch):
+    n_sent, send = [], parcels.send
+
+    def counting(records, *rest):
+        n_sent.append(records.where("mass IS NOT NULL").count())
+        return send(records, *rest)
+
+    monkeypatch.setattr(parcels, "send", counting)
+    monkeypatch.setattr(block_join, "BROADCAST_ENTRIES", 0)
+    sides = random_sides(11, [0.25, 0.5, 1.0], with_mass=True)
+    assert_rows(most_voted(*map(spark.createDataFrame, sides)).select(*RESULT), brute_force(*sides))
+    assert n_sent == [sum(row["mass"] != row["weight"] for row in sides[1].to_pylist())]
+
+
 def test_a_second_hub_does_not_spell_out_the_votes_of_those_with_one(spark, monkeypatch):
     n_users, n_movies, written = 200, 100, []
     rng, store = random.Random(9), votes.materialize
