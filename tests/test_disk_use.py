@@ -60,3 +60,19 @@ def test_a_batch_of_predictions_picks_its_users_cells_once(spark, tmp_path, monk
     folder = deliver(tmp_path, ratings=RATINGS, prediction_requests=[asked])
     assert_rows(scoring.stream_cf_predictions(spark, folder), [(7, 2, 2, 4.0, 1)])
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_links_are_joined_with_their_factors_once(spark, monkeypatch):
+    plans, vote = [], item_cf.most_voted
+
+    def recording(voters, endorsements):
+        plans.append(plan_of(endorsements))
+        return vote(voters, endorsements)
+
+    monkeypatch.setattr(item_cf, "most_voted", recording)
+    cells = spark.range(1).selectExpr("id user_id", "id movie_id", "4d rating")
+    links = spark.range(1, 4).selectExpr("id movie_id", "0L neighbor_id", "0.5d similarity")
+    factors = spark.range(1, 3).selectExpr("id movie_id", "(id - 1) * 2d factor")
+    lists = item_cf.recommend_boosted(cells, links, factors, 3)
+    assert_rows(lists, [(0, 1, 2, 4.0, 2.0, 8.0), (0, 2, 3, 4.0, 1.0, 4.0)])
+    assert plans and not any("Join" in plan for plan in plans)
