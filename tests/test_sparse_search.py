@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matinee.operators import block_join, block_scan, hub_merge, nearest, parcels, votes
+from matinee.operators import block_join, block_scan, hub_merge, nearest, pair_scan, parcels, votes
 from matinee.operators.block_scan import Rule, scan_block
 from matinee.operators.sparse import dot_products
 from matinee.operators.votes import most_voted
@@ -346,3 +346,27 @@ def test_a_second_hub_does_not_spell_out_the_votes_of_those_with_one(spark, monk
     sides = pa.Table.from_pylist(queries, QUERIES), pa.Table.from_pylist(matches)
     assert_rows(most_voted(*map(spark.createDataFrame, sides)).select(*RESULT), brute_force(*sides))
     assert max(written) <= len(queries)
+
+
+def test_many_blocks_get_their_lists_in_waves(spark, tight_limits, monkeypatch):
+    waves, receive = [], parcels.receive_packed
+
+    def recording(dealt, sent, n_tasks, *rest):
+        waves.append(n_tasks)
+        return receive(dealt, sent, n_tasks, *rest)
+
+    monkeypatch.setattr(parcels, "receive_packed", recording)
+    monkeypatch.setattr("matinee.operators.waves.WAVE_TASKS", 2)
+    monkeypatch.setattr(block_join, "BROADCAST_ENTRIES", 0)
+    sides = random_sides(10, [0.25, 0.5, 1.0])
+    queries, matches = map(spark.createDataFrame, sides)
+    size = block_join.measure(queries, matches)
+    found = block_join.ranked(block_join.contenders(queries, matches, size, Rule()), size, Rule())
+    expected = list(brute_force(*sides))
+    assert_rows(found.select(*RESULT), expected)
+    monkeypatch.setattr(pair_scan, "BLOCK_ROWS", (len(expected) + len(sides[0])) / 3.5)
+    assert_rows(
+        pair_scan.summed_products(found, queries, matches),
+        [(query, match, score, shared) for query, match, _, shared, score in expected],
+    )
+    assert waves == [2] * 4
