@@ -50,3 +50,10 @@ def test_records_that_many_tasks_name_travel_in_parcels(spark, monkeypatch):
     found, sent = named_records(spark, monkeypatch)
     assert_rows(found, [(row, 100) for row in range(60)])
     assert 6 <= sum(part.count() for part in sent) < 100
+
+
+def test_only_one_wave_of_copies_of_the_records_is_sent_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("matinee.operators.waves.WAVE_TASKS", 2)
+    found, sent = named_records(spark, monkeypatch)
+    assert_rows(found, [(row, 100) for row in range(60)])
+    assert [part.select("task").distinct().count() for part in sent] == [2, 2, 2]
