@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import content_lists, matrix, profiling
+from matinee.operators import content_lists, evaluation, matrix, profiling
 from tests.support import assert_rows
 
 
@@ -33,3 +33,23 @@ def test_pairs_are_grouped_in_bounded_tasks(ratings, monkeypatch, group):
 def test_genres_are_grouped_in_bounded_tasks(spark, ratings, monkeypatch):
     movies = spark.range(1200).selectExpr("id movie_id", "'' title", "'Drama|War|Drama' genres")
     assert_bounded(lambda: profiling.genre_affinity(ratings, movies), monkeypatch)
+
+
+def test_only_huge_histories_are_split_by_ranges(spark, monkeypatch):
+    ranged, number = [], evaluation.number_rows
+
+    def counting(rows, *arguments, **settings):
+        ranged.append(rows.count())
+        return number(rows, *arguments, **settings)
+
+    monkeypatch.setattr(evaluation, "number_rows", counting)
+    monkeypatch.setattr(matrix, "GROUP_ROWS", 10)
+    ratings = spark.range(25).selectExpr(
+        "id div 20 user_id", "id movie_id", "3d rating", "nullif(-id, -20) ts"
+    )
+    held_out = {0, 1, 2, 3, 21}
+    assert_rows(
+        evaluation.split_by_time(ratings, 5),
+        [(at // 20, at, 3.0, "test" if at in held_out else "train") for at in range(25)],
+    )
+    assert ranged == [20]
