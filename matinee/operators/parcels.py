@@ -145,6 +145,11 @@ def receive_packed(
     )
 
 
+def gathered(received: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Many small tables as fewer of bounded size."""
+    return map(pa.table, _chunks(batch for table in received for batch in table.to_batches()))
+
+
 def pack(table: pa.Table) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
     options.use_threads = False

@@ -5,17 +5,24 @@ The vocabulary is an ordinary table, so it needs neither a cap nor hashing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import text
+from matinee.functions.vectors import positions
+from matinee.operators import parcels
 from matinee.operators.sparse import unit_length
 from matinee.operators.stop_words import CLEAN, VECTOR, StopWords
 
 # The fewest and the most words in a term.
 NGRAM_RANGE = (1, 2)
+# The counts that one task weighs. Up to so many in all, plain joins are quicker.
+TASK_COUNTS = 1_000_000
 
 
 def clean(rows: DataFrame, key: Sequence[str], column: str, stop_words: StopWords) -> DataFrame:
@@ -78,9 +85,43 @@ def revised_vocabulary(
     )
 
 
-def vectors(counts: DataFrame, fitted: DataFrame, key: str) -> DataFrame:
-    """``key, term, tf, weight`` under the vocabulary ``fitted``."""
+def vectors(counts: DataFrame, fitted: DataFrame, key: str, n_counts: int = 0) -> DataFrame:
+    """``key, term, tf, weight`` under the vocabulary ``fitted``.
+
+    A caller whose every document fits a task may give ``n_counts``. Many counts then travel to
+    their terms and back in compressed parcels.
+    """
+    if n_counts > TASK_COUNTS:
+        return _vectors_in_blocks(counts.select(key, "term", "tf"), fitted, key, n_counts)
     raw = counts.join(fitted, "term").select(
         key, "term", "tf", (F.col("tf") * F.col("idf")).alias("raw")
     )
     return unit_length(raw, key, "raw").drop("raw")
+
+
+def _vectors_in_blocks(counts: DataFrame, fitted: DataFrame, key: str, n_counts: int) -> DataFrame:
+    """The counts stream past blocks of the vocabulary, and are scaled in blocks of documents."""
+    n_tasks = parcels.count_tasks(counts, n_counts, TASK_COUNTS)
+    n_blocks = parcels.count_tasks(fitted, fitted.count(), TASK_COUNTS)
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*counts.dtypes, ("weight", "double")])
+    by_term = parcels.task_of("term", n_blocks)
+    sent = parcels.deal(counts.select("*", by_term), None)
+    raw = parcels.receive_packed(
+        fitted.select("term", "idf", by_term), sent, n_blocks, _weighted, schema
+    )
+    dealt = raw.select("*", parcels.task_of(key, n_tasks))
+    return parcels.receive_packed(dealt, sent.limit(0), n_tasks, _scaled, schema)
+
+
+def _weighted(fitted: pa.Table, received: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    known, idf = fitted["term"].combine_chunks(), fitted["idf"].to_numpy()
+    for counts in parcels.gathered(received):
+        at = positions(counts["term"], known)
+        weight = counts["tf"].to_numpy() * idf[at]
+        yield counts.append_column("weight", pa.array(weight)).filter(at >= 0)
+
+
+def _scaled(rows: pa.Table, _: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    document, raw = positions(rows[0], pc.unique(rows[0])), rows["weight"].to_numpy()
+    weight = raw / np.sqrt(np.bincount(document, raw * raw))[document]
+    yield rows.drop_columns("weight").append_column("weight", pa.array(weight)).drop_null()

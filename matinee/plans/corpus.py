@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from matinee.functions.text import fold_accents
 from matinee.operators import tfidf
 from matinee.plans.workspace import Workspace
-from matinee.scratch import materialize
+from matinee.scratch import materialize_counted
+
+# The bytes of text whose terms one task counts.
+TASK_BYTES = 8_000_000
 
 
 def corpus_fold_accents(
@@ -39,12 +43,29 @@ def corpus_tfidf(
 ) -> DataFrame:
     """Give every text a unit TF-IDF vector of its words and word pairs."""
     work = Workspace(spark, data_dir, out_dir)
+    texts = work.read("documents")
+    n_documents, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     tokenized = tfidf.tokenize(_texts(work), ["doc_id"], "text", work.stop_words)
-    counts = materialize(tfidf.count_terms(tfidf.terms(tokenized, "doc_id", ngram_range), "doc_id"))
-    vocabulary = work.publish(
-        "corpus_vocabulary", tfidf.vocabulary(counts, work.read("documents").count())
+    tokenized = _by_document(tokenized, n_bytes or 0)
+    counts, n_counts = materialize_counted(
+        tfidf.count_terms(tfidf.terms(tokenized, "doc_id", ngram_range), "doc_id")
+    )
+    vocabulary = work.publish("corpus_vocabulary", tfidf.vocabulary(counts, n_documents))
+    weighted = tfidf.vectors(counts, vocabulary, "doc_id", n_counts)
+    return weighted.select("doc_id", "term", "tf", "weight")
+
+
+def _by_document(tokenized: DataFrame, n_bytes: int) -> DataFrame:
+    """Partition by ``doc_id``, so that terms are counted in bounded tasks without being shuffled.
+
+    The tokens travel as one text, which takes far less room than an array.
+    """
+    cores = tokenized.sparkSession.sparkContext.defaultParallelism
+    return (
+        tokenized.withColumn("tokens", F.array_join("tokens", " "))
+        .repartition(max(math.ceil(n_bytes / TASK_BYTES), cores), "doc_id")
+        .withColumn("tokens", F.array_remove(F.split("tokens", " "), ""))
     )
-    return tfidf.vectors(counts, vocabulary, "doc_id").select("doc_id", "term", "tf", "weight")
 
 
 def _texts(work: Workspace) -> DataFrame:

@@ -3,8 +3,8 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from matinee.operators import parcels, tasks
-from tests.support import assert_rows
+from matinee.operators import parcels, tasks, tfidf
+from tests.support import assert_rows, plan_of
 
 
 def test_dealt_rows_travel_in_one_small_parcel_per_task(spark):
@@ -57,3 +57,13 @@ def test_only_one_wave_of_copies_of_the_records_is_sent_at_a_time(spark, monkeyp
     found, sent = named_records(spark, monkeypatch)
     assert_rows(found, [(row, 100) for row in range(60)])
     assert [part.select("task").distinct().count() for part in sent] == [2, 2, 2]
+
+
+def test_many_term_counts_are_weighed_without_joining_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "TASK_COUNTS", 40)
+    words = spark.range(300).selectExpr("nullif(id % 7, 6) doc_id", "string(id * id % 97) term")
+    counts = tfidf.count_terms(words, "doc_id")
+    fitted = tfidf.vocabulary(counts, 7).where("term <> '4'")
+    found = tfidf.vectors(counts, fitted, "doc_id", counts.count())
+    assert "Join" not in plan_of(found)
+    assert_rows(found, tfidf.vectors(counts, fitted, "doc_id").collect())
