@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import Ragged
+from matinee.models.cell_blocks import CellBlocks
 from matinee.scratch import materialize, release
 
+# Up to so many cells, plain joins are quicker.
+FEW_CELLS = 100_000
+
 
 @dataclass(frozen=True)
 class Biases:
@@ -36,21 +45,57 @@ class Biases:
 
 
 def fit_biases(cells: DataFrame, damping: float, iterations: int) -> Biases:
-    """Fit movies and users in turn. ``damping`` pulls biases that rest on few cells towards 0."""
+    """Fit movies and users in turn. ``damping`` pulls biases that rest on few cells towards 0.
+
+    Many cells are laid out in blocks by user, once. A block fits its users in place and passes on
+    one sum per movie, so a round shuffles no cells but those of users who fill several blocks.
+    """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    mean = cells.agg(F.avg("rating")).first()[0] or 0.0
-
-    def refit(key: str, with_other_bias: DataFrame) -> DataFrame:
-        bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)
-        return materialize(
-            with_other_bias.groupBy(key).agg(F.count("*").alias("n_cells"), bias.alias("bias"))
-        )
-
-    with_user_bias, superseded = cells.withColumn("bias", F.lit(0.0)), ()
-    for _ in range(iterations):
-        movies = refit("movie_id", with_user_bias)
-        users = refit("user_id", cells.join(movies, "movie_id"))
-        release(*superseded)
-        with_user_bias, superseded = cells.join(users, "user_id"), (movies, users)
+    mean, n_cells = cells.agg(F.coalesce(F.avg("rating"), F.lit(0.0)), F.count("*")).first()
+    blocks = CellBlocks(cells, "user_id", scale=2) if n_cells > FEW_CELLS else None
+    joined = [] if blocks else [cells]
+    if blocks and blocks.n_hot:
+        joined = [materialize(cells.join(blocks.hot, "user_id", "semi"))]
+
+    def refit(key: str, with_other_bias: list[DataFrame], *more_sums: DataFrame) -> DataFrame:
+        rest = F.col("rating") - mean - F.col("bias")
+        parts = [*[rows.select(key, F.lit(1), rest) for rows in with_other_bias], *more_sums]
+        sums = reduce(DataFrame.union, parts).toDF(key, "n_cells", "total").groupBy(key)
+        bias = F.sum("total") / (F.sum("n_cells") + damping)
+        return materialize(sums.agg(F.sum("n_cells").alias("n_cells"), bias.alias("bias")))
+
+    def in_blocks(key: str, movies: DataFrame) -> Iterator[DataFrame]:
+        if blocks:
+            work, schema = partial(_sums, key, mean, damping), "id long, n_cells long, total double"
+            yield blocks.map(movies.withColumn("bias", F.array("bias")), "bias", work, schema)
+
+    movies = refit("movie_id", [cells.withColumn("bias", F.lit(0.0))])
+    for _ in range(iterations - 1):
+        fitted = [refit("user_id", [rows.join(movies, "movie_id")]) for rows in joined]
+        with_user_bias = [rows.join(users, "user_id") for rows, users in zip(joined, fitted)]
+        earlier, movies = movies, refit("movie_id", with_user_bias, *in_blocks("movie_id", movies))
+        release(earlier, *fitted)
+    with_movie_bias = [rows.join(movies, "movie_id") for rows in joined]
+    users = refit("user_id", with_movie_bias, *in_blocks("user_id", movies))
+    if blocks:
+        blocks.close()
+        release(*joined)
     return Biases(mean, users, movies)
+
+
+def _sums(
+    key: str, mean: float, damping: float, block: pa.Table, ids: np.ndarray, biases: np.ndarray
+) -> Iterator[pa.Table]:
+    """Per ``key``, the cells of the block's whole users and what the other side leaves of them."""
+    block = block.filter(~block["is_spread"].to_numpy())
+    cells = Ragged(block["cells"])
+    rest, at = cells["rating"] - mean, cells["at"]
+    totals, counts = np.bincount(cells.owner, rest - biases[at, 0], len(block)), cells.lengths
+    if key == "user_id":
+        ids = block["id"]
+    else:
+        rest -= (totals / (counts + damping))[cells.owner]
+        totals, counts = np.bincount(at, rest, len(ids)), np.bincount(at, minlength=len(ids))
+    if len(block):
+        yield pa.table({"id": ids, "n_cells": counts, "total": totals}).filter(counts > 0)
