@@ -53,3 +53,9 @@ def test_only_huge_histories_are_split_by_ranges(spark, monkeypatch):
         [(at // 20, at, 3.0, "test" if at in held_out else "train") for at in range(25)],
     )
     assert ranged == [20]
+
+
+def test_a_task_holds_few_users_with_nearly_all_their_pairs(ratings, monkeypatch):
+    monkeypatch.setattr(matrix, "TASK_ROWS", 200)
+    places = matrix.collapse(ratings).select("user_id", F.spark_partition_id()).distinct()
+    assert places.count() < 600 * 1.25
