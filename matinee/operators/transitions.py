@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,47 +11,42 @@ from matinee.functions.columns import select_as
 from matinee.functions.ratings import PAIR, is_on_scale
 from matinee.functions.times import is_plausible
 from matinee.operators.activity import bursts
+from matinee.operators.matrix import by_group_size
 from matinee.operators.ranking import first_places, number_rows, top_k
-from matinee.scratch import materialize
+from matinee.scratch import materialize, materialize_counted
+
+# The most targets of one movie that travel in one row. This affects speed only.
+HEAD = 256
 
 
 def viewing_order(ratings: DataFrame, max_gap: int) -> DataFrame:
     """``user_id, sitting, movie_id, place, is_last``: each sitting's movies, by their first time.
 
-    A sitting ends after more than ``max_gap`` seconds without a rating. Only a user's bursts meet
-    in a window, so neither a huge history nor an endless sitting is sorted by one task.
+    A sitting ends after more than ``max_gap`` seconds without a rating.
     """
-    in_order = Window.partitionBy("user_id").orderBy("first")
-    slots = (
-        bursts(ratings, max_gap)
-        .withColumn("opens", F.col("first") - F.lag("last").over(in_order) > max_gap)
-        .select("user_id", F.floor(F.col("first") / max_gap), F.count_if("opens").over(in_order))
-    )
-    firsts = (
-        ratings.where(is_on_scale() & is_plausible(F.col("ts")))
-        .withColumn("slot", F.floor(F.col("ts") / max_gap))
-        .join(materialize(slots.toDF("user_id", "slot", "sitting")), ["user_id", "slot"])
-        .groupBy("user_id", "sitting", "movie_id")
-        .agg(F.min("ts").alias("ts"))
-    )
-    numbered = number_rows(firsts, ["user_id"], ["ts", "movie_id"])
+    usable = ratings.where(is_on_scale() & is_plausible(F.col("ts")))
+    steps = [partial(step, max_gap=max_gap) for step in (_numbered, _numbered_by_bursts)]
+    numbered = by_group_size(usable, "user_id", *steps)
     is_last = (F.col("place") == F.col("group_size")).alias("is_last")
     return numbered.select("user_id", "sitting", "movie_id", "place", is_last)
 
 
 def learn(order: DataFrame) -> DataFrame:
     """``last_id, movie_id, n_users, probability``, and the ``place`` among the ``n_targets``."""
-    before = select_as(
-        order, user_id="user_id", sitting="sitting", place=F.col("place") + 1, last_id="movie_id"
-    )
-    counts = materialize(
-        before.join(order, ["user_id", "sitting", "place"])
-        .groupBy("last_id", "movie_id")
-        .agg(F.count_distinct("user_id").alias("n_users"))
-    )
-    totals = counts.groupBy("last_id").agg(F.sum("n_users").alias("total"))
+    steps = by_group_size(order, "user_id", _steps, _steps_by_join)
+    counts = materialize(steps.groupBy("last_id", "movie_id").agg(F.count("*").alias("n_users")))
+    likeliest, total = [F.desc("n_users"), "movie_id"], F.sum("n_users")
+
+    def with_few_targets(rows: DataFrame) -> DataFrame:
+        placed = _placed(rows, "last_id", likeliest)
+        return placed.withColumn("total", total.over(Window.partitionBy("last_id")))
+
+    def with_many_targets(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("last_id").agg(total.alias("total"))
+        return number_rows(rows, ["last_id"], likeliest).join(totals, "last_id")
+
     return select_as(
-        number_rows(counts, ["last_id"], [F.desc("n_users"), "movie_id"]).join(totals, "last_id"),
+        by_group_size(counts, "last_id", with_few_targets, with_many_targets),
         last_id="last_id",
         movie_id="movie_id",
         n_users="n_users",
@@ -65,16 +62,96 @@ def recommend(order: DataFrame, transitions: DataFrame, seen: DataFrame, top_n:
     Most users end on a hit, which leads to much of the catalogue. So a user meets only the head of
     its targets: one place for each entry of their list and for each movie that they have seen.
     """
-    lengths = transitions.where(F.col("place") == 1).select("last_id", "n_targets")
-    users = (
+    users = materialize(
         select_as(order.where("is_last"), user_id="user_id", last_id="movie_id")
         .join(seen.groupBy("user_id").count(), "user_id")
-        .join(lengths, "last_id")
+        .select("user_id", "last_id", (F.col("count") + top_n).alias("depth"))
+    )
+    lists = _lists_from_heads(users.where(F.col("depth") <= HEAD), transitions, seen, max(top_n, 0))
+    deep, n_deep = materialize_counted(users.where(F.col("depth") > HEAD))
+    if n_deep:
+        lists = lists.union(_lists_by_joins(deep, transitions, seen, top_n).select(lists.columns))
+    return lists
+
+
+def _placed(rows: DataFrame, key: str, order: list) -> DataFrame:
+    """`number_rows` for groups that each fit a task."""
+    group = Window.partitionBy(key)
+    place = F.row_number().over(group.orderBy(*order)).cast("bigint")
+    return rows.withColumns({"place": place, "group_size": F.count("*").over(group)})
+
+
+def _first_times(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "sitting", "movie_id").agg(F.min("ts").alias("ts"))
+
+
+def _numbered(ratings: DataFrame, max_gap: int) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("ts")
+    marked = ratings.withColumn("opens", F.col("ts") - F.lag("ts").over(in_order) > max_gap)
+    firsts = _first_times(marked.withColumn("sitting", F.count_if("opens").over(in_order)))
+    return _placed(firsts, "user_id", ["ts", "movie_id"])
+
+
+def _numbered_by_bursts(ratings: DataFrame, max_gap: int) -> DataFrame:
+    """Only bursts meet in a window, so no task sorts a huge history or an endless sitting."""
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    slots = (
+        bursts(ratings, max_gap)
+        .withColumn("opens", F.col("first") - F.lag("last").over(in_order) > max_gap)
+        .select("user_id", F.floor(F.col("first") / max_gap), F.count_if("opens").over(in_order))
+    )
+    seated = ratings.withColumn("slot", F.floor(F.col("ts") / max_gap)).join(
+        materialize(slots.toDF("user_id", "slot", "sitting")), ["user_id", "slot"]
     )
+    return number_rows(_first_times(seated), ["user_id"], ["ts", "movie_id"])
+
+
+def _steps(order: DataFrame) -> DataFrame:
+    """``user_id, last_id, movie_id``: the transitions that each user made, once each."""
+    last = F.lag("movie_id").over(Window.partitionBy("user_id", "sitting").orderBy("place"))
+    return order.select("user_id", last.alias("last_id"), "movie_id").dropna().distinct()
+
+
+def _steps_by_join(order: DataFrame) -> DataFrame:
+    before = select_as(
+        order, user_id="user_id", sitting="sitting", place=F.col("place") + 1, last_id="movie_id"
+    )
+    steps = before.join(order, ["user_id", "sitting", "place"])
+    return steps.select("user_id", "last_id", "movie_id").distinct()
+
+
+def _lists_from_heads(
+    users: DataFrame, transitions: DataFrame, seen: DataFrame, top_n: int
+) -> DataFrame:
+    """A user's short history and the head of their targets meet in a single row."""
+    target = F.struct("place", "movie_id", "n_users", "probability")
+    heads = (
+        transitions.where(F.col("place") <= HEAD)
+        .join(users.groupBy("last_id").agg(F.max("depth").alias("depth")), "last_id")
+        .where(F.col("place") <= F.col("depth"))
+        .groupBy("last_id")
+        .agg(F.sort_array(F.collect_list(target)).alias("targets"))
+    )
+    histories = seen.join(users, "user_id").groupBy("user_id", "last_id")
+    within_reach = F.slice("targets", 1, F.size("seen") + top_n)
+    unseen = F.filter(within_reach, lambda entry: ~F.array_contains("seen", entry.movie_id))
+    rank = (F.col("pos") + 1).alias("rank")
+    return (
+        materialize(histories.agg(F.collect_list("movie_id").alias("seen")))
+        .join(materialize(heads), "last_id")
+        .select("user_id", "last_id", F.posexplode(F.slice(unseen, 1, top_n)))
+        .select("user_id", rank, "last_id", "col.movie_id", "col.n_users", "col.probability")
+    )
+
+
+def _lists_by_joins(
+    users: DataFrame, transitions: DataFrame, seen: DataFrame, top_n: int
+) -> DataFrame:
+    transitions = transitions.join(users.select("last_id").distinct(), "last_id", "semi")
+    lengths = transitions.where(F.col("place") == 1).select("last_id", "n_targets")
     unseen = (
-        first_places(users, F.least(F.col("count") + top_n, "n_targets"))
+        first_places(users.join(lengths, "last_id"), F.least("depth", "n_targets"))
         .join(transitions.drop("n_targets"), ["last_id", "place"])
-        .join(seen, PAIR, "anti")
+        .join(seen.join(users, "user_id", "semi"), PAIR, "anti")
     )
-    lists = top_k(unseen, ["user_id"], F.lit(0), "place", top_n)
-    return lists.select("user_id", "rank", "last_id", "movie_id", "n_users", "probability")
+    return top_k(unseen, ["user_id"], F.lit(0), "place", top_n)

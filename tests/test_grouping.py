@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import content_lists, evaluation, matrix, profiling
+from matinee.operators import content_lists, evaluation, matrix, profiling, transitions
+from matinee.scratch import materialize
 from tests.support import assert_rows
 
 
@@ -59,3 +60,26 @@ def test_a_task_holds_few_users_with_nearly_all_their_pairs(ratings, monkeypatch
     monkeypatch.setattr(matrix, "TASK_ROWS", 200)
     places = matrix.collapse(ratings).select("user_id", F.spark_partition_id()).distinct()
     assert places.count() < 600 * 1.25
+
+
+def test_short_histories_skip_the_joins_for_huge_ones_and_get_the_same_lists(spark, monkeypatch):
+    ratings = spark.range(300).selectExpr(
+        "floor(sqrt(id)) user_id",
+        "pmod(xxhash64(id), 30) movie_id",
+        "3d rating",
+        "1600000000 + pmod(xxhash64(id, 1), 20) * 50 ts",
+    )
+
+    def lists():
+        order = materialize(transitions.viewing_order(ratings, 100))
+        learned, seen = materialize(transitions.learn(order)), matrix.rated_cells(ratings)
+        return transitions.recommend(order, learned, seen, 3).collect()
+
+    with monkeypatch.context() as patch:
+        patch.delattr(transitions, "number_rows")
+        patch.delattr(transitions, "first_places")
+        expected = lists()
+    monkeypatch.setattr(matrix, "GROUP_ROWS", 5)
+    monkeypatch.setattr(transitions, "HEAD", 8)
+    assert len(expected) > 20
+    assert_rows(lists(), expected)
