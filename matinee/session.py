@@ -27,7 +27,7 @@ WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-# The Parquet codec of all that the library stores.
+# The Parquet codec of intermediate results, and of tables without buckets.
 COMPRESSION = "zstd"
 
 _lock = Lock()

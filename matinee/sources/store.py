@@ -185,8 +185,11 @@ class Table:
         if (n_buckets or 1) > 1:
             dealt = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
             writer = dealt.write.partitionBy("bucket")
+        # Buckets are sized in bytes, so tighter files would make each lookup read more rows.
+        if not self.bucket_by:
+            writer = writer.option("compression", COMPRESSION)
         with writing(rows.sparkSession):
-            writer.option("compression", COMPRESSION).parquet(folder.path)
+            writer.parquet(folder.path)
         n_bytes = folder.size()
         if n_buckets or not self.bucket_by or n_bytes <= BUCKET_BYTES:
             return {"name": name, "n_bytes": n_bytes, "n_buckets": n_buckets or 1}
