@@ -26,6 +26,8 @@ FEW_PAIRS = 100_000
 # The pairs and query entries that one task holds. One query has at most half as many of either.
 BLOCK_ROWS = 2_000_000
 LOOKUPS_AT_ONCE = 250_000
+# The entries of the matches that a task indexes at a time.
+ENTRIES_AT_ONCE = 400_000
 
 
 class Entries:
@@ -156,19 +158,40 @@ def _meetings(
     query, match = positions(rows["query_id"], ids), positions(rows["match_id"], named)
     queries = Entries(query, positions(rows["feature"], features), len(ids))
     (pairs,) = ((match >= 0) & (queries.lengths[query] > 0)).nonzero()
-    query, match = query[pairs], match[pairs]
-    for parcel in received:
-        entries = Ragged(parcel["entries"])
+    pairs = pairs[np.argsort(match[pairs], kind="stable")]
+    # Position -1, for a match that no pair names, is an empty run added at the end.
+    query, counts = query[pairs], np.bincount(match[pairs], minlength=len(named) + 1)
+    starts = counts.cumsum() - counts
+    for portion in _portions(received):
+        entries = Ragged(portion["entries"])
         listed = positions(entries.items.field("feature"), features)
-        matches = Entries(entries.owner, listed, len(parcel))
-        row = positions(named, parcel["match_id"].combine_chunks())[match]
-        (here,) = matches.lengths[row].nonzero()
-        is_shorter = queries.lengths[query[here]] <= matches.lengths[row[here]]
-        forth, back = here[is_shorter], here[~is_shorter]
-        for at, own, other in _looked_up(queries, query[forth], matches, row[forth]):
-            yield entries, pairs[forth[at]], own, other
-        for at, other, own in _looked_up(matches, row[back], queries, query[back]):
-            yield entries, pairs[back[at]], own, other
+        matches = Entries(entries.owner, listed, len(portion))
+        match = positions(portion["match_id"], named)
+        for batch in batches_of(counts[match], LOOKUPS_AT_ONCE):
+            here = ranges(starts[match[batch]], counts[match[batch]])
+            row = np.arange(batch.start, batch.stop).repeat(counts[match[batch]])
+            is_shorter = queries.lengths[query[here]] <= matches.lengths[row]
+            forth, back = here[is_shorter], here[~is_shorter]
+            for at, own, other in _looked_up(queries, query[forth], matches, row[is_shorter]):
+                yield entries, pairs[forth[at]], own, other
+            for at, other, own in _looked_up(matches, row[~is_shorter], queries, query[back]):
+                yield entries, pairs[back[at]], own, other
+
+
+def _portions(received: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Large parcels cut up and small ones put together. A match may have several rows in one."""
+    held, n_held = [], 0
+    for parcel in received:
+        lengths = pc.list_value_length(parcel["entries"]).to_numpy()
+        for rows in batches_of(lengths, ENTRIES_AT_ONCE):
+            n_entries = lengths[rows].sum()
+            if held and n_held + n_entries > ENTRIES_AT_ONCE:
+                yield pa.concat_tables(held)
+                held, n_held = [], 0
+            held.append(parcel[rows])
+            n_held += n_entries
+    if held:
+        yield pa.concat_tables(held)
 
 
 def _looked_up(

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import nested, positions
 
-# A sending task packs so many bytes of records at a time.
-CHUNK_BYTES = 1 << 26
+# A sending task packs so many bytes of records at a time. It takes more of a shard, each chunk of
+# which repeats the heads of the records.
+CHUNK_BYTES = 1 << 24
+SHARD_CHUNK_BYTES = 1 << 26
 # The fewest rows that are worth a task of their own.
 MIN_TASK_ROWS = 100_000
 # The most rows that a task hands back at once.
@@ -205,7 +207,7 @@ def _pack_shard(batches: Iterator[pa.RecordBatch], head: list[str]) -> Iterator[
                 else:
                     yield from unpack(parcel).to_batches()
 
-    for chunk in _chunks(records()):
+    for chunk in _chunks(records(), SHARD_CHUNK_BYTES):
         order = [(name, "ascending") for name in _packing_order(head, chunk.column_names)]
         yield from _pack_chunk(chunk.sort_by(order), head, notes)
 
@@ -241,10 +243,10 @@ def _pack_chunk(
             yield _parcel(word * MASK_BITS + bit, table)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for batch in chain(batches, [None]):
-        if held and (batch is None or n_bytes >= CHUNK_BYTES):
+        if held and (batch is None or n_bytes >= size):
             chunk, held, n_bytes = pa.Table.from_batches(held).combine_chunks(), [], 0
             yield from chunk.to_batches()
             pa.default_memory_pool().release_unused()

@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from matinee.operators import block_scan
+from matinee.functions.vectors import nested
+from matinee.operators import block_scan, pair_scan
 
 
 def test_the_lists_of_a_large_block_are_ranked_a_band_at_a_time():
@@ -20,3 +21,24 @@ def test_the_lists_of_a_large_block_are_ranked_a_band_at_a_time():
     best = [sorted(range(16), key=lambda term: -((at + term) % 16 // 2))[:10] for at in range(16)]
     expected = [f"term {term:02}" for terms in best for term in terms] * (n_users // 16)
     assert lists["match_id"].to_pylist() == expected and (leaders.floor == 3).all()
+
+
+def test_shortlisted_pairs_are_scored_from_portions_of_even_size(monkeypatch):
+    indexed, index = [], pair_scan.Entries
+
+    def recording(vector, *more):
+        indexed.append(len(vector))
+        return index(vector, *more)
+
+    def parcel(n_matches, length):
+        features = np.tile(np.arange(length), n_matches)
+        entries = nested(np.full(n_matches, length), feature=features, weight=features + 1.0)
+        return pa.table({"match_id": np.arange(n_matches), "entries": entries})
+
+    monkeypatch.setattr(pair_scan, "Entries", recording)
+    pairs = pa.table({"query_id": [7] * 2000, "match_id": range(2000)})
+    vector = pa.table({"query_id": [7, 7], "feature": [0, 2], "weight": [1.0, 2.0]})
+    rows = pa.concat_tables([pairs, vector], promote_options="default")
+    (sums,) = pair_scan._summed(rows, iter([parcel(2000, 500), *[parcel(1, 1)] * 50]))
+    assert sums["score"].to_pylist() == [57.0] + [7.0] * 1999
+    assert max(indexed) <= 400_000 and len(indexed) < 10
