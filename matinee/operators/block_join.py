@@ -39,7 +39,7 @@ from matinee.operators.ranking import top_k
 from matinee.operators.sparse import MATCH
 from matinee.operators.tasks import run_tasks_sharing
 from matinee.operators.waves import in_waves
-from matinee.scratch import materialize, materialize_counted, materialize_with
+from matinee.scratch import ensure_stored, materialize, materialize_counted, materialize_with
 
 # A posting list is long beyond this. Callers may send a long list only if it fits a slice of a
 # block.
@@ -108,7 +108,11 @@ def measure(queries: DataFrame, matches: DataFrame) -> JoinSize:
 def contenders(
     queries: DataFrame, matches: DataFrame, size: JoinSize, rule: Rule, describe: Describe = None
 ) -> DataFrame:
-    """A superset of every query's best ``k`` pairs, with their sums. ``ranked`` finishes them."""
+    """A superset of every query's best ``k`` pairs, with their sums. ``ranked`` finishes them.
+
+    They come with a ``rank`` or, if some queries were spread over blocks, a ``known_rank``. That
+    is null for the queries which no block could settle.
+    """
     if size.query_entries * (size.longest_list + 1) > BLOCK_ENTRIES * QUERY_SHARE:
         places = F.least(F.max("k"), F.lit(size.match_entries)).cast("double")
         sized, totals = materialize_with(
@@ -150,6 +154,10 @@ def upper_triangle(queries: DataFrame, matches: DataFrame, describe: Describe =
 
 def ranked(pairs: DataFrame, size: JoinSize, rule: Rule) -> DataFrame:
     """Turn complete sums into lists: ``query_id, match_id, k, score, shared, rank``."""
+    if "known_rank" in pairs.columns:
+        settled = pairs.where("known_rank IS NOT NULL").withColumnRenamed("known_rank", "rank")
+        others = pairs.where("known_rank IS NULL").drop("known_rank")
+        return ranked(settled, size, rule).union(ranked(others, size, rule))
     scored = with_dense_added(pairs).withColumn("score", score_of(pairs))
     # Pairs that come straight from blocks of whole queries were ranked there.
     if "rank" not in pairs.columns:
@@ -189,13 +197,16 @@ def _scan_in_slices(
 ) -> DataFrame:
     """Spread the ``large`` queries over several blocks, and add up their partial sums."""
     sliced = queries.join(large, "query_id", "left").fillna({"slices": 1})
-    parts = _scan(sliced, matches, size, rule, describe).drop("rank")
+    found = _scan(sliced, matches, size, rule, describe)
+    found = ensure_stored(found).withColumnRenamed("rank", "known_rank")
+    parts = found.where("known_rank IS NULL").drop("known_rank")
     # Every slice carries the whole dense part, which must count once.
     totals = [
         (F.max if name in DENSE else F.sum)(name).alias(name)
         for name in parts.drop(*MATCH, "k").columns
     ]
-    return without_excluded(parts.groupBy(*MATCH, "k").agg(*totals), sliced.where("slices > 1"))
+    sums = without_excluded(parts.groupBy(*MATCH, "k").agg(*totals), sliced.where("slices > 1"))
+    return found.where("known_rank IS NOT NULL").unionByName(sums, allowMissingColumns=True)
 
 
 def _scan(

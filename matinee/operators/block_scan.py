@@ -375,13 +375,18 @@ def _stacked(batches: list[Columns], matches: Side) -> pa.Table:
 
 
 def _with_ids(pairs: pa.Table, queries: Side, columns: list[str]) -> pa.Table:
+    """The ``rank`` is null where a part of the query is in other blocks, or held back."""
     query = pairs["query"].to_numpy()
+    is_open = queries.per_id["slices"][query] > 1
+    if "held_count" in queries.per_id:
+        is_open |= queries.per_id["held_count"][query] > 0
     return pa.table(
         {
             "query_id": queries.ids.take(query),
             "match_id": pairs["match_id"],
             "k": queries.per_id["k"][query],
-            **{name: pairs[name] for name in ("rank", *columns)},
+            "rank": pa.array(pairs["rank"].to_numpy(), mask=is_open),
+            **{name: pairs[name] for name in columns},
         }
     )
 

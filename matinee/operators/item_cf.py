@@ -41,8 +41,13 @@ def movie_norms(cells: DataFrame) -> DataFrame:
     return materialize(norms.where(F.col("norm") > 0))
 
 
-def neighbors(cells: DataFrame, k: int = NEIGHBORS, include_self: bool = True) -> DataFrame:
-    """Every movie's ``k`` closest movies, of which it is itself the first if ``include_self``."""
+def neighbors(
+    cells: DataFrame, k: int = NEIGHBORS, include_self: bool = True, *, store: bool = True
+) -> DataFrame:
+    """Every movie's ``k`` closest movies, of which it is itself the first if ``include_self``.
+
+    A caller that writes the lists within a ``scratch_scope`` need not have this ``store`` them.
+    """
     if k < 1:
         raise ValueError("k must be at least 1.")
 
@@ -57,7 +62,7 @@ def neighbors(cells: DataFrame, k: int = NEIGHBORS, include_self: bool = True) -
         )
         return _after_self(others, norms) if include_self else others
 
-    return distill(cells.sparkSession, search)
+    return distill(cells.sparkSession, search) if store else search()
 
 
 def approximate_neighbors(cells: DataFrame, k: int, depth: int) -> DataFrame:
@@ -135,8 +140,9 @@ def evidence(pairs: DataFrame, cells: DataFrame, links: DataFrame) -> DataFrame:
     links = links.withColumnRenamed("rank", "neighbor_rank")
     if not pair_scan.are_many(pairs):
         return pairs.join(links, "movie_id").join(rated, ["user_id", "neighbor_id"])
-    names = {"user_id": "query_id", "movie_id": "match_id", "neighbor_id": "feature"}
-    sides = [rows.withColumnsRenamed(names) for rows in (pairs, rated, links)]
+    # The lists stay in their blocks and the histories travel, as ratings compress far better.
+    names = {"movie_id": "query_id", "user_id": "match_id", "neighbor_id": "feature"}
+    sides = [rows.withColumnsRenamed(names) for rows in (pairs, links, rated)]
     return pair_scan.common_entries(*sides).withColumnsRenamed(dict(zip(names.values(), names)))
 
 

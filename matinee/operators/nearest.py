@@ -80,8 +80,9 @@ def best_matches(
     scored = dot_products(rivals.select(*MATCH), queries, matches).join(lengths, "query_id")
     for key in MATCH:
         scored = divided(scored, key, norms, "score")
-    pairs = found.drop("rank").unionByName(scored).withColumnRenamed("score", "weight")
-    return ranked(pairs, size, rule)
+    settled, contested = (found.join(lengths, "query_id", how) for how in ("anti", "semi"))
+    pairs = contested.drop("rank").unionByName(scored).withColumnRenamed("score", "weight")
+    return settled.unionByName(ranked(pairs, size, rule))
 
 
 def best_matches_of_few(queries: DataFrame, matches: DataFrame, longest: int) -> DataFrame:
@@ -220,16 +221,18 @@ def _first_pass(
     if held.n_features <= CARRIED:
         return pairs
 
-    pairs = materialize(with_dense_added(pairs))
+    found = materialize(with_dense_added(pairs)).withColumnRenamed("rank", "known_rank")
+    pairs = found.where("known_rank IS NULL")
     is_rest = ~F.col("feature").isin(held.carried)
     sides = held.queries.entries.where(is_rest), held.matches.entries.where(is_rest)
     rest = dot_products(pairs.select(*MATCH), *sides).toDF(*MATCH, "rest", "more")
-    return pairs.join(rest, MATCH, "left").select(
+    completed = pairs.join(rest, MATCH, "left").select(
         *MATCH,
         "k",
         (F.col("weight") + F.coalesce("rest", F.lit(0.0))).alias("weight"),
         (F.col("shared") + F.coalesce("more", F.lit(0))).alias("shared"),
     )
+    return found.where("known_rank IS NOT NULL").unionByName(completed, allowMissingColumns=True)
 
 
 def _rivals(found: DataFrame, held: _HeldBack, spare: int, size: JoinSize, rule: Rule) -> DataFrame:
@@ -264,7 +267,8 @@ def _rivals(found: DataFrame, held: _HeldBack, spare: int, size: JoinSize, rule:
         )
     )
     pairs = held.contenders(queries, _introductions(postings), rule)
-    return pairs.select(*MATCH, (F.col("k") - spare).alias("k")).join(found, MATCH, "anti")
+    known = found.join(materialize(queries.select("query_id").distinct()), "query_id", "semi")
+    return pairs.select(*MATCH, (F.col("k") - spare).alias("k")).join(known, MATCH, "anti")
 
 
 def _introductions(entries: DataFrame) -> DataFrame:

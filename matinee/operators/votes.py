@@ -67,7 +67,7 @@ def _sums_around_hubs(
         sums = without_excluded(sums, queries)
     else:
         sums = merge_hubs(held, entries, other_votes, queries, longest)
-    return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank"))
+    return sums.unionByName(contenders(*plain, measure(*plain), Rule()).drop("rank", "known_rank"))
 
 
 def _best_of_hubs(held: DataFrame, entries: DataFrame, known: DataFrame) -> DataFrame:

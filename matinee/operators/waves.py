@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.scratch import materialize
+from matinee.scratch import materialize_parts
 
 # The most tasks whose parcels are on disk together.
 WAVE_TASKS = 48
@@ -30,4 +29,4 @@ def in_waves(
         dealt.withColumn("task", task - first).where(task.between(0, size - 1))
         for first in range(0, n_tasks, size)
     )
-    return reduce(DataFrame.union, [materialize(run(wave, size)) for wave in waves])
+    return materialize_parts(run(wave, size) for wave in waves)

@@ -26,7 +26,7 @@ from matinee.operators.content_index import ContentIndex, group_members, group_v
 from matinee.operators.documents import Terms
 from matinee.operators.title_index import TitleIndex, count_grams, title_grams
 from matinee.plans.workspace import Workspace
-from matinee.scratch import materialize, side_by_side
+from matinee.scratch import materialize, scratch_scope, side_by_side
 
 RATINGS = ["ratings"]
 CONTENT = ["movies", "movie_tags", "stop_words"]
@@ -294,9 +294,10 @@ def train_and_test(work: Workspace, one_in: int = 5) -> list[DataFrame]:
 
 def train_neighbors(work: Workspace, k: int = item_cf.NEIGHBORS) -> DataFrame:
     def build() -> DataFrame:
-        return item_cf.neighbors(train_and_test(work)[0], k)
+        return item_cf.neighbors(train_and_test(work)[0], k, store=False)
 
-    return work.stage("train_neighbors", build, RATINGS, k=k)
+    with scratch_scope(work.spark):
+        return work.stage("train_neighbors", build, RATINGS, k=k)
 
 
 def held_out_likes(work: Workspace) -> tuple[DataFrame, DataFrame]:

@@ -12,12 +12,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import reduce
 from typing import Any
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,6 +29,7 @@ from matinee.sources.files import Location
 
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_unions: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +83,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["n"]
 
 
+def materialize_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """Materialize ``parts`` one after the other, and return all their rows."""
+    stored = reduce(DataFrame.union, map(materialize, parts))
+    _stored_unions.add(stored)
+    return stored
+
+
+def ensure_stored(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, unless they are a materialized result already."""
+    return rows if rows in _folders or rows in _stored_unions else materialize(rows)
+
+
 def release(*superseded: DataFrame) -> None:
     """Remove the files of results that ``materialize`` returned. Other frames are left alone."""
     for rows in superseded:
