@@ -1,9 +1,10 @@
 """Rows reach their tasks in few, compressed parcels, and none is lost on the way."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from matinee.operators import parcels, tasks, tfidf
+from matinee.operators import pair_scan, parcels, tasks, tfidf
 from tests.support import assert_rows, plan_of
 
 
@@ -67,3 +68,30 @@ def test_many_term_counts_are_weighed_without_joining_their_rows(spark, monkeypa
     found = tfidf.vectors(counts, fitted, "doc_id", counts.count())
     assert "Join" not in plan_of(found)
     assert_rows(found, tfidf.vectors(counts, fitted, "doc_id").collect())
+
+
+def test_ids_and_ratings_take_little_more_room_than_their_bits():
+    rng, n = np.random.default_rng(1), 300_001
+    table = pa.table({"id": rng.integers(2**24, size=n), "rating": rng.integers(1, 11, n) / 2})
+    assert len(parcels.pack(table)) < 3.8 * n
+    odd = pa.table({"flag": [True, None], "list": [[{"at": -1, "weight": None}], None]})
+    for rows in (table, table[5:8], table[:0], odd, odd.append_column("term", [["noir", None]])):
+        assert parcels.unpack(pa.scalar(parcels.pack(rows))).equals(rows)
+
+
+def test_records_are_read_and_joined_once_for_all_waves(spark, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("matinee.operators.waves.WAVE_TASKS", 2)
+    monkeypatch.setattr(pair_scan, "BLOCK_ROWS", 16)
+    pairs = spark.range(40).selectExpr("id query_id", "id % 10 match_id")
+    queries = spark.range(40).selectExpr("id query_id", "1L feature", "2d weight")
+    matches = spark.range(12).selectExpr("id match_id", "1L feature", "double(id) weight")
+    found = pair_scan.summed_products(pairs, queries, matches.mapInArrow(counting, matches.schema))
+    assert_rows(found, [(at, at % 10, at % 10 * 2.0, 1) for at in range(40)])
+    assert n_read.value == 12
