@@ -1,7 +1,7 @@
 """Held-out evaluation moves ratings and neighbour lists no more often than it must."""
 
-from matinee.operators import block_join, item_cf, nearest, pair_scan, parcels
-from tests.support import assert_rows
+from matinee.operators import block_join, evaluation, item_cf, matrix, nearest, pair_scan, parcels
+from tests.support import assert_rows, plan_of
 
 
 def test_neighbour_lists_are_not_copied_to_the_blocks_of_their_users(spark, monkeypatch):
@@ -36,3 +36,15 @@ def test_one_hit_does_not_make_all_lists_be_ranked_again(spark, monkeypatch):
     monkeypatch.setattr(block_join, "BLOCK_ENTRIES", 600)
     assert_rows(nearest.best_matches(*sides).select(expected.columns), expected.collect())
     assert ranked_again == {0}
+
+
+def test_one_shuffle_both_collapses_and_splits_ordinary_histories(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "TASK_ROWS", 20)
+    ratings = spark.range(100).selectExpr(
+        "id div 10 user_id", "id % 5 movie_id", "1 + id % 10 / 2 rating", "id ts"
+    )
+    split = evaluation.split_by_time(ratings, 5)
+    plan = plan_of(split)
+    assert plan.count("Exchange") == 1 and "parquet" not in plan
+    cells = [(0, 3.5, "train"), (1, 4.0, "train"), (2, 4.5, "train"), (4, 3.0, "train")]
+    assert_rows(split, [(user, *cell) for user in range(10) for cell in [*cells, (3, 5.0, "test")]])
