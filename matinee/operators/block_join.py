@@ -57,6 +57,8 @@ BROADCAST_ENTRIES = 500_000
 # The products that are worth a task of their own, and the most that a task should work through.
 MIN_BLOCK_PRODUCTS = 100_000
 MAX_BLOCK_PRODUCTS = 500_000_000
+# The products of a block that gets all lists at once, if each may leave an uncertain pair.
+UNCERTAIN_PRODUCTS = 2_000_000
 
 DENSE = ["dense", "dense_shared"]
 
@@ -234,6 +236,10 @@ def _scan(
         lists = listed.groupBy(F.col("feature").alias("listed")).agg(
             F.collect_list(F.struct(*listed.drop("feature").columns)).alias("entries")
         )
+        if "held_norm" in types:
+            # Such a block hands over all its pairs together, and more blocks need no more copies.
+            n_blocks = max(n_blocks, math.ceil(size.products / UNCERTAIN_PRODUCTS))
+            asked = _dealt(asked.drop("task"), n_blocks)
         return run_tasks_sharing(asked, lists, n_blocks, partial(scan_block, **settings), schema)
     run = _streaming(matches, size, describe, partial(scan_shards, **settings), schema)
     if "mass" in matches.columns:

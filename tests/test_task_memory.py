@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from matinee.functions.vectors import nested
-from matinee.operators import block_scan, pair_scan
+from matinee.operators import block_join, block_scan, pair_scan
 
 
 def test_the_lists_of_a_large_block_are_ranked_a_band_at_a_time():
@@ -42,3 +43,15 @@ def test_shortlisted_pairs_are_scored_from_portions_of_even_size(monkeypatch):
     (sums,) = pair_scan._summed(rows, iter([parcel(2000, 500), *[parcel(1, 1)] * 50]))
     assert sums["score"].to_pylist() == [57.0] + [7.0] * 1999
     assert max(indexed) <= 400_000 and len(indexed) < 10
+
+
+def test_more_uncertain_pairs_against_shared_lists_mean_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(block_join.JoinSize, "n_blocks", lambda size, cores: 2)
+    monkeypatch.setattr(block_join, "UNCERTAIN_PRODUCTS", 2000, raising=False)
+    entry = ["0L feature", "0.5d weight", "array(0d) vector", "1d held_norm", "1L held_count"]
+    queries = spark.range(400).selectExpr("id query_id", "2 k", *entry)
+    matches = spark.range(50).selectExpr("id match_id", *entry)
+    size = block_join.measure(queries, matches)
+    pairs = block_join.contenders(queries, matches, size, block_scan.Rule())
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 * 50 and max(sizes) < 4000
