@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import content_lists, evaluation, matrix, profiling, transitions
 from matinee.scratch import materialize
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -83,3 +83,13 @@ def test_short_histories_skip_the_joins_for_huge_ones_and_get_the_same_lists(spa
     monkeypatch.setattr(transitions, "HEAD", 8)
     assert len(expected) > 20
     assert_rows(lists(), expected)
+
+
+def test_the_profile_counts_users_and_movies_in_bounded_tasks(spark, ratings, monkeypatch):
+    monkeypatch.setattr(matrix, "TASK_ROWS", 200)
+    odd = spark.createDataFrame([(None, 1, 3.0), (600, None, 3.0), (601, 1200, 0.0), (602, 1, 9.0)])
+    profile = profiling.profile(spark.range(3), ratings.union(odd), spark.range(2))
+    plan, zeros = plan_of(profile), 601 * 1201 - 1200
+    assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") >= 3
+    sparsities = zeros / (601 * 1201), (zeros + 1) / (601 * 1202)
+    assert_rows(profile, [(3, 2404, 2, 601, 1201, 1200, *sparsities, 4.0, 4)])
